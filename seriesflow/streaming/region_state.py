@@ -1,0 +1,85 @@
+"""The steps that tasks run to follow each region's series from one batch to the next."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql.streaming.state import GroupState
+
+CASE_STATE = "last_day int, last_total double, recent_changes array<double>"
+CASE_OUTPUT = "new_conf double, new_conffilt7d double"
+FILL_STATE = "last_day int, last_level double, held_ids array<bigint>, held_days array<int>"
+FILL_OUTPUT = "current_hospinterp double"
+
+_SMOOTHING_ROWS = 7
+_BEFORE_ALL_DAYS = int(np.iinfo(np.int32).min)
+_BATCHES_PER_BLOCK = 64
+
+
+def mark_first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `is_first`: whether a report is the first of its region and day in its block of rows."""
+    while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+        reports = pa.Table.from_batches(block)
+        days = reports.group_by(["region_code", "day"], use_threads=False)
+        first_ids = days.aggregate([("report_id", "min")])["report_id_min"]
+        is_first = pc.is_in(reports["report_id"], first_ids)
+        yield from reports.append_column("is_first", is_first).to_batches()
+
+
+def _judge(batches: Iterator[pd.DataFrame], last_day: int) -> tuple[pd.DataFrame, int]:
+    """The reports in arrival order, `is_accepted` if later than all before; and the latest day."""
+    reports = pd.concat(batches).sort_values("report_id", ignore_index=True)
+    latest_days = np.maximum.accumulate(np.append(last_day, reports["day"]))
+    reports["is_accepted"] = np.diff(latest_days) > 0
+    return reports, int(latest_days[-1])
+
+
+def _accepted_readings(reports: pd.DataFrame) -> np.ndarray:
+    readings = np.where(reports["has_reading"], reports["reading"], np.nan)
+    return readings[reports["is_accepted"]]
+
+
+def follow_cases(
+    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Emit each accepted report's change in cases, and the mean of the last seven changes."""
+    last_day, last_total, recent = state.getOption or (_BEFORE_ALL_DAYS, np.nan, [])
+    reports, last_day = _judge(batches, last_day)
+    totals = np.append(last_total, _accepted_readings(reports))
+    changes = np.append(recent, np.nan_to_num(np.diff(totals)))
+    means = pd.Series(changes).rolling(_SMOOTHING_ROWS).mean().to_numpy()
+    state.update((last_day, float(totals[-1]), changes[1 - _SMOOTHING_ROWS :].tolist()))
+
+    accepted = reports.index[reports["is_accepted"]]
+    yield reports.assign(
+        new_conf=pd.Series(changes[len(recent) :], accepted),
+        new_conffilt7d=pd.Series(means[len(recent) :], accepted),
+    )
+
+
+def follow_occupancy(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Emit filled occupancy, holding reports without a reading back until the next reading."""
+    last_day, last_level, held_ids, held_days = state.getOption or (_BEFORE_ALL_DAYS, np.nan, [], [])
+    reports, last_day = _judge(batches, last_day)
+    if held_ids:
+        blank = {"region_code": key[0], "reading": 0, "has_reading": False, "is_accepted": True}
+        held = pd.DataFrame({"report_id": held_ids, "day": held_days, **blank})
+        reports = pd.concat([held, reports], ignore_index=True)
+
+    levels = np.append(last_level, _accepted_readings(reports))
+    (known,) = np.nonzero(~np.isnan(levels))
+    accepted = reports.index[reports["is_accepted"]]
+    waiting = accepted[:0]
+    if known.size:
+        levels = np.interp(np.arange(levels.size), known, levels[known], left=np.nan)
+        waiting = accepted[known[-1] :]
+    held = reports.loc[waiting]
+    state.update((last_day, float(levels[-1]), held["report_id"].tolist(), held["day"].tolist()))
+    yield reports.assign(current_hospinterp=pd.Series(levels[1:], accepted)).drop(waiting)
