@@ -23,13 +23,26 @@ _SHAPES = {
 }
 
 
+def _three_parts(text: Column, separator: str) -> list[Column]:
+    first_two = F.substring_index(text, separator, 2)
+    ends = [(first_two, 1), (first_two, -1), (text, -1)]
+    return [F.substring_index(part, separator, side) for part, side in ends]
+
+
 def parse_date(text: Column, layout: str = ISO_DATE) -> Column:
     """The date that `text` spells in exactly that layout; null if it is no real date.
 
-    A two-digit year means 20yy, and a bare year its 1 January.
+    A two-digit year means 20yy, and a bare year its 1 January. The parts are put in ISO order and
+    cast, which is twice as fast as `to_date` and does not depend on the session's parser policy.
     """
-    date = text.try_cast("date") if layout in (ISO_DATE, YEAR) else F.try_to_date(text, layout)
-    return F.when(matches(text, _SHAPES[layout]), date)
+    iso_text = text
+    if layout == DOTTED_DATE:
+        day, month, year = _three_parts(text, ".")
+        iso_text = F.concat_ws("-", year, month, day)
+    elif layout == SLASHED_DATE:
+        month, day, year = _three_parts(text, "/")
+        iso_text = F.concat_ws("-", F.concat(F.lit("20"), year), month, day)
+    return F.when(matches(text, _SHAPES[layout]), iso_text.try_cast("date"))
 
 
 def week_start(date: Column | str) -> Column:

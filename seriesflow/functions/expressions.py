@@ -10,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly that name, which may come from a file header and contain dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def computed_once(value: Column) -> Column:
     """Select a costly `value` so that it is computed once per row.
 

@@ -7,7 +7,6 @@ chunk must know about the others is small, and reaches it in one of two ways:
 * `carry` folds one summary per chunk, such as a row count or a minimum, over the chunks before;
 * `apply` lends it the few rows of its neighbours that lags, rolling means and fills look at.
 
-Cut points are estimated from a sample. They decide only which task gets a row, never a result.
 Series of ordinary length are not cut, and if none is long the plan is a plain window.
 """
 
@@ -16,39 +15,27 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.expressions import all_of, any_of
+from seriesflow.functions.expressions import any_of
+from seriesflow.operators.cut_points import CHUNK, UNCUT, CutPoints
+from seriesflow.operators.partitioning import spread
 from seriesflow.operators.series import Series
 
 POSITION = "_position"
-
-MIN_CHUNK_ROWS = 500
-MAX_CHUNK_ROWS = 2_000_000
-MAX_CUTS = 200_000
-SAMPLES_PER_CHUNK = 64
-
-_CHUNK = "_chunk"
 _LENT_POSITION = "_lent_position"
-_UNCUT = 0
 
 Recipe = Callable[[DataFrame, Series], DataFrame]
 
 
 @dataclass(frozen=True)
 class ChunkedSeries:
-    """Rows of an ascending `Series`, each labelled with its chunk. Build one with `split`.
-
-    The chunks of a cut series have consecutive numbers above 0 that no other series uses.
-    `cuts` lists the cut series, and is `None` if there are none.
-    """
+    """Rows of an ascending `Series`, each labelled with its chunk. Build one with `split`."""
 
     labelled: DataFrame
     series: Series
-    cuts: DataFrame | None
+    cuts: CutPoints | None
 
     @classmethod
     def split(cls, rows: DataFrame, series: Series, chunk_rows: int | None = None) -> ChunkedSeries:
@@ -57,25 +44,19 @@ class ChunkedSeries:
         By default a series is cut once it exceeds one core's share of the table, or a few million
         rows. The key and order columns are scanned now, so materialize a costly input first.
         """
-        cuts = _sample_cuts(rows, series, chunk_rows)
-        if cuts is None:
-            return cls(rows, series, None)
-        n_chunks = pc.add(pc.list_value_length(cuts["_cuts"]), 1)
-        first_chunk = pc.add(pc.subtract(pc.cumulative_sum(n_chunks), n_chunks), 1)
-        numbered = cuts.append_column("_first_chunk", first_chunk.cast(pa.int32()))
-        frozen = rows.sparkSession.createDataFrame(numbered)
-        return cls(_label(rows, series, frozen, pc.max(n_chunks).as_py() - 1), series, frozen)
+        cuts = CutPoints.sample(rows, series, chunk_rows)
+        return cls(cuts.label(rows) if cuts else rows, series, cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows without their labels."""
-        return self.labelled.drop(_CHUNK)
+        return self.labelled.drop(CHUNK)
 
     @property
     def _chunk(self) -> Series:
         if self.cuts is None:
             return self.series
-        return replace(self.series, keys=[*self.series.keys, _CHUNK])
+        return replace(self.series, keys=[*self.series.keys, CHUNK])
 
     def _map(self, step: Callable[[DataFrame], DataFrame]) -> ChunkedSeries:
         return replace(self, labelled=step(self.labelled))
@@ -89,15 +70,15 @@ class ChunkedSeries:
         """
         if self.cuts is None:
             return self._map(lambda rows: rows.withColumn(name, F.lit(None)))
-        chunks = Series(self.series.keys, [_CHUNK], descending=backwards)
+        chunks = Series(self.series.keys, [CHUNK], descending=backwards)
         carried = (
-            self.labelled.where(F.col(_CHUNK) != _UNCUT)
+            self.labelled.where(F.col(CHUNK) != UNCUT)
             .groupBy(*self._chunk.keys)
             .agg(summary.alias(name))
-            .select(_CHUNK, fold(name).over(chunks.earlier).alias(name))
+            .select(CHUNK, fold(name).over(chunks.earlier).alias(name))
         )
-        # One row per chunk, so at most twice MAX_CUTS.
-        return self._map(lambda rows: rows.join(F.broadcast(carried), _CHUNK, "left"))
+        # One row per chunk, so at most twice `cut_points.MAX_CUTS`.
+        return self._map(lambda rows: rows.join(F.broadcast(carried), CHUNK, "left"))
 
     def number(self, name: str) -> ChunkedSeries:
         """Add column `name`: the row's place in its whole series, from 0."""
@@ -132,8 +113,8 @@ class ChunkedSeries:
             return replace(self, labelled=recipe(numbered, self.series).drop(POSITION))
 
         lent = self._lent_rows(reads, max(before, 1), after, sparse)
-        padded = self.labelled.unionByName(lent, allowMissingColumns=True)
         chunk = replace(self._chunk, order=[*self.series.order, _LENT_POSITION])
+        padded = spread(self.labelled.unionByName(lent, allowMissingColumns=True), *chunk.keys)
         is_own = F.col(_LENT_POSITION).isNull()
         # The row just before a chunk is always lent to it, so positions continue from that one.
         start = F.coalesce(chunk.last_known(_LENT_POSITION), F.lit(-1))
@@ -147,12 +128,8 @@ class ChunkedSeries:
         A cut series' row is repeated for each chunk, so the join reuses the windows' partitioning
         and has no hot key.
         """
-        keys = list(self.series.keys)
-        if self.cuts is not None:
-            first = F.col("_first_chunk")
-            chunk = F.explode(F.sequence(first, first + F.array_size("_cuts"))).alias(_CHUNK)
-            chunks = F.broadcast(self.cuts.select(*keys, chunk))
-            dimension = dimension.join(chunks, keys, "left").fillna(_UNCUT, _CHUNK)
+        if self.cuts:
+            dimension = self.cuts.repeat_per_chunk(dimension)
         return self._map(lambda rows: rows.join(dimension, list(self._chunk.keys), "left"))
 
     def _edge_rows(
@@ -168,8 +145,8 @@ class ChunkedSeries:
             tests.append(place == F.min(known).over(chunk.whole))
             tests.append(place == F.max(F.when(~in_tail, known)).over(chunk.whole))
         return (
-            self.labelled.where(F.col(_CHUNK) != _UNCUT)
-            .select(*columns, _CHUNK)
+            self.labelled.where(F.col(CHUNK) != UNCUT)
+            .select(*columns, CHUNK)
             .withColumns({"_place": chunk.position(), "_size": F.count("*").over(chunk.whole)})
             .withColumn("_is_edge", any_of(tests))
             .where("_is_edge")
@@ -180,82 +157,32 @@ class ChunkedSeries:
     ) -> DataFrame:
         """A copy of each edge row, with its true position, for every chunk that can see it."""
         columns = list(dict.fromkeys([*self.series.keys, *self.series.order, *reads, *sparse]))
-        edges = Series(self.series.keys, [_CHUNK, "_place"])
-        first_chunk, last_chunk = F.min(_CHUNK).over(edges.whole), F.max(_CHUNK).over(edges.whole)
+        edges = Series(self.series.keys, [CHUNK, "_place"])
+        first_chunk, last_chunk = F.min(CHUNK).over(edges.whole), F.max(CHUNK).over(edges.whole)
         closed_size = F.when(F.col("_place") == F.col("_size") - 1, F.col("_size"))
         offset = F.coalesce(F.sum(closed_size).over(edges.earlier), F.lit(0))
         placed = self._edge_rows(columns, before, after, sparse).withColumns(
             {
                 _LENT_POSITION: offset + F.col("_place"),
-                "_from": F.coalesce(F.lag(_CHUNK, after).over(edges.window), first_chunk),
-                "_to": F.coalesce(F.lead(_CHUNK, before).over(edges.window), last_chunk),
+                "_from": F.coalesce(F.lag(CHUNK, after).over(edges.window), first_chunk),
+                "_to": F.coalesce(F.lead(CHUNK, before).over(edges.window), last_chunk),
             }
         )
 
         # A value of a sparse column stays in sight for as long as its neighbouring values do.
-        starts, ends = [F.col(_CHUNK), F.col("_from")], [F.col(_CHUNK), F.col("_to")]
+        starts, ends = [F.col(CHUNK), F.col("_from")], [F.col(CHUNK), F.col("_to")]
         for name in sparse:
             is_known = F.col(name).isNotNull()
             start = F.last(F.when(is_known, F.col("_from")), ignorenulls=True).over(edges.earlier)
             end = edges.next_known(f"IF(`{name}` IS NOT NULL, _to, NULL)")
             starts.append(F.when(is_known, F.coalesce(start, first_chunk)))
             ends.append(F.when(is_known, F.coalesce(end, last_chunk)))
-        borrowers = F.array_remove(F.sequence(F.least(*starts), F.greatest(*ends)), F.col(_CHUNK))
+        borrowers = F.array_remove(F.sequence(F.least(*starts), F.greatest(*ends)), F.col(CHUNK))
         return placed.withColumn("_borrowers", borrowers).select(
-            *columns, _LENT_POSITION, F.explode("_borrowers").alias(_CHUNK)
+            *columns, _LENT_POSITION, F.explode("_borrowers").alias(CHUNK)
         )
 
 
 def with_row_index(rows: DataFrame, order: Sequence[str], name: str = "row_index") -> DataFrame:
     """Number all rows from 0 by `order`, without gaps and without a single-task sort."""
     return ChunkedSeries.split(rows, Series([], order)).number(name).rows
-
-
-def _sample_cuts(rows: DataFrame, series: Series, chunk_rows: int | None) -> pa.Table | None:
-    """The keys and sorted cut points of the series that fill at least two chunks.
-
-    The at most `MAX_CUTS` points are fetched, so every task and every retry sees the same ones.
-    """
-    total = rows.count()
-    if chunk_rows is None:
-        half_share = total // (2 * rows.sparkSession.sparkContext.defaultParallelism)
-        chunk_rows = min(max(half_share, MIN_CHUNK_ROWS), MAX_CHUNK_ROWS)
-    chunk_rows = max(chunk_rows, 2 * total // MAX_CUTS)
-    if total < 2 * chunk_rows:
-        return None
-
-    stride = min(SAMPLES_PER_CHUNK, chunk_rows)
-    sample = Series(series.keys, ["_cut"])
-    place, size = F.col("_place"), F.col("_size")
-    cuts = (
-        rows.select(*series.keys, *series.order)
-        .sample(stride / chunk_rows, seed=0)
-        .select(*series.keys, series.sort_key().alias("_cut"))
-        .withColumns({"_place": sample.position(), "_size": F.count("*").over(sample.whole)})
-        .where((place % stride == 0) & place.between(stride, size - stride))
-        .limit(MAX_CUTS)
-        .groupBy(*series.keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .where(F.array_size("_cuts") > 0)
-        .toArrow()
-    )
-    return cuts if cuts.num_rows else None
-
-
-def _label(rows: DataFrame, series: Series, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Give each row its chunk, by a binary search that is unrolled into generated code."""
-    if series.keys:
-        renamed = cuts.withColumnsRenamed({key: f"_cut_{key}" for key in series.keys})
-        same_series = all_of(F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in series.keys)
-        searched = rows.join(F.broadcast(renamed), same_series, "left")
-    else:
-        only_cuts = cuts.select("_cuts").scalar()
-        searched = rows.withColumns({"_cuts": only_cuts, "_first_chunk": F.lit(1)})
-
-    passed = F.col("_passed")
-    searched = searched.withColumns({"_sort_key": series.sort_key(), "_passed": F.lit(0)})
-    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
-        is_passed = F.get("_cuts", passed + (step - 1)) <= F.col("_sort_key")
-        searched = searched.withColumn("_passed", passed + F.when(is_passed, step).otherwise(0))
-    chunk = F.coalesce(F.col("_first_chunk") + passed, F.lit(_UNCUT))
-    return searched.select(*(f"`{name}`" for name in rows.columns), chunk.alias(_CHUNK))

@@ -6,10 +6,14 @@ at most. A node that most links point to is a hot join key, which adaptive execu
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.workspace import materialize_and_count
+from seriesflow.workspace import materialize_and_count, run_all
+
+MAX_JUMPS_PER_EDGE = 2
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -50,21 +54,39 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
 
 
+def _follow(jumps: DataFrame, onward: DataFrame) -> DataFrame:
+    """The rows of `onward`, starting one jump earlier."""
+    return (
+        jumps.withColumnRenamed("parent", "via")
+        .join(onward.withColumnRenamed("node", "via"), "via")
+        .select(onward.columns)
+    )
+
+
 def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Each `node` that reaches a `target` over one or more edges, with the fewest `hops`.
 
-    `edges` leads from `node` to `parent`. The search runs backwards from the targets, breadth
-    first, and only extends pairs it has not seen, so cycles end it.
+    `edges` leads from `node` to `parent`. The search runs backwards from the targets and extends
+    the longest known paths by a jump of several edges at once. The jumps double in length, so a
+    hierarchy of depth d takes about log2(d) steps. They stop doubling if that makes them many more
+    than the edges, as it does in a dense graph.
     """
-    pair = ["node", "target"]
-    reached = edges.select("node", F.col("parent").alias("target")).join(targets, "target", "semi")
-    hops = 1
-    frontier, n_new = materialize_and_count(reached.distinct(), "frontier")
-    paths = frontier.withColumn("hops", F.lit(hops))
-    while n_new:
-        hops += 1
-        reached = edges.join(frontier.withColumnRenamed("node", "parent"), "parent").select(pair)
-        unseen = reached.distinct().join(paths, pair, "anti")
-        frontier, n_new = materialize_and_count(unseen, "frontier")
-        paths = paths.unionByName(frontier.withColumn("hops", F.lit(hops)))
-    return paths
+    jumps, n_edges = materialize_and_count(edges.distinct(), "jumps")
+    paths = jumps.select("node", F.col("parent").alias("target"), F.lit(1).alias("hops"))
+    paths = paths.join(targets, "target", "semi")
+    hops = F.col("hops")
+    n_jumps, stride, depth = n_edges, 1, 1
+    while n_jumps:
+        longest = paths.where(hops > depth - stride)
+        longer = _follow(jumps, longest.withColumn("hops", hops + stride))
+        merged = paths.union(longer).groupBy("node", "target").agg(F.min(hops).alias("hops"))
+        depth += stride
+        steps = [partial(materialize_and_count, merged, "paths", hops == depth)]
+        if n_jumps <= MAX_JUMPS_PER_EDGE * n_edges:
+            steps.append(partial(materialize_and_count, _follow(jumps, jumps).distinct(), "jumps"))
+        (paths, n_longest), *doubled = run_all(edges.sparkSession, *steps)
+        if not n_longest:
+            break
+        if doubled:
+            [(jumps, n_jumps)], stride = doubled, 2 * stride
+    return paths.select("node", "target", "hops")

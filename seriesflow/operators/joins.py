@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Add the columns of a dimension with unique keys; an unknown key gets nulls.
 
     There is no hint, as dimensions grow: Spark broadcasts one while it is below its size limit,
-    and otherwise shuffles both sides and splits the partitions of hot keys.
+    and otherwise shuffles both sides and splits the partitions of hot keys. It can do neither
+    in time with a dimension that comes straight from an aggregation; `materialize` that first.
     """
     return facts.join(dimension, key, "left")
 

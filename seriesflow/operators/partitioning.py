@@ -1,8 +1,10 @@
-"""Keeping all cores busy on inputs that are small on disk but costly to decode."""
+"""Spreading rows over tasks where Spark's defaults would not."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SPLIT_BYTES = 32 * 1024 * 1024
 
@@ -23,3 +25,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     if rows.isStreaming or _source_bytes(rows) > cores * SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *keys)
+
+
+def stable_salt(rows: DataFrame) -> Column:
+    """A number that tells equal rows of a Parquet scan apart, and is the same in every attempt.
+
+    It comes from the row's place in its file. Other sources have no such place, and get 0.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(0)
+    if "row_index" not in rows.select(place).schema[0].dataType.names:
+        return F.lit(0)
+    return F.xxhash64(place["file_path"], place["row_index"])

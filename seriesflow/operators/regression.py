@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 COLLINEARITY_TOLERANCE = 1e-10
 
 
+def _covariance(left: str, right: str) -> Column:
+    """Spelled the same for both halves of the matrix, so that Spark computes it once."""
+    return F.covar_pop(*sorted((left, right)))
+
+
 def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
@@ -43,7 +48,7 @@ def fit_per_group(
     """
     size = len(features)
     columns = [*features, target]
-    covariances = F.array(*(F.array(*(F.covar_pop(*sorted((a, b))) for b in columns)) for a in columns))
+    covariances = F.array([F.array([_covariance(a, b) for b in columns]) for a in columns])
     solved = F.aggregate(F.lit(list(range(size))), F.col("covariances"), _eliminate)
     coefficients = F.transform(F.slice("solved", 1, size), lambda row: row[size])
     intercept = F.col("means")[size] - _dot(F.col("coefficients"), F.slice("means", 1, size))

@@ -35,6 +35,19 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return _keep(rows, keys, order, F.min_by)
 
 
+def keep_newest_payload(
+    rows: DataFrame, keys: Sequence[str], row_id: str, order: Sequence[Column | str] = ()
+) -> DataFrame:
+    """`keep_last` for rows that carry a whole file, by `order` or else by their unique `row_id`.
+
+    Even one candidate from each task would bury the task of a hot key in payloads. So the winners
+    are chosen by their ids alone, and then fetched by a join that has no hot key.
+    """
+    winner = F.max_by(row_id, F.struct(*order)) if order else F.max(row_id)
+    winners = rows.groupBy(*keys).agg(winner.alias(row_id))
+    return rows.join(winners.select(row_id), row_id, "semi").select(rows.columns)
+
+
 def reverse(integer: str) -> Column:
     """An integer column in reverse order, for one part of the `order` of `keep_last`."""
     return F.bitwise_not(integer)

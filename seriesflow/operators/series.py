@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -90,10 +91,14 @@ class Series:
         """The sum of the non-null values so far."""
         return F.sum(value).over(self.so_far)
 
-    def rolling_mean(self, value: Column | str, size: int) -> Column:
+    def rolling_mean(self, value: str, size: int) -> Column:
         """The mean over this and the `size - 1` rows before; null unless all have a value."""
-        frame = self.window.rowsBetween(1 - size, Window.currentRow)
-        return F.when(F.count(value).over(frame) == size, F.avg(value).over(frame))
+        # Spark aggregates a sliding frame afresh for every row. Letting a gap spoil one sum, as
+        # NaN, takes half the time of an average and a count.
+        number = F.coalesce(F.col(value).cast("double"), F.lit(math.nan))
+        total = F.sum(number).over(self.window.rowsBetween(1 - size, Window.currentRow))
+        is_full = F.row_number().over(self.window) >= size
+        return F.when(is_full, F.nanvl(total, F.lit(None)) / size)
 
     def interpolate(self, value: str, position: str) -> Column:
         """Fill the nulls of column `value` linearly along column `position`.

@@ -45,7 +45,9 @@ def configured_countries(countries: DataFrame, codes: Sequence[str] | None = Non
     return code_list(chosen).withColumnRenamed("alpha3", "countrycode")
 
 
-def with_alpha3(rows: DataFrame, code: str, countries: DataFrame, strict: bool = False) -> DataFrame:
+def with_alpha3(
+    rows: DataFrame, code: str, countries: DataFrame, strict: bool = False
+) -> DataFrame:
     """Add `alpha3` for the two-letter column `code`, in either case; null if it is unknown.
 
     With `strict`, unknown codes raise `UnknownCountryError` instead.

@@ -65,8 +65,7 @@ def population_from_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paths_along(triples: DataFrame, predicate: str, targets: DataFrame) -> DataFrame:
-    edges = statements(triples, predicate, "node", "parent").distinct()
-    return shortest_paths(materialize(edges, "edges"), targets)
+    return shortest_paths(statements(triples, predicate, "node", "parent"), targets)
 
 
 def resolve_city_countries(spark: SparkSession, data_dir: str) -> DataFrame:

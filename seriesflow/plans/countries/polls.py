@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.expressions import first_label
@@ -14,13 +14,15 @@ from seriesflow.plans.countries.tracker import (
     first_answers,
     is_answered,
     national_locations,
+    pair_histories,
     parse_bodies,
-    side_by_side,
+    unfold_pairs,
 )
 from seriesflow.sources.feeds import Feeds
 from seriesflow.workspace import materialize
 
 POLLS = Series(["feed_id"], ["polled_at"])
+SIDES = ["old_total", "new_total"]
 
 
 def mirror_failover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +57,30 @@ def _comparisons(polls: DataFrame) -> DataFrame:
 
     def assign_roles(rows: DataFrame, series: Series) -> DataFrame:
         own_poll = F.when(F.isnotnull(series.previous("polled_at")), F.col("polled_at"))
-        times = F.array(own_poll, series.following("polled_at"))
-        return rows.withColumn("roles", F.map_from_arrays(F.lit(["new_total", "old_total"]), times))
+        times = F.array(series.following("polled_at"), own_poll)
+        return rows.withColumn("roles", F.map_from_arrays(F.lit(SIDES), times))
 
     with_roles = ChunkedSeries.split(polls, POLLS).apply(assign_roles, after=1).rows
     return with_roles.select("response_id", "roles")
 
 
+def _without_equal_entries(pairs: DataFrame) -> DataFrame:
+    """Drop what two histories agree on, which is nearly all, before any date is parsed."""
+
+    def compare(_: Column, old: Column, new: Column) -> Column:
+        return F.when(~old.eqNullSafe(new), F.array(old, new))
+
+    def side(number: int) -> Column:
+        return F.transform_values("differences", lambda _, totals: totals[number])
+
+    compared = F.map_zip_with(*(F.coalesce(name, F.create_map()) for name in SIDES), compare)
+    return (
+        pairs.withColumn("differences", F.map_filter(compared, lambda _, pair: pair.isNotNull()))
+        .withColumns({name: side(number) for number, name in enumerate(SIDES)})
+        .drop("differences")
+    )
+
+
 def tracker_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national totals that each reload of a tracker added, removed or silently revised."""
     answers = first_answers(Feeds(spark, data_dir).read("tracker_responses"))
@@ -78,7 +97,9 @@ def tracker_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old_total"), F.col("new_total")
     change = first_label({"added": old.isNull(), "removed": new.isNull()}, otherwise="revised")
     return (
-        side_by_side(compared, keys, "role", ["old_total", "new_total"])
+        pair_histories(compared, keys, "role", SIDES)
+        .transform(_without_equal_entries)
+        .transform(unfold_pairs, SIDES)
         .where(~old.eqNullSafe(new))
         .select(*keys, "date", change.alias("change"), old, new)
     )

@@ -174,4 +174,5 @@ def filled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide feed's sparse measures with their gaps filled linearly, row by row."""
     days = wide_feed.daily_lines(Feeds(spark, data_dir).read("country_days"), *SPARSE_MEASURES)
     fills = {name: wide_feed.DAYS.interpolate(name, "position") for name in SPARSE_MEASURES}
-    return days.withColumn("position", wide_feed.DAYS.position()).withColumns(fills).drop("position")
+    numbered = days.withColumn("position", wide_feed.DAYS.position())
+    return numbered.withColumns(fills).drop("position")

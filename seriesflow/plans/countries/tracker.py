@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions.dates import SLASHED_DATE, parse_date
 from seriesflow.functions.expressions import computed_once, first_label, present
 from seriesflow.operators.partitioning import spread
-from seriesflow.operators.selection import keep_first, keep_last, reverse
+from seriesflow.operators.selection import keep_last, keep_newest_payload, reverse
 from seriesflow.plans.countries.codes import with_alpha3
 from seriesflow.sources.documents import with_document
 from seriesflow.sources.feeds import Feeds
@@ -41,7 +41,7 @@ def preference() -> list[Column | str]:
 
 def first_answers(responses: DataFrame) -> DataFrame:
     """For each poll, the response of the first mirror that answered."""
-    return keep_first(responses.where(is_answered()), POLL, MIRROR_ORDER)
+    return keep_newest_payload(responses.where(is_answered()), POLL, "response_id", preference())
 
 
 def parse_bodies(responses: DataFrame, fields: str = LOCATION_FIELDS) -> DataFrame:
@@ -53,17 +53,10 @@ def parse_bodies(responses: DataFrame, fields: str = LOCATION_FIELDS) -> DataFra
 
 def latest_documents(responses: DataFrame) -> DataFrame:
     """One row per feed: the `document` of its best answer, or the `reason` why there is none."""
-    candidates = responses.select(
-        *POLL,
-        *MIRROR_ORDER,
-        is_answered().alias("is_answered"),
-        F.when(is_answered(), F.col("body")).alias("body"),
-    )
-    best = keep_last(candidates, ["feed_id"], ["is_answered", *preference()])
-    faults = {
-        "no mirror answered": ~F.col("is_answered"),
-        "malformed document": F.isnull("document"),
-    }
+    order = [is_answered(), *preference()]
+    best = keep_newest_payload(responses, ["feed_id"], "response_id", order)
+    best = best.withColumn("body", F.when(is_answered(), F.col("body")))
+    faults = {"no mirror answered": ~is_answered(), "malformed document": F.isnull("document")}
     return parse_bodies(best).select(
         "feed_id", "response_id", "document", first_label(faults).alias("reason")
     )
@@ -97,23 +90,28 @@ def unfold_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(
+def pair_histories(
     places: DataFrame, keys: Sequence[str], side: str, sides: Sequence[str]
 ) -> DataFrame:
-    """Pair two histories of each key by date, taking the last location of either `side`.
+    """One row per key, with a column for each of `sides`: the history of its last location."""
+    histories = [
+        F.max_by("history", F.when(F.col(side) == name, F.col("pos"))).alias(name) for name in sides
+    ]
+    return spread(places, *keys).groupBy(*keys).agg(*histories)
+
+
+def unfold_pairs(pairs: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """Turn the two history columns `sides` into counts, with a row per date that either has.
 
-    Gives a column per side, and `in_both`, which tells a null count from a missing date.
+    `in_both` tells a null count from a missing date. This needs no further shuffle.
     """
-    histories = [F.max_by("history", F.when(F.col(side) == name, F.col("pos"))) for name in sides]
+    keys = pairs.drop(*sides).columns
     totals = [
         F.max(F.when(F.col("side_no") == number, F.col("total"))).alias(name)
         for number, name in enumerate(sides)
     ]
     return (
-        spread(places, *keys)
-        .groupBy(*keys)
-        .agg(F.array(*histories).alias("histories"))
-        .select(*keys, F.posexplode_outer("histories").alias("side_no", "history"))
+        pairs.select(*keys, F.posexplode_outer(F.array(*sides)).alias("side_no", "history"))
         .transform(unfold_history)
         .groupBy(*keys, "date")
         .agg(*totals, (F.min("side_no") < F.max("side_no")).alias("in_both"))
@@ -130,7 +128,8 @@ def country_series(documents: DataFrame, countries: DataFrame, *carried: str) ->
     """`confirmed` and `deaths` per feed, configured country and date that both histories have."""
     configured = configured_locations(documents, countries, *carried)
     keys = ["feed_id", "alpha2", "countrycode", *carried]
-    return side_by_side(configured, keys, "metric", METRICS).where("in_both").drop("in_both")
+    pairs = pair_histories(configured, keys, "metric", METRICS)
+    return unfold_pairs(pairs, METRICS).where("in_both").drop("in_both")
 
 
 def explode_histories(spark: SparkSession, data_dir: str) -> DataFrame:

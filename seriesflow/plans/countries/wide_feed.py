@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import parse_date
-from seriesflow.functions.expressions import computed_once, present
+from seriesflow.functions.expressions import computed_once, present, quoted
 from seriesflow.functions.numbers import per_million, ratio
 from seriesflow.operators.chunks import with_row_index
 from seriesflow.operators.joins import align, lookup
@@ -20,6 +20,7 @@ from seriesflow.plans.countries.tracker import country_series, latest_documents
 from seriesflow.sources.database import Database
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Draft, Warehouse
+from seriesflow.workspace import materialize
 
 MEASURES = [
     "total_cases",
@@ -70,7 +71,7 @@ def extract_countries(lines: DataFrame, countries: DataFrame) -> DataFrame:
 
     The other countries' lines must be counted too, but only their ids are shuffled for that.
     """
-    whole_line = F.struct(*(f"`{name}`" for name in lines.columns))
+    whole_line = F.struct(*map(quoted, lines.columns))
     kept = lines.select("line_id", F.when(is_configured(countries), whole_line).alias("kept"))
     return with_row_index(kept, ["line_id"]).where(present("kept")).select("row_index", "kept.*")
 
@@ -109,7 +110,8 @@ def aligned_outbreak_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*COUNTRY, "date", F.datediff("date", day_zero).alias("day_no"), cases)
         .where(F.col("day_no") >= 0)
     )
-    sizes = populations(checked_bindings(feeds)).withColumnRenamed("countrycode", "iso_code")
+    dimension = materialize(populations(checked_bindings(feeds)), "populations")
+    sizes = dimension.withColumnRenamed("countrycode", "iso_code")
     return lookup(curves, sizes, "iso_code").select(
         *curves.columns, per_million(cases).alias("cases_per_million")
     )

@@ -76,12 +76,17 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         "file-columns",
     )
     votes = columns.groupBy("column_name", F.col("inferred_type").alias("usual_type")).count()
-    usual = keep_first(votes, ["column_name"], [reverse("count"), "usual_type"])
+    winners = keep_first(votes, ["column_name"], [reverse("count"), "usual_type"])
+    usual = materialize(winners, "usual-types")
     return lookup(columns, usual, "column_name").select(*columns.columns, "usual_type")
 
 
-def merge_records(table: StoredTable, records: DataFrame) -> StoredTable:
-    """Merge good records into a daily table field by field, so that a null erases nothing.
+def _daily_figures(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("daily_figures", Partitioning.by_month("report_date"))
+
+
+def merge_records(warehouse: Warehouse, records: DataFrame) -> StoredTable:
+    """Merge good records into table `daily_figures` field by field; a null erases nothing.
 
     `action` tells what the last merge into a row's month did to it. Other months are not touched.
     """
@@ -102,7 +107,7 @@ def merge_records(table: StoredTable, records: DataFrame) -> StoredTable:
         )
 
     schema = records.select(*REGION_DAY, *HOSPITAL_COUNTS, F.lit("").alias("action")).schema
-    return table.rewrite(records, merge, schema)
+    return _daily_figures(warehouse).rewrite(records, merge, schema)
 
 
 def merge_report_files(
@@ -111,15 +116,15 @@ def merge_report_files(
     """Store the feed's figures per region and day, then merge the delivered files into them."""
     warehouse = warehouse or Warehouse.temporary(spark)
     feeds = Feeds(spark, data_dir)
-    table = warehouse.table("daily_figures", Partitioning.by_month("report_date"))
-    start = daily_reports(feeds.read("region_reports"), *HOSPITAL_COUNTS)
+    days = daily_reports(feeds.read("region_reports"), *HOSPITAL_COUNTS)
+    start = days.withColumn("action", F.lit("unchanged"))
     with cached(keyed_records(_report_files(feeds))) as records:
         run_all(
             spark,
-            lambda: table.replace(start.withColumn("action", F.lit("unchanged"))),
+            lambda: _daily_figures(warehouse).replace(start),
             lambda: warehouse.quarantine("daily_figures").replace(rejected_records(records)),
         )
-        return merge_records(table, records.where(F.isnull("reason"))).read()
+        return merge_records(warehouse, records.where(F.isnull("reason"))).read()
 
 
 def all_received_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH texts AS (
     SELECT file_id, kind, region_code, url,
         IF(kind = 'annual_population', ltrim(decode(payload, 'replace'), chr(65279)), translate(
             array_to_string(
-                [chr(('0x' || byte)::INTEGER) FOR byte IN regexp_extract_all(hex(payload), '..')], ''
+                [chr(('0x' || byte)::INTEGER) FOR byte IN regexp_extract_all(hex(payload), '..')],
+                ''
             ),
             array_to_string([chr(code::INTEGER) FOR code IN range(128, 160)], ''),
             '€?‚ƒ„…†‡ˆ‰Š‹Œ?Ž??‘’“”•–—˜™š›œ?žŸ'

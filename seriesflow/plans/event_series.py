@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from seriesflow.functions.expressions import present
 from seriesflow.functions.numbers import finite
 from seriesflow.operators.chunks import POSITION, ChunkedSeries
+from seriesflow.operators.partitioning import stable_salt
 from seriesflow.operators.series import Series
 from seriesflow.sources.feeds import Feeds
 
 SMOOTHING_ROWS = [3, 7, 12, 14]
-EVENTS = Series(["event_type"], ["ts", "event_id", "reading"])
+# Equal rows are interchangeable; the salt only lets a flood of them be cut into chunks too.
+EVENTS = Series(["event_type"], ["ts", "event_id", "reading", "salt"])
 
 
 def _fill_difference_smooth(rows: DataFrame, series: Series) -> DataFrame:
     means = {f"change_mean{size}": series.rolling_mean("change", size) for size in SMOOTHING_ROWS}
     return (
-        rows.withColumns({"pos": F.col(POSITION), "filled": series.interpolate("reading", POSITION)})
+        rows.withColumn("pos", F.col(POSITION))
+        .withColumn("filled", series.interpolate("reading", POSITION))
         .withColumn("change", series.change(F.col("filled")))
         .withColumns(means)
     )
@@ -27,7 +30,11 @@ def _fill_difference_smooth(rows: DataFrame, series: Series) -> DataFrame:
 def event_metrics(events: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Each event's place in its type's series, its filled reading, its change and their means."""
     readings = events.where(present("event_type", "ts")).select(
-        "event_type", "ts", "event_id", finite(F.col("value")).alias("reading")
+        "event_type",
+        "ts",
+        "event_id",
+        finite(F.col("value")).alias("reading"),
+        stable_salt(events).alias("salt"),
     )
     means = [f"change_mean{size}" for size in SMOOTHING_ROWS]
     return (

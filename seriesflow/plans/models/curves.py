@@ -47,9 +47,9 @@ def _assign_clusters(profiles: DataFrame) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0))
     for seed in range(MAX_ATTEMPTS):
         model = KMeans(
-            k=CLUSTERS,
+            k=possible,
             seed=seed,
-            initSteps=2 + seed,
+            initSteps=CLUSTERS + 1,
             maxIter=MAX_ITERATIONS,
             tol=1e-7,
             predictionCol="cluster_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +22,35 @@ COEFFICIENT_DECIMALS = 8
 # A region's own intensive-care share outweighs the overall one after this many patient days.
 PRIOR_PATIENT_DAYS = 20
 
-FORECAST_FEATURES = [
-    "above_last_days",
-    "above_last_week",
-    "weekly_slope",
-    "earlier_slope",
-    "case_growth",
-    "admission_growth",
-    "admission_surge",
-]
-
-
-def _mean(value: str, first_day: int, last_day: int) -> Column:
-    return F.avg(value).over(DAYS.days(first_day, last_day))
+# Means of a column over a span of days, counted from the row's own.
+TRAILING_MEANS = {
+    "level_now": ("level", -2, 0),
+    "level_week": ("level", -6, 0),
+    "level_last_week": ("level", -13, -7),
+    "cases_week": ("cases", -6, 0),
+    "cases_last_week": ("cases", -13, -7),
+    "admissions_now": ("admissions", -2, 0),
+    "admissions_week": ("admissions", -6, 0),
+    "admissions_last_week": ("admissions", -13, -7),
+}
+# The longest of those spans, plus the week that a day's cases may reach back.
+LOOKBACK_DAYS = 20
+
+
+def _growth(now: str, then: str) -> str:
+    """The patients gained if occupancy followed the bounded relative change of another mean."""
+    return f"level_now * ({now} - {then}) / ({now} + {then} + 2)"
+
+
+FORECAST_TERMS = {
+    "above_last_days": "level - level_now",
+    "above_last_week": "level - level_week",
+    "weekly_slope": "level_week - level_last_week",
+    "case_growth": _growth("cases_week", "cases_last_week"),
+    "admission_growth": _growth("admissions_week", "admissions_last_week"),
+    "admission_surge": _growth("admissions_now", "admissions_week"),
+}
+FORECAST_FEATURES = list(FORECAST_TERMS)
 
 
 def _not_below_zero(value: Column) -> Column:
@@ -47,45 +63,33 @@ def forecast_inputs(reports: DataFrame) -> DataFrame:
     Counts vary by about their square root, so all terms are in units of that `spread`; otherwise
     the largest region would decide the model alone.
     """
-    totals = F.when(present("ncumul_conf"), F.struct("ncumul_conf", "report_date"))
-    before = F.last(totals, ignorenulls=True).over(DAYS.days(None, -1))
-    daily_cases = (F.col("ncumul_conf") - before["ncumul_conf"]) / F.datediff(
-        "report_date", before["report_date"]
-    )
-    days = daily_readings(reports, "current_hosp", "ncumul_conf", "new_hosp").withColumns(
-        {
-            "level": _not_below_zero(F.col("current_hosp")),
-            "admissions": _not_below_zero(F.col("new_hosp")),
-            "cases": _not_below_zero(daily_cases),
-        }
+    daily_cases = DAYS.difference(F.col("ncumul_conf")) / DAYS.difference(F.col("day_no"))
+    is_recent = DAYS.difference(F.col("day_no")) <= 7
+    means = {
+        name: F.avg(value).over(DAYS.days(first, last))
+        for name, (value, first, last) in TRAILING_MEANS.items()
+    }
+    days = (
+        daily_readings(reports, "current_hosp", "ncumul_conf", "new_hosp")
+        .withColumn("day_no", F.unix_date("report_date"))
+        .withColumns(
+            {
+                "level": _not_below_zero(F.col("current_hosp")),
+                "admissions": _not_below_zero(F.col("new_hosp")),
+                "cases": F.when(is_recent, daily_cases),
+            }
+        )
+        .withColumn("cases", _not_below_zero(F.col("cases")))
+        .withColumns(
+            {**means, "actual": F.max("current_hosp").over(DAYS.days(FORECAST_DAYS, FORECAST_DAYS))}
+        )
+        .withColumn("spread", F.sqrt(F.col("level_week") + 5))
     )
-
-    recent, this_week = _mean("level", -2, 0), _mean("level", -6, 0)
-    last_week, week_before = _mean("level", -13, -7), _mean("level", -20, -14)
-
-    def growth(now: Column, then: Column) -> Column:
-        """The patients gained if occupancy followed this bounded relative change."""
-        return recent * (now - then) / (now + then + 2)
-
-    terms = [
-        F.col("level") - recent,
-        F.col("level") - this_week,
-        this_week - last_week,
-        last_week - week_before,
-        growth(_mean("cases", -6, 0), _mean("cases", -13, -7)),
-        growth(_mean("admissions", -6, 0), _mean("admissions", -13, -7)),
-        growth(_mean("admissions", -2, 0), _mean("admissions", -6, 0)),
+    features = [
+        F.coalesce(F.expr(term) / F.col("spread"), F.lit(0.0)).alias(name)
+        for name, term in FORECAST_TERMS.items()
     ]
-    return days.select(
-        *REGION_DAY,
-        "current_hosp",
-        F.max("current_hosp").over(DAYS.days(FORECAST_DAYS, FORECAST_DAYS)).alias("actual"),
-        "level",
-        F.sqrt(this_week + 5).alias("spread"),
-        *(term.alias(name) for name, term in zip(FORECAST_FEATURES, terms)),
-    ).withColumns(
-        {name: F.coalesce(F.col(name) / F.col("spread"), F.lit(0.0)) for name in FORECAST_FEATURES}
-    )
+    return days.select(*REGION_DAY, "current_hosp", "actual", "level", "spread", *features)
 
 
 def train_forecast(history: DataFrame) -> DataFrame:
@@ -125,7 +129,8 @@ def hospital_forecast(
     reports = Feeds(spark, data_dir).read("region_reports")
     is_history = F.col("report_date") < training_ends
     model = warehouse.store("models/hospital_forecast", train_forecast(reports.where(is_history)))
-    return apply_forecast(reports, model).where(~is_history)
+    is_needed = F.col("report_date") >= training_ends - timedelta(days=LOOKBACK_DAYS)
+    return apply_forecast(reports.where(is_needed), model).where(~is_history)
 
 
 def train_icu_shares(history: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.expressions import present
-from seriesflow.operators.joins import lookup
-from seriesflow.plans.portal.links import newer_downloads, page_links
+from seriesflow.plans.portal.links import announced_files, page_links
 from seriesflow.sources.feeds import Feeds
 
 
@@ -20,11 +19,4 @@ def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def announced_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads that notices lead to, with their newest landed file; null if still to fetch."""
     feeds = Feeds(spark, data_dir)
-    announced = (
-        newer_downloads(feeds.read("portal_pages"))
-        .where(present("download_url"))
-        .groupBy("download_url")
-        .agg(F.count("*").alias("n_notices"))
-    )
-    files = feeds.read("landed_files").groupBy(F.col("url").alias("download_url"))
-    return lookup(announced, files.agg(F.max("file_id").alias("file_id")), "download_url")
+    return announced_files(feeds.read("portal_pages"), feeds.read("landed_files"))

@@ -2,7 +2,8 @@ WITH latest AS (
     SELECT region_code,
         last(ncumul_conf ORDER BY report_date, report_id) FILTER (ncumul_conf IS NOT NULL) AS conf,
         max(report_date) FILTER (ncumul_conf IS NOT NULL) AS conf_date,
-        last(current_hosp ORDER BY report_date, report_id) FILTER (current_hosp IS NOT NULL) AS hosp,
+        last(current_hosp ORDER BY report_date, report_id) FILTER (current_hosp IS NOT NULL)
+            AS hosp,
         max(report_date) FILTER (current_hosp IS NOT NULL) AS hosp_date,
         last(current_icu ORDER BY report_date, report_id) FILTER (current_icu IS NOT NULL) AS icu,
         max(report_date) FILTER (current_icu IS NOT NULL) AS icu_date,

@@ -90,7 +90,8 @@ def overall_admission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = daily_readings(Feeds(spark, data_dir).read("region_reports"), "new_hosp")
     days = readings.groupBy("report_date").agg(F.sum("new_hosp").alias("new_hosp"))
     # The window sees one row per calendar day, however many regions there are.
-    return days.withColumn("new_hospfilt7d", Series([], ["report_date"]).rolling_mean("new_hosp", 7))
+    calendar = Series([], ["report_date"])
+    return days.withColumn("new_hospfilt7d", calendar.rolling_mean("new_hosp", 7))
 
 
 def first_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every start of a stream compiles its plans again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -76,7 +76,7 @@ def _with_values(
             is_missing & F.isnotnull(text) if field.nullable else is_missing
         )
     parsed = records.withColumns(texts).withColumns(values)
-    return parsed.withColumn("fault", first_label(faults)).drop(*texts)
+    return parsed.withColumn("fault", computed_once(first_label(faults))).drop(*texts)
 
 
 def semicolon_fields(files: DataFrame, text: Column, null_token: Column) -> DataFrame:
@@ -145,7 +145,7 @@ def read_semicolon_files(files: DataFrame, dialect: Dialect, fields: Sequence[Fi
     return (
         checked.select(*_others(checked, "lines"), F.posexplode("lines").alias("index", "line"))
         .where(F.when(F.isnull("file_fault"), is_data).otherwise(F.col("index") == 0))
-        .withColumn("fields", computed_once(F.split("line", ";")))
+        .withColumn("fields", F.split("line", ";"))
         .transform(_with_values, fields, clean)
         .select(
             *carried,
@@ -231,7 +231,7 @@ def read_comma_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return (
         _with_places(_comma_files(files), fields)
         .select(*carried, "header", "places", F.posexplode("records").alias("index", "record"))
-        .withColumn("fields", computed_once(_comma_fields(record)))
+        .withColumn("fields", _comma_fields(record))
         .transform(_with_values, fields, lambda field: F.when(field != "", field))
         .select(
             *carried,

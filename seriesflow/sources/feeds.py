@@ -6,7 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from seriesflow.sources.downloads import read_downloads
+from seriesflow.sources.iso_codes import iso_countries
 from seriesflow.sources.paths import SharedPath
 from seriesflow.sources.text_files import read_csv
 
@@ -44,22 +47,40 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, event_type string, value double",
 }
 
+# The feeds that are one downloaded file per row.
+DOWNLOADS = {"landed_files", "workbooks", "tracker_responses", "portal_pages"}
+# The publishers' own CSV headers where they differ, and the id that their files lack.
+PUBLISHED_HEADERS = {
+    "region_reports": {"abbreviation_canton_and_fl": "region_code", "date": "report_date"},
+    "country_days": {"location": "location_name", "date": "date_text"},
+}
+LINE_IDS = {"region_reports": "report_id", "country_days": "line_id"}
+
 
 @dataclass(frozen=True)
 class Feeds:
-    """A folder with one `<feed>.parquet` or `<feed>.csv`, a file or a folder of files, per feed."""
+    """A folder that holds each feed as `<feed>.parquet` or `<feed>.csv`, one file or many.
+
+    A feed of downloads may also be a folder `<feed>` of the raw files; see `read_downloads`.
+    Without a `countries` feed, the ISO 3166 codes apply.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str, all_columns: bool = False) -> DataFrame:
         """A feed's declared columns, or with `all_columns` whatever else it delivers too."""
-        root = SharedPath(self.spark, self.folder)
-        parquet, csv = root / f"{name}.parquet", root / f"{name}.csv"
-        if not parquet.exists() and csv.exists():
-            return read_csv(self.spark, csv.uri, SCHEMAS[name], all_columns)
-        reader = self.spark.read if all_columns else self.spark.read.schema(SCHEMAS[name])
-        return reader.parquet(parquet.uri)
+        spark, schema, root = self.spark, SCHEMAS[name], SharedPath(self.spark, self.folder)
+        if (parquet := root / f"{name}.parquet").exists():
+            return (spark.read if all_columns else spark.read.schema(schema)).parquet(parquet.uri)
+        if (csv := root / f"{name}.csv").exists():
+            rows = read_csv(spark, csv.uri, schema, PUBLISHED_HEADERS.get(name), LINE_IDS.get(name))
+            return rows if all_columns else rows.select(StructType.fromDDL(schema).names)
+        if name in DOWNLOADS and (root / name).exists():
+            return read_downloads(spark, (root / name).uri, schema)
+        if name == "countries" and root.exists():
+            return iso_countries(spark)
+        raise FileNotFoundError(f"{self.folder} holds no feed {name}.")
 
     def files(self, kind: str) -> DataFrame:
         """The downloaded text files of one kind."""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seriesflow.functions.expressions import quoted
+from seriesflow.operators.chunks import with_row_index
 from seriesflow.sources.paths import SharedPath
 from seriesflow.sources.warehouse import Partitioning, StoredTable
+from seriesflow.workspace import materialize
 
 _QUOTING = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST"}
 _EXPORT_OPTIONS = {
@@ -24,24 +27,39 @@ _BACKSLASH = "\\"
 _ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
 
 
+def _in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the records of a CSV scan from 0, file after file. Each file is read by one task."""
+    order = {"_file": F.col("_metadata.file_path"), "_record": F.monotonically_increasing_id()}
+    placed = materialize(rows.withColumns(order), "records")
+    return with_row_index(placed, list(order), name).drop(*order)
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, all_columns: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    renames: Mapping[str, str] | None = None,
+    line_id: str | None = None,
 ) -> DataFrame:
     """Read comma-separated UTF-8 files that share a header. A malformed record fails the job.
 
-    Columns in `schema` are matched by name and are null if the files lack them. The others follow
-    as text, unless `all_columns` is false. Without a schema, a first pass infers all types.
+    Without a `schema`, a first pass infers all types. With one, its columns are matched by name
+    after `renames`, and the files' other columns follow as text. A column that the files lack is
+    null, except that `line_id` then numbers the records in file order.
     """
     reader = spark.read.options(**_QUOTING, multiLine=True, enforceSchema=False)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     types = {column.name: column.dataType for column in StructType.fromDDL(schema)}
-    header = reader.csv(path).columns
-    in_file_order = [StructField(name, types.get(name, StringType())) for name in header]
-    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in header}
-    others = [f"`{name}`" for name in header if all_columns and name not in types]
-    rows = reader.schema(StructType(in_file_order)).csv(path)
-    return rows.withColumns(absent).select(*types, *others)
+    names = {header: (renames or {}).get(header, header) for header in reader.csv(path).columns}
+    in_files = [StructField(old, types.get(name, StringType())) for old, name in names.items()]
+    rows = reader.schema(StructType(in_files)).csv(path)
+    if line_id and line_id not in names.values():
+        rows = _in_file_order(rows, line_id)
+    rows = rows.withColumnsRenamed(names)
+    absent = {name: F.lit(None).cast(types[name]) for name in types if name not in rows.columns}
+    others = [name for name in rows.columns if name not in types]
+    return rows.withColumns(absent).select(*types, *map(quoted, others))
 
 
 def _escape(text: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -45,11 +45,11 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of a table: its schema, the folder of each part, and how far its input was read."""
+    """One state of a table: its schema, its folders, and how far its input was read."""
 
     version: int = 0
     schema: Mapping[str, Any] | None = None
-    parts: Mapping[str, str] = field(default_factory=dict)
+    folders: Sequence[str] = ()
     progress: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -97,11 +97,11 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the current state, for readers outside this library."""
-        return [(self.path / folder).uri for folder in self.manifest().parts.values()]
+        return [(self.path / folder).uri for folder in self.manifest().folders]
 
     def unused_folders(self) -> list[str]:
         """The writes, superseded or failed, of which the current state uses nothing."""
-        used = {folder.split("/")[0] for folder in self.manifest().parts.values()} | {"manifests"}
+        used = {folder.split("/")[0] for folder in self.manifest().folders} | {"manifests"}
         return [(self.path / name).uri for name in self.path.children() if name not in used]
 
     def read(self, state: Manifest | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ class StoredTable:
         state = state or self.manifest()
         if not state.version:
             raise FileNotFoundError(f"There is no table at {self.path.uri}.")
-        return self._load(StructType.fromJson(state.schema), state.parts.values())
+        return self._load(StructType.fromJson(state.schema), state.folders)
 
     def draft(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Draft:
         """Write `rows` as the table's next content, whatever columns it had before."""
@@ -126,7 +126,7 @@ class StoredTable:
             return self
         self._require_same_columns(rows, current)
         progress = current.progress if batch_id is None else {"batch_id": batch_id}
-        return self._write(rows, current, current.parts, progress).publish()
+        return self._write(rows, current, current.folders, progress).publish()
 
     def rewrite(
         self,
@@ -141,12 +141,14 @@ class StoredTable:
         with `schema`.
         """
         current = self.manifest()
-        touched = self._touched_parts(changes, current)
-        if current.parts and not touched:
-            return self
-        stored = [folder for part, folder in current.parts.items() if part in touched]
-        kept = {part: folder for part, folder in current.parts.items() if part not in touched}
-        merged = merge(self._load(schema, stored))
+        kept = []
+        if (by := self.partitioning) and current.folders:
+            labels = changes.select(by.label).distinct().collect()
+            if not labels:
+                return self
+            touched = tuple(f"/{by.name}={label}" for (label,) in labels)
+            kept = [folder for folder in current.folders if not folder.endswith(touched)]
+        merged = merge(self._load(schema, sorted({*current.folders} - {*kept})))
         self._require_same_columns(merged, current)
         return self._write(merged, current, kept, progress or current.progress).publish()
 
@@ -161,12 +163,6 @@ class StoredTable:
 
             return self.rewrite(rows, merge, rows.schema, progress)
 
-    def _touched_parts(self, changes: DataFrame, current: Manifest) -> Collection[str]:
-        if self.partitioning is None or not current.parts:
-            return current.parts.keys()
-        labels = changes.select(self.partitioning.label).distinct().collect()
-        return {f"{self.partitioning.name}={label}" for (label,) in labels}
-
     def _require_same_columns(self, rows: DataFrame, current: Manifest) -> None:
         stored = StructType.fromJson(current.schema) if current.schema else rows.schema
         if stored.simpleString() != rows.schema.simpleString():
@@ -174,7 +170,7 @@ class StoredTable:
                 f"{self.path.uri} holds {stored.simpleString()}, not {rows.schema.simpleString()}."
             )
 
-    def _load(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+    def _load(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.path.spark.read.format(self.file_format).options(**self.options)
         return reader.schema(schema).load([(self.path / folder).uri for folder in folders])
 
@@ -182,7 +178,7 @@ class StoredTable:
         self,
         rows: DataFrame,
         current: Manifest,
-        kept: Mapping[str, str],
+        kept: Sequence[str],
         progress: Mapping[str, Any],
     ) -> Draft:
         version = current.version + 1
@@ -190,11 +186,8 @@ class StoredTable:
         target, by = self.path / name, self.partitioning
         writer = rows.withColumn(by.name, by.label).write.partitionBy(by.name) if by else rows.write
         writer.format(self.file_format).options(**self.options).save(target.uri)
-        if by:
-            parts = {part: f"{name}/{part}" for part in target.children() if "=" in part}
-        else:
-            parts = {name: name}
-        return Draft(self, Manifest(version, rows.schema.jsonValue(), {**kept, **parts}, progress))
+        written = [f"{name}/{part}" for part in target.children() if "=" in part] if by else [name]
+        return Draft(self, Manifest(version, rows.schema.jsonValue(), [*kept, *written], progress))
 
 
 @dataclass(frozen=True)

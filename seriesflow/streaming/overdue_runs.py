@@ -6,21 +6,21 @@ entries that are still undecided wait in a table, and a start looks only at the
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from seriesflow.functions.dates import clock_seconds
+from seriesflow.functions.dates import clock_seconds, local_time
 from seriesflow.operators.chunks import ChunkedSeries
 from seriesflow.operators.series import Series
 from seriesflow.plans.operations.run_log import FINISHED, STARTED
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Warehouse
 from seriesflow.streaming.replay import replay_rows
-from seriesflow.streaming.sinks import checkpointed
+from seriesflow.streaming.sinks import append_with_memory
 
 TIME_LIMIT = timedelta(hours=1)
 # How long after a deadline a delayed `finished` entry is still awaited.
@@ -30,39 +30,34 @@ GRACE = timedelta(hours=1)
 SITE_CLOCK = Series(["site_id"], ["last_update_time", "is_finish", "entry_id"])
 
 
-def unanswered_starts(entries: DataFrame) -> DataFrame:
-    """The starts whose site has no `finished` entry from then up to their `deadline`."""
-    time, is_finish = F.col("last_update_time"), F.col("status") == FINISHED
+def _judge_starts(entries: DataFrame) -> DataFrame:
+    time, status = F.col("last_update_time"), F.col("status")
+    deadline = time + TIME_LIMIT
+    (latest,) = entries.agg(F.max(time)).first()
+    is_decided = deadline + GRACE < local_time(latest or datetime.min)
+    is_answered = F.coalesce(F.col("next_finish") <= deadline, F.lit(False))
 
     def find_finish(rows: DataFrame, series: Series) -> DataFrame:
         return rows.withColumn("next_finish", series.next_known("finished_at"))
 
-    marked = entries.withColumns({"is_finish": is_finish, "finished_at": F.when(is_finish, time)})
-    return (
-        ChunkedSeries.split(marked, SITE_CLOCK)
-        .apply(find_finish, sparse=["finished_at"])
-        .rows.where(F.col("status") == STARTED)
-        .where(F.isnull("next_finish") | (F.col("next_finish") > time + TIME_LIMIT))
-        .select("entry_id", "site_id", time.alias("started_at"), (time + TIME_LIMIT).alias("deadline"))
+    marked = entries.withColumns(
+        {"is_finish": status == FINISHED, "finished_at": F.when(status == FINISHED, time)}
+    )
+    paired = ChunkedSeries.split(marked, SITE_CLOCK).apply(find_finish, sparse=["finished_at"])
+    return paired.rows.withColumns(
+        {
+            "started_at": time,
+            "deadline": deadline,
+            "is_due": (status == STARTED) & is_decided & ~is_answered,
+            "is_remembered": ~is_decided,
+        }
     )
 
 
 def overdue_runs_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append an alert to table `overdue_runs` once the log's clock is past deadline and grace."""
-    alerts, waiting = warehouse.table("overdue_runs"), warehouse.table("state/undecided_entries")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        state = waiting.manifest()
-        if state.progress.get("batch_id") == batch_id:
-            return
-        entries = waiting.read(state).unionByName(batch) if state.version else batch
-        decided_before = entries.agg(F.max("last_update_time") - TIME_LIMIT - GRACE).scalar()
-        alerts.append(unanswered_starts(entries).where(F.col("started_at") < decided_before), batch_id)
-        # Written last, so a batch that fails before this starts again from the same entries.
-        undecided = entries.where(F.col("last_update_time") >= decided_before)
-        waiting.replace(undecided, {"batch_id": batch_id})
-
-    return checkpointed(events, warehouse, "overdue_runs").foreachBatch(write)
+    columns = ["entry_id", "site_id", "started_at", "deadline"]
+    return append_with_memory(events, warehouse, "overdue_runs", _judge_starts, columns)
 
 
 def stream_overdue_runs(

@@ -7,113 +7,71 @@ in the order of `report_id`; the order within a batch does not matter.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from seriesflow.functions.expressions import present
+from seriesflow.functions.expressions import first_label, present
 from seriesflow.functions.numbers import per_100k
 from seriesflow.operators.joins import lookup
-from seriesflow.operators.reshape import stack_tables
+from seriesflow.operators.selection import keep_first
+from seriesflow.operators.series import Series
+from seriesflow.plans.regional.hospital_metrics import SMOOTHING_ROWS
 from seriesflow.plans.regional.readings import REGION_DAY, region_populations
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Warehouse
-from seriesflow.streaming import region_state
 from seriesflow.streaming.replay import replay_rows
-from seriesflow.streaming.sinks import checkpointed
-from seriesflow.workspace import cached, run_all
-
-# The steps travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(region_state)
+from seriesflow.streaming.sinks import append_with_memory
 
 REPORT = ["report_id", *REGION_DAY]
+ARRIVALS = Series(["region_code"], ["report_id"])
 
 
-def _follow_regions(
-    reports: DataFrame, measure: str, step: Callable, output: str, state: str
-) -> DataFrame:
-    """Run a stateful `step` on each region's reports of `measure`. Adds `is_accepted` and `output`.
+def _accepted(reports: DataFrame) -> DataFrame:
+    """The reports that move their region's series forward, with their `position` among those.
 
-    Only a day's first report can be accepted, so tasks set its repeats aside before the shuffle.
-    A region that reports all day long thus sends about as few rows to its state as any other.
+    Only a day's first report can do so. Its repeats are dropped before the shuffle, which leaves
+    even a region that reports all day long with one row per day.
     """
-    # A null would turn the whole column into floats in pandas, so it travels as a flag.
-    encoded = reports.select(
-        "report_id",
-        "region_code",
-        F.unix_date("report_date").alias("day"),
-        F.coalesce(measure, F.lit(0)).alias("reading"),
-        present(measure).alias("has_reading"),
-    )
-    columns = ", ".join(f"{name} {kind}" for name, kind in encoded.dtypes)
-    marked = encoded.mapInArrow(region_state.mark_first_arrivals, f"{columns}, is_first boolean")
-    is_candidate = F.col("is_first") & present("region_code", "day")
-    followed = (
-        marked.where(is_candidate)
-        .drop("is_first")
-        .groupBy("region_code")
-        .applyInPandasWithState(
-            step,
-            outputStructType=f"{columns}, is_accepted boolean, {output}",
-            stateStructType=state,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+    first_of_day = keep_first(reports.where(present(*REGION_DAY)), REGION_DAY, ["report_id"])
+    return (
+        first_of_day.withColumn("latest", F.max("report_date").over(ARRIVALS.so_far))
+        .where(F.col("report_date") == F.col("latest"))
+        .withColumn("position", ARRIVALS.position())
     )
-    repeats = marked.where(~is_candidate).withColumn("is_accepted", F.lit(False))
-    return stack_tables(followed, repeats).withColumns(
-        {
-            "report_date": F.date_from_unix_date("day"),
-            measure: F.when(F.col("has_reading"), F.col("reading")),
-        }
-    )
-
 
-def _append_accepted(
-    judged: DataFrame,
-    measure: str,
-    warehouse: Warehouse,
-    name: str,
-    finish: Callable[[DataFrame], DataFrame],
-) -> DataStreamWriter:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The state moves on only if the batch is computed, even when both appends skip it.
-            batch.count()
-            accepted = finish(batch.where("is_accepted"))
-            set_aside = batch.where(~F.col("is_accepted")).select(*REPORT, measure)
-            run_all(
-                warehouse.spark,
-                lambda: warehouse.table(name).append(accepted, batch_id),
-                lambda: warehouse.quarantine(name).append(set_aside, batch_id),
-            )
 
-    return checkpointed(judged, warehouse, name).foreachBatch(write)
+def _set_aside(batch: DataFrame, accepted: DataFrame) -> DataFrame:
+    reason = first_label({"no key": ~present(*REGION_DAY)}, otherwise="late or repeated")
+    return batch.join(accepted, "report_id", "anti").withColumn("reason", reason)
 
 
 def case_trend_writer(
     reports: DataFrame, regions: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Append each accepted report's new cases and their 7-row mean to table `case_trend`."""
-    judged = _follow_regions(
-        reports,
-        "ncumul_conf",
-        region_state.follow_cases,
-        region_state.CASE_OUTPUT,
-        region_state.CASE_STATE,
-    )
 
-    def with_rate(accepted: DataFrame) -> DataFrame:
-        rate = per_100k(F.col("new_conffilt7d")).alias("new_confper100kfilt7d")
-        sized = lookup(accepted, region_populations(regions), "region_code")
-        return sized.select(*REPORT, "new_conf", "new_conffilt7d", rate)
+    def step(rows: DataFrame) -> DataFrame:
+        rows_to_end = F.count("*").over(ARRIVALS.whole) - F.col("position")
+        return (
+            _accepted(rows)
+            .withColumn("new_conf", ARRIVALS.change(F.col("ncumul_conf")).cast("double"))
+            .withColumns(
+                {
+                    "new_conffilt7d": ARRIVALS.rolling_mean("new_conf", SMOOTHING_ROWS),
+                    "is_due": F.col("is_new"),
+                    "is_remembered": rows_to_end <= SMOOTHING_ROWS,
+                }
+            )
+            .transform(lookup, region_populations(regions), "region_code")
+            .withColumn("new_confper100kfilt7d", per_100k(F.col("new_conffilt7d")))
+        )
 
-    return _append_accepted(judged, "ncumul_conf", warehouse, "case_trend", with_rate)
+    columns = [*REPORT, "new_conf", "new_conffilt7d", "new_confper100kfilt7d"]
+    totals = reports.select(*REPORT, "ncumul_conf")
+    return append_with_memory(totals, warehouse, "case_trend", step, columns, _set_aside)
 
 
 def stream_case_metrics(
@@ -128,20 +86,28 @@ def stream_case_metrics(
     return warehouse.table("case_trend").read()
 
 
-def filled_occupancy_writer(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append accepted reports to table `filled_occupancy` once their value can no longer change."""
-    judged = _follow_regions(
-        reports,
-        "current_hosp",
-        region_state.follow_occupancy,
-        region_state.FILL_OUTPUT,
-        region_state.FILL_STATE,
+def _fill_closed_gaps(rows: DataFrame) -> DataFrame:
+    """A region's memory is its last emitted report, followed by the blank ones held back."""
+    has_value_before = F.isnotnull(ARRIVALS.last_known("current_hosp"))
+    has_value_after = F.isnotnull(ARRIVALS.next_known("current_hosp"))
+    is_held = F.isnull("current_hosp") & has_value_before & ~has_value_after
+    was_emitted = ~F.col("is_new") & (F.col("position") == 0)
+    return (
+        _accepted(rows)
+        .withColumn("current_hospinterp", ARRIVALS.interpolate("current_hosp", "position"))
+        .withColumn("is_held", is_held)
+        .withColumn("is_due", ~F.col("is_held") & ~was_emitted)
+        .withColumn("is_remembered", F.coalesce(ARRIVALS.following("is_held"), F.lit(True)))
     )
 
-    def finish(accepted: DataFrame) -> DataFrame:
-        return accepted.select(*REPORT, "current_hosp", "current_hospinterp")
 
-    return _append_accepted(judged, "current_hosp", warehouse, "filled_occupancy", finish)
+def filled_occupancy_writer(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append accepted reports to table `filled_occupancy` once their value can no longer change."""
+    levels = reports.select(*REPORT, "current_hosp")
+    columns = [*levels.columns, "current_hospinterp"]
+    return append_with_memory(
+        levels, warehouse, "filled_occupancy", _fill_closed_gaps, columns, _set_aside
+    )
 
 
 def stream_gap_filling(

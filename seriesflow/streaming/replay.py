@@ -6,12 +6,16 @@ job then starts, catches up and stops, just as it does when a scheduler runs it
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from seriesflow.sources.downloads import FILE_SCHEMA, file_number
 from seriesflow.sources.paths import SharedPath
 from seriesflow.workspace import new_folder
 
@@ -57,27 +61,39 @@ def replay_rows(
 
 
 def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of `file_id` and `payload` of the files that land in folders `file_id=<number>`."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", True)
-        .load(inbox)
-    )
-    file_id = F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]+\z", 1).cast("bigint")
-    return files.select(file_id.alias("file_id"), F.col("content").alias("payload"))
+    """A stream of `file_id` and `payload` of the files `<file_id>.csv` that land under a folder."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(inbox)
+    return files.select(file_number().alias("file_id"), F.col("content").alias("payload"))
 
 
-def replay_files(files: DataFrame, job: StreamingJob, batches: int = BATCHES) -> None:
-    """Let archived text files, given as `file_id` and `payload`, land again and run `job` on them.
+def _stage_files(files: DataFrame, folder: SharedPath) -> None:
+    """Have the executors write each payload to `batch=<batch>/<file_id>.csv`, byte for byte.
 
-    The executors write the files. Each gains a final CRLF, which adds no record to it.
+    Spark has no sink for that. A task that runs twice writes the same files again.
     """
+    # Arrow knows S3 only under its plain scheme.
+    uri = re.sub(r"^s3[an]:", "s3:", folder.qualified_uri())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for number in batch["batch"].unique():
+                file_system.create_dir(f"{root}/batch={number}")
+            for file_id, payload, number in zip(*batch.columns):
+                with file_system.open_output_stream(f"{root}/batch={number}/{file_id}.csv") as file:
+                    file.write(payload.as_buffer())
+            yield batch.select(["file_id"])
+
+    files.select("file_id", "payload", "batch").mapInArrow(write, "file_id bigint").count()
+
+
+def replay_files(files: DataFrame, job: StreamingJob, batches: int = BATCHES) -> None:
+    """Let archived files, given as `file_id` and `payload`, land again and run `job` on them."""
     spark = files.sparkSession
     folder = _new_replay_folder(spark)
-    texts = files.select("file_id", F.col("payload").cast("string"))
-    writer = _with_batch(texts, F.col("file_id"), batches).write.partitionBy("batch", "file_id")
-    writer.text((folder / "staged").uri, lineSep="\r\n")
+    _stage_files(_with_batch(files, F.col("file_id"), batches), folder / "staged")
     if not (first := folder / "staged/batch=0").exists():
-        (first / "file_id=0/empty.txt").create_text("\r\n")
+        # An empty history is one empty file, so that the job still creates its tables.
+        (first / "0.csv").create_text("")
     _deliver(folder, job(watch_files(spark, (folder / "inbox").uri)))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seriesflow.functions.expressions import present
-from seriesflow.operators.partitioning import spread
 from seriesflow.plans.deliveries.report_files import keyed_records, rejected_records
 from seriesflow.plans.regional.readings import HOSPITAL_COUNTS, REGION_DAY
 from seriesflow.sources.feeds import Feeds
@@ -66,5 +65,5 @@ def stream_report_files(
     """Pick up report files as they land and keep the daily table current, loading each once."""
     warehouse = warehouse or Warehouse.temporary(spark)
     files = Feeds(spark, data_dir).files("regional_reports").where(present("payload"))
-    replay_files(spread(files, "file_id"), partial(delivered_days_writer, warehouse=warehouse))
+    replay_files(files, partial(delivered_days_writer, warehouse=warehouse))
     return warehouse.table("delivered_days").read().drop("record_no")

@@ -35,7 +35,8 @@ def mark_resends(reports: DataFrame, chunk_rows: int | None = None) -> DataFrame
         pause = series.difference(F.col("received_at"))
         return rows.withColumn("is_resend", F.coalesce(pause <= RESEND_WITHIN, F.lit(False)))
 
-    return ChunkedSeries.split(reports, COPIES, chunk_rows).apply(compare, reads=["received_at"]).rows
+    copies = ChunkedSeries.split(reports, COPIES, chunk_rows)
+    return copies.apply(compare, reads=["received_at"]).rows
 
 
 def _recent(journal: DataFrame, batch: DataFrame) -> DataFrame:

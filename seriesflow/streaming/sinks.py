@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seriesflow.sources.warehouse import Partitioning, Warehouse
+from seriesflow.workspace import cached, run_all
 
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
@@ -34,3 +37,45 @@ def upsert_changes(
         table.upsert(finish(changes), keys)
 
     return checkpointed(aggregates, warehouse, name).outputMode("update").foreachBatch(write)
+
+
+def append_with_memory(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    step: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+    set_aside: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataStreamWriter:
+    """Run a batch transform on a stream, by carrying a few rows from each batch to the next.
+
+    `step` gets the remembered and the arriving rows, told apart by `is_new`. Of its result, the
+    `columns` of rows with `is_due` are appended to table `name`, and rows with `is_remembered` are
+    the next memory. `set_aside(batch, result)` is appended to the table's quarantine.
+
+    Unlike a function with state per key, the step can pre-aggregate or cut up a hot key, shares
+    its window expressions with the batch jobs, and runs no Python in tasks.
+    """
+    output, quarantine = warehouse.table(name), warehouse.quarantine(name)
+    memory = warehouse.table(f"state/{name}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        state, progress = memory.manifest(), {"batch_id": batch_id}
+        if state.progress == progress:
+            return
+        rows = batch.withColumn("is_new", F.lit(True))
+        if state.version:
+            rows = memory.read(state).withColumn("is_new", F.lit(False)).union(rows)
+        with cached(step(rows)) as result:
+            remembered = result.where("is_remembered").select(batch.columns)
+            writes = [
+                partial(memory.draft, remembered, progress),
+                partial(output.append, result.where("is_due").select(*columns), batch_id),
+            ]
+            if set_aside:
+                writes.append(partial(quarantine.append, set_aside(batch, result), batch_id))
+            next_memory, *_ = run_all(warehouse.spark, *writes)
+        # Until here, a failed batch starts again from the same memory and skips finished appends.
+        next_memory.publish()
+
+    return checkpointed(stream, warehouse, name).foreachBatch(write)
