@@ -7,8 +7,14 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from seriesflow import plain_sql
+
+# Spark translates the error of one failed stage, but not those of several.
+JOB_FAILURE = (PySparkException, Py4JJavaError)
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -53,10 +59,18 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """`frame` has the columns, types and rows that `sql` gives on the feeds in the folder."""
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement on the feeds in a folder; it may include `{{name}}`."""
+    with connect(data_dir) as connection:
+        return connection.sql(plain_sql.expand(sql)).fetchall()
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """`frame` has the columns, types and rows that `sql` gives. Returns the number of rows."""
     with connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        columns = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-        assert_rows(frame, expected.fetchall())
+        relation = connection.sql(sql)
+        columns = list(zip(relation.columns, (SPARK_TYPES[str(kind)] for kind in relation.types)))
+        expected = relation.fetchall()
+    assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
+    assert_rows(frame, expected)
+    return len(expected)
