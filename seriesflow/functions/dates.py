@@ -15,6 +15,7 @@ DOTTED_DATE = "d.M.yyyy"
 SLASHED_DATE = "M/d/yy"
 YEAR = "yyyy"
 
+_UNIX_EPOCH = datetime(1970, 1, 1)
 _SHAPES = {
     ISO_DATE: r"(?!0000)\d{4}-\d\d-\d\d",
     DOTTED_DATE: r"\d\d?\.\d\d?\.(?!0000)\d{4}",
@@ -65,6 +66,16 @@ def clock_seconds(time: Column) -> Column:
     return (time.cast("timestamp_ntz") - local_time(datetime.min)).cast("bigint")
 
 
+def as_event_time(time: Column) -> Column:
+    """A local time as the instant with that reading in UTC. Watermarks accept only instants."""
+    return F.timestamp_seconds(clock_seconds(time) - clock_seconds(local_time(_UNIX_EPOCH)))
+
+
+def event_day(instant: Column) -> Column:
+    """The local date of a result of `as_event_time`."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def truncate_to_second(time: Column) -> Column:
     """A local time without its fraction of a second."""
     return local_time(datetime.min) + clock_seconds(time).cast("interval second")

@@ -33,6 +33,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def not_below_zero(number: Column) -> Column:
+    """0 for a negative number. Unlike `greatest`, this keeps null."""
+    return F.when(number < 0, 0).otherwise(number)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """`part / whole`; null unless `whole` is above zero."""
     return F.when(whole > 0, F.try_divide(part, whole))

@@ -80,11 +80,17 @@ class ChunkedSeries:
         # One row per chunk, so at most twice `cut_points.MAX_CUTS`.
         return self._map(lambda rows: rows.join(F.broadcast(carried), CHUNK, "left"))
 
-    def number(self, name: str) -> ChunkedSeries:
-        """Add column `name`: the row's place in its whole series, from 0."""
-        place = F.coalesce(F.col(name), F.lit(0)) + self._chunk.position()
-        counted = self.carry(name, F.count("*"), F.sum)
-        return counted._map(lambda rows: rows.withColumn(name, place))
+    def number(self, name: str, in_order: bool = False) -> ChunkedSeries:
+        """Add column `name`: the row's place in its whole series, from 0.
+
+        With `in_order`, the one shuffle that this takes also sorts the table by series and place.
+        """
+        chunk = self._chunk
+        rows = self.carry(name, F.count("*"), F.sum).labelled
+        if in_order and chunk.keys:
+            rows = rows.repartitionByRange(*chunk.keys)
+        place = F.coalesce(F.col(name), F.lit(0)) + chunk.position()
+        return replace(self, labelled=rows.withColumn(name, place))
 
     def accumulate(self, name: str, value: str) -> ChunkedSeries:
         """Add column `name`: the sum of column `value` so far; null before the first value."""

@@ -27,6 +27,27 @@ SAMPLES_PER_CHUNK = 32
 MAX_CUTS = 250_000
 
 
+def _estimate(rows: DataFrame, series: Series, chunk_rows: int, long_rows: int) -> DataFrame:
+    """For each series of about `long_rows` or more, sorted `_points` some `chunk_rows` apart."""
+    stride = min(SAMPLES_PER_CHUNK, chunk_rows)
+    fraction = stride / chunk_rows
+    sample = Series(series.keys, ["_point"])
+    place, size = F.col("_place"), F.col("_size")
+    return (
+        rows.select(*series.keys, *series.order)
+        .sample(fraction, seed=0)
+        .select(*series.keys, series.sort_key().alias("_point"))
+        .withColumns({"_place": sample.position(), "_size": F.count("*").over(sample.whole)})
+        .where(size >= long_rows * fraction)
+        .where((place % stride == 0) & place.between(stride, size - stride))
+        .limit(MAX_CUTS)
+        .groupBy(*series.keys)
+        .agg(F.sort_array(F.collect_list("_point")).alias("_points"))
+        .withColumn("_n_cuts", F.array_size("_points"))
+        .where("_n_cuts > 0")
+    )
+
+
 @dataclass(frozen=True)
 class CutPoints:
     """The cut points of all long series, at most `MAX_CUTS`, whatever the size of the table.
@@ -44,10 +65,9 @@ class CutPoints:
     @classmethod
     def sample(cls, rows: DataFrame, series: Series, chunk_rows: int | None) -> CutPoints | None:
         """Cut the long series into chunks of about `chunk_rows`; `None` if none is long."""
-        spark = rows.sparkSession
         total = rows.count()
         if chunk_rows is None:
-            share = total // spark.sparkContext.defaultParallelism
+            share = total // rows.sparkSession.sparkContext.defaultParallelism
             long_rows = min(max(share, MIN_SERIES_ROWS), MAX_SERIES_ROWS)
             chunk_rows = long_rows // CHUNKS_PER_SHARE
         else:
@@ -55,39 +75,31 @@ class CutPoints:
         if total < long_rows:
             return None
 
+        # Chunks grow so that about half of `MAX_CUTS` suffice, however large the table is.
         chunk_rows = max(chunk_rows, 2 * total // MAX_CUTS)
-        stride = min(SAMPLES_PER_CHUNK, chunk_rows)
-        fraction = stride / chunk_rows
-        sample = Series(series.keys, ["_point"])
-        place, size = F.col("_place"), F.col("_size")
-        found = (
-            rows.select(*series.keys, *series.order)
-            .sample(fraction, seed=0)
-            .select(*series.keys, series.sort_key().alias("_point"))
-            .withColumns({"_place": sample.position(), "_size": F.count("*").over(sample.whole)})
-            .where(size >= long_rows * fraction)
-            .where((place % stride == 0) & place.between(stride, size - stride))
-            .limit(MAX_CUTS)
-            .groupBy(*series.keys)
-            .agg(F.sort_array(F.collect_list("_point")).alias("_points"))
-            .withColumn("_n_cuts", F.array_size("_points"))
-            .where("_n_cuts > 0")
-            .toArrow()
-        )
+        return cls._fetch(_estimate(rows, series, chunk_rows, long_rows), series)
+
+    @classmethod
+    def _fetch(cls, estimates: DataFrame, series: Series) -> CutPoints | None:
+        found = estimates.toArrow()
         if not found.num_rows:
             return None
+        flat = pc.list_flatten(found["_points"]).combine_chunks()
+        points = pa.table({"_points": pa.ListArray.from_arrays([0, len(flat)], flat)})
 
         n_cuts = found["_n_cuts"].to_numpy()
-        first_cuts = n_cuts.cumsum(dtype="int32") - n_cuts
-        first_chunks = (n_cuts + 1).cumsum(dtype="int32") - n_cuts
-        index = (
-            found.drop_columns("_points")
-            .append_column("_first_cut", [first_cuts])
-            .append_column("_first_chunk", [first_chunks])
+        index, index_schema = found.drop_columns("_points"), estimates.drop("_points").schema
+        for name, sizes in {"_first_cut": n_cuts, "_first_chunk": n_cuts + 1}.items():
+            index = index.append_column(name, [sizes.cumsum(dtype="int32") - n_cuts])
+            index_schema.add(name, "integer")
+
+        spark = estimates.sparkSession
+        return cls(
+            series,
+            spark.createDataFrame(points, estimates.select("_points").schema),
+            spark.createDataFrame(index, index_schema),
+            int(n_cuts.max()),
         )
-        flat = pc.list_flatten(found["_points"]).combine_chunks()
-        points = pa.table({"_points": pa.ListArray.from_arrays([0, len(flat)], flat)})
-        return cls(series, *map(spark.createDataFrame, (points, index)), int(n_cuts.max()))
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add column `CHUNK`: `UNCUT`, or numbers that rise along a cut series and are its alone.

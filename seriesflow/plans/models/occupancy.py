@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.expressions import present
-from seriesflow.functions.numbers import ratio
+from seriesflow.functions.numbers import not_below_zero, ratio
 from seriesflow.operators.joins import lookup
 from seriesflow.operators.regression import fit_per_group, predict
 from seriesflow.plans.regional.readings import DAYS, REGION_DAY, daily_readings
@@ -53,10 +53,6 @@ FORECAST_TERMS = {
 FORECAST_FEATURES = list(FORECAST_TERMS)
 
 
-def _not_below_zero(value: Column) -> Column:
-    return F.when(value < 0, 0).otherwise(value)
-
-
 def forecast_inputs(reports: DataFrame) -> DataFrame:
     """Each reading with its `FORECAST_FEATURES`, which use no later day, and the `actual` value.
 
@@ -74,12 +70,12 @@ def forecast_inputs(reports: DataFrame) -> DataFrame:
         .withColumn("day_no", F.unix_date("report_date"))
         .withColumns(
             {
-                "level": _not_below_zero(F.col("current_hosp")),
-                "admissions": _not_below_zero(F.col("new_hosp")),
+                "level": not_below_zero(F.col("current_hosp")),
+                "admissions": not_below_zero(F.col("new_hosp")),
                 "cases": F.when(is_recent, daily_cases),
             }
         )
-        .withColumn("cases", _not_below_zero(F.col("cases")))
+        .withColumn("cases", not_below_zero(F.col("cases")))
         .withColumns(
             {**means, "actual": F.max("current_hosp").over(DAYS.days(FORECAST_DAYS, FORECAST_DAYS))}
         )
@@ -113,7 +109,7 @@ def apply_forecast(reports: DataFrame, model: DataFrame) -> DataFrame:
     """Each reading's `predicted` occupancy a week later. An empty model predicts no change."""
     parameters = {name: model.select(name).scalar() for name in ("intercept", "coefficients")}
     change = F.coalesce(predict(FORECAST_FEATURES) * F.col("spread"), F.lit(0.0))
-    predicted = _not_below_zero(F.col("level") + change).alias("predicted")
+    predicted = not_below_zero(F.col("level") + change).alias("predicted")
     scored = forecast_inputs(reports).withColumns(parameters)
     return scored.select(*REGION_DAY, "current_hosp", "actual", predicted)
 
@@ -138,7 +134,7 @@ def train_icu_shares(history: DataFrame) -> DataFrame:
 
     A region with few patient days is drawn towards the overall share.
     """
-    patients = _not_below_zero(F.col("current_hosp"))
+    patients = not_below_zero(F.col("current_hosp"))
     in_care = F.least(F.col("current_icu"), patients)
     sums = (
         daily_readings(history, "current_hosp", "current_icu")
@@ -171,7 +167,7 @@ def impute_icu_occupancy(
     model = warehouse.store("models/icu_shares", train_icu_shares(reports.where(is_history)))
     readings = daily_readings(reports, "current_hosp", "current_icu")
     share = F.coalesce("share", model.agg(F.max("overall_share")).scalar(), F.lit(0.0))
-    estimate = F.least(share, F.lit(1.0)) * _not_below_zero(F.col("current_hosp"))
+    estimate = F.least(share, F.lit(1.0)) * not_below_zero(F.col("current_hosp"))
     wanted = readings.where(~is_history | F.isnull("current_icu"))
     return lookup(wanted, model, "region_code").select(
         *readings.columns, estimate.alias("estimated_icu")

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import month_label
 from seriesflow.functions.expressions import first_label, present
-from seriesflow.operators.chunks import POSITION, ChunkedSeries, with_row_index
+from seriesflow.operators.chunks import POSITION, ChunkedSeries
 from seriesflow.operators.joins import lookup
 from seriesflow.operators.series import Series
 from seriesflow.plans.regional.readings import ALL_COUNTS, HOSPITAL_COUNTS, REGION_DAY, REPORTS
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.text_files import TextExport
 from seriesflow.sources.warehouse import Partitioning, StoredTable, Warehouse
-from seriesflow.workspace import cached, run_all
+from seriesflow.workspace import run_all
 
 VERSIONED_COUNTS = ["ncumul_conf", "current_hosp", "current_icu"]
 
 
-def judge_reports(reports: DataFrame, regions: DataFrame) -> DataFrame:
+def with_verdicts(reports: DataFrame, regions: DataFrame) -> DataFrame:
     """Add each report's `verdict`: its first fault, else `superseded` by a later one, or `ok`."""
     faults = {
         "no_region": F.isnull("region_code"),
@@ -49,14 +49,8 @@ def validate_reports(
     warehouse = warehouse or Warehouse.temporary(spark)
     feeds = Feeds(spark, data_dir)
     reports = feeds.read("region_reports")
-    clean, quarantine = warehouse.table("clean_reports"), warehouse.quarantine("clean_reports")
-    is_ok = F.col("verdict") == "ok"
-    with cached(judge_reports(reports, feeds.read("regions"))) as judged:
-        accepted, rejected = run_all(
-            spark,
-            lambda: clean.draft(judged.where(is_ok)),
-            lambda: quarantine.draft(judged.where(~is_ok)),
-        )
+    checked = with_verdicts(reports, feeds.read("regions"))
+    accepted, rejected = warehouse.split("clean_reports", checked, F.col("verdict") != "ok")
 
     written = accepted.read().union(rejected.read())
     n_written, n_read = written.count(), reports.count()
@@ -159,8 +153,9 @@ def sort_and_index_reports(
 ) -> DataFrame:
     """Store the whole feed in order of date and arrival, with a gapless row number."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    indexed = with_row_index(Feeds(spark, data_dir).read("region_reports"), REPORTS.order)
-    stored = warehouse.store("sorted_reports", indexed.orderBy("row_index"))
+    reports = Feeds(spark, data_dir).read("region_reports")
+    feed = ChunkedSeries.split(reports, Series([], REPORTS.order))
+    stored = warehouse.store("sorted_reports", feed.number("row_index", in_order=True).rows)
     return stored.select("row_index", "report_id", *REGION_DAY)
 
 

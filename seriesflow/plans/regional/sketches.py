@@ -16,8 +16,8 @@ from seriesflow.plans.regional.readings import REGION_DAY, daily_readings, inhab
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Warehouse
 
-# A quantile's rank is off by at most 1/10,000 of the group.
-QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most 1/2,000 of the group.
+QUANTILE_ACCURACY = 2_000
 # 2^14 registers: 8 kB per sketch, and a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 

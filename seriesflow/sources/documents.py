@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from seriesflow.functions.expressions import computed_once
 from seriesflow.functions.text import UTF_8, decode_text
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
@@ -19,12 +23,18 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     `from_json` alone returns the readable start of a broken document and ignores whatever follows
     a complete one. So the text is parsed as a member of an envelope, whose last member is reached
     only if all of the text is well-formed.
+
+    One value that is no integer would make `from_json` drop the whole map around it. The rare
+    document that does not fit is therefore read again as text and cast, which nulls just the value.
     """
     envelope = F.concat(F.lit('{"content":'), text, F.lit(',"is_complete":true}'))
-    parsed = F.from_json(envelope, f"content {schema}, is_complete boolean", _STRICT)
+    members = f"content {schema}, is_complete boolean, misfit string"
+    as_text = F.from_json(envelope, f"content {schema.replace('bigint', 'string')}")["content"]
+    content = F.when(F.isnull("_parsed.misfit"), F.col("_parsed.content"))
+    document = F.when(F.col("_parsed.is_complete"), content.otherwise(as_text.try_cast(schema)))
     return (
-        rows.withColumn("_parsed", computed_once(parsed))
-        .withColumn("document", F.when(F.col("_parsed.is_complete"), F.col("_parsed.content")))
+        rows.withColumn("_parsed", F.from_json(envelope, members, _OPTIONS))
+        .withColumn("document", computed_once(document))
         .drop("_parsed")
     )
 

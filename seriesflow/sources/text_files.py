@@ -20,6 +20,7 @@ _EXPORT_OPTIONS = {
     **_QUOTING,
     "sep": ";",
     "nullValue": r"\N",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -221,6 +221,22 @@ class Warehouse:
             actions.append(lambda: self.quarantine(name).replace(rejects))
         return run_all(self.spark, *actions)[0]
 
+    def split(self, name: str, rows: DataFrame, is_rejected: Column) -> tuple[Draft, Draft]:
+        """Write each row to table `name` or to its quarantine, in one pass and without caching."""
+        table = self.table(name, Partitioning("rejected", is_rejected.cast("string")))
+        quarantine = self.quarantine(name)
+        written = table.draft(rows).manifest
+        rejected = [folder for folder in written.folders if folder.endswith("=true")]
+        for folder in rejected:
+            (quarantine.path / folder.partition("/")[0]).make_folder()
+            (table.path / folder).move_to(quarantine.path / folder)
+        accepted = [folder for folder in written.folders if folder not in rejected]
+        version = quarantine.manifest().version + 1
+        return (
+            Draft(table, Manifest(written.version, written.schema, accepted)),
+            Draft(quarantine, Manifest(version, written.schema, rejected)),
+        )
+
     def store(self, name: str, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
         """Replace table `name` and its quarantine, and return the table as stored."""
         return self.draft(name, rows, rejects).publish().read()

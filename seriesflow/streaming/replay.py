@@ -63,7 +63,9 @@ def replay_rows(
 def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
     """A stream of `file_id` and `payload` of the files `<file_id>.csv` that land under a folder."""
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(inbox)
+    # By default Spark skips a file that was last modified a week before the newest one.
+    reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
+    files = reader.load(inbox)
     return files.select(file_number().alias("file_id"), F.col("content").alias("payload"))
 
 

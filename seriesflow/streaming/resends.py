@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from seriesflow.functions.dates import local_time
 from seriesflow.operators.chunks import ChunkedSeries
 from seriesflow.operators.reshape import stack_tables
 from seriesflow.operators.series import Series
@@ -42,12 +41,13 @@ def mark_resends(reports: DataFrame, chunk_rows: int | None = None) -> DataFrame
 def _recent(journal: DataFrame, batch: DataFrame) -> DataFrame:
     """The end of the journal, from the first report that one in `batch` could be a resend of.
 
-    Both bounds are literals, so Parquet statistics skip the journal's older files.
+    Parquet statistics let both filters skip the journal's older files. They do not cover local
+    times, which is why the journal has the date `received_on`.
     """
-    (earliest,) = batch.agg(F.min("received_at")).first()
-    if earliest is None:
+    (first_day,) = batch.agg(F.min("received_on")).first()
+    if first_day is None:
         return journal.limit(0)
-    in_reach = journal.where(F.col("received_at") >= local_time(earliest) - RESEND_WITHIN)
+    in_reach = journal.where(F.col("received_on") >= first_day - RESEND_WITHIN)
     (first_id,) = in_reach.agg(F.min("report_id")).first()
     return journal.where(F.col("report_id") >= first_id)
 
@@ -62,10 +62,11 @@ def report_journal_writer(reports: DataFrame, warehouse: Warehouse) -> DataStrea
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("is_new", F.lit(True))
         if journal.exists():
-            rows = stack_tables(_recent(journal.read(), batch).select(COLUMNS), rows)
+            rows = stack_tables(_recent(journal.read(), batch).select(batch.columns), rows)
         journal.append(mark_resends(rows).where("is_new").drop("is_new"), batch_id)
 
-    return checkpointed(reports.select(COLUMNS), warehouse, "report_journal").foreachBatch(write)
+    dated = reports.select(*COLUMNS, F.col("received_at").cast("date").alias("received_on"))
+    return checkpointed(dated, warehouse, "report_journal").foreachBatch(write)
 
 
 def distinct_deliveries(warehouse: Warehouse) -> DataFrame:

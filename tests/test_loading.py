@@ -14,7 +14,7 @@ from seriesflow.plans.countries.case_metrics import country_case_metrics
 from seriesflow.plans.countries.codes import UnknownCountryError
 from seriesflow.plans.countries.population import country_info, population_dim
 from seriesflow.plans.countries.stages import mirror_statuses
-from seriesflow.plans.countries.tracker import map_country_codes
+from seriesflow.plans.countries.tracker import explode_histories, map_country_codes
 from seriesflow.plans.deliveries.report_files import all_received_reports
 from seriesflow.plans.mortality.files import annual_mortality_rate
 from seriesflow.plans.regional import incremental, loading
@@ -89,6 +89,13 @@ def test_trackers_without_a_usable_answer_are_reported(spark, land, warehouse):
     assert failure.value.codes == ["A A"]
 
 
+def test_a_count_that_is_no_integer_costs_only_itself(spark, land):
+    history = {"3/1/21": 5, "3/2/21": "n/a", "note": {"by": "hand"}, "3/3/21": 7}
+    body = tracker_body(confirmed=[("AA", "", history)])
+    entries = explode_histories(spark, land(tracker_responses=[(1, hour(1), 1, 1, "m", 200, body)]))
+    assert_rows(entries.select("date", "total"), [(day(1), 5), (day(2), None), (day(3), 7)])
+
+
 def test_feed_and_files_are_stacked_with_their_repeats(spark, land):
     file = b"date,abbreviation_canton_and_fl\n2021-03-01,A\n2021-03-01,A\nnever,A\n"
     files = landed("regional_reports", ("A", file))

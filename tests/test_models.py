@@ -13,6 +13,7 @@ import pytest
 from seriesflow.plans.models.curves import cluster_region_curves
 from seriesflow.plans.models.occupancy import TRAINING_ENDS, hospital_forecast, impute_icu_occupancy
 from seriesflow.plans.mortality.weekly import mortality_baseline_model
+from seriesflow.plans.regional.transmission import reproduction_number, serial_interval
 from tests.builders import read_feed, report
 from tests.comparison import assert_rows, rows_of, sql_rows
 
@@ -84,6 +85,22 @@ def test_icu_estimates_beat_one_overall_share_without_seeing_the_answer(spark, s
     assert_rows(blind, [row[:3] + row[4:] for row in estimates])
 
 
+def test_reproduction_number_recovers_a_known_growth(spark, land):
+    growth = {"rising": 1.1, "steady": 1.0, "falling": 0.9}
+    rows = [
+        report(100 * index + on, region, on, ncumul_conf=int(sum(1e6 * rate**n for n in range(on))))
+        for index, (region, rate) in enumerate(growth.items())
+        for on in range(22)
+    ]
+    result = reproduction_number(spark, land(region_reports=rows))
+    estimates = result.select("region_code", "r_mean")
+    expected = {
+        region: 1 / sum(share / rate**days for days, share in serial_interval().items())
+        for region, rate in growth.items()
+    }
+    assert dict(rows_of(estimates)) == pytest.approx(expected, rel=1e-4)
+
+
 def test_mortality_baselines_equal_least_squares(spark, data_dir, warehouse):
     series = defaultdict(list)
     for region, band, *week in sql_rows(data_dir, "FROM {{latest_deaths}}"):

@@ -12,7 +12,7 @@ from seriesflow import plain_sql
 from seriesflow.plans.countries.codes import configured_countries
 from seriesflow.sources.feeds import SCHEMAS, Feeds
 from seriesflow.sources.warehouse import Draft
-from seriesflow.streaming import aggregates, overdue_runs, region_series, resends
+from seriesflow.streaming import aggregates, arrivals, overdue_runs, region_series, resends
 from seriesflow.streaming.replay import watch_files
 from seriesflow.streaming.report_files import delivered_days_writer
 from seriesflow.streaming.tracker_reload import country_histories_writer
@@ -89,6 +89,18 @@ def test_repeated_laboratory_rows_are_averaged_across_batches(warehouse, deliver
     assert_rows(warehouse.table("outcome_counts").read(), expected)
 
 
+def test_a_day_of_arrivals_is_emitted_once_when_it_is_over(warehouse, deliver):
+    deliver(
+        "region_reports",
+        partial(arrivals.daily_arrivals_writer, warehouse=warehouse),
+        [report(1, "A", 1), report(24, "A", 2)],
+        [report(23, "A", -5), report(25, "A", 2)],
+        [report(49, "B", 3)],
+    )
+    expected = [("A", day(1), 2, 1, day(1)), ("A", day(2), 2, 0, day(2))]
+    assert_rows(warehouse.table("daily_arrivals").read(), expected)
+
+
 def test_case_means_span_batches(spark, land, warehouse, deliver):
     days = [1, 2, 2, 3, 4, 6, 5, 7, 8, 9, 10, 10, 11, None, 12]
     rows = [report(n, "A", on, ncumul_conf=None if n == 8 else n * n) for n, on in enumerate(days)]
