@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.expressions import any_of
-from seriesflow.operators.cut_points import CHUNK, UNCUT, CutPoints
+from seriesflow.operators.cut_points import CHUNK, CHUNKS_PER_SHARE, UNCUT, CutPoints
 from seriesflow.operators.partitioning import spread
 from seriesflow.operators.series import Series
 
@@ -83,14 +83,18 @@ class ChunkedSeries:
     def number(self, name: str, in_order: bool = False) -> ChunkedSeries:
         """Add column `name`: the row's place in its whole series, from 0.
 
-        With `in_order`, the one shuffle that this takes also sorts the table by series and place.
+        With `in_order`, neighbouring chunks go to neighbouring partitions, so that a table that is
+        one series comes out sorted by the same shuffle.
         """
         chunk = self._chunk
         rows = self.carry(name, F.count("*"), F.sum).labelled
-        if in_order and chunk.keys:
-            rows = rows.repartitionByRange(*chunk.keys)
+        if in_order and self.cuts:
+            n_ranges = self.cuts.n_chunks // CHUNKS_PER_SHARE + 1
+            rows = rows.withColumn("_range", (F.col(CHUNK) / CHUNKS_PER_SHARE).cast("int"))
+            rows = rows.repartitionById(n_ranges, "_range")
+            chunk = replace(chunk, keys=["_range", *chunk.keys])
         place = F.coalesce(F.col(name), F.lit(0)) + chunk.position()
-        return replace(self, labelled=rows.withColumn(name, place))
+        return replace(self, labelled=rows.withColumn(name, place).drop("_range"))
 
     def accumulate(self, name: str, value: str) -> ChunkedSeries:
         """Add column `name`: the sum of column `value` so far; null before the first value."""

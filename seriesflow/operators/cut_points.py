@@ -6,6 +6,7 @@ task gets a row, never a result.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -52,15 +53,16 @@ def _estimate(rows: DataFrame, series: Series, chunk_rows: int, long_rows: int)
 class CutPoints:
     """The cut points of all long series, at most `MAX_CUTS`, whatever the size of the table.
 
-    `points` holds them as one array, series after series and sorted within each. `index` has a row
-    per cut series: its keys, its range in that array, and the number of its first chunk. Both are
-    fixed data, not a plan, so every task and every retry labels a row the same way.
+    The points form one list, series after series and sorted within each. `index` has a row per
+    cut series: its keys, its range in that list, and the number of its first chunk. `probes` holds,
+    for each step size of a binary search, an array of the points that this step can land on. All
+    are fixed data, not plans, so every task and every retry labels a row the same way.
     """
 
     series: Series
-    points: DataFrame
     index: DataFrame
-    most_per_series: int
+    probes: Mapping[int, DataFrame]
+    n_chunks: int
 
     @classmethod
     def sample(cls, rows: DataFrame, series: Series, chunk_rows: int | None) -> CutPoints | None:
@@ -84,22 +86,21 @@ class CutPoints:
         found = estimates.toArrow()
         if not found.num_rows:
             return None
-        flat = pc.list_flatten(found["_points"]).combine_chunks()
-        points = pa.table({"_points": pa.ListArray.from_arrays([0, len(flat)], flat)})
-
+        spark = estimates.sparkSession
         n_cuts = found["_n_cuts"].to_numpy()
         index, index_schema = found.drop_columns("_points"), estimates.drop("_points").schema
         for name, sizes in {"_first_cut": n_cuts, "_first_chunk": n_cuts + 1}.items():
             index = index.append_column(name, [sizes.cumsum(dtype="int32") - n_cuts])
             index_schema.add(name, "integer")
 
-        spark = estimates.sparkSession
-        return cls(
-            series,
-            spark.createDataFrame(points, estimates.select("_points").schema),
-            spark.createDataFrame(index, index_schema),
-            int(n_cuts.max()),
-        )
+        points = pc.list_flatten(found["_points"]).combine_chunks()
+        probes, probe_schema = {}, estimates.select("_points").schema
+        for step in (2**power for power in reversed(range(len(points).bit_length()))):
+            level = points[step - 1 :: 2 * step]
+            one_row = pa.table({"_points": pa.ListArray.from_arrays([0, len(level)], level)})
+            probes[step] = spark.createDataFrame(one_row, probe_schema)
+        n_chunks = len(points) + found.num_rows
+        return cls(series, spark.createDataFrame(index, index_schema), probes, n_chunks)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add column `CHUNK`: `UNCUT`, or numbers that rise along a cut series and are its alone.
@@ -109,18 +110,21 @@ class CutPoints:
         if keys := self.series.keys:
             index = self.index.withColumnsRenamed({key: f"_cut_{key}" for key in keys})
             same_series = all_of(F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in keys)
-            searched = rows.join(F.broadcast(index), same_series, "left").fillna(0, "_n_cuts")
+            searched = rows.join(F.broadcast(index), same_series, "left")
         else:
-            whole = {"_first_cut": 0, "_n_cuts": self.most_per_series, "_first_chunk": UNCUT + 1}
+            whole = {"_first_cut": 0, "_n_cuts": self.n_chunks - 1, "_first_chunk": UNCUT + 1}
             searched = rows.withColumns({name: F.lit(value) for name, value in whole.items()})
 
-        points, sort_key, passed = self.points.scalar(), self.series.sort_key(), F.lit(0)
-        for step in (2**power for power in reversed(range(self.most_per_series.bit_length()))):
-            probe = F.get(points, F.col("_first_cut") + passed + (step - 1))
-            is_passed = (passed + step <= F.col("_n_cuts")) & (probe <= sort_key)
-            searched = searched.withColumn("_passed", passed + F.when(is_passed, step).otherwise(0))
+        first, sort_key, passed = F.col("_first_cut"), self.series.sort_key(), F.lit(0)
+        for step, points in self.probes.items():
+            point = F.get(points.scalar(), F.shiftright(passed, step.bit_length()))
+            reached = passed + step
+            further = F.when(reached <= first, reached).when(
+                reached <= first + F.col("_n_cuts"), F.when(point <= sort_key, reached)
+            )
+            searched = searched.withColumn("_passed", F.coalesce(further, passed))
             passed = F.col("_passed")
-        chunk = computed_once(F.coalesce(F.col("_first_chunk") + passed, F.lit(UNCUT)))
+        chunk = computed_once(F.coalesce(F.col("_first_chunk") + passed - first, F.lit(UNCUT)))
         return searched.select(*map(quoted, rows.columns), chunk.alias(CHUNK))
 
     def repeat_per_chunk(self, dimension: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from seriesflow.functions.dates import month_label
 from seriesflow.sources.paths import SharedPath
-from seriesflow.workspace import cached, new_folder, run_all
+from seriesflow.workspace import cached, new_folder
 
 
 @dataclass(frozen=True)
@@ -87,13 +88,14 @@ class StoredTable:
 
     def manifest(self) -> Manifest:
         """The current state; version 0 if the table has never been written."""
-        folder = self.path / "manifests"
-        names = [name for name in folder.children() if name.endswith(".json")]
-        return Manifest(**json.loads((folder / names[-1]).read_text())) if names else Manifest()
+        version = self._latest_version()
+        if not version:
+            return Manifest()
+        return Manifest(**json.loads(self.manifest_path(version).read_text()))
 
     def exists(self) -> bool:
         """Whether a complete state has been published."""
-        return self.manifest().version > 0
+        return self.manifest_path(1).exists()
 
     def folders(self) -> list[str]:
         """The folders that hold the current state, for readers outside this library."""
@@ -113,7 +115,7 @@ class StoredTable:
 
     def draft(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Draft:
         """Write `rows` as the table's next content, whatever columns it had before."""
-        return self._write(rows, self.manifest(), {}, progress or {})
+        return self._write(rows, self.manifest(), [], progress or {})
 
     def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> StoredTable:
         """Make `rows` the whole table."""
@@ -155,7 +157,10 @@ class StoredTable:
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], progress: Mapping[str, Any] | None = None
     ) -> StoredTable:
-        """Insert `rows` in place of the stored rows with the same `keys`, which fix a partition."""
+        """Insert `rows` in place of the stored rows with the same `keys`.
+
+        Keys are never null, and a key stays in its partition.
+        """
         with cached(rows):
 
             def merge(stored: DataFrame) -> DataFrame:
@@ -163,6 +168,17 @@ class StoredTable:
 
             return self.rewrite(rows, merge, rows.schema, progress)
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last of a stream's many thousands."""
+
+        def is_unwritten(version: int) -> bool:
+            return not self.manifest_path(version).exists()
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unwritten) - 1
+
     def _require_same_columns(self, rows: DataFrame, current: Manifest) -> None:
         stored = StructType.fromJson(current.schema) if current.schema else rows.schema
         if stored.simpleString() != rows.schema.simpleString():
@@ -215,11 +231,10 @@ class Warehouse:
         return self.table(f"quarantine/{name}", partitioning)
 
     def draft(self, name: str, rows: DataFrame, rejects: DataFrame | None = None) -> Draft:
-        """Write the next content of table `name`, and meanwhile replace its quarantine."""
-        actions = [lambda: self.table(name).draft(rows)]
+        """Replace the quarantine of table `name` by `rejects`, and write its next content."""
         if rejects is not None:
-            actions.append(lambda: self.quarantine(name).replace(rejects))
-        return run_all(self.spark, *actions)[0]
+            self.quarantine(name).replace(rejects)
+        return self.table(name).draft(rows)
 
     def split(self, name: str, rows: DataFrame, is_rejected: Column) -> tuple[Draft, Draft]:
         """Write each row to table `name` or to its quarantine, in one pass and without caching."""

@@ -26,7 +26,7 @@ from seriesflow.streaming.sinks import upsert_changes
 
 
 def latest_occupancy_writer(
-    reports: DataFrame, regions: DataFrame, warehouse: Warehouse
+    reports: DataFrame, warehouse: Warehouse, regions: DataFrame
 ) -> DataStreamWriter:
     """Keep table `latest_occupancy`: each region's figure for the latest day it has reported."""
     latest = (
@@ -51,12 +51,10 @@ def stream_latest_occupancy(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep each region's current occupancy up to date as reports arrive, unmoved by late ones."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     feeds = Feeds(spark, data_dir)
     reports = feeds.read("region_reports").select("report_id", *REGION_DAY, "current_hosp")
-    job = partial(latest_occupancy_writer, regions=feeds.read("regions"), warehouse=warehouse)
-    replay_rows(reports, F.col("report_id"), job)
-    return warehouse.table("latest_occupancy").read()
+    job = partial(latest_occupancy_writer, regions=feeds.read("regions"))
+    return replay_rows(reports, F.col("report_id"), job, "latest_occupancy", warehouse)
 
 
 def outcome_counts_writer(tests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -69,11 +67,9 @@ def stream_test_outcomes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep the daily test counts current while laboratory rows arrive late and repeated."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     tests = Feeds(spark, data_dir).read("lab_tests")
     exported = clock_seconds(F.col("replikation_dt"))
-    replay_rows(tests, exported, partial(outcome_counts_writer, warehouse=warehouse))
-    return warehouse.table("outcome_counts").read()
+    return replay_rows(tests, exported, outcome_counts_writer, "outcome_counts", warehouse)
 
 
 def mirror_health_writer(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -101,7 +97,6 @@ def stream_mirror_health(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Track each mirror's availability over a sliding week of polls."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     responses = Feeds(spark, data_dir).read("tracker_responses").drop("body")
-    replay_rows(responses, F.col("response_id"), partial(mirror_health_writer, warehouse=warehouse))
-    return warehouse.table("mirror_health").read()
+    arrival = F.col("response_id")
+    return replay_rows(responses, arrival, mirror_health_writer, "mirror_health", warehouse)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -54,8 +52,6 @@ def stream_daily_arrivals(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count each region's received and late reports per day, as soon as that day is over."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     reports = Feeds(spark, data_dir).read("region_reports").select("received_at", *REGION_DAY)
-    job = partial(daily_arrivals_writer, warehouse=warehouse)
-    replay_rows(reports, clock_seconds(F.col("received_at")), job)
-    return warehouse.table("daily_arrivals").read()
+    arrival = clock_seconds(F.col("received_at"))
+    return replay_rows(reports, arrival, daily_arrivals_writer, "daily_arrivals", warehouse)

@@ -7,7 +7,6 @@ entries that are still undecided wait in a table, and a start looks only at the
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +63,6 @@ def stream_overdue_runs(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Raise an alert for each refresh that started but did not finish within an hour."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     events = Feeds(spark, data_dir).read("run_events")
-    job = partial(overdue_runs_writer, warehouse=warehouse)
-    replay_rows(events, clock_seconds(F.col("last_update_time")), job)
-    return warehouse.table("overdue_runs").read()
+    logged = clock_seconds(F.col("last_update_time"))
+    return replay_rows(events, logged, overdue_runs_writer, "overdue_runs", warehouse)

@@ -49,7 +49,7 @@ def _set_aside(batch: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def case_trend_writer(
-    reports: DataFrame, regions: DataFrame, warehouse: Warehouse
+    reports: DataFrame, warehouse: Warehouse, regions: DataFrame
 ) -> DataStreamWriter:
     """Append each accepted report's new cases and their 7-row mean to table `case_trend`."""
 
@@ -78,12 +78,10 @@ def stream_case_metrics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Emit new cases and their 7-row mean per 100,000 as each region's next day arrives."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     feeds = Feeds(spark, data_dir)
     reports = feeds.read("region_reports").select(*REPORT, "ncumul_conf")
-    job = partial(case_trend_writer, regions=feeds.read("regions"), warehouse=warehouse)
-    replay_rows(reports, F.col("report_id"), job)
-    return warehouse.table("case_trend").read()
+    job = partial(case_trend_writer, regions=feeds.read("regions"))
+    return replay_rows(reports, F.col("report_id"), job, "case_trend", warehouse)
 
 
 def _fill_closed_gaps(rows: DataFrame) -> DataFrame:
@@ -114,7 +112,6 @@ def stream_gap_filling(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Interpolate occupancy on a stream, holding blank reports back until the next value comes."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     reports = Feeds(spark, data_dir).read("region_reports").select(*REPORT, "current_hosp")
-    replay_rows(reports, F.col("report_id"), partial(filled_occupancy_writer, warehouse=warehouse))
-    return warehouse.table("filled_occupancy").read()
+    arrival = F.col("report_id")
+    return replay_rows(reports, arrival, filled_occupancy_writer, "filled_occupancy", warehouse)

@@ -2,12 +2,15 @@
 
 The history is cut into batches by arrival. Each batch appears in the stream's inbox at once; the
 job then starts, catches up and stops, just as it does when a scheduler runs it on live deliveries.
+The inbox is `deliveries/<table>/inbox` in the warehouse, where live deliveries can follow.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,47 +20,72 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seriesflow.sources.downloads import FILE_SCHEMA, file_number
 from seriesflow.sources.paths import SharedPath
-from seriesflow.workspace import new_folder
+from seriesflow.sources.warehouse import Warehouse
+from seriesflow.streaming.sinks import checkpoint_path
 
 BATCHES = 3
+# Adaptive execution tunes neither: by default a stream has 200 state stores and a task per file.
+TASK_COUNT_SETTINGS = [
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+]
 
-StreamingJob = Callable[[DataFrame], DataStreamWriter]
+StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
-def _with_batch(rows: DataFrame, arrival: Column, batches: int) -> DataFrame:
+def _with_batch(rows: DataFrame, arrival: Column) -> DataFrame:
     """Add `batch`, rising with `arrival`, such that the batches are of about equal size."""
-    shares = [number / batches for number in range(1, batches + 1)]
+    shares = [number / BATCHES for number in range(1, BATCHES + 1)]
     (ends,) = rows.agg(F.percentile_approx(arrival, shares, 1000)).first()
     passed = [F.when(arrival > end, 1).otherwise(0) for end in (ends or [])[:-1]]
     return rows.withColumn("batch", sum(passed, F.lit(0)))
 
 
-def _deliver(folder: SharedPath, writer: DataStreamWriter) -> None:
-    staged, inbox = folder / "staged", folder / "inbox"
+@contextmanager
+def _sized_for_cluster(spark: SparkSession) -> Iterator[None]:
+    """Set the `TASK_COUNT_SETTINGS` that the session leaves open to its number of cores."""
+    unset = [name for name in TASK_COUNT_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def _deliver(staged: SharedPath, inbox: SharedPath, writer: DataStreamWriter) -> None:
     numbers = [int(name.partition("=")[2]) for name in staged.children() if "=" in name]
     for number in sorted(numbers):
         (staged / f"batch={number}").move_to(inbox / f"batch-{number}")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        # A stream copies the session's settings when it starts.
+        with _sized_for_cluster(inbox.spark):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
-def _new_replay_folder(spark: SparkSession) -> SharedPath:
-    folder = SharedPath(spark, new_folder(spark, "replay"))
+def _staging_and_inbox(warehouse: Warehouse, table: str) -> tuple[SharedPath, SharedPath]:
+    if checkpoint_path(warehouse, table).exists():
+        raise FileExistsError(f"The stream into {table} has run before and would count rows twice.")
+    folder = warehouse.path(f"deliveries/{table}")
     (folder / "inbox").make_folder()
-    return folder
+    return folder / f"staged-{uuid.uuid4().hex[:8]}", folder / "inbox"
 
 
 def replay_rows(
-    rows: DataFrame, arrival: Column, job: StreamingJob, batches: int = BATCHES
-) -> None:
-    """Stream all `rows` through `job`, in batches ordered by the integer `arrival`."""
+    rows: DataFrame, arrival: Column, job: StreamingJob, table: str, warehouse: Warehouse | None
+) -> DataFrame:
+    """Stream all `rows` through `job` by the integer `arrival`, and return the `table` it keeps."""
     spark = rows.sparkSession
-    folder = _new_replay_folder(spark)
-    _with_batch(rows, arrival, batches).write.partitionBy("batch").parquet((folder / "staged").uri)
-    if not (first := folder / "staged/batch=0").exists():
+    warehouse = warehouse or Warehouse.temporary(spark)
+    staged, inbox = _staging_and_inbox(warehouse, table)
+    _with_batch(rows, arrival).write.partitionBy("batch").parquet(staged.uri)
+    if not (first := staged / "batch=0").exists():
         # An empty history is one empty batch, so that the job still creates its tables.
         rows.write.parquet(first.uri)
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver(folder, job(reader.parquet((folder / "inbox").uri)))
+    _deliver(staged, inbox, job(reader.parquet(inbox.uri), warehouse))
+    return warehouse.table(table).read()
 
 
 def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
@@ -90,12 +118,16 @@ def _stage_files(files: DataFrame, folder: SharedPath) -> None:
     files.select("file_id", "payload", "batch").mapInArrow(write, "file_id bigint").count()
 
 
-def replay_files(files: DataFrame, job: StreamingJob, batches: int = BATCHES) -> None:
-    """Let archived files, given as `file_id` and `payload`, land again and run `job` on them."""
+def replay_files(
+    files: DataFrame, job: StreamingJob, table: str, warehouse: Warehouse | None
+) -> DataFrame:
+    """Like `replay_rows` for archived files, given as `file_id` and `payload`, which land again."""
     spark = files.sparkSession
-    folder = _new_replay_folder(spark)
-    _stage_files(_with_batch(files, F.col("file_id"), batches), folder / "staged")
-    if not (first := folder / "staged/batch=0").exists():
+    warehouse = warehouse or Warehouse.temporary(spark)
+    staged, inbox = _staging_and_inbox(warehouse, table)
+    _stage_files(_with_batch(files, F.col("file_id")), staged)
+    if not (first := staged / "batch=0").exists():
         # An empty history is one empty file, so that the job still creates its tables.
         (first / "0.csv").create_text("")
-    _deliver(folder, job(watch_files(spark, (folder / "inbox").uri)))
+    _deliver(staged, inbox, job(watch_files(spark, inbox.uri), warehouse))
+    return warehouse.table(table).read()

@@ -15,7 +15,7 @@ from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Partitioning, Warehouse
 from seriesflow.streaming.replay import replay_files
 from seriesflow.streaming.sinks import checkpointed
-from seriesflow.workspace import cached, run_all
+from seriesflow.workspace import cached
 
 ARRIVAL = ["file_id", "record_no"]
 
@@ -44,17 +44,13 @@ def delivered_days_writer(files: DataFrame, warehouse: Warehouse) -> DataStreamW
     def write(batch: DataFrame, batch_id: int) -> None:
         progress = {"batch_id": batch_id}
         with cached(keyed_records(batch)) as records:
+            quarantine.append(rejected_records(records), batch_id)
             incoming = records.where(F.isnull("reason")).select(
                 *REGION_DAY, *ARRIVAL, *HOSPITAL_COUNTS, F.lit(1).cast("bigint").alias("n_records")
             )
-
-            def merge_once() -> None:
-                if table.manifest().progress != progress:
-                    merge = partial(_keep_latest, incoming=incoming)
-                    table.rewrite(incoming, merge, incoming.schema, progress)
-
-            rejects = rejected_records(records)
-            run_all(warehouse.spark, merge_once, lambda: quarantine.append(rejects, batch_id))
+            if table.manifest().progress != progress:
+                merge = partial(_keep_latest, incoming=incoming)
+                table.rewrite(incoming, merge, incoming.schema, progress)
 
     return checkpointed(files, warehouse, "delivered_days").foreachBatch(write)
 
@@ -63,7 +59,5 @@ def stream_report_files(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Pick up report files as they land and keep the daily table current, loading each once."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     files = Feeds(spark, data_dir).files("regional_reports").where(present("payload"))
-    replay_files(files, partial(delivered_days_writer, warehouse=warehouse))
-    return warehouse.table("delivered_days").read().drop("record_no")
+    return replay_files(files, delivered_days_writer, "delivered_days", warehouse).drop("record_no")

@@ -7,7 +7,6 @@ the first copy, whereas here each resend extends it. Batches must arrive in `rep
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +68,16 @@ def report_journal_writer(reports: DataFrame, warehouse: Warehouse) -> DataStrea
     return checkpointed(dated, warehouse, "report_journal").foreachBatch(write)
 
 
-def distinct_deliveries(warehouse: Warehouse) -> DataFrame:
+def without_resends(journal: DataFrame) -> DataFrame:
     """The journal's reports without the resends."""
-    return warehouse.table("report_journal").read().where(~F.col("is_resend")).select(COLUMNS)
+    return journal.where(~F.col("is_resend")).select(COLUMNS)
 
 
 def stream_drop_resends(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Drop repeated deliveries from the report stream while letting corrections through."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     reports = Feeds(spark, data_dir).read("region_reports").select(COLUMNS)
-    replay_rows(reports, F.col("report_id"), partial(report_journal_writer, warehouse=warehouse))
-    return distinct_deliveries(warehouse)
+    arrival = F.col("report_id")
+    journal = replay_rows(reports, arrival, report_journal_writer, "report_journal", warehouse)
+    return without_resends(journal)

@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from seriesflow.sources.paths import SharedPath
 from seriesflow.sources.warehouse import Partitioning, Warehouse
 from seriesflow.workspace import cached, run_all
 
 
+def checkpoint_path(warehouse: Warehouse, name: str) -> SharedPath:
+    """Where the stream into table `name` keeps its offsets and state."""
+    return warehouse.path(f"checkpoints/{name}")
+
+
 def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     """A writer that resumes where the last one of that name stopped."""
-    location = warehouse.path(f"checkpoints/{name}")
-    return stream.writeStream.option("checkpointLocation", location.uri)
+    return stream.writeStream.option("checkpointLocation", checkpoint_path(warehouse, name).uri)
 
 
 def upsert_changes(
@@ -68,13 +73,11 @@ def append_with_memory(
             rows = memory.read(state).withColumn("is_new", F.lit(False)).union(rows)
         with cached(step(rows)) as result:
             remembered = result.where("is_remembered").select(batch.columns)
-            writes = [
-                partial(memory.draft, remembered, progress),
-                partial(output.append, result.where("is_due").select(*columns), batch_id),
-            ]
+            next_memory = memory.draft(remembered, progress)
+            appends = [partial(output.append, result.where("is_due").select(*columns), batch_id)]
             if set_aside:
-                writes.append(partial(quarantine.append, set_aside(batch, result), batch_id))
-            next_memory, *_ = run_all(warehouse.spark, *writes)
+                appends.append(partial(quarantine.append, set_aside(batch, result), batch_id))
+            run_all(warehouse.spark, *appends)
         # Until here, a failed batch starts again from the same memory and skips finished appends.
         next_memory.publish()
 

@@ -24,7 +24,7 @@ from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Partitioning, Warehouse
 from seriesflow.streaming.replay import replay_rows
 from seriesflow.streaming.sinks import checkpointed
-from seriesflow.workspace import cached, run_all
+from seriesflow.workspace import cached
 
 RESPONSE = [*POLL, *MIRROR_ORDER]
 
@@ -39,7 +39,7 @@ def _checked_documents(responses: DataFrame) -> DataFrame:
 
 
 def country_histories_writer(
-    responses: DataFrame, countries: DataFrame, warehouse: Warehouse, buckets: int = 8
+    responses: DataFrame, warehouse: Warehouse, countries: DataFrame, buckets: int = 8
 ) -> DataStreamWriter:
     """Keep table `country_histories` equal to the best good response of each feed so far.
 
@@ -52,15 +52,11 @@ def country_histories_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(_checked_documents(batch)) as documents:
+            quarantine.append(documents.where(present("reason")).drop("document"), batch_id)
             offers = documents.where(F.isnull("reason")).select(RESPONSE)
             if served.exists():
                 offers = served.read().union(offers)
-            rejects = documents.where(present("reason")).drop("document")
-            best, _ = run_all(
-                warehouse.spark,
-                lambda: served.draft(keep_last(offers, ["feed_id"], preference())),
-                lambda: quarantine.append(rejects, batch_id),
-            )
+            best = served.draft(keep_last(offers, ["feed_id"], preference()))
             winners = documents.join(best.read(), "response_id", "semi")
             rows = country_series(winners, countries, "response_id").select(
                 "feed_id", "countrycode", "date", *METRICS, "response_id"
@@ -78,9 +74,8 @@ def stream_tracker_reload(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace each outbreak's stored histories at every good poll, and keep them at a bad one."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     feeds = Feeds(spark, data_dir)
     countries = configured_countries(feeds.read("countries"))
-    job = partial(country_histories_writer, countries=countries, warehouse=warehouse)
-    replay_rows(feeds.read("tracker_responses"), F.col("response_id"), job)
-    return warehouse.table("country_histories").read()
+    job = partial(country_histories_writer, countries=countries)
+    responses = feeds.read("tracker_responses")
+    return replay_rows(responses, F.col("response_id"), job, "country_histories", warehouse)

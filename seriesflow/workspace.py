@@ -70,7 +70,8 @@ def materialize_and_count(
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are derived from them.
 
-    The lineage stays intact, so blocks of a lost executor are computed again.
+    The lineage stays intact, so blocks of a lost executor are computed again. Let one action fill
+    the cache before others run side by side, or each of them computes the rows for itself.
     """
     rows.persist()
     try:

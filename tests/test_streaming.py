@@ -129,7 +129,7 @@ def test_each_resend_extends_the_day(warehouse, deliver):
     correction = report(9, "A", 1, received_at=hour(60), current_hosp=1)
     job = partial(resends.report_journal_writer, warehouse=warehouse)
     deliver("region_reports", job, rows[:1], rows[1:2], rows[2:5], [rows[5], correction])
-    kept = resends.distinct_deliveries(warehouse).select("report_id")
+    kept = resends.without_resends(warehouse.table("report_journal").read()).select("report_id")
     assert_rows(kept, [(0,), (3,), (5,), (9,)])
 
 
@@ -166,6 +166,14 @@ def test_only_a_better_good_poll_replaces_a_feed(spark, land, warehouse, deliver
     assert_rows(quarantine.select("response_id", "reason"), [(7, "missing metric")])
 
 
+def test_a_backfill_refuses_to_run_twice(spark, land, warehouse):
+    data_dir = land(lab_tests=[("A", _, day(1), "Negative", 10)])
+    counts = aggregates.stream_test_outcomes(spark, data_dir, warehouse)
+    with pytest.raises(FileExistsError, match="outcome_counts"):
+        aggregates.stream_test_outcomes(spark, data_dir, warehouse)
+    assert counts.first().n_rows == 1
+
+
 def test_no_file_is_counted_twice(spark, tmp_path, warehouse, crash_after_each_commit):
     (inbox := tmp_path / "inbox").mkdir()
     writer = delivered_days_writer(watch_files(spark, str(inbox)), warehouse)
