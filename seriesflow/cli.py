@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Sequence
 
 from seriesflow import catalog
@@ -14,8 +15,8 @@ from seriesflow.sources.warehouse import Warehouse
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in catalog.jobs().items():
-        print(f"{name:30}{catalog.purpose(job)}")
+    lines = [f"{name:30}{catalog.purpose(job)}\n" for name, job in catalog.jobs().items()]
+    sys.stdout.write("".join(lines))
 
 
 def _refresh(arguments: argparse.Namespace) -> None:

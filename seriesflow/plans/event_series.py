@@ -27,7 +27,7 @@ def _fill_difference_smooth(rows: DataFrame, series: Series) -> DataFrame:
     )
 
 
-def event_metrics(events: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def event_metrics(events: DataFrame) -> DataFrame:
     """Each event's place in its type's series, its filled reading, its change and their means."""
     readings = events.where(present("event_type", "ts")).select(
         "event_type",
@@ -38,7 +38,7 @@ def event_metrics(events: DataFrame, chunk_rows: int | None = None) -> DataFrame
     )
     means = [f"change_mean{size}" for size in SMOOTHING_ROWS]
     return (
-        ChunkedSeries.split(readings, EVENTS, chunk_rows)
+        ChunkedSeries.split(readings, EVENTS)
         .apply(_fill_difference_smooth, before=max(SMOOTHING_ROWS), sparse=["reading"])
         .rows.select("event_type", "pos", "event_id", "reading", "filled", "change", *means)
     )

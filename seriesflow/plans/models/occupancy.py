@@ -17,6 +17,8 @@ from seriesflow.sources.warehouse import Warehouse
 
 TRAINING_ENDS = date(2021, 9, 1)
 FORECAST_DAYS = 7
+# One mistyped count would bend a least-squares fit, so examples beyond this are not learned from.
+MAX_PLAUSIBLE_TERM = 25
 # Coefficients are cut to this many decimals, so that the order of summation leaves no trace.
 COEFFICIENT_DECIMALS = 8
 # A region's own intensive-care share outweighs the overall one after this many patient days.
@@ -90,9 +92,10 @@ def forecast_inputs(reports: DataFrame) -> DataFrame:
 
 def train_forecast(history: DataFrame) -> DataFrame:
     """One linear model, shared by all regions, of the change in occupancy over the next week."""
-    examples = forecast_inputs(history).where(present("actual"))
     change = (F.col("actual") - F.col("level")) / F.col("spread")
-    fit = fit_per_group(examples.withColumn("change", change), [], FORECAST_FEATURES, "change")
+    is_plausible = F.greatest(*map(F.abs, [*FORECAST_FEATURES, "change"])) <= MAX_PLAUSIBLE_TERM
+    examples = forecast_inputs(history).where(present("actual")).withColumn("change", change)
+    fit = fit_per_group(examples.where(is_plausible), [], FORECAST_FEATURES, "change")
 
     def settle(value: Column) -> Column:
         return F.round(value, COEFFICIENT_DECIMALS)

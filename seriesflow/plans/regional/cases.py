@@ -184,7 +184,7 @@ def _correlation(x: str, y: str) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
 
 
-def repaired_counts(reports: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def repaired_counts(reports: DataFrame) -> DataFrame:
     """Lower each total to the smallest one that follows it, and derive the changes from those."""
     total, repaired = F.col("ncumul_conf"), F.col("repaired_conf")
 
@@ -197,7 +197,7 @@ def repaired_counts(reports: DataFrame, chunk_rows: int | None = None) -> DataFr
     columns = ["report_id", *REGION_DAY, "ncumul_conf"]
     totals = reports.select(columns).where(present(*columns))
     return (
-        ChunkedSeries.split(totals, REPORTS, chunk_rows)
+        ChunkedSeries.split(totals, REPORTS)
         .carry("lowest_later", F.min(total), F.min, backwards=True)
         .apply(repair, reads=["ncumul_conf"])
         .rows.select(

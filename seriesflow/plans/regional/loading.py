@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import month_label
@@ -12,9 +12,10 @@ from seriesflow.operators.joins import lookup
 from seriesflow.operators.series import Series
 from seriesflow.plans.regional.readings import ALL_COUNTS, HOSPITAL_COUNTS, REGION_DAY, REPORTS
 from seriesflow.sources.feeds import Feeds
+from seriesflow.sources.paths import SharedPath
 from seriesflow.sources.text_files import TextExport
 from seriesflow.sources.warehouse import Partitioning, StoredTable, Warehouse
-from seriesflow.workspace import run_all
+from seriesflow.workspace import new_folder, run_all
 
 VERSIONED_COUNTS = ["ncumul_conf", "current_hosp", "current_icu"]
 
@@ -94,17 +95,36 @@ def merge_reports(warehouse: Warehouse, batch: DataFrame) -> StoredTable:
     return table
 
 
-def quarterly_batches(reports: DataFrame) -> list[DataFrame]:
-    """The reports by calendar quarter of arrival, oldest first; one empty batch if none."""
-    received = F.col("received_at")
-    quarters = reports.select(F.trunc(received.cast("date"), "quarter")).distinct().collect()
-    starts = [F.lit(start).cast("timestamp_ntz") for (start,) in sorted(quarters)]
-    length = F.make_ym_interval(months=F.lit(3))
-    batches = [reports.where((received >= at) & (received < at + length)) for at in starts]
+def arrival_quarter() -> Column:
+    """The first day of the calendar quarter in which a report was received."""
+    return F.trunc(F.col("received_at").cast("date"), "quarter")
+
+
+def _quarterly_batches(reports: DataFrame) -> list[DataFrame]:
+    """The reports by quarter of arrival, oldest first; one empty batch if there are none.
+
+    They are sorted into folders in one pass, so that no batch scans the whole feed.
+    """
+    spark = reports.sparkSession
+    folder = SharedPath(spark, new_folder(spark, "quarters"))
+    labelled = reports.withColumn("quarter", arrival_quarter())
+    labelled.write.partitionBy("quarter").parquet(folder.uri)
+    reader = spark.read.schema(reports.schema)
+    batches = [reader.parquet((folder / name).uri) for name in folder.children() if "=" in name]
     return batches or [reports]
 
 
-def report_versions(reports: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def merge_report_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge the whole feed into the daily table, and store that after each quarter of arrival."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    for batch in _quarterly_batches(Feeds(spark, data_dir).read("region_reports")):
+        merge_reports(warehouse, batch)
+    return warehouse.table("daily_reports").read()
+
+
+def report_versions(reports: DataFrame) -> DataFrame:
     """One row per run of reports that give a region and day the same `VERSIONED_COUNTS`."""
     figures = F.struct(*VERSIONED_COUNTS)
 
@@ -130,7 +150,7 @@ def report_versions(reports: DataFrame, chunk_rows: int | None = None) -> DataFr
         *REGION_DAY, "report_id", *VERSIONED_COUNTS, F.col("received_at").alias("valid_from")
     )
     return (
-        ChunkedSeries.split(keyed, Series(REGION_DAY, ["report_id"]), chunk_rows)
+        ChunkedSeries.split(keyed, Series(REGION_DAY, ["report_id"]))
         .apply(keep_turning_points, reads=VERSIONED_COUNTS, after=1)
         .apply(close_versions, reads=["opens", "report_no", "valid_from"], after=1)
         .rows.select(

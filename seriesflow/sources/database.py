@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 URL_SETTING = "spark.seriesflow.database.url"
@@ -35,11 +35,21 @@ class Database:
         writer = rows.withColumns(maps).write.format("jdbc").options(**self._options(table))
         writer.mode("overwrite").save()
 
+    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**self._options(table))
+
+    def _bounds(self, spark: SparkSession, table: str, column: str) -> Row:
+        """A column's lowest and highest value, worked out by the database."""
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        name = dialects.get(self.url).quoteIdentifier(column)
+        query = f"(SELECT min({name}) AS lowest, max({name}) AS highest FROM {table}) bounds"
+        return self._reader(spark, query).load().first()
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """All rows of `table`, over parallel connections if an integer column can split it."""
-        reader = spark.read.format("jdbc").options(**self._options(table))
+        reader = self._reader(spark, table)
         if split_by:
-            lowest, highest = reader.load().agg(F.min(split_by), F.max(split_by)).first()
+            lowest, highest = self._bounds(spark, table, split_by)
             if lowest is not None:
                 reader.options(partitionColumn=split_by, lowerBound=lowest, upperBound=highest)
         return reader.load()

@@ -114,9 +114,9 @@ def semicolon_fields(files: DataFrame, text: Column, null_token: Column) -> Data
 def read_semicolon_files(files: DataFrame, dialect: Dialect, fields: Sequence[Field]) -> DataFrame:
     """One row per non-empty data line, with the declared `fields` matched by header name.
 
-    Adds `line_no` (the header is 1), `line`, the map `other_columns` of undeclared columns, and
-    `reason`, which is null for a good line. A file that is empty or lacks a declared column gives
-    just one row, for its line 1, with that reason.
+    Adds `line_no` (the header is 1) and the map `other_columns` of undeclared columns, and for a
+    bad line its raw text `line` and the `reason`. A file that is empty or lacks a declared column
+    gives just one row, for its line 1, with that reason.
     """
 
     def strip(field: Column) -> Column:
@@ -141,6 +141,7 @@ def read_semicolon_files(files: DataFrame, dialect: Dialect, fields: Sequence[Fi
         .withColumn("file_fault", first_label(file_faults))
         .withColumn("others", F.array_except("header", F.lit([field.header for field in fields])))
     )
+    reason = F.coalesce("file_fault", "fault")
     is_data = (F.col("index") > 0) & (F.col("line") != "")
     return (
         checked.select(*_others(checked, "lines"), F.posexplode("lines").alias("index", "line"))
@@ -152,8 +153,8 @@ def read_semicolon_files(files: DataFrame, dialect: Dialect, fields: Sequence[Fi
             (F.col("index") + 1).cast("bigint").alias("line_no"),
             *(field.name for field in fields),
             F.map_from_arrays("others", F.transform("others", other_value)).alias("other_columns"),
-            "line",
-            F.coalesce("file_fault", "fault").alias("reason"),
+            F.when(reason.isNotNull(), F.col("line")).alias("line"),
+            reason.alias("reason"),
         )
     )
 
@@ -167,11 +168,9 @@ def _comma_fields(record: Column) -> Column:
         unquoted = F.concat(inside, F.regexp_extract(field, pattern, 2))
         return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD})(?:,|\\z)"), 1)
-    without_end = F.slice(fields, 1, F.array_size(fields) - 1)
-    return F.when(record.contains('"'), F.transform(without_end, unquote)).otherwise(
-        F.split(record, ",")
-    )
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    unquoted_fields = F.transform(fields, unquote)
+    return F.when(record.contains('"'), unquoted_fields).otherwise(F.split(record, ","))
 
 
 def _comma_files(files: DataFrame) -> DataFrame:

@@ -26,14 +26,14 @@ COPIES = Series([*REGION_DAY, *ALL_COUNTS], ["report_id"])
 COLUMNS = ["report_id", "received_at", *COPIES.keys]
 
 
-def mark_resends(reports: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def mark_resends(reports: DataFrame) -> DataFrame:
     """Add `is_resend`: whether the previous report with equal content is at most a day older."""
 
     def compare(rows: DataFrame, series: Series) -> DataFrame:
         pause = series.difference(F.col("received_at"))
         return rows.withColumn("is_resend", F.coalesce(pause <= RESEND_WITHIN, F.lit(False)))
 
-    copies = ChunkedSeries.split(reports, COPIES, chunk_rows)
+    copies = ChunkedSeries.split(reports, COPIES)
     return copies.apply(compare, reads=["received_at"]).rows
 
 

@@ -55,6 +55,16 @@ def test_forecasts_beat_no_change_and_do_not_look_ahead(spark, sample_dir, land)
     )
 
 
+def test_mistyped_counts_do_not_spoil_the_forecast(spark, sample_dir, land):
+    reports = read_feed(sample_dir, "region_reports")
+    for row in reports[::500]:
+        if (row["report_date"] or date.max) < TRAINING_ENDS - timedelta(days=30):
+            row["current_hosp"] = 1_000_000
+    forecasts = rows_of(hospital_forecast(spark, land(region_reports=reports)))
+    unchanged = mean_error((actual, level) for _, _, level, actual, _ in forecasts)
+    assert mean_error(row[-2:] for row in forecasts) < 0.75 * unchanged
+
+
 def test_without_history_the_models_fall_back(spark, land):
     rows = [report(1, "A", 300, current_hosp=8), report(2, "B", 300, current_hosp=-1)]
     data_dir = land(region_reports=rows)
