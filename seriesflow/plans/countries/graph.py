@@ -69,7 +69,11 @@ def _paths_along(triples: DataFrame, predicate: str, targets: DataFrame) -> Data
 
 
 def resolve_city_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city of any kind, with each coded country or territory it lies in and how deep."""
+    """Every city of any kind, with each coded country or territory it lies in and how deep.
+
+    Kinds of city are found through subclasses and containers through `located in`, both at any
+    depth. `hops` is the length of the shortest path.
+    """
     triples = Feeds(spark, data_dir).read("graph_triples")
     codes = statements(triples, COUNTRY_CODE, "entity", "countrycode").distinct()
     city_class = spark.range(1).select(F.lit(CITY).alias("target"))

@@ -26,7 +26,11 @@ SIDES = ["old_total", "new_total"]
 
 
 def mirror_failover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every poll, the first mirror that answered, and how stale the data got if none did."""
+    """For every poll, the first mirror that answered, and how stale the data got if none did.
+
+    `failed_tries` counts the responses before the chosen one. While all mirrors fail, the feed's
+    last answer stays in service, and `stale_seconds` tells its age.
+    """
     responses = Feeds(spark, data_dir).read("tracker_responses")
     rank = F.struct(*MIRROR_ORDER)
     answer = F.when(is_answered(), F.struct(rank.alias("rank"), "mirror_host", "polled_at"))
@@ -82,7 +86,11 @@ def _without_equal_entries(pairs: DataFrame) -> DataFrame:
 
 
 def tracker_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national totals that each reload of a tracker added, removed or silently revised."""
+    """The national totals that each reload of a tracker added, removed or silently revised.
+
+    Each poll is compared with the feed's previous one that gave a well-formed document. A null
+    count is the same as none.
+    """
     answers = first_answers(Feeds(spark, data_dir).read("tracker_responses"))
     parsed = parse_bodies(answers.select(*POLL, "response_id", "body"))
     documents = materialize(parsed.where(F.isnotnull("document")), "documents")

@@ -139,7 +139,10 @@ def explode_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National totals beside the sum of the provinces, which stands in where they are missing."""
+    """National totals beside the sum of the provinces, which stands in where they are missing.
+
+    The two levels describe the same people, so they are never added.
+    """
     documents = latest_documents(Feeds(spark, data_dir).read("tracker_responses"))
     country = ["feed_id", "metric", "country_code"]
     places = locations(documents, "feed_id").where(present("country_code", "province"))

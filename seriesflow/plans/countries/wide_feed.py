@@ -85,7 +85,11 @@ def draft_country_extract(feeds: Feeds, warehouse: Warehouse, countries: DataFra
 def country_extract(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the configured countries' lines unchanged, with their row numbers in the feed."""
+    """Store the configured countries' lines unchanged, with their row numbers in the feed.
+
+    Row numbers are counted before the filter, so a charted value can be traced to its line. Columns
+    that the feed adds later pass through.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     feeds = Feeds(spark, data_dir)
     countries = configured_countries(feeds.read("countries"))
@@ -118,7 +122,10 @@ def aligned_outbreak_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lagged_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deaths per confirmed case, against the same day's cases and those of two weeks before."""
+    """Deaths per confirmed case, against the same day's cases and those of two weeks before.
+
+    While cases grow, the crude ratio is too low, because their deaths are still to come.
+    """
     deaths = F.col("total_deaths")
     earlier_day = DAYS.days(-DAYS_FROM_CASE_TO_DEATH, -DAYS_FROM_CASE_TO_DEATH)
     return (
@@ -132,7 +139,10 @@ def lagged_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which measures each country delivers, for which period, and their latest values."""
+    """Which measures each country delivers, for which period, and their latest values.
+
+    A measure that a country never delivers still gets its row.
+    """
 
     def profile(measure: str) -> Column:
         known_on = F.when(present(measure), F.col("date"))
@@ -154,7 +164,11 @@ def wide_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the tracker and the wide feed agree on each configured country's cumulative cases."""
+    """How far the tracker and the wide feed agree on each configured country's cumulative cases.
+
+    Counts the dates on which they agree, differ or only one has a figure, and finds the largest
+    gap.
+    """
     feeds = Feeds(spark, data_dir)
     countries = configured_countries(feeds.read("countries"))
     documents = latest_documents(feeds.read("tracker_responses"))

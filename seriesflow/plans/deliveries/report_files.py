@@ -51,7 +51,11 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def scan_report_files(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the records of all report files as one typed table, with bad ones flagged and blank."""
+    """Store the records of all report files as one typed table, with bad ones flagged and blank.
+
+    A record is bad if its quoting, its field count, its date or one of its counts is. Its raw text
+    goes to the quarantine.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     is_bad = present("reason")
     values = [F.when(~is_bad, F.col(field.name)).alias(field.name) for field in REPORT_FIELDS]
@@ -61,7 +65,11 @@ def scan_report_files(
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The narrowest type of each column of each report file, beside its type in most files."""
+    """The narrowest type of each column of each report file, beside its type in most files.
+
+    A column whose `inferred_type` differs from its `usual_type` points to a changed or faulty
+    delivery.
+    """
     text = F.when(F.col("record_no") > 0, F.col("field_text"))
     n_values = F.count(text)
     fits = {name: F.count(parse(text)) == n_values for name, parse in TYPE_PARSERS.items()}
@@ -113,7 +121,11 @@ def merge_records(warehouse: Warehouse, records: DataFrame) -> StoredTable:
 def merge_report_files(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the feed's figures per region and day, then merge the delivered files into them."""
+    """Store the feed's figures per region and day, then merge the delivered files into them.
+
+    Files carry only some of the counts, so each count takes its own latest value. Bad records, and
+    those without a region or date, are quarantined.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     feeds = Feeds(spark, data_dir)
     days = daily_reports(feeds.read("region_reports"), *HOSPITAL_COUNTS)

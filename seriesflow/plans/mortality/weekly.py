@@ -38,7 +38,11 @@ def latest_deaths(publications: DataFrame) -> DataFrame:
 
 
 def excess_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly deaths since 2020 against the mean of the same ISO week in 2015 to 2019."""
+    """Weekly deaths since 2020 against the mean of the same ISO week in 2015 to 2019.
+
+    A week needs a baseline from at least three of those years. `total_excess` adds the excess up
+    per region and age band.
+    """
     year = F.extract(F.lit("YEAROFWEEK"), F.col("endend"))
     deaths, expected = F.col("deaths"), F.col("expected")
     usual = F.when(year < OUTBREAK_START.year, deaths)
@@ -85,7 +89,11 @@ def completion_factors(publications: DataFrame) -> DataFrame:
 def mortality_nowcast(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Scale up the weeks whose death counts are still provisional, by stored, learned factors."""
+    """Scale up the weeks whose death counts are still provisional, by stored, learned factors.
+
+    Deaths are registered late, so a week's count is final only once it has been published 35 days
+    or more after its end. The settled weeks show how much an earlier count still grows.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     publications = Feeds(spark, data_dir).read("weekly_deaths")
     factors = warehouse.store("models/completion_factors", completion_factors(publications))

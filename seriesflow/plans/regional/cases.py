@@ -39,7 +39,11 @@ def _cases_within(days: int) -> Column:
 
 
 def regional_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases of the last 7 and 14 calendar days per region and day, also per 100,000."""
+    """Cases of the last 7 and 14 calendar days per region and day, also per 100,000.
+
+    The totals are compared by date, not by row, so regions that report twice a week are comparable
+    with daily ones. A figure is null until the region has a reading that old.
+    """
     feeds = Feeds(spark, data_dir)
     cases = daily_readings(feeds.read("region_reports"), "ncumul_conf").select(
         *REGION_DAY, _cases_within(7).alias("cases_7d"), _cases_within(14).alias("cases_14d")
@@ -52,7 +56,10 @@ def regional_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_case_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New cases per region and week, their growth and the doubling time (negative if halving)."""
+    """New cases per region and week, their growth and the doubling time (negative if halving).
+
+    Growth is null unless this and the previous calendar week both have more than zero new cases.
+    """
     new_cases, growth = F.col("new_cases"), F.col("growth_factor")
     return (
         weekly_cases(Feeds(spark, data_dir).read("region_reports"))
@@ -64,7 +71,11 @@ def weekly_case_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_incidence_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's five regions with the most new cases per 100,000, for every week."""
+    """Each country's five regions with the most new cases per 100,000, for every week.
+
+    A region needs a country, a population and totals for this week and the last. Ties go to the
+    lower code.
+    """
     feeds = Feeds(spark, data_dir)
     # Equal rates can differ in their last bits; six decimals make them tie.
     ranking = Window.partitionBy("alpha2", "week_start").orderBy(
@@ -82,7 +93,11 @@ def top_incidence_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_case_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New cases and admissions per month for each region, country and continent, and overall."""
+    """New cases and admissions per month for each region, country and continent, and overall.
+
+    A region without a known country or continent counts under `unknown`, so that every level adds
+    up to the same totals.
+    """
     feeds = Feeds(spark, data_dir)
     region_months = (
         daily_readings(feeds.read("region_reports"), "ncumul_conf", "new_hosp")
@@ -111,7 +126,11 @@ def monthly_case_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_incidence_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's unbroken stretches of at least 100 weekly cases per 100,000, with the peak."""
+    """Each region's unbroken stretches of at least 100 weekly cases per 100,000, with the peak.
+
+    Only a lower reading ends a wave; days without one do not. A wave that includes the region's
+    last reading `is_ongoing`.
+    """
     feeds = Feeds(spark, data_dir)
     # 100 per 100,000 is one case per thousand inhabitants.
     is_high = F.coalesce(F.col("cases") >= F.col("population_k"), F.lit(False))
@@ -140,7 +159,11 @@ def high_incidence_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days that distort the case curve: withdrawals, and dumps far above the recent median."""
+    """Days that distort the case curve: withdrawals, and dumps far above the recent median.
+
+    A `drop` is any fall of the total. A `spike` is a rise of more than 50 cases and more than five
+    times the median of the 15 changes before it.
+    """
     new_conf, usual = F.col("new_conf"), F.col("usual")
     history = F.collect_list(new_conf).over(DAYS.window.rowsBetween(-SPIKE_HISTORY, -1))
     median = F.get(F.sort_array("history"), SPIKE_HISTORY // 2)
@@ -157,7 +180,11 @@ def case_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_admission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region, the correlation of daily cases with the admissions 0 to 21 days later."""
+    """Per region, the correlation of daily cases with the admissions 0 to 21 days later.
+
+    The lag with the highest correlation is the warning time that hospitals have. Lags with fewer
+    than 30 pairs of days are left out.
+    """
     is_next_day = DAYS.previous("report_date") == F.date_sub("report_date", 1)
     admission = F.when(
         F.isnotnull("new_hosp"),
@@ -211,5 +238,9 @@ def repaired_counts(reports: DataFrame) -> DataFrame:
 
 
 def repair_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Push downward revisions back into history, so that cumulative cases never fall."""
+    """Push downward revisions back into history, so that cumulative cases never fall.
+
+    The changes in `new_conf` are then never negative and add up to the rise of the total.
+    `withdrawn` shows where a report took cases back.
+    """
     return repaired_counts(Feeds(spark, data_dir).read("region_reports"))

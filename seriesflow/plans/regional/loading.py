@@ -46,7 +46,11 @@ def with_verdicts(reports: DataFrame, regions: DataFrame) -> DataFrame:
 def validate_reports(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Split the reports into a clean table and a quarantine, and return each one's verdict."""
+    """Split the reports into a clean table and a quarantine, and return each one's verdict.
+
+    At most one report per region and day is `ok`. Neither table is published unless the two add up
+    to the input.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     feeds = Feeds(spark, data_dir)
     reports = feeds.read("region_reports")
@@ -162,7 +166,11 @@ def report_versions(reports: DataFrame) -> DataFrame:
 def report_version_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store every version of a region's daily figures with the time span in which it was valid."""
+    """Store every version of a region's daily figures with the time span in which it was valid.
+
+    This shows what was known at any past moment. A resend opens no version, but a return to earlier
+    figures does; `valid_to` is null for the current one.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     versions = report_versions(Feeds(spark, data_dir).read("region_reports"))
     return warehouse.store("report_version_history", versions)

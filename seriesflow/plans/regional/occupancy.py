@@ -27,7 +27,11 @@ MIN_GAP_DAYS = 4
 
 
 def latest_region_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every region's last known cases and occupancy, the date of each, and its days of silence."""
+    """Every region's last known cases and occupancy, the date of each, and its days of silence.
+
+    Each figure comes from the latest report that has it. Silence is measured against the latest day
+    of the whole feed, and a region that never reported still gets its row.
+    """
     feeds = Feeds(spark, data_dir)
     reports = feeds.read("region_reports")
 
@@ -58,7 +62,10 @@ def latest_region_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_region_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occupancy on every calendar day between a region's readings, with a true 7-day mean."""
+    """Occupancy on every calendar day between a region's readings, with a true 7-day mean.
+
+    A day without a reading gets the value on the straight line between its neighbours.
+    """
     readings = daily_readings(Feeds(spark, data_dir).read("region_reports"), "current_hosp")
     return (
         every_day(readings, DAYS, ["current_hosp"])
@@ -103,7 +110,11 @@ def country_hospital_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of four days or more without a hospital figure, where charts only interpolate."""
+    """Stretches of four days or more without a hospital figure, where charts only interpolate.
+
+    A gap that lasts to the feed's latest day `is_open`. `n_blank_reports` tells a region that sends
+    empty figures from one that is silent.
+    """
     reports = Feeds(spark, data_dir).read("region_reports")
     covered_days = Series(["region_code"], ["covered_on"])
     next_covered = covered_days.following("covered_on")
@@ -131,7 +142,10 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's first, last, lowest and highest occupancy per week, for long-range charts."""
+    """Each region's first, last, lowest and highest occupancy per week, for long-range charts.
+
+    Unlike a weekly mean, these four values keep every peak and trough of the line.
+    """
     order = F.struct(*REPORTS.order)
     highest_first = F.struct(reverse("current_hosp"), "report_date")
     return (

@@ -221,8 +221,8 @@ def read_comma_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per record of comma-separated UTF-8 files, with `fields` matched by header name.
 
     Quoted fields may hold commas, line breaks and doubled quotes. Nothing is trimmed; an empty
-    field or absent column is null. Adds `record_no` (from 1), the raw `record`, and `reason`,
-    which is null for a good record.
+    field or absent column is null. Adds `record_no` (from 1), and for a bad record its raw text
+    `record` and the `reason`.
     """
     carried = _others(files, "payload")
     record = F.col("record")
@@ -232,11 +232,12 @@ def read_comma_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .select(*carried, "header", "places", F.posexplode("records").alias("index", "record"))
         .withColumn("fields", _comma_fields(record))
         .transform(_with_values, fields, lambda field: F.when(field != "", field))
+        .withColumn("reason", F.when(is_unclosed, "unclosed quote").otherwise(F.col("fault")))
         .select(
             *carried,
             (F.col("index") + 1).cast("bigint").alias("record_no"),
             *(field.name for field in fields),
-            "record",
-            F.when(is_unclosed, "unclosed quote").otherwise(F.col("fault")).alias("reason"),
+            F.when(F.isnotnull("reason"), record).alias("record"),
+            "reason",
         )
     )

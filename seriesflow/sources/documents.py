@@ -7,35 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.expressions import computed_once
+from seriesflow.functions.expressions import computed_once, let
 from seriesflow.functions.text import UTF_8, decode_text
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
+    "columnNameOfCorruptRecord": "error",
 }
 
 
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add `document`: `text` parsed as the struct type `schema`; null unless it is a JSON object.
 
-    `from_json` alone returns the readable start of a broken document and ignores whatever follows
-    a complete one. So the text is parsed as a member of an envelope, whose last member is reached
-    only if all of the text is well-formed.
+    `from_json` alone ignores whatever follows a complete document. So the text is parsed inside an
+    envelope, whose last member is reached only if nothing does.
 
-    One value that is no integer would make `from_json` drop the whole map around it. The rare
-    document that does not fit is therefore read again as text and cast, which nulls just the value.
+    It also reports broken syntax and a value of the wrong type alike, and drops the whole map
+    around such a value. The rare document with an error is therefore checked for syntax alone. If
+    that is sound, it is read as text and cast, which nulls just the value.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"is_complete":true}'))
-    members = f"content {schema}, is_complete boolean, misfit string"
-    as_text = F.from_json(envelope, f"content {schema.replace('bigint', 'string')}")["content"]
-    content = F.when(F.isnull("_parsed.misfit"), F.col("_parsed.content"))
-    document = F.when(F.col("_parsed.is_complete"), content.otherwise(as_text.try_cast(schema)))
+    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"is_complete":true}'))
+
+    def parse(*members: str) -> Column:
+        all_members = ", ".join([*members, "is_complete boolean", "error string"])
+        return F.from_json(envelope, all_members, _OPTIONS)
+
+    def is_flawless(parsed: Column) -> Column:
+        return parsed["is_complete"] & parsed["error"].isNull()
+
+    parsed, content = F.col("_parsed"), F.col("_content")
+    as_text = parse(f"content array<{schema.replace('bigint', 'string')}>")["content"]
+    readings = F.when(is_flawless(parsed), parsed["content"]).when(
+        let(parse(), is_flawless), as_text.try_cast(f"array<{schema}>")
+    )
     return (
-        rows.withColumn("_parsed", F.from_json(envelope, members, _OPTIONS))
-        .withColumn("document", computed_once(document))
-        .drop("_parsed")
+        rows.withColumn("_parsed", parse(f"content array<{schema}>"))
+        .withColumn("_content", readings)
+        .withColumn("document", computed_once(F.when(F.array_size(content) == 1, content[0])))
+        .drop("_parsed", "_content")
     )
 
 

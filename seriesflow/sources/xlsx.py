@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
 from itertools import islice
+from lzma import LZMAError
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
@@ -27,7 +28,9 @@ CELL_FIELDS = [
 ]
 
 _BATCH_ROWS = 50_000
-_DAMAGE = (BadZipFile, zlib.error, EOFError, SyntaxError, LookupError, ValueError, RuntimeError)
+_MAX_ADDRESS = 2**31 - 1
+_BROKEN_ARCHIVE = (BadZipFile, zlib.error, LZMAError, OSError, EOFError, RuntimeError)
+_BROKEN_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 # The number formats that the file format predefines as dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
@@ -86,6 +89,8 @@ def _sheet_cells(
         row_no, col_no = int(row.get("r", row_no + 1)), 0
         for cell in row:
             col_no = _column_number(cell.get("r", "")) or col_no + 1
+            if not (0 < row_no <= _MAX_ADDRESS and 0 < col_no <= _MAX_ADDRESS):
+                raise ValueError("Impossible cell address.")
             kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
             if (inline := cell.find(f"{namespace}is")) is not None:
                 yield row_no, col_no, None, None, _rich_text(inline)
@@ -130,7 +135,7 @@ def _cells_or_rejection(payload: bytes | None, only_sheet: int | str | None) ->
     try:
         with ZipFile(io.BytesIO(payload or b"")) as archive:
             return list(_workbook_cells(archive, only_sheet))
-    except _DAMAGE:
+    except _BROKEN_ARCHIVE + _BROKEN_CONTENT:
         return [_rejection("unreadable workbook")]
 
 

@@ -99,7 +99,9 @@ def test_files_are_decoded_once_and_in_place(at_scale, odd_dir, job):
 
 def test_documents_are_parsed_once_and_shuffled_before_they_unfold(at_scale, odd_dir):
     plan = final_plan(JOBS["reported_series"](at_scale, odd_dir))
-    assert plan.count("StructField(is_complete") == 1
+    schemas = re.findall(r"from_json\((.*?)StructField\(is_complete", plan)
+    assert sum("LongType" in schema for schema in schemas) == 1
+    assert len(schemas) == len(set(schemas))
     assert not any("date" in keys for keys in shuffles(plan))
 
 

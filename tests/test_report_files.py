@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date
 
 from seriesflow.plans.deliveries import report_files
 from seriesflow.plans.regional.readings import HOSPITAL_COUNTS
+from seriesflow.sources.delimited import comma_fields
 from seriesflow.sources.feeds import Feeds
 from seriesflow.streaming.report_files import stream_report_files
 from tests.builders import day, frame, read_feed
@@ -85,6 +87,21 @@ def test_reasons_and_raw_text(spark):
     assert_rows(rejected, zip(lines[2:], reasons))
 
 
+def test_any_jumble_of_quotes_and_separators_is_split_as_python_splits_it(spark):
+    dice = random.Random(4)
+    pieces = ["x", " ", ",", ",", '"', '"', "\n", "\r\n", "\\"]
+    texts = ["a,b\n" + "".join(dice.choices(pieces, k=20)) for _ in range(2_000)]
+    files = frame(spark, "file_id int, payload binary", enumerate(map(str.encode, texts)))
+    expected = [
+        (file_id, record_no, column_no, field or None)
+        for file_id, text in enumerate(texts)
+        for record_no, record in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
+        if len(record) == 2
+        for column_no, field in enumerate(record, start=1)
+    ]
+    assert_rows(comma_fields(files).drop("column_name"), expected)
+
+
 def test_inferred_types(spark, data_dir):
     tests = {
         "empty": lambda text: False,
