@@ -115,7 +115,8 @@ class CutPoints:
             whole = {"_first_cut": 0, "_n_cuts": self.n_chunks - 1, "_first_chunk": UNCUT + 1}
             searched = rows.withColumns({name: F.lit(value) for name, value in whole.items()})
 
-        first, sort_key, passed = F.col("_first_cut"), self.series.sort_key(), F.lit(0)
+        searched = searched.withColumn("_sort_key", self.series.sort_key())
+        first, sort_key, passed = F.col("_first_cut"), F.col("_sort_key"), F.lit(0)
         for step, points in self.probes.items():
             point = F.get(points.scalar(), F.shiftright(passed, step.bit_length()))
             reached = passed + step

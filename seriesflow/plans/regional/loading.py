@@ -9,6 +9,7 @@ from seriesflow.functions.dates import month_label
 from seriesflow.functions.expressions import first_label, present
 from seriesflow.operators.chunks import POSITION, ChunkedSeries
 from seriesflow.operators.joins import lookup
+from seriesflow.operators.partitioning import spread
 from seriesflow.operators.series import Series
 from seriesflow.plans.regional.readings import ALL_COUNTS, HOSPITAL_COUNTS, REGION_DAY, REPORTS
 from seriesflow.sources.feeds import Feeds
@@ -190,13 +191,13 @@ def sort_and_index_reports(
 def export_reports_csv(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Export the reports as semicolon-separated text in monthly folders, and read them back."""
+    """Export the reports as semicolon-separated text in monthly folders, and read them back.
+
+    Each task writes its own rows of each month, so a large month is no bottleneck.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     month = month_label(F.col("report_date")).alias("report_month")
-    reports = Feeds(spark, data_dir).read("region_reports")
-    # Rebalancing gathers a month into few files of even size, and splits a large month.
-    rows = reports.select("report_id", month, *REGION_DAY, *HOSPITAL_COUNTS, "remark").hint(
-        "rebalance", "report_month"
-    )
+    reports = spread(Feeds(spark, data_dir).read("region_reports"), "report_id")
+    rows = reports.select("report_id", month, *REGION_DAY, *HOSPITAL_COUNTS, "remark")
     export = TextExport(warehouse.path("exports/reports"), Partitioning.by_month("report_date"))
     return export.replace(rows).read()
