@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row can be a document of a megabyte, and 4,096 of those do not fit in one batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every start of a stream compiles its plans again.

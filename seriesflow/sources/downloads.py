@@ -12,9 +12,10 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 
 
 def file_number() -> Column:
-    """The number in a file's name, `<number>.<extension>`. Any other name fails the job."""
-    number = F.regexp_extract("path", r"/(-?\d+)\.[^/]*\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.raise_error(F.concat(F.lit("Not a numbered file: "), "path")))
+    """The number of a file `<number>.<extension>` or `file_id=<number>/<name>`; others fail."""
+    patterns = [r"/file_id=(-?\d+)/[^/]*\z", r"/(-?\d+)\.[^/]*\z"]
+    numbers = [F.regexp_extract("path", pattern, 1).try_cast("bigint") for pattern in patterns]
+    return F.coalesce(*numbers, F.raise_error(F.concat(F.lit("Not a numbered file: "), "path")))
 
 
 def read_downloads(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -29,10 +29,6 @@ class SharedPath:
     def _file_system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def qualified_uri(self) -> str:
-        """The path with its scheme and host, for clients other than Hadoop."""
-        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
-
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)

@@ -7,17 +7,15 @@ The inbox is `deliveries/<table>/inbox` in the warehouse, where live deliveries
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from seriesflow.operators.partitioning import spread
 from seriesflow.sources.downloads import FILE_SCHEMA, file_number
 from seriesflow.sources.paths import SharedPath
 from seriesflow.sources.warehouse import Warehouse
@@ -87,43 +85,29 @@ def replay_rows(
 
 
 def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of `file_id` and `payload` of the files `<file_id>.csv` that land under a folder."""
+    """A stream of `file_id` and `payload` of the files that land anywhere under a folder.
+
+    Each is named `<file_id>.<extension>`, or lies alone in a folder `file_id=<file_id>`.
+    """
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     # By default Spark skips a file that was last modified a week before the newest one.
-    reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
-    files = reader.load(inbox)
+    files = reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(inbox)
     return files.select(file_number().alias("file_id"), F.col("content").alias("payload"))
 
 
-def _stage_files(files: DataFrame, folder: SharedPath) -> None:
-    """Have the executors write each payload to `batch=<batch>/<file_id>.csv`, byte for byte.
-
-    Spark has no sink for that. A task that runs twice writes the same files again.
-    """
-    # Arrow knows S3 only under its plain scheme.
-    uri = re.sub(r"^s3[an]:", "s3:", folder.qualified_uri())
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for number in batch["batch"].unique():
-                file_system.create_dir(f"{root}/batch={number}")
-            for file_id, payload, number in zip(*batch.columns):
-                with file_system.open_output_stream(f"{root}/batch={number}/{file_id}.csv") as file:
-                    file.write(payload.as_buffer())
-            yield batch.select(["file_id"])
-
-    files.select("file_id", "payload", "batch").mapInArrow(write, "file_id bigint").count()
-
-
 def replay_files(
     files: DataFrame, job: StreamingJob, table: str, warehouse: Warehouse | None
 ) -> DataFrame:
-    """Like `replay_rows` for archived files, given as `file_id` and `payload`, which land again."""
+    """Like `replay_rows` for archived text files, given as `file_id` and `payload`.
+
+    The executors write them out again. Each gains a final CRLF, which adds no record to it.
+    """
     spark = files.sparkSession
     warehouse = warehouse or Warehouse.temporary(spark)
     staged, inbox = _staging_and_inbox(warehouse, table)
-    _stage_files(_with_batch(files, F.col("file_id")), staged)
+    texts = files.select("file_id", F.col("payload").cast("string"))
+    batched = spread(_with_batch(texts, F.col("file_id")), "file_id")
+    batched.write.partitionBy("batch", "file_id").text(staged.uri, lineSep="\r\n")
     if not (first := staged / "batch=0").exists():
         # An empty history is one empty file, so that the job still creates its tables.
         (first / "0.csv").create_text("")
