@@ -17,7 +17,7 @@ from seriesflow.plans.regional.hospital_metrics import regional_hospital_metrics
 from seriesflow.sources.database import Database
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.text_files import TextExport, read_csv
-from seriesflow.sources.warehouse import Partitioning
+from seriesflow.sources.warehouse import Draft, Manifest, Partitioning
 from tests.builders import day, frame
 from tests.comparison import JOB_FAILURE, assert_rows, rows_of
 from tests.odd_feeds import REMARKS
@@ -61,6 +61,13 @@ def test_of_two_competing_drafts_only_one_is_published(spark, warehouse):
     assert table.read().count() == 1
 
 
+def test_the_latest_of_many_versions_is_found(warehouse):
+    table = warehouse.table("t")
+    for version in range(1, 20):
+        Draft(table, Manifest(version)).publish()
+        assert table.manifest().version == version
+
+
 def test_appending_skips_a_repeated_batch_and_refuses_other_columns(spark, warehouse):
     table = warehouse.table("t", Partitioning.by_hash("id", 2))
     for batch_id in (0, 1, 1, 0):
@@ -104,6 +111,13 @@ def test_a_database_table_is_replaced_and_read_in_parallel(spark, database):
     assert stored.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_the_database_address_comes_from_the_session(spark):
+    session = spark.newSession()
+    assert Database.from_settings(session) is None
+    session.conf.set("spark.seriesflow.database.url", "jdbc:mysql://host/db")
+    assert Database.from_settings(session).url == "jdbc:mysql://host/db"
+
+
 def test_a_database_does_not_print_its_address():
     # The password is made up.
     assert "secret" not in repr(Database("jdbc:mysql://host/db?password=secret", {"x": "secret"}))
