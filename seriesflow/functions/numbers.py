@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def parse_decimal(text: Column) -> Column:
     return F.when(matches(text, r"-?\d+(?:\.\d+)?"), text.try_cast("double"))
 
 
+def parse_scientific(text: Column) -> Column:
+    """Like `parse_decimal`, with an optional exponent."""
+    return F.when(matches(text, r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"), text.try_cast("double"))
+
+
+def strictly(parse: Callable[[Column], Column], text: Column, name: str) -> Column:
+    """`parse(text)`, but a text that does not parse fails the job. Null stays null."""
+    complaint = F.concat(F.lit(f"Invalid {name}: '"), text, F.lit("'"))
+    return F.coalesce(parse(text), F.when(text.isNotNull(), F.raise_error(complaint)))
+
+
 def whole_number(number: Column) -> Column:
     """A double as a bigint; null if it has a fraction or is out of range."""
     return F.when(number == F.rint(number), number.try_cast("bigint"))

@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.text import ascii_upper
+from seriesflow.workspace import new_folder
 
-CODES_NAMED_IN_ERRORS = 100
+CODES_IN_MESSAGE = 100
 
 
 class UnknownCountryError(ValueError):
-    """Two-letter codes that the code list does not have."""
+    """Two-letter codes that the code list does not have.
 
-    def __init__(self, codes: Sequence[str]) -> None:
-        super().__init__(f"Unknown country codes: {', '.join(map(repr, codes))}")
-        self.codes = list(codes)
+    Data can hold any number of them. Then all `n_codes` are in the Parquet table at `path`, and
+    `codes` are the first of these.
+    """
+
+    def __init__(self, codes: Sequence[str], n_codes: int = 0, path: str | None = None) -> None:
+        self.codes, self.n_codes, self.path = list(codes), n_codes or len(codes), path
+        more = f" and {self.n_codes - len(codes)} more" if self.n_codes > len(codes) else ""
+        listed = f"; all {self.n_codes} are listed in {path}" if path else ""
+        super().__init__(f"Unknown country codes: {', '.join(map(repr, codes))}{more}{listed}")
 
 
 def code_list(countries: DataFrame) -> DataFrame:
@@ -59,6 +66,9 @@ def with_alpha3(
     )
     if strict:
         unknown = converted.where(F.isnull("alpha3") & F.isnotnull(code)).select(code).distinct()
-        if found := unknown.orderBy(code).take(CODES_NAMED_IN_ERRORS):
-            raise UnknownCountryError([row[code] for row in found])
+        path = new_folder(rows.sparkSession, "unknown-codes")
+        unknown.write.parquet(path)
+        listed = rows.sparkSession.read.parquet(path)
+        if first := listed.orderBy(code).take(CODES_IN_MESSAGE):
+            raise UnknownCountryError([row[code] for row in first], listed.count(), path)
     return converted

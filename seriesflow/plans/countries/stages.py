@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import DOTTED_DATE, parse_date
-from seriesflow.functions.numbers import parse_count
+from seriesflow.functions.numbers import parse_count, strictly
 from seriesflow.operators.chunks import with_row_index
 from seriesflow.operators.joins import lookup, overlay
 from seriesflow.operators.reshape import with_copies
@@ -118,11 +118,16 @@ def population_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_bindings(Feeds(spark, data_dir)).where(~F.col("is_malformed")).drop("is_malformed")
 
 
-def stated_populations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every population that the graph states, as text and as a number; null if it is none."""
+def stated_populations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every population that the graph states, as text and as a number.
+
+    One that is no number is null, or with `strict` fails the job.
+    """
     triples = Feeds(spark, data_dir).read("graph_triples")
     stated = graph.statements(triples, graph.POPULATION, "entity", "population_text")
-    return stated.withColumn("population", parse_count(F.col("population_text")))
+    text = F.col("population_text")
+    number = strictly(parse_count, text, "population") if strict else parse_count(text)
+    return stated.withColumn("population", number)
 
 
 def countries_with_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +16,23 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# A member name that no document can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add `document`: `text` parsed as the struct type `schema`; null unless it is a JSON object.
 
     `from_json` alone ignores whatever follows a complete document. So the text is parsed inside an
-    envelope, whose last member is reached only if nothing does.
+    envelope, as the first element of an array whose second must be a seal that it cannot forge.
 
     It also reports broken syntax and a value of the wrong type alike, and drops the whole map
     around such a value. The rare document with an error is therefore checked for syntax alone. If
     that is sound, it is read as text and cast, which nulls just the value.
     """
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"is_complete":true}'))
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}],"is_complete":true}}'
+    envelope = F.concat(F.lit(opening), text, F.lit(closing))
+    sealed = f"array<struct<{_SEAL}: boolean, {schema.strip().removeprefix('struct<')}>"
 
     def parse(*members: str) -> Column:
         all_members = ", ".join([*members, "is_complete boolean", "error string"])
@@ -37,14 +42,15 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
         return parsed["is_complete"] & parsed["error"].isNull()
 
     parsed, content = F.col("_parsed"), F.col("_content")
-    as_text = parse(f"content array<{schema.replace('bigint', 'string')}>")["content"]
-    readings = F.when(is_flawless(parsed), parsed["content"]).when(
-        let(parse(), is_flawless), as_text.try_cast(f"array<{schema}>")
+    as_text = parse(f"{_SEAL} {sealed.replace('bigint', 'string')}")[_SEAL]
+    readings = F.when(is_flawless(parsed), parsed[_SEAL]).when(
+        let(parse(), is_flawless), as_text.try_cast(sealed)
     )
+    document = F.when(F.get(content, 1)[_SEAL], content[0].dropFields(_SEAL))
     return (
-        rows.withColumn("_parsed", parse(f"content array<{schema}>"))
+        rows.withColumn("_parsed", parse(f"{_SEAL} {sealed}"))
         .withColumn("_content", readings)
-        .withColumn("document", computed_once(F.when(F.array_size(content) == 1, content[0])))
+        .withColumn("document", computed_once(document))
         .drop("_parsed", "_content")
     )
 

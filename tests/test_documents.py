@@ -23,6 +23,8 @@ def test_every_small_damage_is_noticed(spark):
     sound = tracker_body(confirmed=places, undeclared=places[:1], deaths=places[:1])
     edits = ["", *'{}[]",:\\x0 \t\'', "NaN"]
     texts = {f"[{sound}]", f"{sound}{sound}", f'{sound},"x":1', f'{sound},"is_complete":true}}'}
+    closers = ['],"x":[2', '],"is_complete":true} junk', f'],"content":[{sound}', f",{sound}"]
+    texts |= {sound + closer for closer in closers}
     for place in range(len(sound) + 1):
         start, rest = sound[:place], sound[place:]
         texts |= {start, *(start + edit + rest[cut:] for edit in edits for cut in (0, 1))}
