@@ -1,4 +1,4 @@
-"""Ordinary least squares for any number of groups at once.
+"""Ordinary or weighted least squares for any number of groups at once.
 
 MLlib fits one model per job. Here a single aggregation reduces every group to its means and
 covariances, however many rows it has, and each group's small system is solved in an expression.
@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 COLLINEARITY_TOLERANCE = 1e-10
 
 
-def _covariance(left: str, right: str) -> Column:
+def _mean(value: Column, weight: str | None) -> Column:
+    return F.try_divide(F.sum(value * F.col(weight)), F.sum(weight)) if weight else F.avg(value)
+
+
+def _covariance(one: str, other: str, weight: str | None) -> Column:
     """Spelled the same for both halves of the matrix, so that Spark computes it once."""
-    return F.covar_pop(*sorted((left, right)))
+    left, right = map(F.col, sorted((one, other)))
+    if weight is None:
+        return F.covar_pop(left, right)
+    return _mean(left * right, weight) - _mean(left, weight) * _mean(right, weight)
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -40,15 +47,20 @@ def _eliminate(matrix: Column, step: Column) -> Column:
 
 
 def fit_per_group(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Fit `target` on a constant and `features`, none of them null, within each group.
 
-    Gives `n_rows`, `intercept`, the array `coefficients` and `residual_sd` per group.
+    Gives `n_rows`, `intercept`, the array `coefficients` and `residual_sd` per group. Rows count
+    alike unless a column of positive weights is named.
     """
     size = len(features)
     columns = [*features, target]
-    covariances = F.array([F.array([_covariance(a, b) for b in columns]) for a in columns])
+    covariances = F.array([F.array([_covariance(a, b, weight) for b in columns]) for a in columns])
     solved = F.aggregate(F.lit(list(range(size))), F.col("covariances"), _eliminate)
     coefficients = F.transform(F.slice("solved", 1, size), lambda row: row[size])
     intercept = F.col("means")[size] - _dot(F.col("coefficients"), F.slice("means", 1, size))
@@ -58,7 +70,7 @@ def fit_per_group(
         rows.groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
-            F.array(*map(F.avg, columns)).alias("means"),
+            F.array([_mean(F.col(name), weight) for name in columns]).alias("means"),
             covariances.alias("covariances"),
         )
         .where(F.col("n_rows") > 0)

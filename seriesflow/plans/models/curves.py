@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import month_label
+from seriesflow.operators.kmeans import fit_centres, nearest, squared_distance
 from seriesflow.plans.regional.readings import DAYS, daily_readings
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Warehouse
-from seriesflow.workspace import cached, materialize_and_count
+from seriesflow.workspace import materialize
 
 CLUSTERS = 4
 MIN_READINGS = 100
-MAX_ITERATIONS = 300
-MAX_ATTEMPTS = 10
-REGIONS_PER_PARTITION = 200_000
 
 
 def monthly_rises(reports: DataFrame) -> DataFrame:
@@ -39,26 +35,6 @@ def monthly_rises(reports: DataFrame) -> DataFrame:
     )
 
 
-def _assign_clusters(profiles: DataFrame) -> DataFrame:
-    """Add `cluster_id`. A start that leaves a cluster needlessly empty is tried again."""
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    possible = profiles.select("profile").distinct().limit(CLUSTERS).count()
-    if possible < 2:
-        return profiles.withColumn("cluster_id", F.lit(0))
-    for seed in range(MAX_ATTEMPTS):
-        model = KMeans(
-            k=possible,
-            seed=seed,
-            initSteps=CLUSTERS + 1,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-7,
-            predictionCol="cluster_id",
-        ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(points).drop("features")
-
-
 def _mean_profiles(clustered: DataFrame, months: list[str]) -> DataFrame:
     shares = [F.avg(F.col("profile")[index]) for index in range(len(months))]
     return clustered.groupBy("cluster_id").agg(
@@ -77,25 +53,21 @@ def cluster_region_curves(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     rises = monthly_rises(Feeds(spark, data_dir).read("region_reports"))
-    regions, n_regions = materialize_and_count(rises, "rises")
+    n_tasks = spark.sparkContext.defaultParallelism
+    regions = materialize(rises.repartition(n_tasks, "region_code"), "rises")
     in_use = regions.select(F.explode(F.map_keys("rises"))).distinct()
     months = sorted(month for (month,) in in_use.collect())
     profile = F.transform(
         F.lit(months).cast("array<string>"),
         lambda month: F.coalesce(F.try_element_at("rises", month), F.lit(0)) / F.col("total_rise"),
     )
-    # K-means draws its start from partitions, so their content must depend on the data alone.
-    laid_out = (
-        regions.select("region_code", "total_rise", profile.alias("profile"))
-        .repartition(n_regions // REGIONS_PER_PARTITION + 1, "region_code")
-        .sortWithinPartitions("region_code")
-    )
-    with cached(laid_out) as profiles:
-        clustered = _assign_clusters(profiles)
-        centres = warehouse.store("models/curve_clusters", _mean_profiles(clustered, months))
+    profiles = regions.select("region_code", "total_rise", profile.alias("profile"))
+    profiles = materialize(profiles, "profiles")
+    fitted = fit_centres(profiles, "region_code", "profile", CLUSTERS)
+    clustered = profiles.withColumn("cluster_id", nearest("profile", fitted)["cluster"])
+    centres = warehouse.store("models/curve_clusters", _mean_profiles(clustered, months))
 
-    squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(squared_distance("profile", "mean_profile"))
     return clustered.join(centres, "cluster_id").select(
         "region_code", "total_rise", "cluster_id", distance.alias("distance")
     )

@@ -17,8 +17,9 @@ from seriesflow.sources.warehouse import Warehouse
 
 TRAINING_ENDS = date(2021, 9, 1)
 FORECAST_DAYS = 7
-# One mistyped count would bend a least-squares fit, so examples beyond this are not learned from.
-MAX_PLAUSIBLE_TERM = 25
+# An example's pull on a least-squares fit grows with the square of its terms, so one mistyped count
+# would bend it. Weights fall with the fourth power instead, and are a half at terms of this size.
+HALF_WEIGHT_TERM = 15
 # Coefficients are cut to this many decimals, so that the order of summation leaves no trace.
 COEFFICIENT_DECIMALS = 8
 # A region's own intensive-care share outweighs the overall one after this many patient days.
@@ -93,9 +94,10 @@ def forecast_inputs(reports: DataFrame) -> DataFrame:
 def train_forecast(history: DataFrame) -> DataFrame:
     """One linear model, shared by all regions, of the change in occupancy over the next week."""
     change = (F.col("actual") - F.col("level")) / F.col("spread")
-    is_plausible = F.greatest(*map(F.abs, [*FORECAST_FEATURES, "change"])) <= MAX_PLAUSIBLE_TERM
+    largest_term = F.greatest(*map(F.abs, [*FORECAST_FEATURES, "change"]))
     examples = forecast_inputs(history).where(present("actual")).withColumn("change", change)
-    fit = fit_per_group(examples.where(is_plausible), [], FORECAST_FEATURES, "change")
+    weighted = examples.withColumn("weight", 1 / (1 + (largest_term / HALF_WEIGHT_TERM) ** 4))
+    fit = fit_per_group(weighted, [], FORECAST_FEATURES, "change", "weight")
 
     def settle(value: Column) -> Column:
         return F.round(value, COEFFICIENT_DECIMALS)

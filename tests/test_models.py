@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from seriesflow.operators.kmeans import fit_centres
 from seriesflow.plans.models.curves import cluster_region_curves
 from seriesflow.plans.models.occupancy import TRAINING_ENDS, hospital_forecast, impute_icu_occupancy
 from seriesflow.plans.mortality.weekly import mortality_baseline_model
@@ -176,3 +177,16 @@ def test_there_are_as_many_clusters_as_the_curves_allow(spark, land, outbreak_da
     result = cluster_region_curves(spark, land(region_reports=rows)).collect()
     assert len({row.cluster_id for row in result}) == len(set(outbreak_days))
     assert [row.distance for row in result] == [0] * len(outbreak_days)
+
+
+def test_centres_do_not_depend_on_the_partitioning(spark):
+    rows = list(enumerate(np.random.default_rng(0).random((60, 3)).tolist()))
+    points = spark.createDataFrame(pd.DataFrame(rows), "id bigint, point array<double>").cache()
+    one, many = (fit_centres(points.coalesce(n), "id", "point", 4) for n in (1, 7))
+    assert one == many and len(one) == 4
+
+
+def test_the_forecast_learns_from_every_example(spark, land, warehouse):
+    rows = [report(n, "A", n, current_hosp=1_000_000 if n == 20 else n) for n in range(40)]
+    hospital_forecast(spark, land(region_reports=rows), warehouse)
+    assert warehouse.table("models/hospital_forecast").read().first().n_rows == 40 - 7
