@@ -63,26 +63,35 @@ def _follow(jumps: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
+def _n_double_jumps(jumps: DataFrame) -> float:
+    """The rows that joining `jumps` with themselves would give, from each node's degrees."""
+    ends = jumps.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "via"))
+    degrees = ends.groupBy("via").agg(F.sum("is_parent").alias("n_in"), F.count("*").alias("n"))
+    pairs = F.col("n_in").cast("double") * (F.col("n") - F.col("n_in"))
+    return degrees.agg(F.sum(pairs)).first()[0]
+
+
 def shortest_paths(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Each `node` that reaches a `target` over one or more edges, with the fewest `hops`.
 
     `edges` leads from `node` to `parent`. The search runs backwards from the targets and extends
     the longest known paths by a jump of several edges at once. The jumps double in length, so a
-    hierarchy of depth d takes about log2(d) steps. They stop doubling if that makes them many more
-    than the edges, as it does in a dense graph.
+    hierarchy of depth d takes about log2(d) steps. They stop doubling where that would make them
+    many more than the edges, as at a hub or in a dense graph.
     """
     jumps, n_edges = materialize_and_count(edges.distinct(), "jumps")
     paths = jumps.select("node", F.col("parent").alias("target"), F.lit(1).alias("hops"))
     paths = paths.join(targets, "target", "semi")
     hops = F.col("hops")
-    n_jumps, stride, depth = n_edges, 1, 1
+    n_jumps, stride, depth, may_double = n_edges, 1, 1, True
     while n_jumps:
         longest = paths.where(hops > depth - stride)
         longer = _follow(jumps, longest.withColumn("hops", hops + stride))
         merged = paths.union(longer).groupBy("node", "target").agg(F.min(hops).alias("hops"))
         depth += stride
         steps = [partial(materialize_and_count, merged, "paths", hops == depth)]
-        if n_jumps <= MAX_JUMPS_PER_EDGE * n_edges:
+        may_double = may_double and _n_double_jumps(jumps) <= MAX_JUMPS_PER_EDGE * n_edges
+        if may_double:
             steps.append(partial(materialize_and_count, _follow(jumps, jumps).distinct(), "jumps"))
         (paths, n_longest), *doubled = run_all(edges.sparkSession, *steps)
         if not n_longest:

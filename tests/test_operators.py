@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesflow.operators import joins, reshape, selection
+from seriesflow.operators import graph, joins, reshape, selection
 from seriesflow.operators.graph import chain_ends, shortest_paths
 from seriesflow.operators.regression import fit_per_group
 from seriesflow.operators.series import Series
@@ -106,6 +106,31 @@ def test_shortest_paths_equal_a_breadth_first_search(spark, extra_edges):
     assert_rows(paths, [path for target in targets for path in search(target)])
 
 
+def test_a_hub_does_not_pair_its_children_with_its_parents(spark, monkeypatch):
+    materialize_and_count, sizes = graph.materialize_and_count, []
+
+    def watched(*arguments):
+        stored, n_rows = materialize_and_count(*arguments)
+        sizes.append(stored.count())
+        return stored, n_rows
+
+    monkeypatch.setattr(graph, "materialize_and_count", watched)
+    edges = [edge for n in range(1, 1001) for edge in ((-n, 0), (0, n))]
+    paths = shortest_paths(
+        frame(spark, "node int, parent int", edges), frame(spark, "target int", [(1,)])
+    )
+    assert paths.count() == 1001 and max(sizes) <= len(edges)
+
+
+def test_a_weight_counts_like_repeating_the_row(spark):
+    rows = [(0, 1, 3), (1, 5, 1), (2, 2, 2), (4, 9, 1)]
+    table = frame(spark, "a double, y double, times int", rows)
+    fit = fit_per_group(table, [], ["a"], "y", "times").first()
+    a, y, times = np.array(rows).T
+    expected = np.polyfit(a.repeat(times), y.repeat(times), 1)
+    assert [*fit.coefficients, fit.intercept] == pytest.approx(expected)
+
+
 def test_regression_equals_numpy_per_group(spark):
     samples = {key: np.random.default_rng(key).normal(100, 5, (30, 3)) for key in range(3)}
     rows = [(key, *row) for key, sample in samples.items() for row in sample.tolist()]
