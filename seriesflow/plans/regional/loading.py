@@ -199,5 +199,6 @@ def export_reports_csv(
     month = month_label(F.col("report_date")).alias("report_month")
     reports = spread(Feeds(spark, data_dir).read("region_reports"), "report_id")
     rows = reports.select("report_id", month, *REGION_DAY, *HOSPITAL_COUNTS, "remark")
-    export = TextExport(warehouse.path("exports/reports"), Partitioning.by_month("report_date"))
+    months = Partitioning.by_month("report_date", gathered=False)
+    export = TextExport(warehouse.path("exports/reports"), months)
     return export.replace(rows).read()

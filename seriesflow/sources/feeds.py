@@ -55,6 +55,8 @@ PUBLISHED_HEADERS = {
     "country_days": {"location": "location_name", "date": "date_text"},
 }
 LINE_IDS = {"region_reports": "report_id", "country_days": "line_id"}
+# Names, separated by commas, the CSV feeds in which no field holds a line break.
+SPLITTABLE_SETTING = "spark.seriesflow.csv.splittable"
 
 
 @dataclass(frozen=True)
@@ -68,13 +70,20 @@ class Feeds:
     spark: SparkSession
     folder: str
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds that feed, in any form."""
+        root = SharedPath(self.spark, self.folder)
+        return any((root / f"{name}{ending}").exists() for ending in (".parquet", ".csv", ""))
+
     def read(self, name: str, all_columns: bool = False) -> DataFrame:
         """A feed's declared columns, or with `all_columns` whatever else it delivers too."""
         spark, schema, root = self.spark, SCHEMAS[name], SharedPath(self.spark, self.folder)
         if (parquet := root / f"{name}.parquet").exists():
             return (spark.read if all_columns else spark.read.schema(schema)).parquet(parquet.uri)
         if (csv := root / f"{name}.csv").exists():
-            rows = read_csv(spark, csv.uri, schema, PUBLISHED_HEADERS.get(name), LINE_IDS.get(name))
+            splittable = map(str.strip, spark.conf.get(SPLITTABLE_SETTING, "").split(","))
+            layout = PUBLISHED_HEADERS.get(name), LINE_IDS.get(name), name not in splittable
+            rows = read_csv(spark, csv.uri, schema, *layout)
             return rows if all_columns else rows.select(StructType.fromDDL(schema).names)
         if name in DOWNLOADS and (root / name).exists():
             return read_downloads(spark, (root / name).uri, schema)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from seriesflow.functions.expressions import quoted
+from seriesflow.functions.numbers import strictly
 from seriesflow.operators.chunks import with_row_index
+from seriesflow.operators.reshape import stack_tables
+from seriesflow.sources.inference import column_names, unless_missing, with_numbers
 from seriesflow.sources.paths import SharedPath
 from seriesflow.sources.warehouse import Partitioning, StoredTable
 from seriesflow.workspace import materialize
@@ -26,13 +30,30 @@ _EXPORT_OPTIONS = {
 }
 _BACKSLASH = "\\"
 _ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
+# Spark reads `""` as null unless some other text stands for null. This is no valid character.
+_NO_TEXT = "\uffff"
+_PLACE = ["_file", "_split", "_record"]
 
 
-def _in_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number the records of a CSV scan from 0, file after file. Each file is read by one task."""
-    order = {"_file": F.col("_metadata.file_path"), "_record": F.monotonically_increasing_id()}
-    placed = materialize(rows.withColumns(order), "records")
-    return with_row_index(placed, list(order), name).drop(*order)
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under `path` by their first line. Only the first split of each file is read."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    headers = (
+        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
+    )
+    return dict(sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()))
+
+
+def _declared(text: Column, column: StructField) -> Column:
+    """`text` as the column's type. A count may be written with a fraction of zeros."""
+    if isinstance(column.dataType, StringType):
+        return text
+    if isinstance(column.dataType, IntegralType):
+        text = F.regexp_replace(text, r"(?<=\d)\.0*\z", "")
+    value = unless_missing(text)
+    return strictly(lambda known: known.try_cast(column.dataType), value, column.name)
 
 
 def read_csv(
@@ -41,26 +62,45 @@ def read_csv(
     schema: str | None = None,
     renames: Mapping[str, str] | None = None,
     line_id: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read comma-separated UTF-8 files that share a header. A malformed record fails the job.
+    """Read comma-separated UTF-8 files with a header. A malformed record or value fails the job.
+
+    Without a `schema`, the files share one header and a first pass infers all types. With one, its
+    columns are matched by name, after `renames`, in each file's own header. The files' other
+    columns follow, as numbers if all their values are. A column that a file lacks is null, except
+    that `line_id`, if none has it, numbers the records from 0, file after file. An empty field is
+    null, and `""` is the empty text.
 
-    Without a `schema`, a first pass infers all types. With one, its columns are matched by name
-    after `renames`, and the files' other columns follow as text. A column that the files lack is
-    null, except that `line_id` then numbers the records in file order.
+    Quoted fields may hold line breaks, so each file is read by one task. If none does, turn
+    `multi_line` off, and a large file is read in many splits.
     """
-    reader = spark.read.options(**_QUOTING, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_QUOTING, multiLine=multi_line)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    types = {column.name: column.dataType for column in StructType.fromDDL(schema)}
-    names = {header: (renames or {}).get(header, header) for header in reader.csv(path).columns}
-    in_files = [StructField(old, types.get(name, StringType())) for old, name in names.items()]
-    rows = reader.schema(StructType(in_files)).csv(path)
-    if line_id and line_id not in names.values():
-        rows = _in_file_order(rows, line_id)
-    rows = rows.withColumnsRenamed(names)
-    absent = {name: F.lit(None).cast(types[name]) for name in types if name not in rows.columns}
-    others = [name for name in rows.columns if name not in types]
-    return rows.withColumns(absent).select(*types, *map(quoted, others))
+        return reader.csv(path, inferSchema=True, enforceSchema=False)
+
+    def read_text(header: str, files: list[str]) -> DataFrame:
+        (headers,) = csv.reader([header.removeprefix("\ufeff")])
+        names = column_names([(renames or {}).get(name, name) for name in headers], _PLACE)
+        as_text = StructType([StructField(name, StringType()) for name in names])
+        file = F.col("_metadata.file_path")
+        place = file, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        records = reader.csv(path, as_text, nullValue=_NO_TEXT).where(file.isin(files))
+        return records.withColumns(dict(zip(_PLACE, place)))
+
+    declared = StructType.fromDDL(schema)
+    if not (parts := [read_text(*group) for group in _files_by_header(spark, path).items()]):
+        return spark.createDataFrame([], declared)
+    rows = stack_tables(*parts)
+    if line_id and line_id not in rows.columns:
+        rows = with_row_index(materialize(rows, "records"), _PLACE, line_id)
+
+    def typed(column: StructField) -> Column:
+        text = quoted(column.name) if column.name in rows.columns else F.lit(None)
+        return _declared(text.cast("string"), column).alias(column.name)
+
+    others = [name for name in rows.columns if name not in (*declared.names, *_PLACE)]
+    return with_numbers(rows, others).select(*map(typed, declared), *map(quoted, others))
 
 
 def _escape(text: Column) -> Column:

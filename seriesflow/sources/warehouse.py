@@ -14,10 +14,10 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,21 +28,32 @@ from seriesflow.workspace import cached, new_folder
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's division into folders `<name>=<label>`. Labels are few, plain and never null."""
+    """A table's division into folders `<name>=<label>`. Labels are few, plain and never null.
+
+    If `gathered`, a shuffle brings each label's rows together and splits the large ones. Otherwise
+    every task writes a file to every folder that it has rows for.
+    """
 
     name: str
     label: Column
+    gathered: bool = True
 
     @classmethod
-    def by_month(cls, date: str) -> Partitioning:
+    def by_month(cls, date: str, gathered: bool = True) -> Partitioning:
         """A folder per month of column `date`."""
-        return cls("month", month_label(F.col(date)))
+        return cls("month", month_label(F.col(date)), gathered)
 
     @classmethod
     def by_hash(cls, key: str, buckets: int) -> Partitioning:
         """A fixed number of folders, each with all rows of its keys."""
         return cls("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that divides `rows` into these folders."""
+        labelled = rows.withColumn(self.name, self.label)
+        laid_out = labelled.hint("rebalance", self.name) if self.gathered else labelled
+        return laid_out.write.partitionBy(self.name)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -56,10 +67,11 @@ class Manifest:
 
 @dataclass(frozen=True)
 class Draft:
-    """A completely written state of a table that readers do not see yet."""
+    """A completely written state of a table that readers do not see yet, and of its quarantine."""
 
     table: StoredTable
     manifest: Manifest
+    quarantine: Draft | None = None
 
     def read(self) -> DataFrame:
         """The draft's rows, to check them before publishing."""
@@ -70,6 +82,8 @@ class Draft:
         self.table.manifest_path(self.manifest.version).create_text(
             json.dumps(asdict(self.manifest))
         )
+        if self.quarantine:
+            self.quarantine.publish()
         return self.table
 
 
@@ -200,7 +214,7 @@ class StoredTable:
         version = current.version + 1
         name = f"write-{version:06d}-{uuid.uuid4().hex[:8]}"
         target, by = self.path / name, self.partitioning
-        writer = rows.withColumn(by.name, by.label).write.partitionBy(by.name) if by else rows.write
+        writer = by.writer(rows) if by else rows.write
         writer.format(self.file_format).options(**self.options).save(target.uri)
         written = [f"{name}/{part}" for part in target.children() if "=" in part] if by else [name]
         return Draft(self, Manifest(version, rows.schema.jsonValue(), [*kept, *written], progress))
@@ -231,14 +245,13 @@ class Warehouse:
         return self.table(f"quarantine/{name}", partitioning)
 
     def draft(self, name: str, rows: DataFrame, rejects: DataFrame | None = None) -> Draft:
-        """Replace the quarantine of table `name` by `rejects`, and write its next content."""
-        if rejects is not None:
-            self.quarantine(name).replace(rejects)
-        return self.table(name).draft(rows)
+        """Write the next content of table `name` and of its quarantine, to publish together."""
+        set_aside = None if rejects is None else self.quarantine(name).draft(rejects)
+        return replace(self.table(name).draft(rows), quarantine=set_aside)
 
     def split(self, name: str, rows: DataFrame, is_rejected: Column) -> tuple[Draft, Draft]:
         """Write each row to table `name` or to its quarantine, in one pass and without caching."""
-        table = self.table(name, Partitioning("rejected", is_rejected.cast("string")))
+        table = self.table(name, Partitioning("rejected", is_rejected.cast("string"), False))
         quarantine = self.quarantine(name)
         written = table.draft(rows).manifest
         rejected = [folder for folder in written.folders if folder.endswith("=true")]

@@ -15,7 +15,7 @@ from seriesflow.plans.countries.codes import configured_countries
 from seriesflow.plans.countries.wide_feed import country_extract
 from seriesflow.plans.regional.hospital_metrics import regional_hospital_metrics
 from seriesflow.sources.database import Database
-from seriesflow.sources.feeds import Feeds
+from seriesflow.sources.feeds import SPLITTABLE_SETTING, Feeds
 from seriesflow.sources.text_files import TextExport, read_csv
 from seriesflow.sources.warehouse import Draft, Manifest, Partitioning
 from tests.builders import day, frame
@@ -167,7 +167,45 @@ def test_country_extract_from_csv_files_with_iso_codes(spark, tmp_path):
     (folder / "1.csv").write_text("iso_code,date,extra\nNOR,one,1\nSWE,two,2\n")
     (folder / "2.csv").write_text("iso_code,date,extra\nSWE,three,3\nNOR,four,4\nSWE,five,\n")
     extract = country_extract(spark, str(tmp_path)).select("row_index", "date_text", "extra")
-    assert_rows(extract, [(1, "two", "2"), (2, "three", "3"), (4, "five", None)])
+    assert_rows(extract, [(1, "two", 2), (2, "three", 3), (4, "five", None)])
+
+
+def test_csv_files_may_differ_in_their_columns(spark, tmp_path):
+    (tmp_path / "1 a.csv").write_text('\ufeffid,note,rate\n14.0,"",0.25\n,,NA\n')
+    (tmp_path / "2.csv").write_text('code,rate,note,id\r\nNA,1e2,"a\nb",3\r\nx,7,c,""\r\n')
+    rows = read_csv(spark, str(tmp_path), "line bigint, id int, note string", line_id="line")
+    assert rows.dtypes[3:] == [("code", "string"), ("rate", "double")]
+    first = [(0, 14, "", None, 0.25), (1, None, None, None, None)]
+    assert_rows(rows, [*first, (2, 3, "a\nb", "NA", 100.0), (3, None, "c", "x", 7.0)])
+
+    (tmp_path / "3.csv").write_text("id\n14.5\n")
+    with pytest.raises(JOB_FAILURE, match="Invalid id: '14.5'"):
+        read_csv(spark, str(tmp_path), "id int").collect()
+
+
+def test_one_large_csv_file_is_read_in_splits_and_numbered_in_order(spark, tmp_path):
+    lines = "".join(f"SWE,{number}\n" for number in range(20_000))
+    (path := tmp_path / "country_days.csv").write_text(f"iso_code,total_cases\n{lines}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set(SPLITTABLE_SETTING, "regions, country_days")
+    plain = read_csv(session, str(path), "iso_code string, total_cases int", multi_line=False)
+    assert plain.select(F.spark_partition_id()).distinct().count() > 10
+    numbered = Feeds(session, str(tmp_path)).read("country_days")
+    assert numbered.where("line_id = total_cases").count() == 20_000
+
+
+def test_a_failed_job_leaves_table_and_quarantine_as_they_were(spark, warehouse):
+    warehouse.store("t", spark.range(1), spark.range(1))
+    with pytest.raises(JOB_FAILURE, match="made-up fault"):
+        warehouse.store("t", failing(spark.range(3)), spark.range(5))
+    assert warehouse.table("t").read().count() == warehouse.quarantine("t").read().count() == 1
+
+
+def test_a_small_month_is_one_file_however_many_tasks_hold_it(spark, warehouse):
+    dates = F.date_add(F.lit(day(1)), (F.col("id") % 90).cast("int")).alias("date")
+    table = warehouse.table("t", Partitioning.by_month("date"))
+    assert len(table.replace(spark.range(0, 1600, 1, 16).select(dates)).read().inputFiles()) == 3
 
 
 def test_raw_downloads_are_read_as_a_feed(spark, tmp_path):
