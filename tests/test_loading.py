@@ -13,7 +13,7 @@ from seriesflow import plain_sql
 from seriesflow.plans.countries.case_metrics import country_case_metrics
 from seriesflow.plans.countries.codes import UnknownCountryError
 from seriesflow.plans.countries.population import country_info, population_dim
-from seriesflow.plans.countries.stages import mirror_statuses
+from seriesflow.plans.countries.stages import mirror_statuses, stated_populations
 from seriesflow.plans.countries.tracker import explode_histories, map_country_codes
 from seriesflow.plans.deliveries.report_files import all_received_reports
 from seriesflow.plans.mortality.files import annual_mortality_rate
@@ -22,7 +22,7 @@ from seriesflow.plans.regional.hospital_metrics import regional_hospital_metrics
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Partitioning
 from tests.builders import bindings_file, day, hour, report, tracker_body
-from tests.comparison import assert_matches_sql, assert_rows, sql_rows
+from tests.comparison import JOB_FAILURE, assert_matches_sql, assert_rows, sql_rows
 
 COUNTRIES = [("AA", "AAA", "Aland", None, True), ("BB", "BBB", "Beland", None, False)]
 
@@ -182,3 +182,36 @@ def test_an_increment_revises_only_rows_after_the_last_earlier_reading(spark, la
         revised.select("report_id", "current_hospinterp", "new_hosp2filt7d"),
         [(30, 36.0, 13 / 7), (31, 43.0, 19 / 7), (32, 50.0, 25 / 7)],
     )
+
+
+def test_increments_of_the_publishers_csv_go_by_line_number(spark, tmp_path, warehouse):
+    table, lines = warehouse.table("trend"), ["date,abbreviation_canton_and_fl,current_hosp"]
+    for new_lines in (["2021-03-01,A,10", "2021-03-02,A,"], ["2021-03-03,A,20"], []):
+        lines += new_lines
+        (tmp_path / "region_reports.csv").write_text("\n".join(lines))
+        incremental.update_hospital_metrics(
+            table, Feeds(spark, str(tmp_path)).read("region_reports")
+        )
+    assert_rows(
+        table.read().select("report_id", "current_hospinterp"), enumerate([10.0, 15.0, 20.0])
+    )
+    assert table.manifest().version == 2
+
+
+def test_strict_mode_lists_every_unknown_code(spark, land):
+    codes = [f"X{number:03}" for number in range(150)]
+    body = tracker_body(confirmed=[(code, "", {}) for code in [*codes, "AA"]])
+    data_dir = land(tracker_responses=[(1, hour(1), 1, 1, "m", 200, body)], countries=COUNTRIES)
+    with pytest.raises(UnknownCountryError, match="and 50 more; all 150 are listed in") as failure:
+        map_country_codes(spark, data_dir, strict=True)
+    assert_rows(spark.read.parquet(failure.value.path), zip(codes))
+
+
+def test_a_strict_conversion_fails_on_text_that_is_no_number(spark, land):
+    good, bad = ("Q1", "P1082", "12"), ("Q2", "P1082", "about 12")
+    assert_rows(
+        stated_populations(spark, land(graph_triples=[good]), strict=True), [("Q1", "12", 12)]
+    )
+    assert_rows(stated_populations(spark, land(graph_triples=[bad])), [("Q2", "about 12", None)])
+    with pytest.raises(JOB_FAILURE, match="Invalid population: 'about 12'"):
+        stated_populations(spark, land(graph_triples=[good, bad]), strict=True).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from seriesflow.operators import partitioning
 from seriesflow.operators.chunks import ChunkedSeries
 from seriesflow.operators.cut_points import CHUNK
 from seriesflow.operators.series import Series
+from seriesflow.plans.regional import incremental, loading
 from seriesflow.plans.regional.hospital_metrics import hospital_metrics
 from seriesflow.sources.feeds import Feeds
-from tests.builders import hour, report
+from tests.builders import hour, report, write_feeds
+from tests.comparison import assert_rows, rows_of
 
 JOBS = catalog.jobs()
 
@@ -117,3 +120,56 @@ def test_a_hot_link_target_is_split(at_scale, land, tmp_path):
     no_files = Feeds(at_scale, land()).read("landed_files")
     no_files.write.parquet(str(tmp_path / "landed_files.parquet"))
     assert "skew=true" in final_plan(JOBS["extract_links"](at_scale, str(tmp_path)))
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    """Reports in several files, of which one region sends most."""
+    codes = [f"R{n}" for n in range(40)]
+    rows = [
+        report(n, codes[0 if n % 4 else n // 4 % 40], n // 20, current_hosp=n if n % 3 else None)
+        for n in range(8_000)
+    ]
+    regions = [(code, None, "AA", 1.0) for code in codes]
+    countries = [("AA", "AAA", "A", None, True)]
+    landed = write_feeds(
+        tmp_path_factory.mktemp("landed"), region_reports=rows, regions=regions, countries=countries
+    )
+    folder = tmp_path_factory.mktemp("skewed")
+    for name in ("region_reports", "regions", "countries"):
+        Feeds(spark, landed).read(name).repartition(8).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job", ["approx_reporting_delay", "report_populations", "configured_region_reports"]
+)
+def test_a_hot_region_is_split_when_reports_meet_regions(at_scale, skewed_dir, job):
+    assert "skew=true" in final_plan(JOBS[job](at_scale, skewed_dir))
+
+
+def test_a_hot_region_is_split_when_reports_are_validated(at_scale, skewed_dir):
+    feeds = Feeds(at_scale, skewed_dir)
+    judged = loading.with_verdicts(feeds.read("region_reports"), feeds.read("regions"))
+    assert "skew=true" in final_plan(judged)
+
+
+def test_an_increment_spreads_a_hot_region_and_scans_it_once(at_scale, skewed_dir, monkeypatch):
+    reports = Feeds(at_scale, skewed_dir).read("region_reports")
+    is_fresh = F.expr("report_id % 3001 = 0")
+    materialize, steps = incremental.materialize, {}
+    stored = materialize(incremental.revised_metrics(reports.where(~is_fresh), None), "stored")
+
+    def watched(rows, label):
+        steps[label] = rows
+        return materialize(rows, label)
+
+    monkeypatch.setattr(incremental, "materialize", watched)
+    revised = incremental.revised_metrics(reports.where(is_fresh), stored)
+    updated = stored.join(revised, "report_id", "anti").union(revised)
+    assert_rows(updated, rows_of(incremental.revised_metrics(reports, None)))
+
+    assert sum(final_plan(rows).count("/stored-") for rows in steps.values()) == 1
+    placed = steps["candidates"].withColumn("task", F.spark_partition_id()).collect()
+    hot = Counter(row.task for row in placed if row.region_code == "R0")
+    assert max(hot.values()) < hot.total() / 3
