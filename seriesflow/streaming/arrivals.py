@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from seriesflow.functions.dates import as_event_time, clock_seconds, event_day
+from seriesflow.functions.dates import clock_seconds
+from seriesflow.operators.reshape import stack_tables
 from seriesflow.plans.regional.readings import REGION_DAY
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Warehouse
@@ -15,37 +18,69 @@ from seriesflow.streaming.sinks import checkpointed
 from seriesflow.workspace import cached
 
 # How long a received report may take to reach the stream and still count for its day.
-TRANSIT_TIME = "1 hour"
+TRANSIT_TIME = timedelta(hours=1)
 LATE_AFTER_DAYS = 2
 
 
+def _as_counts(reports: DataFrame) -> DataFrame:
+    is_late = F.datediff("received_on", "report_date") > LATE_AFTER_DAYS
+    return reports.select(
+        "region_code",
+        "received_on",
+        F.lit(1).alias("n_reports"),
+        is_late.cast("int").alias("n_late"),
+        F.col("report_date").alias("latest_day"),
+    )
+
+
+def _daily_totals(counts: DataFrame, last_day: Column) -> DataFrame:
+    """`counts` added up, with a row for every day from a region's first up to `last_day`."""
+    silent_days = (
+        counts.groupBy("region_code")
+        .agg(F.min("received_on").alias("first_day"))
+        .where(F.col("first_day") <= last_day)
+        .select("region_code", F.explode(F.sequence("first_day", last_day)))
+    )
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_reports", "n_late")]
+    return (
+        stack_tables(counts, silent_days.toDF("region_code", "received_on"))
+        .groupBy("region_code", "received_on")
+        .agg(*totals, F.max("latest_day").alias("latest_day"))
+    )
+
+
 def daily_arrivals_writer(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append a row per region to table `daily_arrivals` once a day of arrival is over.
+    """Append a row per known region to table `daily_arrivals` once a day of arrival is over.
 
-    The day of arrival, unlike the day described, cannot be revised. So a watermark can close it,
-    and the state holds no more than two days.
+    A region that sent nothing gets zeros, and a report that turns up after its day has closed is
+    quarantined. Spark's own watermark can do neither, so the open days are kept in a small table.
     """
-    table = warehouse.table("daily_arrivals")
-    age = F.datediff(F.col("received_at").cast("date"), "report_date")
-    days = (
-        reports.withColumn("arrival", as_event_time(F.col("received_at")))
-        .withWatermark("arrival", TRANSIT_TIME)
-        .groupBy("region_code", F.window("arrival", "1 day").alias("received_on"))
-        .agg(
-            F.count("*").alias("n_reports"),
-            F.count_if(age > LATE_AFTER_DAYS).alias("n_late"),
-            F.max("report_date").alias("latest_day"),
-        )
-        .withColumn("received_on", event_day(F.col("received_on.start")))
-    )
+    table, quarantine = warehouse.table("daily_arrivals"), warehouse.quarantine("daily_arrivals")
+    open_days = warehouse.table("state/daily_arrivals")
+    day = F.col("received_on")
 
-    def write(closed: DataFrame, batch_id: int) -> None:
-        with cached(closed):
-            # The state moves on only if the batch is computed, even when the append skips it.
-            closed.count()
-            table.append(closed, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        state = open_days.manifest()
+        if state.progress.get("batch_id") == batch_id:
+            return
+        (reached,) = batch.agg((F.max("received_at") - TRANSIT_TIME).cast("date")).first()
+        before = state.progress.get("first_open_day", date.min.isoformat())
+        now = max(before, (reached or date.min).isoformat())
+        was_open, first_open = F.lit(before).cast("date"), F.lit(now).cast("date")
+        counts = _as_counts(batch.where(day >= was_open))
+        if state.version:
+            counts = stack_tables(open_days.read(state), counts)
+        with cached(_daily_totals(counts, first_open)) as days:
+            progress = {"batch_id": batch_id, "first_open_day": now}
+            still_open = open_days.draft(days.where(day >= first_open), progress)
+            table.append(days.where(day < first_open), batch_id)
+        uncounted = batch.where(F.isnull(day) | (day < was_open)).drop("received_on")
+        quarantine.append(uncounted.withColumn("reason", F.lit("no open day")), batch_id)
+        # Until here, a failed batch starts again from the same state and skips finished appends.
+        still_open.publish()
 
-    return checkpointed(days, warehouse, "daily_arrivals").foreachBatch(write)
+    dated = reports.withColumn("received_on", F.col("received_at").cast("date"))
+    return checkpointed(dated, warehouse, "daily_arrivals").foreachBatch(write)
 
 
 def stream_daily_arrivals(

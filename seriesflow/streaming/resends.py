@@ -6,7 +6,7 @@ the first copy, whereas here each resend extends it. Batches must arrive in `rep
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,32 +37,40 @@ def mark_resends(reports: DataFrame) -> DataFrame:
     return copies.apply(compare, reads=["received_at"]).rows
 
 
-def _recent(journal: DataFrame, batch: DataFrame) -> DataFrame:
-    """The end of the journal, from the first report that one in `batch` could be a resend of.
+def _within_reach(earlier: DataFrame, day: date) -> DataFrame:
+    """The end of `earlier`, from the first report that one of `day` or later could repeat.
 
-    Parquet statistics let both filters skip the journal's older files. They do not cover local
-    times, which is why the journal has the date `received_on`.
+    Parquet statistics let both filters skip older files. They do not cover local times, which is
+    why the reports have the date `received_on`.
     """
-    (first_day,) = batch.agg(F.min("received_on")).first()
-    if first_day is None:
-        return journal.limit(0)
-    in_reach = journal.where(F.col("received_on") >= first_day - RESEND_WITHIN)
+    in_reach = earlier.where(F.col("received_on") >= day - RESEND_WITHIN)
     (first_id,) = in_reach.agg(F.min("report_id")).first()
-    return journal.where(F.col("report_id") >= first_id)
+    return earlier.where(F.col("report_id") >= first_id)
 
 
 def report_journal_writer(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append every report once to table `report_journal`, marked with `is_resend`.
 
-    The journal is both the output and the memory of the job, so the two cannot disagree.
+    A batch is compared with a memory of the last two days, so its cost does not grow with the
+    journal. That is read only if the receiver's clock steps back to an earlier day.
     """
-    journal = warehouse.table("report_journal")
+    journal, memory = warehouse.table("report_journal"), warehouse.table("state/report_journal")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        state = memory.manifest()
+        if state.progress.get("batch_id") == batch_id:
+            return
+        ends = F.min("report_id"), F.min("received_on"), F.max("received_on")
+        first_id, first_day, last_day = batch.agg(*ends).first()
         rows = batch.withColumn("is_new", F.lit(True))
-        if journal.exists():
-            rows = stack_tables(_recent(journal.read(), batch).select(batch.columns), rows)
+        if state.version and first_day:
+            source = memory if first_day.toordinal() >= state.progress["day"] else journal
+            earlier = source.read().where(F.col("report_id") < first_id).select(batch.columns)
+            rows = stack_tables(_within_reach(earlier, first_day), rows)
         journal.append(mark_resends(rows).where("is_new").drop("is_new"), batch_id)
+        if last_day:
+            progress = {"batch_id": batch_id, "day": last_day.toordinal()}
+            memory.replace(_within_reach(rows.drop("is_new"), last_day), progress)
 
     dated = reports.select(*COLUMNS, F.col("received_at").cast("date").alias("received_on"))
     return checkpointed(dated, warehouse, "report_journal").foreachBatch(write)

@@ -21,12 +21,13 @@ from seriesflow.plans.countries.tracker import (
     preference,
 )
 from seriesflow.sources.feeds import Feeds
-from seriesflow.sources.warehouse import Partitioning, Warehouse
+from seriesflow.sources.warehouse import Warehouse
 from seriesflow.streaming.replay import replay_rows
 from seriesflow.streaming.sinks import checkpointed
-from seriesflow.workspace import cached
+from seriesflow.workspace import cached, materialize
 
 RESPONSE = [*POLL, *MIRROR_ORDER]
+COLUMNS = ["feed_id", "countrycode", "date", *METRICS, "response_id"]
 
 
 def _checked_documents(responses: DataFrame) -> DataFrame:
@@ -38,34 +39,45 @@ def _checked_documents(responses: DataFrame) -> DataFrame:
     return parse_bodies(answers).withColumn("reason", first_label(faults))
 
 
+def current_histories(warehouse: Warehouse) -> DataFrame:
+    """The histories of the best good response of each feed so far."""
+    served = warehouse.table("served_responses").read()
+    rows = warehouse.table("country_histories").read()
+    return rows.join(served, "response_id", "semi").select(rows.columns)
+
+
 def country_histories_writer(
-    responses: DataFrame, warehouse: Warehouse, countries: DataFrame, buckets: int = 8
+    responses: DataFrame, warehouse: Warehouse, countries: DataFrame
 ) -> DataStreamWriter:
-    """Keep table `country_histories` equal to the best good response of each feed so far.
+    """Keep `current_histories` up to date.
 
-    A batch rewrites only those of the table's `buckets` that hold a reloaded feed; choose their
-    number once, by the size of the table.
+    A batch appends the rows of its better responses, and then switches their feeds over, each as a
+    whole, in the small table `served_responses`. Superseded rows are cleared away once there are
+    as many such responses as feeds, so a reload costs the same however large the table is.
     """
-    histories = warehouse.table("country_histories", Partitioning.by_hash("feed_id", buckets))
-    served = warehouse.table("state/served_responses")
+    histories, served = warehouse.table("country_histories"), warehouse.table("served_responses")
     quarantine = warehouse.quarantine("country_histories")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        state = served.manifest()
+        if state.progress.get("batch_id") == batch_id:
+            return
         with cached(_checked_documents(batch)) as documents:
             quarantine.append(documents.where(present("reason")).drop("document"), batch_id)
             offers = documents.where(F.isnull("reason")).select(RESPONSE)
-            if served.exists():
-                offers = served.read().union(offers)
-            best = served.draft(keep_last(offers, ["feed_id"], preference()))
-            winners = documents.join(best.read(), "response_id", "semi")
-            rows = country_series(winners, countries, "response_id").select(
-                "feed_id", "countrycode", "date", *METRICS, "response_id"
-            )
-            # Doing this twice changes nothing, so a failed batch can simply run again.
-            histories.rewrite(
-                winners, lambda old: old.join(winners, "feed_id", "anti").union(rows), rows.schema
-            )
-            best.publish()
+            before = served.read(state) if state.version else offers.limit(0)
+            best = materialize(keep_last(before.union(offers), ["feed_id"], preference()), "best")
+            reloaded = best.join(before, "response_id", "anti")
+            winners = documents.join(reloaded, "response_id", "semi")
+            rows = country_series(winners, countries, "response_id")
+            histories.append(rows.select(COLUMNS), batch_id)
+
+        n_feeds, n_stored = best.count(), state.progress.get("n_stored", 0) + reloaded.count()
+        is_bloated = n_stored >= 2 * n_feeds
+        progress = {"batch_id": batch_id, "n_stored": n_feeds if is_bloated else n_stored}
+        served.replace(best, progress)
+        if is_bloated:
+            histories.replace(current_histories(warehouse), {"batch_id": batch_id})
 
     return checkpointed(responses, warehouse, "country_histories").foreachBatch(write)
 
@@ -74,8 +86,9 @@ def stream_tracker_reload(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace each outbreak's stored histories at every good poll, and keep them at a bad one."""
-    feeds = Feeds(spark, data_dir)
+    feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
     countries = configured_countries(feeds.read("countries"))
     job = partial(country_histories_writer, countries=countries)
     responses = feeds.read("tracker_responses")
-    return replay_rows(responses, F.col("response_id"), job, "country_histories", warehouse)
+    replay_rows(responses, F.col("response_id"), job, "country_histories", warehouse)
+    return current_histories(warehouse)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 from seriesflow import plain_sql
 from seriesflow.plans.countries.codes import configured_countries
 from seriesflow.sources.feeds import SCHEMAS, Feeds
-from seriesflow.sources.warehouse import Draft
+from seriesflow.sources.warehouse import Draft, StoredTable
 from seriesflow.streaming import aggregates, arrivals, overdue_runs, region_series, resends
 from seriesflow.streaming.replay import watch_files
 from seriesflow.streaming.report_files import delivered_days_writer
-from seriesflow.streaming.tracker_reload import country_histories_writer
+from seriesflow.streaming.tracker_reload import country_histories_writer, current_histories
 from tests.builders import arrow_table, day, hour, report, tracker_body
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -95,10 +96,13 @@ def test_a_day_of_arrivals_is_emitted_once_when_it_is_over(warehouse, deliver):
         partial(arrivals.daily_arrivals_writer, warehouse=warehouse),
         [report(1, "A", 1), report(24, "A", 2)],
         [report(23, "A", -5), report(25, "A", 2)],
-        [report(49, "B", 3)],
+        [report(49, "B", 3), report(22, "A", 1)],
+        [report(97, "B", 5)],
     )
-    expected = [("A", day(1), 2, 1, day(1)), ("A", day(2), 2, 0, day(2))]
-    assert_rows(warehouse.table("daily_arrivals").read(), expected)
+    sent = [("A", day(1), 2, 1, day(1)), ("A", day(2), 2, 0, day(2)), ("B", day(3), 1, 0, day(3))]
+    silent = [(region, day(on), 0, 0, _) for region, on in [("A", 3), ("A", 4), ("B", 4)]]
+    assert_rows(warehouse.table("daily_arrivals").read(), sent + silent)
+    assert_rows(warehouse.quarantine("daily_arrivals").read().select("report_id"), [(22,)])
 
 
 def test_case_means_span_batches(spark, land, warehouse, deliver):
@@ -160,12 +164,46 @@ def test_only_a_better_good_poll_replaces_a_feed(spark, land, warehouse, deliver
         [answer(1, 1, 5, old), answer(2, 2, 5, new), answer(3, 3, 5, new), answer(4, 4, 5, old)],
         [answer(5, 1, 6, new), answer(6, 2, 4, old), answer(7, 3, 6, None), answer(8, 4, 6, {})],
     )
-    histories = warehouse.table("country_histories").read().select("feed_id", "date", "response_id")
+    histories = current_histories(warehouse).select("feed_id", "date", "response_id")
     assert_rows(histories, [(1, day(3), 5), (2, day(3), 2), (3, day(3), 3)])
     quarantine = warehouse.quarantine("country_histories").read()
     assert_rows(quarantine.select("response_id", "reason"), [(7, "missing metric")])
 
 
+def test_a_reload_writes_only_its_own_rows(spark, land, warehouse, deliver):
+    places = [("AA", "", {"3/1/21": 1})]
+    body = tracker_body(confirmed=places, deaths=places)
+    answers = [(n, hour(n), n % 30, 1, "mirror", 200, body) for n in range(90)]
+    code_list = Feeds(spark, land(countries=[("AA", "AAA", "Aland", None, True)])).read("countries")
+    job = partial(
+        country_histories_writer, countries=configured_countries(code_list), warehouse=warehouse
+    )
+    deliver("tracker_responses", job, answers[:30], answers[30:50], answers[50:])
+
+    writes = sorted(Path(warehouse.root, "country_histories").glob("write-*"))
+    # The last write clears away what the three batches have superseded.
+    assert [spark.read.parquet(str(write)).count() for write in writes] == [30, 20, 30, 30]
+    assert_rows(
+        warehouse.table("country_histories").read().select("response_id"), zip(range(60, 90))
+    )
+
+
+def test_resends_are_found_without_reading_the_journal(warehouse, deliver, monkeypatch):
+    read, tables_read = StoredTable.read, set()
+
+    def watched(table, *state):
+        tables_read.add(table.path.uri.removeprefix(warehouse.root))
+        return read(table, *state)
+
+    monkeypatch.setattr(StoredTable, "read", watched)
+    rows = [report(n, "A", 1) for n in range(0, 720, 12)]
+    job = partial(resends.report_journal_writer, warehouse=warehouse)
+    deliver("region_reports", job, rows[:20], rows[20:41], rows[41:])
+    assert tables_read == {"/state/report_journal"}
+    assert warehouse.table("state/report_journal").read().count() == 4
+    assert resends.without_resends(warehouse.table("report_journal").read()).count() == 1
+
+
 def test_a_backfill_refuses_to_run_twice(spark, land, warehouse):
     data_dir = land(lab_tests=[("A", _, day(1), "Negative", 10)])
     counts = aggregates.stream_test_outcomes(spark, data_dir, warehouse)
