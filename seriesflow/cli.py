@@ -24,6 +24,8 @@ def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     feeds, warehouse = Feeds(spark, arguments.feeds), Warehouse(spark, arguments.warehouse)
     config = config or RefreshConfig.everything(feeds)
+    if not config.countries:
+        sys.exit("No country is configured. List some in --config or mark them in the code list.")
     refresh(feeds, warehouse, config, database=Database.from_settings(spark))
     row_counts(warehouse, config.tables).show(truncate=False)
 

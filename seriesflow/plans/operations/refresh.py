@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.operators.reshape import stack_tables
-from seriesflow.plans.countries.case_metrics import draft_corrected_metrics
+from seriesflow.plans.countries.case_metrics import draft_case_metrics, draft_corrected_metrics
 from seriesflow.plans.countries.codes import codes_of_interest, configured_countries
 from seriesflow.plans.countries.population import draft_country_info, store_populations
 from seriesflow.plans.countries.wide_feed import draft_country_extract
@@ -23,7 +23,7 @@ from seriesflow.plans.mortality.files import (
     draft_annual_population,
     draft_weekly_mortality,
 )
-from seriesflow.plans.operations.run_log import FAILED, FINISHED, STARTED, RunLog
+from seriesflow.plans.operations.run_log import FAILED, FINISHED, STARTED, DatabaseLog, RunLog
 from seriesflow.plans.regional.hospital_metrics import draft_hospital_metrics
 from seriesflow.sources.database import Database
 from seriesflow.sources.feeds import Feeds
@@ -42,25 +42,42 @@ TABLES = [
     "country_extract",
 ]
 SWITCHES = [name for name in TABLES if name != "country_info"]
+# What takes a table's place if the corrected copies are switched off.
+UNCORRECTED = {"corrected_country_metrics": "country_case_metrics"}
+DAY_COLUMNS = ["date", "report_date", "last_update_time"]
 
 
 @dataclass(frozen=True)
 class RefreshConfig:
-    """Which tables to rebuild, for which two-letter countries, and the site to log it under."""
+    """Which tables to rebuild, for which two-letter countries, and the site to log it under.
+
+    Without `corrected_copy`, the country table needs no workbooks. `table_names` renames tables,
+    and the `run_log`, in the database. With `strict`, a population that is no number fails the run.
+    """
 
     switches: Mapping[str, bool]
     countries: Sequence[str]
     site_id: int = 0
+    corrected_copy: bool = True
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if unset := [name for name in SWITCHES if not isinstance(self.switches.get(name), bool)]:
             raise ValueError(f"These switches must be true or false: {', '.join(unset)}")
         if unknown := [name for name in self.switches if name not in SWITCHES]:
             raise ValueError(f"Unknown switches: {', '.join(unknown)}")
+        if not isinstance(self.corrected_copy, bool) or not isinstance(self.strict, bool):
+            raise ValueError("corrected_copy and strict must be true or false.")
+        if unknown := sorted({*self.table_names} - {*TABLES, *UNCORRECTED.values(), "run_log"}):
+            raise ValueError(f"Unknown tables: {', '.join(unknown)}")
+        targets = [self.name_in_database(name).lower() for name in [*self.tables, "run_log"]]
+        if len(set(targets)) < len(targets):
+            raise ValueError("Two tables have the same name in the database.")
 
     @classmethod
     def from_file(cls, path: str | Path) -> RefreshConfig:
-        """Read a JSON object with the members `switches`, `countries` and optionally `site_id`."""
+        """Read a JSON object with `switches`, `countries` and any of the other fields."""
         return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
 
     @classmethod
@@ -71,11 +88,18 @@ class RefreshConfig:
     @property
     def tables(self) -> list[str]:
         """The tables to rebuild. `country_info` has no switch and is always among them."""
-        return [name for name in TABLES if self.switches.get(name, True)]
+        names = [name for name in TABLES if self.switches.get(name, True)]
+        return names if self.corrected_copy else [UNCORRECTED.get(name, name) for name in names]
+
+    def name_in_database(self, table: str) -> str:
+        """The name under which the charts read a table."""
+        return self.table_names.get(table, table)
 
 
-def _rebuild(feeds: Feeds, warehouse: Warehouse, names: list[str], countries: DataFrame) -> None:
-    dimension = store_populations(feeds, warehouse)
+def _rebuild(
+    feeds: Feeds, warehouse: Warehouse, config: RefreshConfig, countries: DataFrame
+) -> None:
+    dimension = store_populations(feeds, warehouse, config.strict)
     jobs = {
         "weekly_mortality": partial(draft_weekly_mortality, feeds, warehouse),
         "annual_population": partial(draft_annual_population, feeds, warehouse),
@@ -85,10 +109,11 @@ def _rebuild(feeds: Feeds, warehouse: Warehouse, names: list[str], countries: Da
         "corrected_country_metrics": partial(
             draft_corrected_metrics, feeds, warehouse, countries, dimension
         ),
+        "country_case_metrics": partial(draft_case_metrics, feeds, warehouse, countries, dimension),
         "country_info": partial(draft_country_info, warehouse, countries, dimension),
         "country_extract": partial(draft_country_extract, feeds, warehouse, countries),
     }
-    for outcome in attempt_all(feeds.spark, *(jobs[name] for name in names)):
+    for outcome in attempt_all(feeds.spark, *(jobs[name] for name in config.tables)):
         outcome.result().publish()
 
 
@@ -104,29 +129,48 @@ def refresh(
     The tables are computed side by side and published in the order of `TABLES`. If one fails, it
     and the later ones stay as they were, `failed` is logged and the error is raised; the next run
     needs no clean-up. A source that is switched off is never read.
+
+    A log that the database already has is continued, and is then the one exported as text.
     """
     spark = feeds.spark
     countries = configured_countries(feeds.read("countries"), config.countries)
     site = spark.range(config.site_id, config.site_id + 1, numPartitions=1).toDF("site_id")
     log = RunLog(warehouse)
+    charts_log = database and DatabaseLog(spark, database, config.name_in_database("run_log"))
 
     def record(status: str) -> None:
-        log.append(site, status, clock())
-        log.export()
-        if database:
-            database.replace("run_log", log.table.read())
+        time = clock()
+        log.append(site, status, time)
+        if charts_log:
+            charts_log.append(config.site_id, status, time)
+        if status != STARTED:
+            log.export(charts_log and charts_log.read())
 
     record(STARTED)
     try:
-        _rebuild(feeds, warehouse, config.tables, countries)
+        _rebuild(feeds, warehouse, config, countries)
         for name in config.tables if database else []:
-            database.replace(name, warehouse.table(name).read())
+            database.replace(config.name_in_database(name), warehouse.table(name).read())
     except Exception:
         record(FAILED)
         raise
     record(FINISHED)
 
 
+def database_contents(spark: SparkSession, database: Database, config: RefreshConfig) -> DataFrame:
+    """The `row_count`, `first_day` and `last_day` of each configured table, and of the log."""
+
+    def summary(table: str) -> DataFrame:
+        name = config.name_in_database(table)
+        rows = database.read(spark, name)
+        dated = [column for column in rows.columns if column.lower() in DAY_COLUMNS]
+        day = (F.col(dated[0]) if dated else F.lit(None)).cast("date")
+        figures = rows.agg(F.lit(name.lower()), F.count("*"), F.min(day), F.max(day))
+        return figures.toDF("table_name", "row_count", "first_day", "last_day")
+
+    return stack_tables(*map(summary, [*config.tables, "run_log"]))
+
+
 def row_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """`table_name` and `row_count` of the tables as they are now; null for an absent table."""
 

@@ -26,14 +26,30 @@ class Database:
         return cls(url) if url else None
 
     def _options(self, table: str) -> dict[str, str | int]:
-        defaults = {"batchsize": 10_000, "fetchsize": 10_000, "numPartitions": self.max_connections}
+        defaults = {
+            "batchsize": 10_000,
+            "fetchsize": 10_000,
+            "numPartitions": self.max_connections,
+            "preferTimestampNTZ": "true",
+        }
         return {**defaults, **self.options, "url": self.url, "dbtable": table}
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop, recreate and fill `table`. Maps, which SQL tables lack, are stored as JSON."""
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         maps = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("map<")}
         writer = rows.withColumns(maps).write.format("jdbc").options(**self._options(table))
-        writer.mode("overwrite").save()
+        writer.mode(mode).save()
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Drop, recreate and fill `table`. Maps, which SQL tables lack, are stored as JSON."""
+        self._write(table, rows, "overwrite")
+
+    def create_if_absent(self, table: str, rows: DataFrame) -> None:
+        """Create `table` from `rows`, or leave it as it is if it exists."""
+        self._write(table, rows, "ignore")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add `rows` to `table`, by column name."""
+        self._write(table, rows, "append")
 
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._options(table))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,18 +12,24 @@ from pyspark.sql import functions as F
 
 from seriesflow import catalog, cli
 from seriesflow.plans.countries.codes import UnknownCountryError
-from seriesflow.plans.operations.panels import PANEL_GROUPS, Selection, panel_points
+from seriesflow.plans.operations.panels import (
+    FRESHNESS_PANELS,
+    PANEL_GROUPS,
+    Selection,
+    panel_points,
+)
 from seriesflow.plans.operations.refresh import (
     SWITCHES,
     TABLES,
     RefreshConfig,
+    database_contents,
     refresh,
     refresh_tables,
 )
 from seriesflow.plans.operations.run_log import RunLog
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Warehouse
-from tests.builders import frame, hour
+from tests.builders import bindings_file, day, frame, hour
 from tests.comparison import JOB_FAILURE, assert_rows, rows_of, sql_rows
 
 ALL_OFF = dict.fromkeys(SWITCHES, False)
@@ -45,7 +52,10 @@ def test_each_table_holds_the_result_of_its_job(spark, odd_dir, refreshed):
     for name in TABLES:
         alone = catalog.jobs()[name](spark, odd_dir)
         rows = rows_of(alone)
-        assert_rows(warehouse.table(name).read().select(alone.columns), rows)
+        stored = warehouse.table(name).read()
+        assert ("other_columns" in stored.columns) == (name in TABLES[:3])
+        assert stored.drop("other_columns").dtypes == alone.dtypes
+        assert_rows(stored.drop("other_columns"), rows)
         expected.append((name, len(rows), "finished"))
     assert_rows(summary, expected)
 
@@ -101,6 +111,8 @@ def test_a_faulty_configuration_is_rejected_before_any_write(spark, odd_dir, war
         RefreshConfig({**ALL_OFF, "country_extract": "no"}, [])
     with pytest.raises(ValueError, match="misspelt"):
         RefreshConfig({**ALL_OFF, "misspelt": True}, [])
+    with pytest.raises(ValueError, match="same name"):
+        RefreshConfig(ALL_OFF, [], table_names={"country_info": "RUN_LOG"})
     with pytest.raises(UnknownCountryError, match="'ZZ'"):
         refresh(Feeds(spark, odd_dir), warehouse, RefreshConfig(ALL_OFF, ["AA", "ZZ"]))
     assert not Path(warehouse.root).exists()
@@ -117,16 +129,16 @@ def test_the_log_numbers_each_sites_entries(spark, land, warehouse):
     )
 
 
-def test_every_panel_has_one_value_per_series_and_day(refreshed):
-    points = rows_of(panel_points(refreshed[0]))
-    panels = {name for group in PANEL_GROUPS for name in group.panels}
+def test_every_panel_has_one_value_per_series_and_day(spark, odd_dir, refreshed):
+    points = rows_of(panel_points(refreshed[0], Feeds(spark, odd_dir), Selection()))
+    panels = {*FRESHNESS_PANELS, *(name for group in PANEL_GROUPS for name in group.panels)}
     assert {panel for panel, *_ in points} == panels
     assert len({point[:3] for point in points}) == len(points)
 
 
-def test_panels_show_the_selection(odd_dir, refreshed):
+def test_panels_show_the_selection(spark, odd_dir, refreshed):
     selection = Selection(date(2021, 11, 20), date(2021, 12, 30), ["AAA"], ["metro"])
-    points = panel_points(refreshed[0], selection)
+    points = panel_points(refreshed[0], Feeds(spark, odd_dir), selection)
     expected = sql_rows(
         odd_dir,
         """
@@ -145,6 +157,77 @@ def test_panels_show_the_selection(odd_dir, refreshed):
     assert_rows(points.where("panel IN ('in_intensive_care', 'national_tests')"), expected)
 
 
+def test_the_selection_reaches_every_scan_and_brings_corrected_series(spark, odd_dir, refreshed):
+    feeds, metrics = Feeds(spark, odd_dir), refreshed[0].table("corrected_country_metrics").read()
+    copy = metrics.where("countrycode LIKE '%2'").first().countrycode
+    country = feeds.read("countries").where(F.col("alpha2") == copy[:2]).first().alpha3
+    selection = Selection(date(2000, 1, 1), date(2030, 1, 1), [country], ["metro"])
+    points = panel_points(refreshed[0], feeds, selection)
+    series = {row.series for row in points.where("panel = 'cases_per_million'").collect()}
+    assert {name.split()[0] for name in series} == {country, copy}
+
+    plan = spark._jvm.PythonSQLUtils.explainString(points._jdf.queryExecution(), "formatted")
+    pushed = re.findall(r"PushedFilters: .*", plan)
+    dated = [scan for scan in pushed if "2000-01-01" in scan and "2030-01-01" in scan]
+    assert sum("metro" in scan or country in scan for scan in dated) == len(PANEL_GROUPS)
+
+
+def test_the_freshness_panels_count_the_days_since_a_finished_run(spark, land, refreshed):
+    events = [
+        (1, 7, hour(1), "finished"), (2, 7, hour(50), "started"), (3, 7, hour(99), "finished")
+    ]
+    points = panel_points(
+        refreshed[0], Feeds(spark, land(run_events=events)), Selection(day(2), None, [], [])
+    )
+    values = {3: (0.0, 2.0), 5: (1.0, 0.0)}
+    assert_rows(
+        points,
+        [(p, "site 7", day(on), n) for on in values for p, n in zip(FRESHNESS_PANELS, values[on])],
+    )
+
+
+def test_an_existing_database_keeps_its_log_and_its_names(
+    spark, odd_dir, tmp_path, warehouse, database
+):
+    for name in ("countries.parquet", "landed_files.parquet", "tracker_responses.parquet"):
+        (tmp_path / name).write_bytes((Path(odd_dir) / name).read_bytes())
+    old = [(0, hour(1), "started"), (1, hour(1), "started")]
+    database.replace(
+        "general", frame(spark, "index bigint, last_update_time timestamp_ntz, status string", old)
+    )
+    database.replace("charted", spark.range(1))
+    names = {"run_log": "general", "country_case_metrics": "Charted"}
+    switches = {**ALL_OFF, "corrected_country_metrics": True}
+    config = RefreshConfig(switches, ["AA"], corrected_copy=False, table_names=names)
+    refresh(Feeds(spark, str(tmp_path)), warehouse, config, lambda: hour(30), database)
+
+    log = [*old, (2, hour(30), "started"), (3, hour(30), "finished")]
+    assert_rows(database.read(spark, "general"), log)
+    assert rows_of(RunLog(warehouse).text.read()) == [(None, *entry[1:]) for entry in log]
+    charted = sql_rows(
+        odd_dir,
+        """SELECT 'charted', count(*), min(date), max(date) FROM {{country_case_metrics}}
+        WHERE countrycode = 'AAA'""",
+    )
+    others = [("country_info", 1, None, None), ("general", 4, day(1), day(2))]
+    assert_rows(database_contents(spark, database, config), charted + others)
+
+
+def test_a_strict_refresh_fails_on_a_population_that_is_no_number(spark, land, warehouse, database):
+    answer = (1, hour(1), "population_bindings", None, "u", bindings_file(("AAA", "A", "many")))
+    feeds = Feeds(spark, land(landed_files=[answer]))
+    with pytest.raises(JOB_FAILURE, match="Invalid population: 'many'"):
+        refresh(feeds, warehouse, RefreshConfig(ALL_OFF, [], strict=True), database=database)
+    logged = database.read(spark, "run_log").select("entry_no", "status")
+    assert_rows(logged, enumerate(["started", "failed"]))
+
+
+def test_the_command_line_refuses_to_refresh_no_countries(spark, land, warehouse):
+    with pytest.raises(SystemExit, match="No country"):
+        cli.main(["refresh", "--feeds", land(), "--warehouse", warehouse.root])
+    assert not Path(warehouse.root).exists()
+
+
 def test_command_line(spark, odd_dir, tmp_path, warehouse, capsys):
     config = tmp_path / "config.json"
     config.write_text(json.dumps({"switches": ALL_OFF, "countries": ["AA"]}))
