@@ -66,13 +66,16 @@ def weekday_reporting_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what factor each weekday over- or understates a country's cases; Monday is 1.
 
     A day's new cases are compared with the mean of the week around it. Dividing a day's count by
-    its factor removes the weekend dip without the lag of a moving mean.
+    its factor removes the weekend dip without the lag of a moving mean. A day without a report has
+    no cases, so a region that is silent at weekends has factors of 0 there and a high Monday.
     """
     feeds = Feeds(spark, data_dir)
-    totals = {n: F.max("ncumul_conf").over(DAYS.days(n, n)) for n in (-4, -1, 3)}
-    changes = {"cases": F.col("ncumul_conf") - totals[-1], "week": totals[3] - totals[-4]}
+    totals = {n: F.lead("total", n).over(DAYS.window) for n in (-4, -1, 3)}
+    changes = {"cases": F.col("total") - totals[-1], "week": totals[3] - totals[-4]}
     return (
         daily_readings(feeds.read("region_reports"), "ncumul_conf")
+        .transform(every_day, DAYS, ["ncumul_conf"])
+        .withColumn("total", DAYS.last_known("ncumul_conf"))
         .withColumns(changes)
         .where(F.col("cases").between(0, F.col("week")))
         .join(feeds.read("regions").where(present("alpha2")), "region_code")

@@ -1,5 +1,12 @@
-WITH readings AS (
-    SELECT region_code, report_date AS date, ncumul_conf AS total FROM {{case_readings}}
+WITH reported AS {{case_readings}}, calendar AS (
+    SELECT region_code,
+        unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS date
+    FROM reported
+    GROUP BY region_code
+), readings AS (
+    SELECT calendar.region_code, date, ncumul_conf AS total
+    FROM calendar
+    ASOF JOIN reported ON calendar.region_code = reported.region_code AND date >= report_date
 ), changes AS (
     SELECT region_code, date, total - yesterday AS cases, closing - opening AS whole_week
     FROM readings
