@@ -28,7 +28,7 @@ REPORT_FIELDS = [
 TYPE_PARSERS = {"bigint": parse_integer, "double": parse_decimal, "date": parse_date}
 
 
-def _report_files(feeds: Feeds) -> DataFrame:
+def delivered_files(feeds: Feeds) -> DataFrame:
     return spread(feeds.files("regional_reports").select("file_id", "payload"), "file_id")
 
 
@@ -59,7 +59,7 @@ def scan_report_files(
     warehouse = warehouse or Warehouse.temporary(spark)
     is_bad = present("reason")
     values = [F.when(~is_bad, F.col(field.name)).alias(field.name) for field in REPORT_FIELDS]
-    with cached(report_records(_report_files(Feeds(spark, data_dir)))) as records:
+    with cached(report_records(delivered_files(Feeds(spark, data_dir)))) as records:
         rows = records.select("file_id", "record_no", is_bad.alias("is_bad"), *values)
         return warehouse.store("report_records", rows, rejected_records(records))
 
@@ -74,7 +74,7 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     n_values = F.count(text)
     fits = {name: F.count(parse(text)) == n_values for name, parse in TYPE_PARSERS.items()}
     columns = materialize(
-        comma_fields(_report_files(Feeds(spark, data_dir)))
+        comma_fields(delivered_files(Feeds(spark, data_dir)))
         .groupBy("file_id", "column_no", "column_name")
         .agg(
             n_values.alias("n_values"),
@@ -130,7 +130,7 @@ def merge_report_files(
     feeds = Feeds(spark, data_dir)
     days = daily_reports(feeds.read("region_reports"), *HOSPITAL_COUNTS)
     start = days.withColumn("action", F.lit("unchanged"))
-    with cached(keyed_records(_report_files(feeds))) as records:
+    with cached(keyed_records(delivered_files(feeds))) as records:
         run_all(
             spark,
             lambda: _daily_figures(warehouse).replace(start),
@@ -143,7 +143,7 @@ def all_received_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's reports and the files' good records in one table, each with its own kind of id."""
     feeds = Feeds(spark, data_dir)
     values = [field.name for field in REPORT_FIELDS]
-    records = report_records(_report_files(feeds)).where(F.isnull("reason"))
+    records = report_records(delivered_files(feeds)).where(F.isnull("reason"))
     return stack_tables(
         feeds.read("region_reports").select("report_id", *values),
         records.select("file_id", "record_no", *values),

@@ -217,6 +217,32 @@ def comma_fields(files: DataFrame) -> DataFrame:
     )
 
 
+def _is_unclosed(record: Column) -> Column:
+    return record.contains('"') & matches(record, _UNCLOSED_RECORD)
+
+
+def comma_headers(files: DataFrame) -> list[str]:
+    """The sorted, distinct, non-empty names in the headers of comma-separated files."""
+    names = _comma_files(files).select(F.explode("header")).distinct()
+    return sorted(name for (name,) in names.collect() if name)
+
+
+def comma_records(files: DataFrame) -> DataFrame:
+    """Like `read_comma_files`, with each record's `header` and `fields` as arrays of text."""
+    carried = _others(files, "payload")
+    faults = {
+        "unclosed quote": _is_unclosed(F.col("record")),
+        "wrong field count": F.array_size("fields") != F.array_size("header"),
+    }
+    return (
+        _comma_files(files)
+        .select(*carried, "header", F.posexplode("records").alias("record_no", "record"))
+        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+        .withColumn("fields", computed_once(_comma_fields(F.col("record"))))
+        .withColumn("reason", first_label(faults))
+    )
+
+
 def read_comma_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per record of comma-separated UTF-8 files, with `fields` matched by header name.
 
@@ -226,7 +252,7 @@ def read_comma_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     carried = _others(files, "payload")
     record = F.col("record")
-    is_unclosed = record.contains('"') & matches(record, _UNCLOSED_RECORD)
+    is_unclosed = _is_unclosed(record)
     return (
         _with_places(_comma_files(files), fields)
         .select(*carried, "header", "places", F.posexplode("records").alias("index", "record"))
