@@ -48,6 +48,8 @@ MAX_BROADCAST_WORD_BYTES = 64
 MAX_RANKED_WORDS = 1 << 23
 # Logarithms are summed as whole multiples of one over this, which add up the same in any order.
 _FIXED_POINT = 2.0**34
+_PARTIAL_SCORE = """
+    n_words bigint, n_frequent bigint, log_steps double, log_counts double, rare array<binary>"""
 
 
 def _units(words: pa.Array, single_words: pa.Array) -> np.ndarray:
@@ -83,9 +85,13 @@ def _count_bigrams(texts: DataFrame, single_words: pa.Array) -> DataFrame:
             pairs, n = np.unique(units[:-1] << 32 | units[1:], return_counts=True)
             yield pa.record_batch({"pair": pairs, "n": n})
 
-    counted = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     first, second = F.shiftright("pair", 32), F.col("pair") % 2**32
-    return counted.select(first.cast("int").alias("first"), second.cast("int").alias("second"), "n")
+    return (
+        texts.mapInArrow(count, "pair bigint, n bigint")
+        .groupBy("pair")
+        .agg(F.sum("n").alias("n"))
+        .select(first.cast("int").alias("first"), second.cast("int").alias("second"), "n")
+    )
 
 
 def _class_sizes(vocabulary: DataFrame, single_words: pa.Array, classes: np.ndarray) -> dict:
@@ -176,11 +182,7 @@ class ClassModel:
                 rare=lists(bounds_of(is_rare)[words.bounds], rare),
             )
 
-        partial = map_texts(
-            score,
-            "text",
-            "n_words bigint, n_frequent bigint, log_steps double, log_counts double, rare array<binary>",
-        )
+        partial = map_texts(score, "text", _PARTIAL_SCORE)
         # Storing the rows fixes their numbers, which tell repeated and missing ids apart.
         scored = docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*")
         return store(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
@@ -198,10 +200,12 @@ class ClassModel:
             partial.select("row", F.explode(F.col("rare").cast("array<string>")).alias("word"))
             .join(self.vocabulary.select("word", log_count.alias("log_count")), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), (F.sum("log_count") / _FIXED_POINT).alias("log_rare"))
+            .agg(F.count("*").alias("n_rare"), F.sum("log_count").alias("log_rare"))
         )
-        n_tokens, log_counts = F.col("n_words") + 1, F.col("log_counts") + F.col("log_rare")
+        n_tokens = F.col("n_words") + 1
+        log_counts = F.col("log_counts") + F.col("log_rare") / _FIXED_POINT
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
+        unigram_score = log_counts + math.log10(self.n_texts + 1) - n_tokens * log_total
         score = F.col("log_steps") + log_counts
         return (
             partial.join(rare, "row", "left")
@@ -212,6 +216,6 @@ class ClassModel:
                 (F.col("n_frequent") + F.col("n_rare") + int(self.n_texts > 0)).alias("n_known"),
                 score.alias("score"),
                 F.pow(10, -score / n_tokens).alias("perplexity"),
-                (log_counts + math.log10(self.n_texts + 1) - n_tokens * log_total).alias("unigram_score"),
+                unigram_score.alias("unigram_score"),
             )
         )

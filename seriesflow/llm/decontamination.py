@@ -2,8 +2,8 @@
 
 Each task cuts the documents that it reads into shards, builds a suffix array over the words of each
 and binary-searches every suffix of every benchmark item in it. The corpus is never shuffled, so hot
-sources and groups of copies cost nothing extra. The benchmark is the query set: it reaches the tasks
-in blocks of bounded size, with one pass over the corpus for each.
+sources and groups of copies cost nothing extra. The benchmark is the query set: it reaches the
+tasks in blocks of bounded size, with one pass over the corpus for each.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 Positions count words from 0, and ends are exclusive.

@@ -33,20 +33,20 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 
 def _blocks(bigrams: DataFrame) -> DataFrame:
-    """One row for each block of units, with all bigrams in which one of them takes part."""
-    sides = F.array(
-        F.struct(F.col("first").alias("unit"), F.col("second").alias("other"), F.lit(0).alias("side")),
-        F.struct(F.col("second").alias("unit"), F.col("first").alias("other"), F.lit(1).alias("side")),
-    )
+    """One row for each block of units, with all bigrams in which one of them takes part.
+
+    The number of units bounds its size, whatever that of the corpus.
+    """
+    sides = F.expr("stack(2, first, second, 0, second, first, 1) AS (unit, other, side)")
+    by_block = bigrams.select(sides, "n").withColumn("block", F.col("unit") % N_BLOCKS)
     contexts = F.collect_list(F.struct("unit", "other", "side", "n")).alias("contexts")
-    by_block = bigrams.select(F.inline(sides), "n").withColumn("block", F.col("unit") % N_BLOCKS)
     return by_block.repartition(N_BLOCKS, "block").groupBy("block").agg(contexts).select("contexts")
 
 
 def _class_contexts(
     batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: its units, how often each class follows and precedes each, and their self-pairs."""
+    """Per block: its units, the counts of classes after and before each, and their self-pairs."""
     for batch in batches:
         for block in batch["contexts"]:
             unit, other, side, n = (field.to_numpy() for field in block.values.flatten())
@@ -104,7 +104,8 @@ def _exchanged(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray, turn:
             moved = [move_word(local, *word) for word in zip(classes[units], counts, doubled)]
             yield pa.record_batch({"unit": units, "class": pa.array(moved, pa.int64())})
 
-    moves, moved = blocks.mapInArrow(exchange, "unit bigint, class bigint").toArrow(), classes.copy()
+    moves = blocks.mapInArrow(exchange, "unit bigint, class bigint").toArrow()
+    moved = classes.copy()
     moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
     return moved
 

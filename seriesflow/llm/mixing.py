@@ -33,7 +33,8 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def prose_quality(text: Column | str, n_words: Column) -> Column:
     """A weight up to 1 that is lower for very short texts and for implausible word lengths."""
-    is_plausible = F.try_divide(F.octet_length(or_empty(text)), n_words).between(*PLAUSIBLE_WORD_BYTES)
+    word_bytes = F.try_divide(F.octet_length(or_empty(text)), n_words)
+    is_plausible = word_bytes.between(*PLAUSIBLE_WORD_BYTES)
     return F.least(n_words / FULL_QUALITY_WORDS, F.lit(1)) * F.when(is_plausible, 1).otherwise(0.25)
 
 

@@ -122,7 +122,8 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     test = partial(_collision_test, min_matches=similarity.min_matches)
     found = connected_components(spanning_links(postings, test, similarity.block_postings))
-    return found.join(nodes, "node").select("doc_id", F.col("component").alias("group"), "centrality")
+    grouped = found.withColumnRenamed("component", "group").join(nodes, "node")
+    return grouped.select("doc_id", "group", "centrality")
 
 
 def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,7 +142,9 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similar
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sign = partial(minhash.sign, size=similarity.shingle_words, n_coordinates=similarity.n_coordinates)
+    sign = partial(
+        minhash.sign, size=similarity.shingle_words, n_coordinates=similarity.n_coordinates
+    )
     signed = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
@@ -190,7 +193,8 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
     name = free_name(docs)
     dropped = dropped.select(F.struct("doc_id", "text_hash").alias(name))
     doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64("text")
-    repeats = Window.partitionBy(doc_id, text_hash).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    whole_row = F.xxhash64(F.struct("*").cast("string"))
+    repeats = Window.partitionBy(doc_id, text_hash).orderBy(whole_row)
     is_dropped = (doc_id == F.col(name)["doc_id"]) & (text_hash == F.col(name)["text_hash"])
     once = docs.withColumn(name, F.row_number().over(repeats)).where(F.col(name) == 1).drop(name)
     return once.join(dropped, is_dropped, "anti")

@@ -124,11 +124,13 @@ class PermutationIndex:
             raise ValueError("Use 1 to 32,767 pivots, and at least the nearest one.")
         usable = _usable(vectors)
         length = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
-        drawn = usable.where(F.size("embedding") == length).orderBy(F.xxhash64("vec_id", "embedding"))
-        drawn = drawn.limit(n_pivots).toArrow()["embedding"].combine_chunks()
+        fitting = usable.where(F.size("embedding") == length)
+        sample = fitting.orderBy(F.xxhash64("vec_id", "embedding")).limit(n_pivots)
+        drawn = sample.toArrow()["embedding"].combine_chunks()
         pivots = np.unique(_directions(drawn), axis=0) if length else np.empty((0, 0))
         n_nearest = min(n_nearest, len(pivots))
-        return cls(pivots, n_nearest, store(_with_permutations(vectors, pivots, n_nearest), "index"))
+        entries = store(_with_permutations(vectors, pivots, n_nearest), "index")
+        return cls(pivots, n_nearest, entries)
 
     def search(
         self,

@@ -58,7 +58,7 @@ def mixing_key(n_words: Column) -> Column:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """The words of each document that lie in ten-word passages of the benchmark, and its items."""
     found = find_contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
@@ -145,7 +145,7 @@ def tokenized_documents(
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = read_table(spark, data_dir, "documents")
     files = TokenFiles.write(docs, new_folder(spark, "tokens"), tokenizer, END_ID)
-    return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return files.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ class CharacterClass:
 FORMATS = (
     Format(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        "([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=12,
     ),
@@ -89,7 +90,7 @@ def peak_entropy(value: Column, window: int) -> Column:
     """The highest entropy, in bits per character, of `window` consecutive characters of `value`.
 
     `value` is ASCII and at least that long. The state holds a count for each of its characters and
-    the sum of c log c over them, and each step updates both for one that leaves and one that enters.
+    the sum of c log c over them, and each step updates both for one leaving and one entering.
     """
     terms = [count * math.log2(count or 1) for count in range(window + 1)]
     rise = F.lit([higher - lower for lower, higher in zip(terms, terms[1:])])
@@ -106,7 +107,9 @@ def peak_entropy(value: Column, window: int) -> Column:
             total = state["total"] - lost + rise[recount(counts[entering], entering) - 1]
             lowest = F.when(place >= window - 1, F.least(total, state["lowest"]))
             return F.struct(
-                F.transform(counts, recount).alias("n"), total.alias("total"), lowest.alias("lowest")
+                F.transform(counts, recount).alias("n"),
+                total.alias("total"),
+                lowest.alias("lowest"),
             )
 
         empty = F.struct(
@@ -126,7 +129,7 @@ def peak_entropy(value: Column, window: int) -> Column:
 
 
 def _spans(text: Column, pattern: str, kind: str, rank: int, is_secret: Callable) -> Column:
-    """The matches of `pattern` that pass `is_secret`. Offsets are computed only if there are any."""
+    """The matches of `pattern` that pass `is_secret`. Without any, no offsets are computed."""
     none = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")
 
     def located(matches: Column, verdicts: Column) -> Column:
@@ -134,7 +137,8 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, is_secret: Callable
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
 
         def span(end: Column, place: Column) -> Column:
-            fields = {"start": end - F.length(matches[place]), "rank": rank, "end": end, "kind": kind}
+            start = end - F.length(matches[place])
+            fields = {"start": start, "rank": rank, "end": end, "kind": kind}
             found = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
             return F.when(verdicts[place], found)
 
@@ -154,7 +158,9 @@ def _format_spans(text: Column, known: Format, rank: int) -> Column:
     return _spans(text, known.pattern, known.kind, rank, is_secret)
 
 
-def _entropy_spans(text: Column, of: CharacterClass, rank: int, allow_list: Sequence[str]) -> Column:
+def _entropy_spans(
+    text: Column, of: CharacterClass, rank: int, allow_list: Sequence[str]
+) -> Column:
     def is_secret(candidate: Column) -> Column:
         is_allowed = any_of(candidate.rlike(allowed) for allowed in allow_list)
         return ~is_allowed & (F.round(peak_entropy(candidate, of.window), 9) >= of.min_bits)
@@ -171,8 +177,8 @@ def find_secrets(
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each secret in `text`; none if it is null.
 
-    They are sorted by start and then by the order of `formats` and `classes`, and those of different
-    kinds may overlap. The regular expressions of `allow_list` never suppress a known format.
+    They are sorted by start and then by the order of `formats` and `classes`, and those of
+    different kinds may overlap. The patterns of `allow_list` never suppress a known format.
     """
     text = or_empty("text")
     found = [_format_spans(text, known, rank) for rank, known in enumerate(formats)]

@@ -1,7 +1,7 @@
 """Writing a corpus as token ids in Arrow files of fixed-size sequences, and reading it back.
 
-The texts are range-partitioned by id in one shuffle. Each task encodes its range and writes files of
-bounded size (see `sequence_files`). Every attempt of a task uses names of its own, and only the
+The texts are range-partitioned by id in one shuffle. Each task encodes its range and writes files
+of bounded size (see `sequence_files`). Every attempt of a task uses names of its own, and only the
 files of the attempts that Spark accepts enter the manifest. So a lost executor or a speculative
 task leaves at most a file that nothing refers to.
 """
@@ -123,7 +123,7 @@ class TokenFiles:
         return cls(spark, folder)
 
     def manifest(self) -> DataFrame:
-        """Each `file` with its `n_docs`, `n_tokens` and `n_sequences`, and its `start` in tokens."""
+        """Each `file` with its `n_docs`, `n_tokens`, `n_sequences` and `start` in tokens."""
         return self.spark.read.parquet(f"{self.folder}/manifest")
 
     def documents(self) -> DataFrame:

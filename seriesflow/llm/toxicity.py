@@ -1,9 +1,9 @@
 """Scoring documents for toxicity by compression distance.
 
 Every window of a text is compressed with a zstandard dictionary of toxic text and with one of
-ordinary text. A window is flagged if the first saves enough bytes, and the number of flagged windows
-among all gives the score. Both thresholds are calibrated on all labelled documents, each measured
-with dictionaries that have not seen it. Scoring is a plain map, and no step shuffles the corpus.
+ordinary text. A window is flagged if the first saves enough bytes, and the number of flagged
+windows among all gives the score. Both thresholds are calibrated on all labelled documents, each
+measured with dictionaries that have not seen it. No step shuffles the corpus.
 """
 
 from __future__ import annotations
@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.llm.batches import LETTERS_AND_DIGITS, Words, lists, map_texts, structs, text_slabs, utf8
+from seriesflow.llm.batches import (
+    LETTERS_AND_DIGITS,
+    Words,
+    lists,
+    map_texts,
+    structs,
+    text_slabs,
+    utf8,
+)
 from seriesflow.llm.dictionaries import Dictionaries
 from seriesflow.llm.frames import store, with_fields
 from seriesflow.llm.minhash import shingle_sets
@@ -156,10 +164,8 @@ class ToxicityModel:
         docs = docs.select("doc_id", "text")
         known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
         labels = store(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-        classes = [
-            _word_sets(_sample(docs, labels.where(F.col("toxic") == label), sample_rows, sample_bytes))
-            for label in (1, 0)
-        ]
+        by_class = labels.where("toxic = 1"), labels.where("toxic = 0")
+        classes = [_word_sets(_sample(docs, ids, sample_rows, sample_bytes)) for ids in by_class]
 
         def train(without: int | None) -> Dictionaries:
             toxic, ordinary = (

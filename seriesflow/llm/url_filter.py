@@ -22,6 +22,7 @@ from seriesflow.llm.frames import look_up, lower_ascii, or_empty, store
 ANY_TOKEN = ""
 
 _URL = r"(?s)://([^/?#]*)(([^?#]*).*)"
+_DOMAIN_START = r"\A(?:[^/?#]*\.)?"
 _TOKEN = "[A-Za-z0-9]+"
 # At an open end or beside a wildcard, a run of letters may be only part of the URL's token.
 _WHOLE_TOKEN = rf"(?<=[^A-Za-z0-9*]){_TOKEN}(?=[^A-Za-z0-9*])"
@@ -45,7 +46,7 @@ def _regex(pattern: Column) -> Column:
     body = F.regexp_replace(pattern, r"\A\|\|?|\|\z", "")
     body = F.regexp_replace(body, r"[\p{Punct}&&[^*^]]", r"\\$0")
     body = F.replace(body, F.lit("^"), F.lit(r"(?:\P{Alnum}|\A|\z)"))
-    start = F.when(pattern.startswith("||"), r"\A(?:[^/?#]*\.)?").when(pattern.startswith("|"), r"\A")
+    start = F.when(pattern.startswith("||"), _DOMAIN_START).when(pattern.startswith("|"), r"\A")
     end = F.when(pattern.rlike(r"[^|]\|\z"), r"\z")
     return F.concat_ws("", F.lit("(?s)"), start, F.regexp_replace(body, r"\*+", ".*"), end)
 
