@@ -73,6 +73,8 @@ def move_word(pairs: np.ndarray, old: int, contexts: np.ndarray, doubled: float)
 
     `contexts` counts the classes after and before the word; `doubled` how often it follows itself.
     """
+    if old == BOUNDARY:
+        return old
     after, before = contexts.copy()
     after[old] -= doubled
     before[old] -= doubled
@@ -89,7 +91,8 @@ def move_word(pairs: np.ndarray, old: int, contexts: np.ndarray, doubled: float)
     own = pairs.diagonal()
     gains = rise(pairs, after).sum(axis=1) + rise(pairs.T, before).sum(axis=1)
     gains += rise(own, after + before + doubled) - rise(own, after) - rise(own, before)
-    gains -= rise(pairs.sum(axis=1), contexts[0].sum()) + rise(pairs.sum(axis=0), contexts[1].sum())
+    gains -= rise(pairs.sum(axis=1) + before, contexts[0].sum())
+    gains -= rise(pairs.sum(axis=0) + after, contexts[1].sum())
     gains[BOUNDARY] = -np.inf
     new = int(gains.argmax()) if gains.max() > gains[old] + 1e-6 else old
     add(new, 1)
