@@ -55,8 +55,7 @@ def _flagged(dictionaries: Dictionaries, texts: pa.Array, gains: Sequence[int])
 
 def _features(n_windows: np.ndarray, n_flagged: np.ndarray) -> np.ndarray:
     """Whether, how often and how densely windows are flagged. Length alone says nothing."""
-    any_flagged = n_flagged > 0
-    columns = any_flagged, np.log(np.maximum(n_flagged, 1)), any_flagged * np.log(n_windows)
+    columns = n_flagged > 0, np.log(np.maximum(n_flagged, 1)), n_flagged / n_windows
     return np.column_stack([np.ones(len(n_windows)), *columns])
 
 
