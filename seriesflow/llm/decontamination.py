@@ -11,6 +11,7 @@ Positions count words from 0, and ends are exclusive.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,11 +55,18 @@ def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[pa.T
         yield from _blocks(items.where(half), block_bytes, depth + 1)
 
 
+def _n_novel_suffixes(item: np.ndarray) -> int:
+    """How many suffixes of an item occur nowhere earlier in it. The rest would find nothing new."""
+    text, width = "".join(f" {word:08x}" for word in item.tolist()), 9
+    return bisect_left(range(0, len(text), width), True, key=lambda at: text.find(text[at:]) < at)
+
+
 def _test_suffixes(block: pa.Table, window: int) -> dict:
     """The words of a block of items, and those of their suffixes that can fill a window."""
     words = Words.split(block["text"].combine_chunks(), LETTERS_AND_DIGITS)
     numbers, shortest = np.arange(block.num_rows), np.minimum(words.counts, window)
-    n_suffixes = np.where(shortest > 0, words.counts - shortest + 1, 0)
+    novel = map(_n_novel_suffixes, np.split(words.ids, words.bounds[1:]))
+    n_suffixes = np.minimum(words.counts - shortest + 1, np.fromiter(novel, int, block.num_rows))
     return {
         "item_ids": block["item_id"].combine_chunks(),
         "item_starts": words.bounds[:-1] + numbers,

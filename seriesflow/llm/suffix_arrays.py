@@ -61,8 +61,9 @@ class SuffixArray:
 
         Each suffix belongs to one of the `items`, which end in -1, and counts from its `shortest`
         length on. Yields `(suffixes, positions, length)` by rising length: for every item and
-        position, the one suffix that matches longest there. So repeated text on both sides gives
-        as many matches as the shard has positions, not the product of the repeats.
+        position, the suffix that matches longest there. So repeated text on both sides gives as
+        many matches as the shard has positions, not the product of the repeats. Matches that are
+        merely the end of a longer one may be left out.
         """
         n = len(self.order)
         alive, low, high = np.arange(len(starts)), np.zeros_like(starts), np.full_like(starts, n)
@@ -84,5 +85,8 @@ class SuffixArray:
                 positions = self.order[ranges(begins[slab] % (n + 1), sizes[slab])]
                 yield np.repeat(suffixes[slab], sizes[slab]), positions, length
 
+            # A suffix that occurs only after its predecessor in the item has nothing to add.
+            follows = np.diff(starts[alive]) == 1
+            goes_on[1:] &= ~(follows & ((high - low)[1:] == (next_high - next_low)[:-1]))
             alive, low, high = alive[goes_on], next_low[goes_on], next_high[goes_on]
             length += 1
