@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from seriesflow.sources.downloads import read_downloads
 from seriesflow.sources.iso_codes import iso_countries
@@ -83,8 +82,7 @@ class Feeds:
         if (csv := root / f"{name}.csv").exists():
             splittable = map(str.strip, spark.conf.get(SPLITTABLE_SETTING, "").split(","))
             layout = PUBLISHED_HEADERS.get(name), LINE_IDS.get(name), name not in splittable
-            rows = read_csv(spark, csv.uri, schema, *layout)
-            return rows if all_columns else rows.select(StructType.fromDDL(schema).names)
+            return read_csv(spark, csv.uri, schema, *layout, other_columns=all_columns)
         if name in DOWNLOADS and (root / name).exists():
             return read_downloads(spark, (root / name).uri, schema)
         if name == "countries" and root.exists():

@@ -36,7 +36,7 @@ _PLACE = ["_file", "_split", "_record"]
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under `path` by their first line. Only the first split of each file is read."""
+    """The files under `path` by their first line. Spark holds such a list for every scan."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
     headers = (
         lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
@@ -63,14 +63,15 @@ def read_csv(
     renames: Mapping[str, str] | None = None,
     line_id: str | None = None,
     multi_line: bool = True,
+    other_columns: bool = True,
 ) -> DataFrame:
     """Read comma-separated UTF-8 files with a header. A malformed record or value fails the job.
 
     Without a `schema`, the files share one header and a first pass infers all types. With one, its
-    columns are matched by name, after `renames`, in each file's own header. The files' other
-    columns follow, as numbers if all their values are. A column that a file lacks is null, except
-    that `line_id`, if none has it, numbers the records from 0, file after file. An empty field is
-    null, and `""` is the empty text.
+    columns are matched by name, after `renames`, in each file's own header. The files'
+    `other_columns` follow, as numbers if all their values are. A column that a file lacks is null,
+    except that `line_id`, if none has it, numbers the records from 0, file after file. An empty
+    field is null, and `""` is the empty text.
 
     Quoted fields may hold line breaks, so each file is read by one task. If none does, turn
     `multi_line` off, and a large file is read in many splits.
@@ -79,19 +80,22 @@ def read_csv(
     if schema is None:
         return reader.csv(path, inferSchema=True, enforceSchema=False)
 
-    def read_text(header: str, files: list[str]) -> DataFrame:
+    declared, files = StructType.fromDDL(schema), _files_by_header(spark, path)
+    if not files:
+        return spark.createDataFrame([], declared)
+
+    def read_text(header: str) -> DataFrame:
         (headers,) = csv.reader([header.removeprefix("\ufeff")])
         names = column_names([(renames or {}).get(name, name) for name in headers], _PLACE)
         as_text = StructType([StructField(name, StringType()) for name in names])
         file = F.col("_metadata.file_path")
         place = file, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-        records = reader.csv(path, as_text, nullValue=_NO_TEXT).where(file.isin(files))
+        records = reader.csv(path, as_text, nullValue=_NO_TEXT)
+        if len(files) > 1:
+            records = records.where(file.isin(files[header]))
         return records.withColumns(dict(zip(_PLACE, place)))
 
-    declared = StructType.fromDDL(schema)
-    if not (parts := [read_text(*group) for group in _files_by_header(spark, path).items()]):
-        return spark.createDataFrame([], declared)
-    rows = stack_tables(*parts)
+    rows = stack_tables(*map(read_text, files))
     if line_id and line_id not in rows.columns:
         rows = with_row_index(materialize(rows, "records"), _PLACE, line_id)
 
@@ -99,7 +103,7 @@ def read_csv(
         text = quoted(column.name) if column.name in rows.columns else F.lit(None)
         return _declared(text.cast("string"), column).alias(column.name)
 
-    others = [name for name in rows.columns if name not in (*declared.names, *_PLACE)]
+    others = rows.drop(*declared.names, *_PLACE).columns if other_columns else []
     return with_numbers(rows, others).select(*map(typed, declared), *map(quoted, others))
 
 
