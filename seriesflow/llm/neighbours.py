@@ -24,6 +24,7 @@ from seriesflow.llm.batches import bounds_of, lists, ranges
 from seriesflow.llm.frames import store
 
 N_PIVOTS = 1_024
+SAMPLED_PER_PIVOT = 4
 N_NEAREST = 128
 SEGMENT_ROWS = 8_192
 ROWS_AT_ONCE = 1_024
@@ -47,6 +48,16 @@ def _directions(vectors: pa.ListArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _spread_out(sample: np.ndarray, n_pivots: int) -> np.ndarray:
+    """Choose each pivot as far as possible from all before it, so that no cluster takes many."""
+    sample, chosen = np.unique(sample, axis=0), []
+    closeness = np.full(len(sample), -np.inf)
+    for _ in range(min(n_pivots, len(sample))):
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
+    return sample[chosen]
+
+
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, n_nearest: int) -> DataFrame:
     @F.arrow_udf("array<smallint>")
     def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,7 +126,7 @@ class PermutationIndex:
     def build(
         cls, vectors: DataFrame, n_pivots: int = N_PIVOTS, n_nearest: int = N_NEAREST
     ) -> PermutationIndex:
-        """Index every row of `vectors`. The pivots are a sample of at most `n_pivots` of them.
+        """Index every row of `vectors`. The pivots come from a sample of four times their number.
 
         Rows take no part, here or as queries, if the id is null, or if the vector is null, zero,
         has a null or non-finite component or is not of the most common length.
@@ -125,9 +136,9 @@ class PermutationIndex:
         usable = _usable(vectors)
         length = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
         fitting = usable.where(F.size("embedding") == length)
-        sample = fitting.orderBy(F.xxhash64("vec_id", "embedding")).limit(n_pivots)
-        drawn = sample.toArrow()["embedding"].combine_chunks()
-        pivots = np.unique(_directions(drawn), axis=0) if length else np.empty((0, 0))
+        sample = fitting.orderBy(F.xxhash64("vec_id", "embedding"))
+        drawn = sample.limit(SAMPLED_PER_PIVOT * n_pivots).toArrow()["embedding"].combine_chunks()
+        pivots = _spread_out(_directions(drawn), n_pivots) if length else np.empty((0, 0))
         n_nearest = min(n_nearest, len(pivots))
         entries = store(_with_permutations(vectors, pivots, n_nearest), "index")
         return cls(pivots, n_nearest, entries)
