@@ -118,12 +118,15 @@ def spanning_links(members: DataFrame, test: PairTest, block_weight: int) -> Dat
     """
     n_blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*"))
     leader = F.max(F.struct("centrality", "node"))["node"]
-    sizes = members.groupBy("group").agg(n_blocks.alias("n_blocks"), leader.alias("leader"))
-    large = store(sizes.where("n_blocks > 1"), "large-groups")
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("n_members"), n_blocks.alias("n_blocks"), leader.alias("leader")
+    )
+    # A group of one has nothing to link, and gets no tile.
+    groups = store(groups.where("n_members > 1").drop("n_members"), "groups")
 
     is_leader = F.col("node").eqNullSafe(F.col("leader"))
     blocks = F.when(is_leader, _every_block("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
-    in_blocks = members.join(large, "group", "left").withColumn("block", F.explode(blocks))
+    in_blocks = members.join(groups, "group").withColumn("block", F.explode(blocks))
     roles = {"tile": F.xxhash64("group", "block"), "is_pivot": F.lit(True), "is_leader": is_leader}
     found = _merged(in_blocks.withColumns(roles), test, block_weight)
     links, strays = found.where("other IS NOT NULL"), found.where("other IS NULL")
@@ -131,7 +134,7 @@ def spanning_links(members: DataFrame, test: PairTest, block_weight: int) -> Dat
         return links.drop("group")
 
     strays = members.join(strays, ["group", "node"], "semi")
-    unsettled = strays.groupBy("group").agg(n_blocks.alias("n_stray_blocks")).join(large, "group")
+    unsettled = strays.groupBy("group").agg(n_blocks.alias("n_stray_blocks")).join(groups, "group")
     unsettled = store(unsettled, "unsettled-groups")
 
     def side(rows: DataFrame, stray_block: Column, block: Column, is_pivot: bool) -> DataFrame:
