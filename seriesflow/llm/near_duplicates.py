@@ -1,6 +1,6 @@
 """Near-duplicate detection by an inverted join on MinHash signature coordinates.
 
-1. Documents with equal shingle sets are reduced to one.
+1. Documents with equal shingle sets are reduced to one, whose result they share in the end.
 2. Each set is posted under every coordinate-value pair of its signature.
 3. Two sets that collide in `min_matches` lists also collide outside their `min_matches - 1` longest
    ones. So only that prefix of short lists is merged, which leaves out common phrases.
@@ -140,6 +140,14 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similar
     return spanning_links(store(members, "shingle-sets"), test, similarity.block_shingles)
 
 
+def _shared_id_links(signed: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Link each id that has several sets with the first document of each."""
+    differ = (F.min("digest") != F.max("digest")).alias("differ")
+    ids = signed.groupBy("doc_id").agg(differ).where("differ")
+    links = signed.join(ids, "doc_id", "semi").join(firsts, "digest")
+    return store(links.select("node", F.col("doc_id").alias("other")), "shared-ids")
+
+
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sign = partial(
@@ -156,15 +164,13 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     first = (F.first(name).alias(name) for name in ("signature", "sketch"))
     sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *first)
     sets = store(sets.withColumn("key", F.xxhash64("digest")), "distinct-sets")
-    copies = linkable.select("digest", F.col("doc_id").alias("node")).join(
-        sets.select("digest", F.col("doc_id").alias("other")), "digest"
-    )
-    copies = store(copies.drop("digest").where("node != other"), "copies")
+    firsts = sets.select("digest", F.col("doc_id").alias("node"))
 
     links = _confirmed_links(docs, _neighbourhoods(sets, similarity), similarity)
-    found = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
-    component = F.coalesce("component", "doc_id")
-    return signed.join(found, "doc_id", "left").select(
+    found = connected_components(links.union(_shared_id_links(linkable, firsts)))
+    reached = firsts.join(found, "node", "left").select("digest", "node", "component")
+    component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "node", "doc_id"))
+    return signed.join(reached, "digest", "left").select(
         "doc_id",
         "text_hash",
         "n_shingles",
