@@ -195,12 +195,18 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 
     Of rows that repeat both id and text, one stays.
     """
-    dropped = _components(docs, similarity).where(~F.col("kept"))
-    name = free_name(docs)
-    dropped = dropped.select(F.struct("doc_id", "text_hash").alias(name))
-    doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64("text")
-    whole_row = F.xxhash64(F.struct("*").cast("string"))
-    repeats = Window.partitionBy(doc_id, text_hash).orderBy(whole_row)
-    is_dropped = (doc_id == F.col(name)["doc_id"]) & (text_hash == F.col(name)["text_hash"])
-    once = docs.withColumn(name, F.row_number().over(repeats)).where(F.col(name) == 1).drop(name)
-    return once.join(dropped, is_dropped, "anti")
+    keys = {
+        free_name(docs, "_doc_id"): F.col("doc_id").cast("bigint"),
+        free_name(docs, "_text_hash"): F.xxhash64("text"),
+    }
+    dropped = _components(docs, similarity).where(~F.col("kept")).select("doc_id", "text_hash")
+    # The window and the join have the same keys, and so share one shuffle of the texts.
+    repeats = Window.partitionBy(*keys).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    place = free_name(docs)
+    return (
+        docs.withColumns(keys)
+        .withColumn(place, F.row_number().over(repeats))
+        .where(F.col(place) == 1)
+        .join(dropped.toDF(*keys), list(keys), "anti")
+        .drop(place, *keys)
+    )
