@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.functions.expressions import let
 from seriesflow.llm import queries
 from seriesflow.llm.decontamination import remove_contaminated
-from seriesflow.llm.frames import count_words, or_empty, read_table, store
+from seriesflow.llm.frames import count_words, free_name, or_empty, read_table, store
 from seriesflow.llm.mixing import cycled_weights, take_mix
 from seriesflow.llm.near_duplicates import remove_near_duplicates
 from seriesflow.llm.sharding import assign_shards
@@ -38,9 +37,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: never, once or twice, under its own id."""
-    n_words, weights = count_words("text"), cycled_weights(docs, queries.SOURCE_WEIGHTS)
-    key = let(n_words, queries.mixing_key)
-    return take_mix(docs, weights, n_words, key, queries.MIX_SHARE, queries.MAX_EPOCHS)
+    name, weights = free_name(docs), cycled_weights(docs, queries.SOURCE_WEIGHTS)
+    sized, n_words = docs.withColumn(name, count_words("text")), F.col(name)
+    key = queries.mixing_key(n_words)
+    return take_mix(sized, weights, n_words, key, queries.MIX_SHARE, queries.MAX_EPOCHS).drop(name)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
