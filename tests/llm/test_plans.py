@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from seriesflow.llm import frames, queries
 
 
@@ -44,3 +45,19 @@ def test_scoring_reads_the_texts_once_and_shuffles_nothing(spark, odd_corpus, qu
 def test_the_secret_scan_searches_each_text_once(spark, odd_corpus):
     plan = plan_of(queries.secret_spans(spark, odd_corpus))
     assert "Exchange" not in plan and len(re.findall(r"regexp_extract_all\([^A]*AKIA", plan)) == 1
+
+
+def test_removing_near_duplicates_shuffles_the_texts_once(spark, odd_corpus):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = frames.read_table(session, odd_corpus, "documents")
+    plan = plan_of(corpus_pipeline.drop_near_duplicates(session, docs, odd_corpus))
+    # One shuffle for the documents, and one for the list of those to drop.
+    assert len(re.findall(r"Exchange hashpartitioning\(_doc_id", plan)) == 2
+    assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_mixing_counts_words_once_and_leaves_the_texts_in_place(spark, odd_corpus):
+    docs = frames.read_table(spark, odd_corpus, "documents").select("doc_id", "text", "source")
+    plan = plan_of(corpus_pipeline.mix_sources(spark, docs, odd_corpus))
+    assert plan.count("regexp_extract_all") == 1 and "hashpartitioning" not in plan
