@@ -104,7 +104,7 @@ def _prefixes(sets: DataFrame, min_matches: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("length", "entry"))).alias("lists"))
         .where(F.size("lists") >= min_matches)
         .withColumn("prefix", prefix)
-        .select("key", F.col("prefix.entry").alias("prefix"), total.alias("centrality"))
+        .select("key", "prefix", total.alias("centrality"))
         .join(sets.select("key", "doc_id", "sketch"), "key")
     )
 
@@ -113,15 +113,17 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `doc_id` whose signature matches another's, with the `group` that such matches span."""
     prefixes = store(_prefixes(sets, similarity.min_matches), "prefixes")
     nodes = prefixes.withColumnRenamed("key", "node")
-    postings = nodes.select(
-        F.explode("prefix").alias("group"),
+    postings = nodes.select("*", F.inline("prefix")).select(
+        F.col("entry").alias("group"),
+        (F.col("length") <= similarity.block_postings).alias("is_small"),
         "node",
         "centrality",
         F.lit(1).alias("weight"),
         F.col("sketch").alias("payload"),
     )
     test = partial(_collision_test, min_matches=similarity.min_matches)
-    found = connected_components(spanning_links(postings, test, similarity.block_postings))
+    links = spanning_links(store(postings, "postings"), test, similarity.block_postings)
+    found = connected_components(links)
     grouped = found.withColumnRenamed("component", "group").join(nodes, "node")
     return grouped.select("doc_id", "group", "centrality")
 
@@ -137,7 +139,8 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similar
     )
     threshold = Fraction(similarity.threshold).limit_denominator()
     test = partial(_jaccard_test, threshold=threshold)
-    return spanning_links(store(members, "shingle-sets"), test, similarity.block_shingles)
+    members = store(members, "shingle-sets").withColumn("is_small", F.lit(False))
+    return spanning_links(members, test, similarity.block_shingles)
 
 
 def _shared_id_links(signed: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -114,11 +114,13 @@ def spanning_links(members: DataFrame, test: PairTest, block_weight: int) -> Dat
     """Links (`node`, `other`) that connect what all passing pairs within the groups would connect.
 
     `members` is read several times. It has the integers `group`, `node`, `centrality` and `weight`,
-    and the `payload` that `test` looks at. A block weighs about `block_weight`.
+    and the `payload` that `test` looks at. A block weighs about `block_weight`. A group whose rows
+    have `is_small` set is known to fit in one, and goes to its tile without being measured.
     """
     n_blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*"))
     leader = F.max(F.struct("centrality", "node"))["node"]
-    groups = members.groupBy("group").agg(
+    unmeasured = members.where(~F.col("is_small"))
+    groups = unmeasured.groupBy("group").agg(
         F.count("*").alias("n_members"), n_blocks.alias("n_blocks"), leader.alias("leader")
     )
     # A group of one has nothing to link, and gets no tile.
@@ -126,14 +128,15 @@ def spanning_links(members: DataFrame, test: PairTest, block_weight: int) -> Dat
 
     is_leader = F.col("node").eqNullSafe(F.col("leader"))
     blocks = F.when(is_leader, _every_block("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
-    in_blocks = members.join(groups, "group").withColumn("block", F.explode(blocks))
+    in_blocks = unmeasured.join(groups, "group").withColumn("block", F.explode(blocks))
+    in_blocks = in_blocks.unionByName(members.where("is_small"), allowMissingColumns=True)
     roles = {"tile": F.xxhash64("group", "block"), "is_pivot": F.lit(True), "is_leader": is_leader}
     found = _merged(in_blocks.withColumns(roles), test, block_weight)
     links, strays = found.where("other IS NOT NULL"), found.where("other IS NULL")
     if strays.isEmpty():
         return links.drop("group")
 
-    strays = members.join(strays, ["group", "node"], "semi")
+    strays = unmeasured.join(strays, ["group", "node"], "semi")
     unsettled = strays.groupBy("group").agg(n_blocks.alias("n_stray_blocks")).join(groups, "group")
     unsettled = store(unsettled, "unsettled-groups")
 
@@ -146,5 +149,6 @@ def spanning_links(members: DataFrame, test: PairTest, block_weight: int) -> Dat
         )
 
     pivots = side(strays, _own_block("n_stray_blocks"), F.explode(_every_block("n_blocks")), True)
-    others = side(members, F.explode(_every_block("n_stray_blocks")), _own_block("n_blocks"), False)
+    every_stray_block = F.explode(_every_block("n_stray_blocks"))
+    others = side(unmeasured, every_stray_block, _own_block("n_blocks"), False)
     return links.union(_merged(pivots.unionByName(others), test, block_weight)).drop("group")
