@@ -25,6 +25,9 @@ from seriesflow.functions.dates import month_label
 from seriesflow.sources.paths import SharedPath
 from seriesflow.workspace import cached, new_folder
 
+# After so many versions, an append merges their writes into its own.
+MERGE_SPANS = (32, 1_024)
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -136,13 +139,22 @@ class StoredTable:
         return self.draft(rows, progress).publish()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
-        """Add `rows`, creating the table if need be. A repeated `batch_id` adds nothing."""
+        """Add `rows`, creating the table if need be. A repeated `batch_id` adds nothing.
+
+        Now and then the latest appends are merged, so that a stream leaves one write per thousand
+        batches. A row is rewritten at most once for each of `MERGE_SPANS`, and then never again.
+        """
         current = self.manifest()
         if batch_id is not None and batch_id <= current.progress.get("batch_id", -1):
             return self
         self._require_same_columns(rows, current)
         progress = current.progress if batch_id is None else {"batch_id": batch_id}
-        return self._write(rows, current, current.folders, progress).publish()
+        version = current.version + 1
+        settled = version - max(span for span in (1, *MERGE_SPANS) if version % span == 0)
+        kept = [folder for folder in current.folders if int(folder.split("-")[1]) <= settled]
+        if recent := sorted({*current.folders} - {*kept}):
+            rows = rows.union(self._load(rows.schema, recent))
+        return self._write(rows, current, kept, progress).publish()
 
     def rewrite(
         self,

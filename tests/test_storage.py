@@ -77,6 +77,18 @@ def test_appending_skips_a_repeated_batch_and_refuses_other_columns(spark, wareh
         table.append(frame(spark, SCHEMA, []))
 
 
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_appends_are_merged_and_then_left_alone(spark, warehouse, monkeypatch, buckets):
+    monkeypatch.setattr("seriesflow.sources.warehouse.MERGE_SPANS", (2, 4))
+    table = warehouse.table("t", Partitioning.by_hash("id", buckets) if buckets else None)
+    for batch_id in range(11):
+        table.append(spark.range(batch_id, batch_id + 2, numPartitions=1), batch_id)
+    with pytest.raises(JOB_FAILURE, match="made-up fault"):
+        table.append(failing(spark.range(3)), 11)
+    assert_rows(table.read(), [(n,) for n in [*range(11), *range(1, 12)]])
+    assert {int(folder.split("-")[1]) for folder in table.manifest().folders} == {4, 8, 10, 11}
+
+
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     table = warehouse.table("t", Partitioning.by_month("date"))
     rows = [(1, day(1), "a"), (2, day(40), "b"), (3, day(41), "c"), (4, None, "d")]
