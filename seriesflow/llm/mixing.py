@@ -38,6 +38,11 @@ def prose_quality(text: Column | str, n_words: Column) -> Column:
     return F.least(n_words / FULL_QUALITY_WORDS, F.lit(1)) * F.when(is_plausible, 1).otherwise(0.25)
 
 
+def _is_usable(weight: Column) -> Column:
+    """Whether a weight is positive and finite. Spark ranks NaN above infinity."""
+    return (weight > 0) & (weight < float("inf"))
+
+
 def sampling_key(identity: Column, quality: Column, seed: int = 0) -> Column:
     """The logarithm of an exponential draw divided by `quality`; the smallest keys are taken first.
 
@@ -45,8 +50,7 @@ def sampling_key(identity: Column, quality: Column, seed: int = 0) -> Column:
     positive, finite number puts the row after all others.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 12) + 0.5) / 2.0**52
-    is_usable = (quality > 0) & (quality < float("inf"))
-    return F.log(-F.log(uniform)) - F.when(is_usable, F.log(quality)).otherwise(-1000.0)
+    return F.log(-F.log(uniform)) - F.when(_is_usable(quality), F.log(quality)).otherwise(-1000.0)
 
 
 def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -56,7 +60,8 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
     times its own size, and the excess goes to the others. That fills all to a common level per unit
     of weight, the highest that results from capping the sources that fill up first.
     """
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    given = F.col("weight").cast("double")
+    weight = F.when(_is_usable(given), given).otherwise(0.0)
     cap = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
     order = Window.orderBy(F.try_divide(cap, weight), "source")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -98,9 +103,9 @@ def plan_mix(
     """Add each row's `source_size`, its source's `target`, and the `copies` that the mix takes.
 
     `weights` has a `weight` per `source`; null is a source like any other, and one without a
-    positive weight gives nothing. `key` comes from `sampling_key`. Documents are taken whole, so a
-    source misses its target by at most half of one. Repeated rows draw the same key and are taken
-    together. A row whose `size` is null or 0 appears only in complete epochs.
+    positive, finite weight gives nothing. `key` comes from `sampling_key`. Documents are taken
+    whole, so a source misses its target by at most half of one. Repeated rows draw the same key and
+    are taken together. A row whose `size` is null or 0 appears only in complete epochs.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     drawn = store(docs.select("source", size.alias("size"), key.alias("key")), "keys")

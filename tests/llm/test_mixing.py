@@ -56,6 +56,14 @@ def test_excess_is_shared_again_until_none_is_left(spark, share, targets):
     assert_rows(found, zip("abcde", map(float, targets)))
 
 
+@pytest.mark.parametrize("unusable", ["nan", "inf", "-1"])
+def test_an_unusable_weight_spoils_no_other_target(spark, unusable):
+    rows = [("a", 40, 3.0), ("b", 40, 1.0), ("c", 20, float(unusable))]
+    sources = spark.createDataFrame(rows, "source string, source_size bigint, weight double")
+    found = source_targets(sources, 1.0, max_epochs=2).select("source", "target")
+    assert_rows(found, [("a", 75.0), ("b", 25.0), ("c", 0.0)])
+
+
 def test_the_smallest_keys_fill_the_budget_and_quality_counts(spark):
     docs = spark.range(40_000).withColumns({"source": F.lit("hot"), "words": F.col("id") % 7 + 1})
     docs = docs.withColumn("draw", sampling_key(F.col("id"), 1 + 3 * (F.col("id") % 2)))
