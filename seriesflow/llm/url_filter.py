@@ -60,7 +60,7 @@ def site_rules(sites: DataFrame) -> DataFrame:
     """Rules for `sites` (`host`, `path`, `verdict`), of which the longest wins.
 
     Each fits its host and all subdomains, if the URL's path starts with the rule's, which must
-    start with `/`. It is named `host/path`.
+    start with `/`. It is named `host/path`. A `*`, `^` or final `|` acts as in a pattern.
     """
     name = F.concat(lower_ascii(F.col("host")), "path")
     return sites.select(
