@@ -22,7 +22,7 @@ from seriesflow.llm.frames import look_up, lower_ascii, or_empty, store
 ANY_TOKEN = ""
 
 _URL = r"(?s)://([^/?#]*)(([^?#]*).*)"
-_DOMAIN_START = r"\A(?:[^/?#]*\.)?"
+_SUBDOMAINS = r"(?:[^/?#]*?\.)??"
 _TOKEN = "[A-Za-z0-9]+"
 # At an open end or beside a wildcard, a run of letters may be only part of the URL's token.
 _WHOLE_TOKEN = rf"(?<=[^A-Za-z0-9*]){_TOKEN}(?=[^A-Za-z0-9*])"
@@ -43,12 +43,18 @@ def path_of(url: Column | str) -> Column:
 
 
 def _regex(pattern: Column) -> Column:
+    """The pattern as a regular expression whose time is linear in the length of the URL.
+
+    The earliest place of a piece between wildcards leaves the most room for the next. So each is
+    an atomic group that takes that place and never tries another.
+    """
     body = F.regexp_replace(pattern, r"\A\|\|?|\|\z", "")
     body = F.regexp_replace(body, r"[\p{Punct}&&[^*^]]", r"\\$0")
-    body = F.replace(body, F.lit("^"), F.lit(r"(?:\P{Alnum}|\A|\z)"))
-    start = F.when(pattern.startswith("||"), _DOMAIN_START).when(pattern.startswith("|"), r"\A")
+    body = F.replace(body, F.lit("^"), F.lit(r"(?:\A|\P{Alnum}|\z)"))
+    start = F.when(pattern.startswith("||"), _SUBDOMAINS).when(~pattern.startswith("|"), ".*?")
     end = F.when(pattern.rlike(r"[^|]\|\z"), r"\z")
-    return F.concat_ws("", F.lit("(?s)"), start, F.regexp_replace(body, r"\*+", ".*"), end)
+    pieces = F.regexp_replace(body, r"\*+", ")(?>.*?")
+    return F.concat_ws("", F.lit(r"(?s)\A(?>"), start, pieces, end, F.lit(")"))
 
 
 def _tokens(target: str) -> Column:

@@ -58,6 +58,14 @@ def test_random_patterns_against_trying_all(spark):
     assert_rows(judged.select("page_id", "rule"), enumerate((won or [None])[-1] for won in winners))
 
 
+def test_many_wildcards_on_a_very_long_url(spark):
+    long = "http://" + "a." * 5_000 + "org" + "/a" * 50_000
+    patterns = ["/a/*/a/*/a/*/a/*x|", "||a.*/a/*/a/*/a/*y"]
+    rules = spark.createDataFrame([(pattern, pattern, "block", 0) for pattern in patterns], RULES)
+    pages = frame(spark, "pages", enumerate(long + end for end in ("", "/xx", "/xy")))
+    assert_rows(judge_urls(pages, rules).select("page_id", "rule"), enumerate([None, *patterns]))
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     patterns = ["||shop.example.org/en/1", "/en/*.org^", "banner*"]
     rules = spark.createDataFrame([(None, pattern, "block", 0) for pattern in patterns], RULES)
