@@ -56,14 +56,13 @@ def validate_reports(
     feeds = Feeds(spark, data_dir)
     reports = feeds.read("region_reports")
     checked = with_verdicts(reports, feeds.read("regions"))
-    accepted, rejected = warehouse.split("clean_reports", checked, F.col("verdict") != "ok")
+    draft = warehouse.split("clean_reports", checked, F.col("verdict") != "ok")
 
-    written = accepted.read().union(rejected.read())
+    written = draft.read().union(draft.quarantine.read())
     n_written, n_read = written.count(), reports.count()
     if n_written != n_read:
         raise ValueError(f"{n_read} reports were read, but {n_written} were written.")
-    rejected.publish()
-    accepted.publish()
+    draft.publish()
     return written.select("report_id", *REGION_DAY, "verdict")
 
 

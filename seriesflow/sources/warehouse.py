@@ -261,8 +261,19 @@ class Warehouse:
         set_aside = None if rejects is None else self.quarantine(name).draft(rejects)
         return replace(self.table(name).draft(rows), quarantine=set_aside)
 
-    def split(self, name: str, rows: DataFrame, is_rejected: Column) -> tuple[Draft, Draft]:
-        """Write each row to table `name` or to its quarantine, in one pass and without caching."""
+    def split(
+        self,
+        name: str,
+        rows: DataFrame,
+        is_rejected: Column,
+        columns: Sequence[str] = (),
+        reject_columns: Sequence[str] = (),
+    ) -> Draft:
+        """Write each row to table `name` or to its quarantine, in one pass and without caching.
+
+        The table gets `columns` and the quarantine `reject_columns`, by default all. Their files
+        come from one write and hold all columns, so outside readers select those of the manifest.
+        """
         table = self.table(name, Partitioning("rejected", is_rejected.cast("string"), False))
         quarantine = self.quarantine(name)
         written = table.draft(rows).manifest
@@ -271,11 +282,13 @@ class Warehouse:
             (quarantine.path / folder.partition("/")[0]).make_folder()
             (table.path / folder).move_to(quarantine.path / folder)
         accepted = [folder for folder in written.folders if folder not in rejected]
-        version = quarantine.manifest().version + 1
-        return (
-            Draft(table, Manifest(written.version, written.schema, accepted)),
-            Draft(quarantine, Manifest(version, written.schema, rejected)),
-        )
+
+        def state(version: int, names: Sequence[str], folders: Sequence[str]) -> Manifest:
+            schema = StructType([rows.schema[column] for column in names or rows.columns])
+            return Manifest(version, schema.jsonValue(), folders)
+
+        set_aside = state(quarantine.manifest().version + 1, reject_columns, rejected)
+        return Draft(table, state(written.version, columns, accepted), Draft(quarantine, set_aside))
 
     def store(self, name: str, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
         """Replace table `name` and its quarantine, and return the table as stored."""

@@ -28,7 +28,7 @@ def week_end(year, week):
     return date.fromisocalendar(year, week, 7)
 
 
-def test_weekly_deaths_are_smoothed_over_twelve_rows(spark, land):
+def test_weekly_deaths_are_smoothed_over_twelve_good_rows(spark, land, warehouse):
     pages = [
         (1, hour(0), "https://p.example/old", f'<div class="{NOTICE_CLASS}"><a href="/new">'),
         (
@@ -39,12 +39,15 @@ def test_weekly_deaths_are_smoothed_over_twelve_rows(spark, land):
         ),
     ]
     weeks = [f"2021;{on}.3.2021;65+;  {'.' if on == 14 else on}" for on in range(14, 0, -1)]
-    file = landed(
-        1, "weekly_mortality", "Jahr;endend;Alter;AnzTF_HR", *weeks, "2021;31.2.2021;65+;1"
-    )
-    smoothed = files.weekly_mortality(spark, land(portal_pages=pages, landed_files=[file]))
+    bad = ["2021;31.2.2021;65+;1", "21;5.3.2021;65+;999", "2021;6.3.2021;65+;many"]
+    file = landed(1, "weekly_mortality", "Jahr;endend;Alter;AnzTF_HR", *weeks, *bad)
+    data_dir = land(portal_pages=pages, landed_files=[file])
+    smoothed = files.weekly_mortality(spark, data_dir, warehouse)
     expected = [(16 - on, day(on), {12: 6.5, 13: 7.5}.get(on)) for on in range(1, 15)]
     assert_rows(smoothed.select("line_no", "date", "anztf_hrfilt"), expected)
+    set_aside = warehouse.quarantine("weekly_mortality").read()
+    assert set_aside.columns == ["file_id", "line_no", "line", "reason"]
+    assert_rows(set_aside.select("line_no", "line"), enumerate(bad, 16))
 
 
 def test_the_line_limit_does_not_count_empty_lines(spark, land):

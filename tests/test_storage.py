@@ -238,3 +238,19 @@ def test_raw_downloads_are_read_as_a_feed(spark, tmp_path):
     ]
     with pytest.raises(FileNotFoundError, match="workbooks"):
         feeds.read("workbooks")
+
+
+def test_a_split_computes_each_row_once_and_gives_each_side_its_columns(spark, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def fault(number):
+        computed.add(1)
+        return "odd" if number % 2 else None
+
+    rows = spark.range(6).select("id", (-F.col("id")).alias("value"), fault("id").alias("reason"))
+    draft = warehouse.split("t", rows, F.isnotnull("reason"), ["value"], ["reason", "id"])
+    assert not warehouse.table("t").exists() and not warehouse.quarantine("t").exists()
+    assert_rows(draft.publish().read(), [(0,), (-2,), (-4,)])
+    assert_rows(warehouse.quarantine("t").read(), [("odd", 1), ("odd", 3), ("odd", 5)])
+    assert computed.value == 6
