@@ -5,8 +5,8 @@
 Words are split at ASCII white space, with A to Z in lower case, and every text has one end token.
 Both factors are smoothed by adding one, and each class keeps one share for unknown words.
 
-Exchange clustering assigns the classes. A frequent word is moved by itself. Rarer words, whose own
-contexts say little, move together with all that end alike, which also gives unknown words a class.
+Exchange clustering assigns the classes and moves each word by itself, whatever its rank. Only words
+seen once or twice move together with all that end alike, which also gives unknown words a class.
 Every word and every bigram of the training texts is counted, and the vocabulary is a table of any
 size: only its most frequent words are broadcast, and the others are looked up by a join, which
 thereby has no hot key.
@@ -15,14 +15,17 @@ thereby has no hot key.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.functions.expressions import any_of
 from seriesflow.llm.batches import (
     LOWER_CASE,
     Words,
@@ -35,12 +38,22 @@ from seriesflow.llm.batches import (
     text_slabs,
     utf8,
 )
-from seriesflow.llm.exchange import BOUNDARY, cluster
+from seriesflow.llm.exchange import (
+    BLOCK,
+    BOUNDARY,
+    blocks_for,
+    cluster,
+    count_bigrams,
+    packed,
+    rows_in,
+    unpacked,
+)
 from seriesflow.llm.frames import store
 
 N_CLASSES = 48
 N_PASSES = 8
-N_SINGLE_WORDS = 4_096
+# A word seen this often is a unit of clustering. Rarer ones stand in for the unknown words.
+MIN_OCCURRENCES = 3
 N_ENDINGS = 509
 N_BROADCAST_WORDS = 250_000
 MAX_BROADCAST_WORD_BYTES = 64
@@ -48,18 +61,53 @@ MAX_BROADCAST_WORD_BYTES = 64
 MAX_RANKED_WORDS = 1 << 23
 # Logarithms are summed as whole multiples of one over this, which add up the same in any order.
 _FIXED_POINT = 2.0**34
-_PARTIAL_SCORE = """
-    n_words bigint, n_frequent bigint, log_steps double, log_counts double, rare array<binary>"""
+_MIN_BUCKETS = 1_024
+_BUCKET_WORDS = 100_000
+_RARE = "rare array<struct<place: bigint, word: binary>>"
+_PARTIAL_SCORE = f"n_words bigint, n_frequent bigint, log_counts double, path binary, {_RARE}"
+
 
+def _units(words: pa.Array, places: np.ndarray, n_ranked: int) -> np.ndarray:
+    """The unit of each word: by its place in the frequent words, or else by its last two bytes.
 
-def _units(words: pa.Array, single_words: pa.Array) -> np.ndarray:
-    """The unit of clustering of each word: its own, or that of its last two bytes."""
+    A `unit` in the vocabulary goes before this.
+    """
     data, bounds = contents(words)
     data = np.frombuffer(data, np.uint8)
     before_last = data[np.maximum(bounds[1:] - 2, bounds[:-1])].astype(np.int64)
-    endings = len(single_words) + (before_last << 8 | data[bounds[1:] - 1]) % N_ENDINGS
-    places = places_in(words, single_words)
-    return BOUNDARY + 1 + np.where(places >= 0, places, endings)
+    endings = n_ranked + (before_last << 8 | data[bounds[1:] - 1]) % N_ENDINGS
+    return BOUNDARY + 1 + np.where((places >= 0) & (places < n_ranked), places, endings)
+
+
+def _with_units(counted: DataFrame, is_wanted: Column, first: int, n_distinct: int) -> DataFrame:
+    """Give each wanted word its own `unit`, from `first` on and with few gaps; null to others."""
+    n_buckets = max(_MIN_BUCKETS, n_distinct // _BUCKET_WORDS)
+    row = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "word")) - 1
+    unit = first + row.cast("bigint") * n_buckets + F.col("bucket")
+    return (
+        counted.where(is_wanted)
+        .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(n_buckets)))
+        .select("word", "n", unit.alias("unit"))
+        .unionByName(counted.where(~is_wanted), allowMissingColumns=True)
+    )
+
+
+def _store_numbered(rows: DataFrame, label: str) -> DataFrame:
+    # Storing the rows fixes their numbers, which tell repeated and missing ids apart.
+    return store(rows.withColumn("row", F.monotonically_increasing_id()), label)
+
+
+def _look_up_rare(rows: DataFrame, vocabulary: DataFrame, *sums: Column) -> DataFrame:
+    """Replace each row's `rare` words by `found`, a list of `place << 32 | unit`, and `sums`."""
+    found = (
+        rows.select("row", F.inline("rare"))
+        .withColumn("word", F.col("word").cast("string"))
+        .join(vocabulary, "word")
+        .groupBy("row")
+        .agg(F.collect_list(F.shiftleft("place", 32) + F.col("unit")).alias("found"), *sums)
+    )
+    joined = rows.drop("rare").join(found, "row", "left")
+    return joined.withColumn("found", F.coalesce("found", F.array().cast("array<bigint>")))
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -77,42 +125,60 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
 
 
-def _count_bigrams(texts: DataFrame, single_words: pa.Array) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(
+    texts: DataFrame, vocabulary: DataFrame, frequent: Broadcast, n_ranked: int, n_blocks: int
+) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _words_of(batches):
-            units = _units(words.vocabulary, single_words)[words.ids]
-            units = np.insert(units, words.bounds, BOUNDARY)
-            pairs, n = np.unique(units[:-1] << 32 | units[1:], return_counts=True)
-            yield pa.record_batch({"pair": pairs, "n": n})
+            places = places_in(words.vocabulary, frequent.value["word"])
+            units = np.append(_units(words.vocabulary, places, n_ranked), BOUNDARY)
+            ids = np.insert(words.ids, words.bounds, len(places))
+            at = np.flatnonzero(places < 0)
+            rare = lists(bounds_of([len(at)]), structs(place=at, word=words.vocabulary.take(at)))
+            yield pa.record_batch({"ids": [packed(ids)], "units": [packed(units)], "rare": rare})
 
-    first, second = F.shiftright("pair", 32), F.col("pair") % 2**32
-    return (
-        texts.mapInArrow(count, "pair bigint, n bigint")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .select(first.cast("int").alias("first"), second.cast("int").alias("second"), "n")
-    )
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_in(batches):
+            units, found = unpacked(row["units"]), row["found"].values.to_numpy()
+            units[found >> 32] = found & 0xFFFFFFFF
+            yield count_bigrams(units[unpacked(row["ids"])], n_blocks)
+
+    slabs = _store_numbered(texts.mapInArrow(encode, f"ids binary, units binary, {_RARE}"), "slabs")
+    return _look_up_rare(slabs, vocabulary).mapInArrow(count, BLOCK)
 
 
-def _class_sizes(vocabulary: DataFrame, single_words: pa.Array, classes: np.ndarray) -> dict:
+def _class_sizes(vocabulary: DataFrame, n_ranked: int, classes: Broadcast) -> Counter:
     """The number of distinct words in each class."""
-    own = map_texts(lambda words: pa.array(classes[_units(words, single_words)]), "word", "bigint")
-    return dict(vocabulary.select(own.alias("class")).groupBy("class").count().collect())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            endings = _units(batch["word"], np.full(len(batch), -1), n_ranked)
+            units = batch["unit"].fill_null(pa.array(endings)).to_numpy()
+            sizes = np.bincount(classes.value[units])
+            yield pa.record_batch({"class": np.arange(len(sizes)), "n": sizes})
+
+    unranked = vocabulary.where(F.col("unit").isNotNull() | (F.col("n") < MIN_OCCURRENCES))
+    counted = unranked.select(utf8("word").alias("word"), "unit").mapInArrow(
+        count, "class bigint, n bigint"
+    )
+    sizes = Counter(dict(counted.groupBy("class").sum("n").collect()))
+    return sizes + Counter(classes.value[BOUNDARY + 1 :][:n_ranked].tolist())
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A trained model.
 
-    `vocabulary` is stored, with the count `n` of every `word`, and `frequent` is its top. `classes`
-    has the class of each unit. `steps[a, b]` is the log10 probability that class b follows class a
-    and then emits an unknown word; a word that was seen n times is n + 1 times as likely.
+    `vocabulary` is stored, with the count `n` of every `word`, and `frequent` is its top. The first
+    `n_ranked` of those are units by their rank, and further words by their `unit` in `vocabulary`.
+    `classes` has the class of each unit. `steps[a, b]` is the log10 probability that class b
+    follows class a and then emits an unknown word; a word seen n times is n + 1 times as likely.
     """
 
     vocabulary: DataFrame
-    frequent: pa.RecordBatch
-    single_words: pa.Array
-    classes: np.ndarray
+    frequent: Broadcast[pa.RecordBatch]
+    n_ranked: int
+    classes: Broadcast[np.ndarray]
     steps: np.ndarray
     n_texts: int
     n_tokens: int
@@ -124,7 +190,6 @@ class ClassModel:
         docs: DataFrame,
         n_classes: int = N_CLASSES,
         n_passes: int = N_PASSES,
-        n_single_words: int = N_SINGLE_WORDS,
         n_broadcast_words: int = N_BROADCAST_WORDS,
     ) -> ClassModel:
         """Learn from every `text` of `docs`, repeated rows included. None gives a uniform model.
@@ -134,58 +199,88 @@ class ClassModel:
         if n_classes < 2:
             raise ValueError("There must be a class for words and one for the end.")
         texts = docs.select(utf8("text").alias("text"))
-        vocabulary = store(_count_words(texts), "vocabulary")
-        n_distinct, n_words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        ranked = (
-            vocabulary.select(F.col("word").cast("binary"), "n")
-            .where(F.length("word") <= MAX_BROADCAST_WORD_BYTES)
-            .where(F.col("n") > n_words // MAX_RANKED_WORDS)
-            .orderBy(F.desc("n"), "word")
-            .limit(max(n_broadcast_words, n_single_words))
-            .toArrow()
+        counted = store(_count_words(texts), "word-counts")
+        n_distinct, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        word, n = F.col("word").cast("binary"), F.col("n")
+        is_top = (F.length(word) <= MAX_BROADCAST_WORD_BYTES) & (n > n_words // MAX_RANKED_WORDS)
+        ranked = counted.where(is_top).select(word, n).orderBy(F.desc("n"), "word")
+        ranked = ranked.limit(n_broadcast_words).toArrow()
+        top = pa.record_batch({name: ranked[name].combine_chunks() for name in ("word", "n")})
+        is_top &= any_of(
+            (n > last["n"]) | (n == last["n"]) & (word <= F.lit(last["word"]))
+            for last in top[-1:].to_pylist()
         )
-        frequent = pa.record_batch({name: ranked[name].combine_chunks() for name in ("word", "n")})
-        single_words = pa.concat_arrays([frequent["word"][:n_single_words]])
-
-        n_units = BOUNDARY + 1 + len(single_words) + N_ENDINGS
-        classes, pairs = cluster(_count_bigrams(texts, single_words), n_units, n_classes, n_passes)
-        sizes = _class_sizes(vocabulary, single_words, classes)
-        shares = pairs.sum(axis=0) + [sizes.get(number, 0) + 1 for number in range(n_classes)]
+        n_ranked = int((top["n"].to_numpy() >= MIN_OCCURRENCES).sum())
+        first = BOUNDARY + 1 + n_ranked + N_ENDINGS
+        vocabulary = _with_units(counted, ~is_top & (n >= MIN_OCCURRENCES), first, n_distinct)
+        vocabulary = store(vocabulary, "vocabulary")
+        (n_units,) = vocabulary.agg(F.coalesce(F.max("unit") + 1, F.lit(first))).first()
+
+        context, n_blocks = docs.sparkSession.sparkContext, blocks_for(n_words)
+        frequent = context.broadcast(top)
+        bigrams = _count_bigrams(texts, vocabulary, frequent, n_ranked, n_blocks)
+        classes, pairs = cluster(bigrams, n_blocks, n_units, n_classes, n_passes)
+        classes = context.broadcast(classes)
+        sizes = _class_sizes(vocabulary, n_ranked, classes)
+        shares = pairs.sum(axis=0) + [sizes[number] + 1 for number in range(n_classes)]
         shares[BOUNDARY] = 1
         steps = np.log10((pairs + 1) / (pairs + 1).sum(axis=1, keepdims=True) / shares)
         n_texts = int(pairs[BOUNDARY].sum())
         totals = n_texts, n_words + n_texts, n_distinct + (n_texts > 0)
-        return cls(vocabulary, frequent, single_words, classes, steps, *totals)
+        return cls(vocabulary, frequent, n_ranked, classes, steps, *totals)
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each of these non-empty, lower-case words, known or not."""
-        return self.classes[_units(pa.array(words, pa.binary()), self.single_words)].tolist()
+        spelled = pa.array(words, pa.binary())
+        units = _units(spelled, places_in(spelled, self.frequent.value["word"]), self.n_ranked)
+        stored = self.vocabulary.where(F.col("word").isin(words)).select("word", "unit")
+        own = dict(stored.dropna().collect())
+        return self.classes.value[list(map(own.get, words, units))].tolist()
 
     def _partial_scores(self, docs: DataFrame) -> DataFrame:
-        """What the frequent words tell about each text, and the `rare` words that remain."""
-        single_words, classes, steps = self.single_words, self.classes, self.steps
-        frequent = docs.sparkSession.sparkContext.broadcast(self.frequent)
+        """What the frequent words tell about each text, and the `rare` words that remain.
+
+        `path` has the classes of the boundary and of each word, for now by ending if it is rare.
+        """
+        frequent, n_ranked, classes = self.frequent, self.n_ranked, self.classes
 
         def score(texts: pa.Array) -> pa.StructArray:
             words = Words.split(texts, LOWER_CASE)
             places = places_in(words.vocabulary, frequent.value["word"])
             counts, is_rare = np.append(frequent.value["n"], 0)[places], (places < 0)[words.ids]
-            path = classes[_units(words.vocabulary, single_words)][words.ids]
-            path = np.insert(path, words.bounds, BOUNDARY)
+            path = classes.value[_units(words.vocabulary, places, n_ranked)][words.ids]
+            path = np.insert(path, words.bounds[:-1], BOUNDARY)
             starts = words.bounds[:-1] + np.arange(len(texts))
-            rare = words.vocabulary.take(words.ids[is_rare])
+            at, rare_bounds = np.flatnonzero(is_rare), bounds_of(is_rare)[words.bounds]
+            in_path = at + 1 - np.repeat(words.bounds[:-1], np.diff(rare_bounds))
+            rare = structs(place=in_path, word=words.vocabulary.take(words.ids[at]))
             return structs(
                 n_words=words.counts,
                 n_frequent=words.sum_per_text(np.sign(counts)),
-                log_steps=np.add.reduceat(steps[path[:-1], path[1:]], starts),
                 log_counts=words.sum_per_text(np.log10(counts + 1)),
-                rare=lists(bounds_of(is_rare)[words.bounds], rare),
+                path=pa.array([piece.tobytes() for piece in np.split(path, starts[1:])]),
+                rare=lists(rare_bounds, rare),
             )
 
         partial = map_texts(score, "text", _PARTIAL_SCORE)
-        # Storing the rows fixes their numbers, which tell repeated and missing ids apart.
         scored = docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*")
-        return store(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+        return _store_numbered(scored, "partial-scores")
+
+    def _log_steps(self) -> Column:
+        """The sum of the steps along `path`, once the words in `found` have their own classes."""
+        classes, steps = self.classes, self.steps
+
+        @F.arrow_udf("double")
+        def walk(paths: pa.Array, found: pa.Array) -> pa.Array:
+            data, bounds = contents(paths)
+            path = np.frombuffer(data, classes.value.dtype)
+            starts, own = bounds[:-1] // path.itemsize, found.flatten().to_numpy()
+            path = np.insert(path, len(path), BOUNDARY)
+            at = np.repeat(starts, found.value_lengths().to_numpy()) + (own >> 32)
+            path[at] = classes.value[own & 0xFFFFFFFF]
+            return pa.array(np.add.reduceat(steps[path[:-1], path[1:]], starts))
+
+        return walk("path", "found")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of `docs`: `doc_id`, `n_tokens`, `n_known`, `score` and `perplexity`.
@@ -194,21 +289,16 @@ class ClassModel:
         add-one word model, to compare with. A null or empty text is only its end token. Other
         columns are ignored.
         """
-        partial = self._partial_scores(docs)
         log_count = F.rint(F.log10(F.col("n") + 1) * _FIXED_POINT).cast("bigint")
-        rare = (
-            partial.select("row", F.explode(F.col("rare").cast("array<string>")).alias("word"))
-            .join(self.vocabulary.select("word", log_count.alias("log_count")), "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum("log_count").alias("log_rare"))
-        )
+        sums = F.count("*").alias("n_rare"), F.sum(log_count).alias("log_rare")
+        scored = _look_up_rare(self._partial_scores(docs), self.vocabulary, *sums)
         n_tokens = F.col("n_words") + 1
         log_counts = F.col("log_counts") + F.col("log_rare") / _FIXED_POINT
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         unigram_score = log_counts + math.log10(self.n_texts + 1) - n_tokens * log_total
         score = F.col("log_steps") + log_counts
         return (
-            partial.join(rare, "row", "left")
+            scored.withColumn("log_steps", self._log_steps())
             .fillna(0, ["n_rare", "log_rare"])
             .select(
                 "doc_id",

@@ -4,68 +4,149 @@ The aim is the likelihood of Brown's class model: with F(x) = x log x, the sum o
 bigram counts, less its sums over their row and column totals. Each word in turn moves to the class
 that raises this most. As in Uszkoreit and Brants (2008), tasks do so side by side for their own
 words, against a copy of the class counts, and only some words may move in each pass.
+
+The bigrams stay in a stored table, in blocks whose number grows with the corpus. Only the classes
+are broadcast, at one byte a word for up to 256 classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesflow.llm.batches import run_starts
 from seriesflow.llm.frames import store
 
 # The unit that marks the boundary between texts. It stays alone in the class of the same number.
 BOUNDARY = 0
-N_BLOCKS = 64
+MIN_BLOCKS = 128
+BLOCK_TOKENS = 1 << 20
+# A block's first units are frequent enough to shift the class counts, so they move one at a time.
+# All others are weighed by the same rule, a batch at a time.
+N_LEADING = 32
+BATCH_UNITS = 4_096
+# Unit u is row u // n_blocks of block u % n_blocks. Each side counts keys `row << 32 | neighbour`.
+BLOCK = "block int, after binary, before binary"
+_SIDES = ("after", "before")
+
+_Counts = tuple[np.ndarray, np.ndarray]
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Integers, compressed with their bytes of equal weight side by side."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    """The integers that were `packed`."""
+    planes = np.frombuffer(zstandard.decompress(data.as_py()), np.uint8).reshape(8, -1)
+    return np.stack(list(planes), axis=1).view("<i8").ravel()
+
+
+def _packed_counts(keys: np.ndarray, n: np.ndarray) -> bytes:
+    return packed(np.concatenate([keys[:1], np.diff(keys), n]))
+
+
+def _unpacked_counts(data: pa.BinaryScalar) -> _Counts:
+    steps, n = unpacked(data).reshape(2, -1)
+    return steps.cumsum(), n
+
+
+def _summed(parts: list[_Counts]) -> _Counts:
+    keys, n = map(np.concatenate, zip(*parts))
+    order = keys.argsort(kind="stable")
+    starts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[starts]], np.add.reduceat(n[order], starts)
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of these batches, without copying their values."""
+    for batch in batches:
+        yield from batch.to_struct_array()
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _rise(counts: np.ndarray, by: np.ndarray | float) -> np.ndarray:
+    return _x_log_x(counts + by) - _x_log_x(counts)
+
+
 def log_likelihood(pairs: np.ndarray) -> float:
     """The part of the training likelihood that depends on the classes, from their bigram counts."""
     totals = np.append(pairs.sum(axis=0), pairs.sum(axis=1))
     return float(_x_log_x(pairs).sum() - _x_log_x(totals).sum())
 
 
-def _blocks(bigrams: DataFrame) -> DataFrame:
-    """One row for each block of units, with all bigrams in which one of them takes part.
+def blocks_for(n_tokens: int) -> int:
+    """The number of blocks for a corpus of this size."""
+    return max(MIN_BLOCKS, n_tokens // BLOCK_TOKENS)
 
-    The number of units bounds its size, whatever that of the corpus.
-    """
-    sides = F.expr("stack(2, first, second, 0, second, first, 1) AS (unit, other, side)")
-    by_block = bigrams.select(sides, "n").withColumn("block", F.col("unit") % N_BLOCKS)
-    contexts = F.collect_list(F.struct("unit", "other", "side", "n")).alias("contexts")
-    return by_block.repartition(N_BLOCKS, "block").groupBy("block").agg(contexts).select("contexts")
+
+def count_bigrams(path: np.ndarray, n_blocks: int) -> pa.RecordBatch:
+    """All bigrams of a sequence of units, as a `BLOCK` row for each block that has any."""
+    rows, blocks = np.divmod(path, n_blocks)
+    n_rows = rows.max() + 1
+    own = (blocks * n_rows + rows) << 32
+    firsts = np.arange(n_blocks + 1) * n_rows << 32
+    used = np.flatnonzero(np.bincount(blocks))
+
+    def pieces(pairs: np.ndarray) -> list[bytes]:
+        keys, n = np.unique(pairs, return_counts=True)
+        cuts = keys.searchsorted(firsts)
+        spans = zip(firsts[used], map(slice, cuts[used], cuts[used + 1]))
+        return [_packed_counts(keys[span] - first, n[span]) for first, span in spans]
+
+    after, before = pieces(own[:-1] | path[1:]), pieces(own[1:] | path[:-1])
+    return pa.record_batch({"block": used.astype(np.int32), "after": after, "before": before})
+
+
+def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the rows of each block as they come, so that memory follows its distinct bigrams."""
+    for block, rows in groupby(rows_in(batches), lambda row: row["block"].as_py()):
+        sides, waiting = {side: [] for side in _SIDES}, dict.fromkeys(_SIDES, 0)
+        for row in rows:
+            for side, parts in sides.items():
+                parts.append(_unpacked_counts(row[side]))
+                waiting[side] += len(parts[-1][0])
+                if waiting[side] > max(BLOCK_TOKENS, len(parts[0][0])):
+                    parts[:], waiting[side] = [_summed(parts)], 0
+        merged = {side: [_packed_counts(*_summed(parts))] for side, parts in sides.items()}
+        yield pa.record_batch({"block": pa.array([block], pa.int32()), **merged})
 
 
 def _class_contexts(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: its units, the counts of classes after and before each, and their self-pairs."""
-    for batch in batches:
-        for block in batch["contexts"]:
-            unit, other, side, n = (field.to_numpy() for field in block.values.flatten())
-            row, n_rows = unit // N_BLOCKS, unit.max() // N_BLOCKS + 1
-            cells = (2 * row + side) * n_classes + classes[other]
-            counts = np.bincount(cells, n, 2 * n_rows * n_classes).reshape(n_rows, 2, n_classes)
-            doubled = np.bincount(row[unit == other], n[unit == other], n_rows) / 2
-            yield N_BLOCKS * np.arange(n_rows) + unit[0] % N_BLOCKS, counts, doubled
+    counted: pa.BinaryScalar, units: np.ndarray, classes: np.ndarray, n_classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For one side of a block's units: the counts of classes beside each, and their self-pairs."""
+    keys, n = _unpacked_counts(counted)
+    row, other = keys >> 32, keys & 0xFFFFFFFF
+    counts = np.bincount(row * n_classes + classes[other], n, len(units) * n_classes)
+    is_doubled = units[row] == other
+    doubled = np.bincount(row[is_doubled], n[is_doubled], len(units))
+    return counts.reshape(-1, n_classes), doubled
 
 
-def _class_pairs(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _class_pairs(blocks: DataFrame, n_blocks: int, shared: Broadcast, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for units, counts, _ in _class_contexts(batches, classes, n_classes):
-            pairs = np.zeros((n_classes, n_classes))
-            np.add.at(pairs, classes[units], counts[:, 0])
-            yield pa.record_batch({"n": pairs.ravel()})
+        classes, pairs = shared.value, np.zeros((n_classes, n_classes))
+        for row in rows_in(batches):
+            units = np.arange(row["block"].as_py(), len(classes), n_blocks)
+            counts, _ = _class_contexts(row["after"], units, classes, n_classes)
+            np.add.at(pairs, classes[units], counts)
+        yield pa.record_batch({"n": pairs.ravel()})
 
-    per_block = blocks.mapInArrow(count, "n double").toArrow()["n"].to_numpy()
-    return per_block.reshape(-1, n_classes, n_classes).sum(axis=0)
+    per_task = blocks.drop("before").mapInArrow(count, "n double").toArrow()["n"].to_numpy()
+    return per_task.reshape(-1, n_classes, n_classes).sum(axis=0)
 
 
 def move_word(pairs: np.ndarray, old: int, contexts: np.ndarray, doubled: float) -> int:
@@ -84,49 +165,96 @@ def move_word(pairs: np.ndarray, old: int, contexts: np.ndarray, doubled: float)
         pairs[:, target] += sign * before
         pairs[target, target] += sign * doubled
 
-    def rise(counts: np.ndarray, by: np.ndarray | float) -> np.ndarray:
-        return _x_log_x(counts + by) - _x_log_x(counts)
-
     add(old, -1)
     own = pairs.diagonal()
-    gains = rise(pairs, after).sum(axis=1) + rise(pairs.T, before).sum(axis=1)
-    gains += rise(own, after + before + doubled) - rise(own, after) - rise(own, before)
-    gains -= rise(pairs.sum(axis=1) + before, contexts[0].sum())
-    gains -= rise(pairs.sum(axis=0) + after, contexts[1].sum())
+    gains = _rise(pairs, after).sum(axis=1) + _rise(pairs.T, before).sum(axis=1)
+    gains += _rise(own, after + before + doubled) - _rise(own, after) - _rise(own, before)
+    gains -= _rise(pairs.sum(axis=1) + before, contexts[0].sum())
+    gains -= _rise(pairs.sum(axis=0) + after, contexts[1].sum())
     gains[BOUNDARY] = -np.inf
     new = int(gains.argmax()) if gains.max() > gains[old] + 1e-6 else old
     add(new, 1)
     return new
 
 
-def _exchanged(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray, turn: int) -> np.ndarray:
+def best_classes(
+    pairs: np.ndarray, old: np.ndarray, contexts: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """The class that `move_word` would give each of many words, were it the only one to move."""
+    at_old = np.arange(len(old)), old
+    after, before = contexts[:, 0].copy(), contexts[:, 1].copy()
+    after[at_old] -= doubled
+    before[at_old] -= doubled
+    # Taking a word out changes only the row and the column of its class.
+    row, column = pairs[old] - after, pairs.T[old] - before
+    own = np.tile(pairs.diagonal(), (len(old), 1))
+    own[at_old] -= after[at_old] + before[at_old] + doubled
+    row[at_old] = column[at_old] = own[at_old]
+
+    gains = _rise(column, after[at_old][:, None]) + _rise(row, before[at_old][:, None])
+    for cells, counts in (pairs.T, after), (pairs, before):
+        for other in range(len(pairs)):
+            words = np.flatnonzero((counts[:, other] > 0) & (old != other))
+            values, places = np.unique(counts[words, other], return_inverse=True)
+            gains[words] += _rise(cells[other], values[:, None])[places]
+    gains[at_old] = (_rise(row, after) + _rise(column, before)).sum(axis=1)
+    gains += _rise(own + after, before + doubled[:, None]) - _rise(own, before)
+    for totals, n in zip([pairs.sum(axis=1), pairs.sum(axis=0)], contexts.sum(axis=2).T):
+        costs = _rise(totals, n[:, None])
+        costs[at_old] = _rise(totals[old] - n, n)
+        gains -= costs
+    gains[:, BOUNDARY] = -np.inf
+    moves = (gains.max(axis=1) > gains[at_old] + 1e-6) & (old != BOUNDARY)
+    return np.where(moves, gains.argmax(axis=1), old)
+
+
+def _exchanged(
+    blocks: DataFrame, n_blocks: int, shared: Broadcast, pairs: np.ndarray
+) -> np.ndarray:
+    """The classes after every unit of these blocks has moved to its best."""
+
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _class_contexts(batches, classes, len(pairs)):
-            units, counts, doubled = (values[turn % 2 :: 2] for values in block)
-            local = pairs.copy()
-            moved = [move_word(local, *word) for word in zip(classes[units], counts, doubled)]
-            yield pa.record_batch({"unit": units, "class": pa.array(moved, pa.int64())})
-
-    moves = blocks.mapInArrow(exchange, "unit bigint, class bigint").toArrow()
-    moved = classes.copy()
-    moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
+        classes = shared.value
+        for row in rows_in(batches):
+            units = np.arange(row["block"].as_py(), len(classes), n_blocks)
+            after, doubled = _class_contexts(row["after"], units, classes, len(pairs))
+            before, _ = _class_contexts(row["before"], units, classes, len(pairs))
+            own, counts, local = classes[units], np.stack([after, before], axis=1), pairs.copy()
+            for at in np.flatnonzero(after[:N_LEADING].any(axis=1)):
+                own[at] = move_word(local, own[at], counts[at], doubled[at])
+            for start in range(N_LEADING, len(units), BATCH_UNITS):
+                at = slice(start, start + BATCH_UNITS)
+                own[at] = best_classes(local, own[at], counts[at], doubled[at])
+            yield pa.record_batch({"block": units[:1], "classes": [own.tobytes()]})
+
+    moved = shared.value.copy()
+    for block, own in blocks.mapInArrow(exchange, "block bigint, classes binary").collect():
+        moved[block::n_blocks] = np.frombuffer(own, moved.dtype)
     return moved
 
 
 def cluster(
-    bigrams: DataFrame, n_units: int, n_classes: int, n_passes: int
+    bigrams: DataFrame, n_blocks: int, n_units: int, n_classes: int, n_passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit and the class bigram counts, from the best of `n_passes` passes.
 
-    `bigrams` counts, as `n`, how often unit `second` follows unit `first`. Units are numbered by
-    falling frequency. The most frequent start in classes of their own, and all others in the last.
+    `bigrams` has the rows of `count_bigrams`. Units are numbered roughly by falling frequency. The
+    first start in classes of their own, and all others in the last.
     """
-    blocks = store(_blocks(bigrams), "bigrams")
-    classes = np.minimum(np.arange(n_units), n_classes - 1)
-    tried = [(classes, _class_pairs(blocks, classes, n_classes))]
+    by_block = bigrams.repartition(n_blocks // 4, "block").sortWithinPartitions("block")
+    blocks = store(by_block.mapInArrow(_merge_blocks, BLOCK), "bigrams")
+    context = blocks.sparkSession.sparkContext
+    classes = np.full(n_units, n_classes - 1, np.min_scalar_type(n_classes - 1))
+    classes[:n_classes] = np.arange(min(n_classes, n_units))
+    shared = context.broadcast(classes)
+    tried = [(classes, _class_pairs(blocks, n_blocks, shared, n_classes))]
     for turn in range(n_passes):
-        classes = _exchanged(blocks, *tried[-1], turn)
+        moving = blocks.where(F.col("block") % 2 == turn % 2)
+        classes = _exchanged(moving, n_blocks, shared, tried[-1][1])
         if turn and all(np.array_equal(classes, earlier) for earlier, _ in tried[-2:]):
             break
-        tried.append((classes, _class_pairs(blocks, classes, n_classes)))
+        shared.unpersist()
+        shared = context.broadcast(classes)
+        tried.append((classes, _class_pairs(blocks, n_blocks, shared, n_classes)))
+    shared.unpersist()
     return max(tried, key=lambda result: log_likelihood(result[1]))

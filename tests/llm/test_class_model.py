@@ -11,8 +11,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from seriesflow.llm import exchange
 from seriesflow.llm.class_model import ClassModel
-from seriesflow.llm.exchange import log_likelihood, move_word
+from seriesflow.llm.exchange import best_classes, log_likelihood, move_word
 from seriesflow.llm.queries import language_model_scores
 from tests.comparison import assert_rows
 from tests.llm.corpus import frame, read_rows, words_of
@@ -31,10 +32,10 @@ def training():
     return [*sentences(0, 200), "article1 rare1 verb1 verb1", None, "É " + "long" * 30]
 
 
-@pytest.fixture(scope="module")
-def model(spark, training):
+@pytest.fixture(scope="module", params=[37, 10])
+def model(spark, training, request):
     docs = frame(spark, "documents", enumerate(training))
-    return ClassModel.fit(docs, n_classes=6, n_single_words=36, n_broadcast_words=37)
+    return ClassModel.fit(docs, n_classes=6, n_broadcast_words=request.param)
 
 
 def test_counts_and_base_scores_against_plain_python(spark, corpus):
@@ -101,3 +102,31 @@ def test_a_word_moves_to_the_class_of_highest_likelihood():
         best = max(range(1, 5), key=lambda target: log_likelihood(pairs_with(word, target)))
         classes[word] = move_word(pairs, classes[word], contexts, bigrams[word, word])
         assert classes[word] == best and np.array_equal(pairs, pairs_with(word, best))
+
+
+@pytest.mark.parametrize("options", [{}, {"n_broadcast_words": 100}])
+def test_words_of_any_rank_are_classed_by_their_own_contexts(spark, options):
+    nouns, verbs = ([f"{kind}{n}xx" for n in range(5_000)] for kind in ("noun", "verb"))
+    texts = [f"the {noun} is" for noun in nouns] + [f"we {verb} it" for verb in verbs]
+    model = ClassModel.fit(frame(spark, "documents", enumerate(texts * 3)), **options)
+    assert not set(model.classes_of(nouns[::20])) & set(model.classes_of(verbs[::20]))
+
+
+def test_a_batch_of_words_moves_as_each_would_alone():
+    chance = np.random.default_rng(1)
+    bigrams = chance.integers(0, 9, (60, 60)) ** 2 * (chance.random((60, 60)) < 0.2)
+    classes = np.append(0, chance.integers(1, 7, 59))
+    members = np.eye(7)[classes]
+    pairs = members.T @ bigrams @ members
+    words = classes, np.stack([bigrams, bigrams.T], axis=1) @ members, bigrams.diagonal()
+    alone = [move_word(pairs.copy(), *word) for word in zip(*words)]
+    assert best_classes(pairs, *words).tolist() == alone
+
+
+def test_merging_a_block_in_several_steps_keeps_every_bigram(monkeypatch):
+    monkeypatch.setattr(exchange, "BLOCK_TOKENS", 50)
+    paths = np.random.default_rng(2).integers(0, 12, (20, 40))
+    (block,) = exchange._merge_blocks(exchange.count_bigrams(path, 1) for path in paths)
+    for side, walked in ("after", paths), ("before", paths[:, ::-1]):
+        expected = Counter(a << 32 | b for path in walked for a, b in pairwise(path))
+        assert dict(zip(*exchange._unpacked_counts(block[side][0]))) == expected
