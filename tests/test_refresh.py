@@ -16,6 +16,7 @@ from seriesflow.plans.operations.panels import (
     FRESHNESS_PANELS,
     PANEL_GROUPS,
     Selection,
+    chart_panel_queries,
     panel_points,
 )
 from seriesflow.plans.operations.refresh import (
@@ -33,6 +34,7 @@ from tests.builders import bindings_file, day, frame, hour
 from tests.comparison import JOB_FAILURE, assert_rows, rows_of, sql_rows
 
 ALL_OFF = dict.fromkeys(SWITCHES, False)
+ANNUAL_PANELS = ["deaths_per_1000", "inhabitants"]
 
 
 @pytest.fixture(scope="module")
@@ -136,6 +138,17 @@ def test_every_panel_has_one_value_per_series_and_day(spark, odd_dir, refreshed)
     assert len({point[:3] for point in points}) == len(points)
 
 
+def test_the_opening_view_fills_every_panel(spark, sample_dir, warehouse):
+    points = chart_panel_queries(spark, sample_dir, warehouse)
+    assert points.select("panel").distinct().count() == 15
+
+    feeds, is_annual = Feeds(spark, sample_dir), F.col("panel").isin(ANNUAL_PANELS)
+    opening = Selection.opening(feeds)
+    all_days = panel_points(warehouse, feeds, Selection(regions=opening.regions))
+    assert_rows(points.where(is_annual), rows_of(all_days.where(is_annual)))
+    assert points.where(~is_annual & ~opening.covers(F.col("day"))).isEmpty()
+
+
 def test_panels_show_the_selection(spark, odd_dir, refreshed):
     selection = Selection(date(2021, 11, 20), date(2021, 12, 30), ["AAA"], ["metro"])
     points = panel_points(refreshed[0], Feeds(spark, odd_dir), selection)
