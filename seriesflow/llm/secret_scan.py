@@ -32,12 +32,16 @@ class Format:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these ASCII `characters` is a secret if `window` of them have `min_bits` each."""
+    """A run of these ASCII `characters` is a secret if `window` of them have `min_bits` each.
+
+    A class that `is_fallback` leaves a run to any earlier class of the same window that finds it.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    is_fallback: bool = False
 
 
 FORMATS = (
@@ -52,9 +56,12 @@ FORMATS = (
     Format("hex", "[0-9a-f]{16,}"),
 )
 # More than nine in ten random windows reach these thresholds, and a real key has several windows.
+# Those of the single-case classes also hold for base32, which uses 32 of their 36 characters.
 CHARACTER_CLASSES = (
     CharacterClass("hex_entropy", "0-9A-Fa-f", window=20, min_bits=3.0),
     CharacterClass("base64_entropy", "A-Za-z0-9+/_-", window=20, min_bits=3.8),
+    CharacterClass("lower_entropy", "a-z0-9", window=20, min_bits=3.5, is_fallback=True),
+    CharacterClass("upper_entropy", "A-Z0-9", window=20, min_bits=3.5, is_fallback=True),
 )
 # Harmless strings that look random: words and paths, numbers, UUIDs, placeholders and alphabets.
 ALLOW_LIST = (
@@ -159,11 +166,23 @@ def _format_spans(text: Column, known: Format, rank: int) -> Column:
 
 
 def _entropy_spans(
-    text: Column, of: CharacterClass, rank: int, allow_list: Sequence[str]
+    text: Column,
+    of: CharacterClass,
+    earlier: Sequence[CharacterClass],
+    rank: int,
+    allow_list: Sequence[str],
 ) -> Column:
     def is_secret(candidate: Column) -> Column:
+        def is_found(bits: Column) -> Column:
+            is_taken = any_of(
+                (bits >= other.min_bits) & ~candidate.rlike(f"[^{other.characters}]")
+                for other in earlier
+                if of.is_fallback and other.window == of.window
+            )
+            return (bits >= of.min_bits) & ~is_taken
+
         is_allowed = any_of(candidate.rlike(allowed) for allowed in allow_list)
-        return ~is_allowed & (F.round(peak_entropy(candidate, of.window), 9) >= of.min_bits)
+        return ~is_allowed & let(F.round(peak_entropy(candidate, of.window), 9), is_found)
 
     run = f"(?<![{of.characters}])[{of.characters}]{{{of.window},}}"
     return _spans(text, run, of.kind, rank, is_secret)
@@ -183,7 +202,8 @@ def find_secrets(
     text = or_empty("text")
     found = [_format_spans(text, known, rank) for rank, known in enumerate(formats)]
     found += [
-        _entropy_spans(text, of, rank, allow_list) for rank, of in enumerate(classes, len(formats))
+        _entropy_spans(text, of, classes[:place], len(formats) + place, allow_list)
+        for place, of in enumerate(classes)
     ]
     secrets = F.transform(
         F.sort_array(F.concat(*found)),
