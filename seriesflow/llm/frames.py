@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from seriesflow.workspace import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+N_SALTS = 256
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +42,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def store_numbered(rows: DataFrame, label: str, name: str) -> DataFrame:
+    """Like `store`, with a number in column `name` that tells even equal rows apart for good."""
+    return store(rows.withColumn(name, F.monotonically_increasing_id()), label)
+
+
 def free_name(rows: DataFrame, name: str = "_helper") -> str:
     """A name for a helper column that none of the columns of `rows` has."""
     taken = {column.lower() for column in rows.columns}
@@ -72,6 +79,18 @@ def look_up(
     return joined.withColumns(dict(add(found))).drop(name)
 
 
+def join_salted(rows: DataFrame, table: DataFrame, key: str, row_id: Column) -> DataFrame:
+    """Left-join `table`, which has one row per `key`, without gathering a key's rows in one task.
+
+    The rows of a key are dealt into pieces by `row_id`, and its row of `table` is repeated for
+    just the pieces that occur. `rows` is read twice.
+    """
+    salt = free_name(rows, free_name(table, "_salt"))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(row_id), F.lit(N_SALTS)))
+    pieces = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(pieces, [key, salt], "left").drop(salt)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(text, F.lit(""))
@@ -84,7 +103,7 @@ def lower_ascii(text: Column) -> Column:
 
 def count_words(text: Column | str) -> Column:
     """The number of runs of characters between ASCII white space; 0 for null."""
-    return F.regexp_count(or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
+    return F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")
 
 
 def divided(dividend: Column, divisor: Column | int) -> Column:
