@@ -1,8 +1,9 @@
 """Each corpus operator applied to a whole corpus folder, with production parameters.
 
-The folder holds the Parquet tables `documents` (doc_id, text, source), `benchmark` (item_id, text),
-`labels` (doc_id, toxic), `pages` (page_id, url) and `embeddings` (vec_id, embedding). Long results,
-such as lists of spans or token ids, are also reported as digests, so that two runs compare cheaply.
+The folder holds the Parquet tables `documents` (doc_id, text, source, lang), `benchmark` (item_id,
+text), `labels` (doc_id, toxic, quality), `pages` (page_id, url) and `embeddings` (vec_id,
+embedding). Long results, such as lists of spans or token ids, are also reported as digests, so that
+two runs compare cheaply.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm.class_model import ClassModel
 from seriesflow.llm.decontamination import find_contamination
-from seriesflow.llm.frames import count_words, or_empty, read_table, store
+from seriesflow.llm.filter_audit import audit_filters, with_copy_flag
+from seriesflow.llm.frames import WORD, count_words, or_empty, read_table, store
+from seriesflow.llm.infilling import Infilling, fill_in_middle, restored
+from seriesflow.llm.jaccard_join import JaccardJoin
 from seriesflow.llm.mixing import cycled_weights, plan_mix, prose_quality, sampling_key
 from seriesflow.llm.near_duplicates import Similarity, find_near_duplicates
 from seriesflow.llm.neighbours import PermutationIndex
+from seriesflow.llm.ordered_sets import Resemblance
 from seriesflow.llm.secret_scan import FORMATS, find_secrets
 from seriesflow.llm.sharding import assign_shards
 from seriesflow.llm.token_files import TokenFiles
@@ -41,6 +46,12 @@ MIX_SHARE = 1.5
 MAX_EPOCHS = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+INFILLING = Infilling(unit="line", percent=100, spm_percent=50, seed=7)
+RESEMBLANCE = Resemblance(n_words=4, threshold=0.85)
+MIN_WORDS = 200
+MIN_DISTINCT_PERCENT = 50
+MAX_CAPITALS_PERCENT = 3
+MARKUP_SYMBOLS = "[#$%&*|]"
 
 
 def _fold(n_folds: int) -> Column:
@@ -193,3 +204,54 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut between lines and rearranged, with proof that it can be restored."""
+    filled = fill_in_middle(read_table(spark, data_dir, "documents"), INFILLING)
+    return filled.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form"), INFILLING), 256).alias("restored_sha256"),
+    )
+
+
+def resembling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document under exact links at 85 % similarity of four-word n-grams."""
+    join = JaccardJoin.prepare(read_table(spark, data_dir, "documents"), RESEMBLANCE)
+    return join.components().select("doc_id", "n_shingles", "component_id", "representative_id")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each language, in each of their 120 orders.
+
+    A removes short texts, B repetitive ones, C those with many capitals, D those with markup
+    symbols, and E exact copies. A document is good or toxic if any of its labels says so.
+    """
+    text, n_words = or_empty("text"), F.size("words").cast("bigint")
+    n_distinct = F.size(F.array_distinct("words")).cast("bigint")
+    n_capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("bigint")
+    by_text = {
+        "A": n_words < MIN_WORDS,
+        "B": 100 * n_distinct < MIN_DISTINCT_PERCENT * n_words,
+        "C": 100 * n_capitals > MAX_CAPITALS_PERCENT * F.length(text).cast("bigint"),
+        "D": text.rlike(MARKUP_SYMBOLS),
+    }
+    docs = read_table(spark, data_dir, "documents")
+    judged = docs.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0)).select(
+        "doc_id",
+        "lang",
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+        *(fails.alias(name) for name, fails in by_text.items()),
+    )
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(*(F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")))
+    judged = with_copy_flag(store(judged, "verdicts"), "digest", "E").join(labels, "doc_id", "left")
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    audit = audit_filters(judged, {name: F.col(name) for name in "ABCDE"}, or_empty("lang"), losses)
+    figures = "kept", "removed", "redundant", "unique_fails", *losses, "shapley"
+    return audit.select("part", "filter_order", "step", *figures)

@@ -25,6 +25,8 @@ SCHEMAS = {
 CLASHING = [
     *("_helper", "_HELPER_", "_bucket", "row", "key", "size", "score", "weight", "count", "group"),
     *("n_words", "matches", "secrets", "copies", "target", "host", "rule", "pivots", "a.b", "a b"),
+    *("form", "output", "n_units", "node", "digest", "origin", "words", "A", "part", "_salt"),
+    *("_doc_id", "_text_hash"),
 ]
 INSULTS = ["grobnak", "snivelwort", "dunderquat", "plonkwit"]
 
@@ -65,9 +67,17 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def write_corpus(folder: Path, **tables: Sequence[Sequence]) -> str:
-    """Write the given tables, and all others empty, each with the `CLASHING` columns."""
+    """Write the given tables, and all others empty, each with the `CLASHING` columns.
+
+    A document's `lang` is its source, and every third label has a `quality` of 0, 1 or null.
+    """
     for name in SCHEMAS:
         rows = table(name, tables.get(name, []))
+        if name == "documents":
+            rows = rows.append_column("lang", rows["source"])
+        if name == "labels":
+            qualities = [(0, 1, None)[number % 3] for number in range(len(rows))]
+            rows = rows.append_column("quality", pa.array(qualities, pa.int32()))
         for clash in CLASHING:
             rows = rows.append_column(clash, pa.array([clash] * len(rows), TEXT))
         pq.write_table(rows, folder / f"{name}.parquet")

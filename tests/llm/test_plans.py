@@ -35,7 +35,9 @@ def test_some_operators_run_no_python(spark, odd_corpus, plans, query):
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.toxicity_scores])
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.toxicity_scores, queries.infilled_documents]
+)
 def test_scoring_reads_the_texts_once_and_shuffles_nothing(spark, odd_corpus, query):
     plan = plan_of(query(spark, odd_corpus))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
