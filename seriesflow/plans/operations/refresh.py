@@ -144,13 +144,14 @@ def refresh(
         if charts_log:
             charts_log.append(config.site_id, status, time)
         if status != STARTED:
-            log.export(charts_log and charts_log.read())
+            log.export(charts_log)
 
     record(STARTED)
     try:
         _rebuild(feeds, warehouse, config, countries)
-        for name in config.tables if database else []:
-            database.replace(config.name_in_database(name), warehouse.table(name).read())
+        if database:
+            tables = {config.name_in_database(t): warehouse.table(t).read() for t in config.tables}
+            database.replace_all(spark, tables)
     except Exception:
         record(FAILED)
         raise
@@ -158,14 +159,17 @@ def refresh(
 
 
 def database_contents(spark: SparkSession, database: Database, config: RefreshConfig) -> DataFrame:
-    """The `row_count`, `first_day` and `last_day` of each configured table, and of the log."""
+    """The `row_count`, `first_day` and `last_day` of each configured table, and of the log.
+
+    The database works them out, and sends one row per table.
+    """
 
     def summary(table: str) -> DataFrame:
         name = config.name_in_database(table)
-        rows = database.read(spark, name)
-        dated = [column for column in rows.columns if column.lower() in DAY_COLUMNS]
-        day = (F.col(dated[0]) if dated else F.lit(None)).cast("date")
-        figures = rows.agg(F.lit(name.lower()), F.count("*"), F.min(day), F.max(day))
+        rows = database.table(spark, name)
+        day = next((column for column in rows.columns if column.lower() in DAY_COLUMNS), None)
+        ends = [(end(day) if day else F.lit(None)).cast("date") for end in (F.min, F.max)]
+        figures = rows.agg(F.lit(name.lower()), F.count("*"), *ends)
         return figures.toDF("table_name", "row_count", "first_day", "last_day")
 
     return stack_tables(*map(summary, [*config.tables, "run_log"]))

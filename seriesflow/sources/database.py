@@ -1,14 +1,49 @@
-"""The SQL database that the charts read, reached over JDBC."""
+"""The SQL database that the charts read, reached over JDBC.
+
+Spark commits each task's rows separately, so a failed job would leave a table half filled, and a
+task that runs twice would double its rows. Executors therefore write only to staging tables. Once
+those are complete and counted, one transaction in the database makes them count.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+import json
+import os
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.expressions import any_of, quoted
+from seriesflow.operators.changes import DELETED, INSERTED, UNCHANGED, compare_states
+from seriesflow.sources.connection import Connection, WriteConflictError, literal, name_beside
+from seriesflow.sources.key_ranges import SCALES, balanced_ranges
+from seriesflow.sources.retry import retry_on
+from seriesflow.workspace import materialize, materialize_and_count
+
 URL_SETTING = "spark.seriesflow.database.url"
+STAGING_ATTEMPTS = 3
+MAX_KEY_LENGTH = 255
+
+_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_IS_KEPT = "_is_kept"
+
+
+def _storable(rows: DataFrame) -> DataFrame:
+    maps = [name for name, kind in rows.dtypes if kind.startswith("map<")]
+    return rows.withColumns({name: F.to_json(quoted(name)) for name in maps})
+
+
+def _require_key(rows: DataFrame, keys: Sequence[str]) -> None:
+    key = F.struct(*map(quoted, keys)).alias("key")
+    is_faulty = (F.col("count") > 1) | any_of(F.col("key")[name].isNull() for name in keys)
+    if faulty := rows.groupBy(key).count().where(is_faulty).first():
+        raise ValueError(f"This key is incomplete or repeated: {faulty.key.asDict()}")
 
 
 @dataclass(frozen=True)
@@ -25,47 +60,199 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         return cls(url) if url else None
 
-    def _options(self, table: str) -> dict[str, str | int]:
+    @classmethod
+    def configured_or_temporary(cls, spark: SparkSession) -> Database:
+        """The configured database, or for a one-off local run a new one in Spark's own memory."""
+        if database := cls.from_settings(spark):
+            return database
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Executors cannot see an embedded database; set {URL_SETTING}.")
+        spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+        return cls(f"jdbc:derby:memory:charts_{uuid.uuid4().hex[:8]};create=true")
+
+    @property
+    def _options(self) -> dict[str, str]:
         defaults = {
-            "batchsize": 10_000,
-            "fetchsize": 10_000,
-            "numPartitions": self.max_connections,
+            "batchsize": "10000",
+            "fetchsize": "10000",
+            "numPartitions": str(self.max_connections),
             "preferTimestampNTZ": "true",
         }
-        return {**defaults, **self.options, "url": self.url, "dbtable": table}
+        return {**defaults, **self.options, "url": self.url}
+
+    def connect(self, spark: SparkSession) -> AbstractContextManager[Connection]:
+        """A connection for single statements."""
+        return Connection.open(spark, self._options)
+
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether `table` exists."""
+        with self.connect(spark) as connection:
+            return connection.has(table)
+
+    def table(self, spark: SparkSession, table: str) -> DataFrame:
+        """`table` for questions with short answers: the database itself filters and aggregates.
+
+        The address and options become settings of the session, under `spark.sql.catalog`.
+        """
+        options = {**self._options, "numPartitions": "1", "pushDownAggregate": "true"}
+        digest = hashlib.sha256(json.dumps(options, sort_keys=True).encode()).hexdigest()
+        catalog = f"database_{digest[:16]}"
+        for option, value in options.items():
+            spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
+        spark.conf.set(f"spark.sql.catalog.{catalog}", _CATALOG)
+        with self.connect(spark) as connection:
+            parts = [catalog, *connection.stored_name(table)]
+        return spark.table(".".join(f"`{part}`" for part in parts))
+
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """All rows of `table`, in even ranges of one column over parallel connections.
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        maps = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("map<")}
-        writer = rows.withColumns(maps).write.format("jdbc").options(**self._options(table))
-        writer.mode(mode).save()
+        By default that is its first date, or else time, or else integer column. A table with none
+        of these is read over one connection.
+        """
+        whole = spark.read.jdbc(self.url, table, properties=self._options)
+        kinds = dict(whole.dtypes)
+        usable = (name for kind in SCALES for name in kinds if kinds[name] == kind)
+        if not (column := split_by or next(usable, None)):
+            return whole
+        with self.connect(spark) as connection:
+            ranges = balanced_ranges(connection, table, column, kinds[column], self.max_connections)
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
+
+    def create_if_absent(self, spark: SparkSession, table: str, schema: str) -> None:
+        """Create an empty `table`, unless it exists or another writer does so first."""
+        if self.has(spark, table):
+            return
+        try:
+            self._write(table, spark.createDataFrame([], schema).limit(0))
+        except Exception:
+            if not self.has(spark, table):
+                raise
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop, recreate and fill `table`. Maps, which SQL tables lack, are stored as JSON."""
-        self._write(table, rows, "overwrite")
+        """Make `rows` the whole `table`; see `replace_all`."""
+        self.replace_all(rows.sparkSession, {table: rows})
 
-    def create_if_absent(self, table: str, rows: DataFrame) -> None:
-        """Create `table` from `rows`, or leave it as it is if it exists."""
-        self._write(table, rows, "ignore")
+    def replace_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Replace these tables in one step, whatever columns they had. A failure changes none.
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to `table`, by column name."""
-        self._write(table, rows, "append")
+        The rows are read twice. Maps, which SQL tables lack, are stored as JSON. Indexes and
+        grants of an old table go with it.
+        """
+        with self._staging(spark) as stage:
+            successors = {table: stage(table, _storable(rows)) for table, rows in tables.items()}
+            with self.connect(spark) as connection:
+                connection.swap_in(successors)
 
-    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**self._options(table))
+    def sync(
+        self, table: str, rows: DataFrame, keys: Sequence[str], tolerance: float = 0.0
+    ) -> DataFrame:
+        """Bring `table` to the state `rows` by writing only what differs from what it holds.
 
-    def _bounds(self, spark: SparkSession, table: str, column: str) -> Row:
-        """A column's lowest and highest value, worked out by the database."""
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        name = dialects.get(self.url).quoteIdentifier(column)
-        query = f"(SELECT min({name}) AS lowest, max({name}) AS highest FROM {table}) bounds"
-        return self._reader(spark, query).load().first()
+        Returns the `keys` of both states with their `action`; see `compare_states`. Keys must be
+        unique and not null. All changes take effect together or not at all. A table that is absent
+        or has other columns is replaced, and all rows count as inserted.
+        """
+        spark, rows = rows.sparkSession, materialize(_storable(rows), "next-state")
+        _require_key(rows, keys)
+        held = self.read(spark, table) if self.has(spark, table) else None
+        if held is None or dict(held.dtypes) != dict(rows.dtypes):
+            self.replace(table, rows)
+            return rows.select(*map(quoted, keys), F.lit(INSERTED).alias("action"))
 
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """All rows of `table`, over parallel connections if an integer column can split it."""
-        reader = self._reader(spark, table)
-        if split_by:
-            lowest, highest = self._bounds(spark, table, split_by)
-            if lowest is not None:
-                reader.options(partitionColumn=split_by, lowerBound=lowest, upperBound=highest)
-        return reader.load()
+        is_changed = F.col("action") != UNCHANGED
+        compared = compare_states(held, rows, keys, tolerance)
+        compared = compared.withColumn("new", F.when(is_changed, F.col("new")))
+        compared, n_changed = materialize_and_count(compared, "changes", is_changed)
+        if n_changed:
+            self._apply(table, compared.where(is_changed), keys, dict(rows.dtypes))
+        return compared.select("key.*", "action")
+
+    def insert_numbered(
+        self,
+        spark: SparkSession,
+        table: str,
+        row: Mapping[str, int | date | str],
+        counter: str | None,
+        per: Sequence[str] = (),
+    ) -> None:
+        """Add one `row`, with the next `counter` among the rows with its values of `per`.
+
+        Counting starts at 0. Writers that do so at the same time all get a number of their own.
+        """
+        texts = [value for value in row.values() if isinstance(value, str)]
+        values = {name: "?" if isinstance(row[name], str) else literal(row[name]) for name in row}
+
+        def attempt() -> None:
+            with self.connect(spark) as connection, connection.transaction(locking=table):
+                quote = connection.quoted
+                if counter:
+                    alike = " AND ".join(f"{quote(name)} = {values[name]}" for name in per)
+                    query = f"SELECT MAX({quote(counter)}) FROM {table} WHERE {alike or '1 = 1'}"
+                    (last,) = connection.first_row(query)
+                    values[counter] = literal(0 if last is None else int(last) + 1)
+                names, listed = ", ".join(map(quote, values)), ", ".join(values.values())
+                connection.execute(f"INSERT INTO {table} ({names}) VALUES ({listed})", *texts)
+
+        retry_on(WriteConflictError, attempt)
+
+    def _write(self, table: str, rows: DataFrame, **options: str) -> None:
+        rows.write.jdbc(self.url, table, properties={**self._options, **options})
+
+    @contextmanager
+    def _staging(self, spark: SparkSession) -> Iterator[Callable[..., str]]:
+        """A function that writes rows to a new table beside another, to be dropped in the end."""
+        made = []
+
+        def stage(beside: str, rows: DataFrame, **options: str) -> str:
+            n_rows = rows.count()
+
+            def attempt() -> str:
+                made.append(name := name_beside(beside, "staged"))
+                self._write(name, rows, **options)
+                with self.connect(spark) as connection:
+                    (n_stored,) = connection.first_row(f"SELECT COUNT(*) FROM {name}")
+                if int(n_stored) != n_rows:
+                    raise WriteConflictError(f"{n_stored} rows arrived for {beside}, not {n_rows}.")
+                return name
+
+            return retry_on(WriteConflictError, attempt, STAGING_ATTEMPTS)
+
+        try:
+            yield stage
+        finally:
+            with self.connect(spark) as connection:
+                for name in filter(connection.has, made):
+                    connection.execute(f"DROP TABLE {name}")
+
+    def _apply(
+        self, table: str, changes: DataFrame, keys: Sequence[str], kinds: Mapping[str, str]
+    ) -> None:
+        """Stage the changed rows; then delete their old versions and insert their new ones."""
+        spark, action = changes.sparkSession, F.col("action")
+        n_outdated = changes.where(action != INSERTED).count()
+        values = [F.col("key" if name in keys else "new")[name].alias(name) for name in kinds]
+        rows = changes.select(*values, (action != DELETED).cast("int").alias(_IS_KEPT))
+        # Only text of a stated length can be indexed.
+        short = [f"`{name}` VARCHAR({MAX_KEY_LENGTH})" for name in keys if kinds[name] == "string"]
+        options = {"createTableColumnTypes": ", ".join(short)} if short else {}
+
+        with self._staging(spark) as stage:
+            staged = stage(table, rows, **options)
+            with self.connect(spark) as connection:
+                quote = connection.quoted
+                index, columns = name_beside("", "by_key"), ", ".join(map(quote, kinds))
+                same_key = " AND ".join(
+                    f"s.{quote(name)} = {connection.comparable(table, name, 2 * MAX_KEY_LENGTH)}"
+                    for name in keys
+                )
+                is_staged = f"EXISTS (SELECT 1 FROM {staged} s WHERE {same_key})"
+                kept = f"SELECT {columns} FROM {staged} WHERE {quote(_IS_KEPT)} = 1"
+                key = ", ".join(map(quote, keys))
+                connection.execute(f"CREATE INDEX {index} ON {staged} ({key})")
+                with connection.transaction(locking=table):
+                    if connection.execute(f"DELETE FROM {table} WHERE {is_staged}") != n_outdated:
+                        raise WriteConflictError(
+                            f"{table} has changed meanwhile, or does not tell its keys apart."
+                        )
+                    connection.execute(f"INSERT INTO {table} ({columns}) {kept}")

@@ -16,7 +16,7 @@ from seriesflow.operators.chunks import with_row_index
 from seriesflow.operators.reshape import stack_tables
 from seriesflow.sources.inference import column_names, unless_missing, with_numbers
 from seriesflow.sources.paths import SharedPath
-from seriesflow.sources.warehouse import Partitioning, StoredTable
+from seriesflow.sources.warehouse import Manifest, Partitioning, StoredTable
 from seriesflow.workspace import materialize
 
 _QUOTING = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST"}
@@ -144,9 +144,9 @@ class TextExport:
         """The stored files; `table.folders()` says where the current export lies."""
         return StoredTable(self.path, self.partitioning, "csv", _EXPORT_OPTIONS)
 
-    def replace(self, rows: DataFrame) -> TextExport:
-        """Export `rows` in place of everything exported before."""
-        self.table.replace(_map_text(rows, _escape))
+    def replace(self, rows: DataFrame, base: Manifest | None = None) -> TextExport:
+        """Export `rows` in place of the last export, which with `base` must still be that one."""
+        self.table.draft(_map_text(rows, _escape), base=base).publish()
         return self
 
     def read(self) -> DataFrame:

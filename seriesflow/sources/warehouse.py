@@ -5,7 +5,7 @@ without data. Here every write goes to a new folder, and a small numbered manife
 names the folders that make up the table. Until then readers see the table as it was.
 
 Nothing is ever deleted: `StoredTable.unused_folders` lists what a retention policy may remove.
-A table has one writer at a time.
+Of two writers that start from the same state only one can publish; the other may try again.
 """
 
 from __future__ import annotations
@@ -130,21 +130,30 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {self.path.uri}.")
         return self._load(StructType.fromJson(state.schema), state.folders)
 
-    def draft(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Draft:
-        """Write `rows` as the table's next content, whatever columns it had before."""
-        return self._write(rows, self.manifest(), [], progress or {})
+    def draft(
+        self,
+        rows: DataFrame,
+        progress: Mapping[str, Any] | None = None,
+        base: Manifest | None = None,
+    ) -> Draft:
+        """Write `rows`, in any columns, as the content after `base` or the current state."""
+        return self._write(rows, base or self.manifest(), [], progress or {})
 
     def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> StoredTable:
         """Make `rows` the whole table."""
         return self.draft(rows, progress).publish()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, base: Manifest | None = None
+    ) -> StoredTable:
         """Add `rows`, creating the table if need be. A repeated `batch_id` adds nothing.
 
+        With `base`, this fails unless the table is still in that state.
+
         Now and then the latest appends are merged, so that a stream leaves one write per thousand
         batches. A row is rewritten at most once for each of `MERGE_SPANS`, and then never again.
         """
-        current = self.manifest()
+        current = base or self.manifest()
         if batch_id is not None and batch_id <= current.progress.get("batch_id", -1):
             return self
         self._require_same_columns(rows, current)
@@ -256,10 +265,15 @@ class Warehouse:
         """The input that the job for table `name` set aside, with the reason."""
         return self.table(f"quarantine/{name}", partitioning)
 
-    def draft(self, name: str, rows: DataFrame, rejects: DataFrame | None = None) -> Draft:
-        """Write the next content of table `name` and of its quarantine, to publish together."""
+    def draft(
+        self, name: str, rows: DataFrame, rejects: DataFrame | None = None, **options: str
+    ) -> Draft:
+        """Write the next content of table `name` and of its quarantine, to publish together.
+
+        The `options` go to the table's Parquet writer.
+        """
         set_aside = None if rejects is None else self.quarantine(name).draft(rejects)
-        return replace(self.table(name).draft(rows), quarantine=set_aside)
+        return replace(replace(self.table(name), options=options).draft(rows), quarantine=set_aside)
 
     def split(
         self,

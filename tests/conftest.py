@@ -84,7 +84,6 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def database(spark: SparkSession, tmp_path: Path) -> Database:
+def database(spark: SparkSession) -> Database:
     """An empty database in the memory of Spark's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true")
+    return Database.configured_or_temporary(spark)
