@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
@@ -29,6 +30,14 @@ class SharedPath:
     def _file_system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def _mounted_path(self) -> str:
+        return self._file_system.makeQualified(self._path).toUri().getPath()
+
+    def qualified(self) -> str:
+        """The path with its scheme, so that it means the same to any library on any machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
@@ -53,8 +62,18 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
-        """Create a small UTF-8 file, which appears complete or not at all."""
+        """Create a small UTF-8 file, which appears complete or not at all.
+
+        Of several writers that try at once, all but one get a `FileExistsError`.
+        """
         pending = SharedPath(self.spark, f"{self.uri}.{uuid.uuid4().hex}.pending")
         with closing(self._file_system.create(pending._path)) as stream:
             stream.write(text.encode())
-        pending.move_to(self)
+        try:
+            if self._file_system.getUri().getScheme() == "file":
+                # A rename on a mounted folder replaces its target, whereas a link refuses to.
+                os.link(pending._mounted_path, self._mounted_path)
+            else:
+                pending.move_to(self)
+        finally:
+            self._file_system.delete(pending._path, False)
