@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.expressions import any_of, computed_once, first_label
 from seriesflow.functions.text import UTF_8, decode_text, matches
+from seriesflow.sources.lines import (
+    FILE,
+    LINE,
+    LINE_NO,
+    SPLIT,
+    exact_path,
+    read_lines,
+    without_return,
+)
+from seriesflow.workspace import materialize
 
 # A quote opens a field only at its start, and one that never closes runs to the end of the file.
 _QUOTED_TEXT = r'"((?:[^"]++|"")*+)'
@@ -111,45 +121,79 @@ def semicolon_fields(files: DataFrame, text: Column, null_token: Column) -> Data
     )
 
 
+def _strip(field: Column) -> Column:
+    return F.btrim(field, F.lit(' "'))
+
+
+def _with_header(
+    files: DataFrame, first_line: Column, is_empty: Column, fields: Sequence[Field]
+) -> DataFrame:
+    """Work out once per file what its first line says, and its `file_fault` if it is unusable."""
+    file_faults = {
+        "empty file": is_empty,
+        "missing column": any_of(F.col("places")[field.name] < 0 for field in fields),
+    }
+    return (
+        files.withColumn("header", F.transform(F.split(first_line, ";"), _strip))
+        .transform(_with_places, fields)
+        .withColumn("file_fault", first_label(file_faults))
+        .withColumn("others", F.array_except("header", F.lit([field.header for field in fields])))
+    )
+
+
+def _payload_lines(files: DataFrame, dialect: Dialect, fields: Sequence[Field]) -> DataFrame:
+    lines = split_lines(F.coalesce(decode_text(F.col("payload"), dialect.encoding), F.lit("")))
+    split = files.select(*_others(files, "payload"), computed_once(lines).alias("lines"))
+    headed = _with_header(split, F.get("lines", 0), F.col("lines") == F.lit([""]), fields)
+    return headed.select(*_others(headed, "lines"), F.posexplode("lines").alias("index", "line"))
+
+
+def _path_lines(files: DataFrame, dialect: Dialect, fields: Sequence[Field]) -> DataFrame:
+    files = materialize(files, "chosen-files")
+    # Spark holds the list of files of every scan, so this adds nothing to what the driver needs.
+    paths = [exact_path(path) for (path,) in files.select("path").distinct().collect()]
+    lines = read_lines(files.sparkSession, paths).select(
+        F.col(FILE).alias("path"),
+        (F.col(LINE_NO) - 1).alias("index"),
+        without_return(decode_text(F.col(LINE), dialect.encoding)).alias("line"),
+        SPLIT,
+    )
+    first_lines = lines.where((F.col(SPLIT) == 0) & (F.col("index") == 0)).select("path", "line")
+    found = files.join(first_lines, "path", "left")
+    headed = materialize(_with_header(found, F.col("line"), F.isnull("line"), fields), "headers")
+    usable = headed.where(F.isnull("file_fault")).drop("line").join(lines.drop(SPLIT), "path")
+    unusable = headed.where(F.isnotnull("file_fault")).withColumn("index", F.lit(0))
+    return usable.unionByName(unusable.fillna("", "line"))
+
+
 def read_semicolon_files(files: DataFrame, dialect: Dialect, fields: Sequence[Field]) -> DataFrame:
     """One row per non-empty data line, with the declared `fields` matched by header name.
 
+    A row of `files` has either the file's `payload`, or its `path` as in `_metadata.file_path`.
+    The latter may be of any size, as it is read in splits.
+
     Adds `line_no` (the header is 1) and the map `other_columns` of undeclared columns, and for a
     bad line its raw text `line` and the `reason`. A file that is empty or lacks a declared column
     gives just one row, for its line 1, with that reason.
     """
 
-    def strip(field: Column) -> Column:
-        return F.btrim(field, F.lit(' "'))
-
     def clean(field: Column) -> Column:
-        return F.when(~strip(field).isin("", dialect.null_token), strip(field))
+        return F.when(~_strip(field).isin("", dialect.null_token), _strip(field))
 
     def other_value(name: Column) -> Column:
         return clean(F.try_element_at("fields", F.array_position("header", name).cast("int")))
 
-    carried = _others(files, "payload")
-    lines = split_lines(F.coalesce(decode_text(F.col("payload"), dialect.encoding), F.lit("")))
-    file_faults = {
-        "empty file": F.col("lines") == F.lit([""]),
-        "missing column": any_of(F.col("places")[field.name] < 0 for field in fields),
-    }
-    checked = (
-        files.select(*carried, computed_once(lines).alias("lines"))
-        .withColumn("header", F.transform(F.split(F.get("lines", 0), ";"), strip))
-        .transform(_with_places, fields)
-        .withColumn("file_fault", first_label(file_faults))
-        .withColumn("others", F.array_except("header", F.lit([field.header for field in fields])))
-    )
+    source = "payload" if "payload" in files.columns else "path"
+    lines_of = _payload_lines if source == "payload" else _path_lines
     reason = F.coalesce("file_fault", "fault")
     is_data = (F.col("index") > 0) & (F.col("line") != "")
     return (
-        checked.select(*_others(checked, "lines"), F.posexplode("lines").alias("index", "line"))
+        lines_of(files, dialect, fields)
         .where(F.when(F.isnull("file_fault"), is_data).otherwise(F.col("index") == 0))
         .withColumn("fields", F.split("line", ";"))
         .transform(_with_values, fields, clean)
         .select(
-            *carried,
+            *_others(files, source),
             (F.col("index") + 1).cast("bigint").alias("line_no"),
             *(field.name for field in fields),
             F.map_from_arrays("others", F.transform("others", other_value)).alias("other_columns"),
@@ -217,7 +261,8 @@ def comma_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def _is_unclosed(record: Column) -> Column:
+def ends_in_quotes(record: Column) -> Column:
+    """Whether a comma-separated text ends inside a quoted field."""
     return record.contains('"') & matches(record, _UNCLOSED_RECORD)
 
 
@@ -231,7 +276,7 @@ def comma_records(files: DataFrame) -> DataFrame:
     """Like `read_comma_files`, with each record's `header` and `fields` as arrays of text."""
     carried = _others(files, "payload")
     faults = {
-        "unclosed quote": _is_unclosed(F.col("record")),
+        "unclosed quote": ends_in_quotes(F.col("record")),
         "wrong field count": F.array_size("fields") != F.array_size("header"),
     }
     return (
@@ -252,7 +297,7 @@ def read_comma_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     carried = _others(files, "payload")
     record = F.col("record")
-    is_unclosed = _is_unclosed(record)
+    is_unclosed = ends_in_quotes(record)
     return (
         _with_places(_comma_files(files), fields)
         .select(*carried, "header", "places", F.posexplode("records").alias("index", "record"))

@@ -18,11 +18,14 @@ def file_number() -> Column:
     return F.coalesce(*numbers, F.raise_error(F.concat(F.lit("Not a numbered file: "), "path")))
 
 
-def read_downloads(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_downloads(
+    spark: SparkSession, folder: str, schema: str, by_path: bool = False
+) -> DataFrame:
     """Read the files `<column>=<value>/.../<number>.<extension>` under a folder as a table.
 
     The first column of `schema` gets the number, the second the file's modification time unless a
     folder gives it, and the last the content. The others come from the folder names, or are null.
+    With `by_path` no file is opened, and its `path` takes the place of the content.
     """
     number, time, *others, content = StructType.fromDDL(schema)
     declared = StructType([*StructType.fromDDL(FILE_SCHEMA)])
@@ -41,5 +44,5 @@ def read_downloads(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         file_number().alias(number.name),
         value(time.name, F.col("modificationTime")).cast(time.dataType).alias(time.name),
         *(value(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in others),
-        payload.alias(content.name),
+        F.col("_metadata.file_path").alias("path") if by_path else payload.alias(content.name),
     )
