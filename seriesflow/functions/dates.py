@@ -13,6 +13,8 @@ from seriesflow.functions.text import matches
 ISO_DATE = "yyyy-MM-dd"
 DOTTED_DATE = "d.M.yyyy"
 SLASHED_DATE = "M/d/yy"
+MONTH_FIRST_DATE = "M/d/yyyy"
+DAY_FIRST_DATE = "d/M/yyyy"
 YEAR = "yyyy"
 
 _UNIX_EPOCH = datetime(1970, 1, 1)
@@ -20,6 +22,8 @@ _SHAPES = {
     ISO_DATE: r"(?!0000)\d{4}-\d\d-\d\d",
     DOTTED_DATE: r"\d\d?\.\d\d?\.(?!0000)\d{4}",
     SLASHED_DATE: r"\d\d?/\d\d?/\d\d",
+    MONTH_FIRST_DATE: r"\d\d?/\d\d?/(?!0000)\d{4}",
+    DAY_FIRST_DATE: r"\d\d?/\d\d?/(?!0000)\d{4}",
     YEAR: r"[1-9]\d{3}",
 }
 
@@ -36,13 +40,16 @@ def parse_date(text: Column, layout: str = ISO_DATE) -> Column:
     A two-digit year means 20yy, and a bare year its 1 January. The parts are put in ISO order and
     cast, which is twice as fast as `to_date` and does not depend on the session's parser policy.
     """
+    if layout not in _SHAPES:
+        raise ValueError(f"Unknown date layout {layout!r}; use one of {', '.join(_SHAPES)}.")
     iso_text = text
-    if layout == DOTTED_DATE:
-        day, month, year = _three_parts(text, ".")
+    if layout in (DOTTED_DATE, DAY_FIRST_DATE):
+        day, month, year = _three_parts(text, layout[1])
         iso_text = F.concat_ws("-", year, month, day)
-    elif layout == SLASHED_DATE:
+    elif layout in (SLASHED_DATE, MONTH_FIRST_DATE):
         month, day, year = _three_parts(text, "/")
-        iso_text = F.concat_ws("-", F.concat(F.lit("20"), year), month, day)
+        full_year = F.concat(F.lit("20"), year) if layout == SLASHED_DATE else year
+        iso_text = F.concat_ws("-", full_year, month, day)
     return F.when(matches(text, _SHAPES[layout]), iso_text.try_cast("date"))
 
 
