@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.sources.date_layouts import LAYOUTS
 from seriesflow.sources.downloads import read_downloads
 from seriesflow.sources.iso_codes import iso_countries
 from seriesflow.sources.paths import SharedPath
@@ -56,6 +57,9 @@ PUBLISHED_HEADERS = {
 LINE_IDS = {"region_reports": "report_id", "country_days": "line_id"}
 # Names, separated by commas, the CSV feeds in which no field holds a line break.
 SPLITTABLE_SETTING = "spark.seriesflow.csv.splittable"
+# Names, separated by commas, the layouts in which CSV files may write their dates.
+DATE_LAYOUTS_SETTING = "spark.seriesflow.csv.dateLayouts"
+ENDINGS = (".parquet", ".csv", "")
 
 
 @dataclass(frozen=True)
@@ -69,10 +73,18 @@ class Feeds:
     spark: SparkSession
     folder: str
 
+    def locate(self, name: str) -> SharedPath | None:
+        """The file or folder from which that feed is read, if there is one."""
+        forms = (SharedPath(self.spark, self.folder) / f"{name}{ending}" for ending in ENDINGS)
+        return next((path for path in forms if path.exists()), None)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds that feed, in any form."""
-        root = SharedPath(self.spark, self.folder)
-        return any((root / f"{name}{ending}").exists() for ending in (".parquet", ".csv", ""))
+        return self.locate(name) is not None
+
+    def setting(self, name: str) -> list[str]:
+        """The items of a Spark setting that is a list."""
+        return self.spark.conf.get(name, "").replace(",", " ").split()
 
     def read(self, name: str, all_columns: bool = False) -> DataFrame:
         """A feed's declared columns, or with `all_columns` whatever else it delivers too."""
@@ -80,9 +92,16 @@ class Feeds:
         if (parquet := root / f"{name}.parquet").exists():
             return (spark.read if all_columns else spark.read.schema(schema)).parquet(parquet.uri)
         if (csv := root / f"{name}.csv").exists():
-            splittable = map(str.strip, spark.conf.get(SPLITTABLE_SETTING, "").split(","))
-            layout = PUBLISHED_HEADERS.get(name), LINE_IDS.get(name), name not in splittable
-            return read_csv(spark, csv.uri, schema, *layout, other_columns=all_columns)
+            return read_csv(
+                spark,
+                csv.uri,
+                schema,
+                PUBLISHED_HEADERS.get(name),
+                LINE_IDS.get(name),
+                multi_line=name not in self.setting(SPLITTABLE_SETTING),
+                other_columns=all_columns,
+                date_layouts=self.setting(DATE_LAYOUTS_SETTING) or LAYOUTS,
+            )
         if name in DOWNLOADS and (root / name).exists():
             return read_downloads(spark, (root / name).uri, schema)
         if name == "countries" and root.exists():
@@ -93,6 +112,14 @@ class Feeds:
         """The downloaded text files of one kind."""
         return self.read("landed_files").where(F.col("kind") == kind)
 
+    def large_files(self, kind: str) -> DataFrame:
+        """Like `files`, but raw ones come with their `path` instead of their whole `payload`."""
+        found = self.locate("landed_files")
+        if not found or not found.uri.endswith("landed_files"):
+            return self.files(kind)
+        listed = read_downloads(self.spark, found.uri, SCHEMAS["landed_files"], by_path=True)
+        return listed.where(F.col("kind") == kind)
+
     def workbooks(self, kind: str) -> DataFrame:
         """The downloaded workbooks of one kind."""
         return self.read("workbooks").where(F.col("kind") == kind)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.expressions import first_label, quoted
 from seriesflow.functions.numbers import parse_integer, parse_scientific
+from seriesflow.functions.text import matches
 
 # What publishers write for a missing value.
 MISSING_TOKENS = ["", "n/a", "N/A", "#N/A", "NA", "NaN", "nan", "NULL", "null"]
@@ -32,19 +33,21 @@ def column_names(headers: Iterable[str], taken: Iterable[str] = ()) -> list[str]
     return names
 
 
-def with_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def with_numbers(rows: DataFrame, names: Sequence[str], keep_digits: bool = False) -> DataFrame:
     """Make each of these text columns a bigint, or else a double, if all its values are such.
 
-    This takes one pass over all rows. Other columns stay as they are.
+    With `keep_digits`, a column stays text rather than become a double if it holds a whole number
+    that this might round, such as a long id. It takes one pass. Other columns stay as they are.
     """
     if not names:
         return rows
 
     def narrowest(text: Column) -> Column:
         n_values = F.count(text)
-        return first_label(
-            {kind: F.count(parse(text)) == n_values for kind, parse in NUMBER_PARSERS.items()}
-        )
+        fits = {kind: F.count(parse(text)) == n_values for kind, parse in NUMBER_PARSERS.items()}
+        if keep_digits:
+            fits["double"] &= ~F.bool_or(matches(text, r"-?\d{16,}"))
+        return first_label(fits)
 
     texts = {name: unless_missing(quoted(name)) for name in names}
     kinds = zip(names, rows.agg(*map(narrowest, texts.values())).first())

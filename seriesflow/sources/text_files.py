@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
+from seriesflow.functions.dates import ISO_DATE
 from seriesflow.functions.expressions import quoted
 from seriesflow.functions.numbers import strictly
 from seriesflow.operators.chunks import with_row_index
 from seriesflow.operators.reshape import stack_tables
+from seriesflow.sources.date_layouts import LAYOUTS, DateLayouts
 from seriesflow.sources.inference import column_names, unless_missing, with_numbers
+from seriesflow.sources.lines import FILE, LINE, LINE_NO, PLACE, SPLIT, with_place
 from seriesflow.sources.paths import SharedPath
+from seriesflow.sources.quoted_records import has_quoted_line_breaks, read_records
 from seriesflow.sources.warehouse import Manifest, Partitioning, StoredTable
-from seriesflow.workspace import materialize
+from seriesflow.workspace import materialize, new_folder
 
 _QUOTING = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST"}
 _EXPORT_OPTIONS = {
@@ -32,18 +37,81 @@ _BACKSLASH = "\\"
 _ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
 # Spark reads `""` as null unless some other text stands for null. This is no valid character.
 _NO_TEXT = "\uffff"
-_PLACE = ["_file", "_split", "_record"]
+_READING = "_reading"
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under `path` by their first line. Spark holds such a list for every scan."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
-    headers = (
-        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-    )
-    return dict(sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()))
+def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
+    """The files by their first non-blank `LINE`. Spark holds such a list for every scan."""
+    leading = lines.where((F.col(SPLIT) == 0) & (F.trim(LINE) != ""))
+    headers = leading.groupBy(FILE).agg(F.min_by(LINE, LINE_NO).alias("header"))
+    return dict(sorted(headers.groupBy("header").agg(F.collect_list(FILE)).collect()))
+
+
+def _names(header: str, renames: Mapping[str, str]) -> list[str]:
+    (headers,) = csv.reader([header.removeprefix("\ufeff")])
+    return column_names([renames.get(name, name) for name in headers], [*PLACE, LINE, _READING])
+
+
+def _data_records(records: DataFrame) -> DataFrame:
+    """The records that are neither blank nor a header."""
+    filled = records.where(F.trim(LINE) != "")
+    headers = filled.where(F.col(SPLIT) == 0).groupBy(FILE).agg(F.min(LINE_NO).alias(LINE_NO))
+    return filled.join(materialize(headers, "header-lines"), [FILE, LINE_NO], "anti")
+
+
+def _with_fields(records: DataFrame, schema: StructType, **options: str) -> DataFrame:
+    """Replace each `LINE` by its fields, as Spark's own reader parses them."""
+    fields = F.from_csv(LINE, schema.toDDL(), {**_QUOTING, "header": "false", **options})
+    others = map(quoted, records.drop(LINE).columns)
+    return records.select(F.inline(F.array(fields)), *others)
+
+
+def _read_texts(
+    spark: SparkSession, path: str, renames: Mapping[str, str], spans_lines: bool
+) -> list[DataFrame]:
+    """For each header, the records of its files as text columns, with their `PLACE`."""
+    if spans_lines:
+        records = read_records(spark, path)
+        files, data = _files_by_header(records), _data_records(records)
+    else:
+        files = _files_by_header(with_place(spark.read.text(path)).withColumnRenamed("value", LINE))
+
+    def read(header: str) -> DataFrame:
+        as_text = StructType([StructField(name, StringType()) for name in _names(header, renames)])
+        file = F.col(FILE if spans_lines else "_metadata.file_path")
+        has_header = file.isin(files[header]) if len(files) > 1 else F.lit(True)
+        if spans_lines:
+            return _with_fields(data.where(has_header), as_text, nullValue=_NO_TEXT)
+        scanned = spark.read.options(**_QUOTING).csv(path, as_text, nullValue=_NO_TEXT)
+        return with_place(scanned.where(has_header))
+
+    return [read(header) for header in files]
+
+
+def _read_inferred(spark: SparkSession, path: str, spans_lines: bool) -> DataFrame:
+    reader = spark.read.options(**_QUOTING, inferSchema=True)
+    if not spans_lines:
+        return reader.csv(path, enforceSchema=False)
+    records = read_records(spark, path)
+    header, *others = _files_by_header(records)
+    if others:
+        raise ValueError(f"The files in {path} differ in their headers, and so need a schema.")
+
+    # A field with a line break is text either way, so a copy without breaks shows the types.
+    data, flattened = _data_records(records), new_folder(spark, "flattened")
+    data.select(F.translate(LINE, "\r\n", "??")).write.text(flattened)
+    kinds = (field.dataType for field in reader.csv(flattened, header=False).schema)
+    fields = zip(_names(header, {}), chain(kinds, repeat(StringType())))
+    return _with_fields(data, StructType([StructField(*field) for field in fields])).drop(*PLACE)
+
+
+def _with_iso_dates(rows: DataFrame, name: str, layouts: Sequence[str]) -> DataFrame:
+    """Rewrite the text column `name` as ISO dates in each file that one of the `layouts` fits."""
+    found = DateLayouts.infer(rows, unless_missing(quoted(name)), [FILE], layouts)
+    if found.verdicts.where(F.col("layout") != ISO_DATE).isEmpty():
+        return rows
+    text = F.coalesce(F.col(_READING)["date"].cast("string"), quoted(name))
+    return found.require_unambiguous().read(rows, _READING).withColumn(name, text).drop(_READING)
 
 
 def _declared(text: Column, column: StructField) -> Column:
@@ -64,6 +132,7 @@ def read_csv(
     line_id: str | None = None,
     multi_line: bool = True,
     other_columns: bool = True,
+    date_layouts: Sequence[str] = LAYOUTS,
 ) -> DataFrame:
     """Read comma-separated UTF-8 files with a header. A malformed record or value fails the job.
 
@@ -73,38 +142,38 @@ def read_csv(
     except that `line_id`, if none has it, numbers the records from 0, file after file. An empty
     field is null, and `""` is the empty text.
 
-    Quoted fields may hold line breaks, so each file is read by one task. If none does, turn
-    `multi_line` off, and a large file is read in many splits.
+    Each file may write a declared date column in any of the `date_layouts`. If two of them fit it
+    and disagree, this raises an `AmbiguousDatesError`; then name fewer.
+
+    A large file is read by many tasks, also if its quoted fields hold line breaks. Finding out
+    whether any does takes a pass, which turning `multi_line` off saves.
     """
-    reader = spark.read.options(**_QUOTING, multiLine=multi_line)
+    spans_lines = multi_line and has_quoted_line_breaks(spark, path)
     if schema is None:
-        return reader.csv(path, inferSchema=True, enforceSchema=False)
+        return _read_inferred(spark, path, spans_lines)
 
-    declared, files = StructType.fromDDL(schema), _files_by_header(spark, path)
-    if not files:
+    declared = StructType.fromDDL(schema)
+    if not (tables := _read_texts(spark, path, renames or {}, spans_lines)):
         return spark.createDataFrame([], declared)
-
-    def read_text(header: str) -> DataFrame:
-        (headers,) = csv.reader([header.removeprefix("\ufeff")])
-        names = column_names([(renames or {}).get(name, name) for name in headers], _PLACE)
-        as_text = StructType([StructField(name, StringType()) for name in names])
-        file = F.col("_metadata.file_path")
-        place = file, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-        records = reader.csv(path, as_text, nullValue=_NO_TEXT)
-        if len(files) > 1:
-            records = records.where(file.isin(files[header]))
-        return records.withColumns(dict(zip(_PLACE, place)))
-
-    rows = stack_tables(*map(read_text, files))
-    if line_id and line_id not in rows.columns:
-        rows = with_row_index(materialize(rows, "records"), _PLACE, line_id)
+    rows = stack_tables(*tables)
+    others = rows.drop(*declared.names, *PLACE).columns
+    if not other_columns:
+        rows, others = rows.drop(*others), []
+    if is_numbered := line_id and line_id not in rows.columns:
+        rows = materialize(rows, "records")
+
+    rows = with_numbers(rows, others, keep_digits=True)
+    for column in declared:
+        if isinstance(column.dataType, DateType) and column.name in rows.columns:
+            rows = _with_iso_dates(rows, column.name, date_layouts)
+    if is_numbered:
+        rows = with_row_index(rows, PLACE, line_id)
 
     def typed(column: StructField) -> Column:
         text = quoted(column.name) if column.name in rows.columns else F.lit(None)
         return _declared(text.cast("string"), column).alias(column.name)
 
-    others = rows.drop(*declared.names, *_PLACE).columns if other_columns else []
-    return with_numbers(rows, others).select(*map(typed, declared), *map(quoted, others))
+    return rows.select(*map(typed, declared), *map(quoted, others))
 
 
 def _escape(text: Column) -> Column:
