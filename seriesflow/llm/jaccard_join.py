@@ -21,7 +21,7 @@ from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.batches import bounds_of, run_starts
@@ -35,6 +35,7 @@ BLOCK_GRAMS = 250_000
 MIN_SET_WEIGHT = 500
 LINKS_AT_ONCE = 50_000
 _LINK_COLUMNS = ("node", "other", "overlap", "union_size")
+_TRAVELLER = ("node", "component", "weight")
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +52,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tile_links(tile: pa.RecordBatch, threshold: Fraction, every_link: bool) -> Iterator[tuple]:
-    """The links within the tree of a tile's residents, and between it and the tile's visitors."""
+    """The links of a tile's visitors to its residents, and in their first turn among those."""
     grams, frequencies = (tile[name].flatten().to_numpy() for name in ("grams", "frequencies"))
     paths = as_bits(grams, frequencies, bounds_of(tile["grams"].value_lengths().to_numpy()))
     residents, visitors, known = [], [], Connections()
@@ -62,8 +63,8 @@ def _tile_links(tile: pa.RecordBatch, threshold: Fraction, every_link: bool) ->
         known.add(row["node"], row["component"])
     if not residents:
         return
-    tree = PrefixTree(residents, threshold)
-    for one, other, overlap in tree.join(visitors, None if every_link else known):
+    tree, is_first = PrefixTree(residents, threshold), tile["turn"][0].as_py() == 0
+    for one, other, overlap in tree.join(visitors, None if every_link else known, is_first):
         yield one.node, other.node, overlap, one.size + other.size - overlap
 
 
@@ -184,13 +185,15 @@ class JaccardJoin:
     def _all_links(self) -> DataFrame:
         return self._links(self._seats(self.homes, self._groups(self.homes)), every_link=True)
 
+    def _n_blocks(self) -> Column:
+        return F.least(F.ceil(F.sum("weight") / self.block_grams), F.count("*"))
+
     def _groups(self, members: DataFrame) -> DataFrame:
         """Each group's `n_members`, `n_blocks` and `leader`, and the component `common` to all."""
-        n_blocks = F.least(F.ceil(F.sum("weight") / self.block_grams), F.count("*"))
         lowest = F.min("component")
         groups = members.groupBy("group").agg(
             F.count("*").alias("n_members"),
-            n_blocks.alias("n_blocks"),
+            self._n_blocks().alias("n_blocks"),
             F.max(F.struct("centrality", "node"))["node"].alias("leader"),
             F.when(lowest == F.max("component"), lowest).alias("common"),
         )
@@ -226,22 +229,32 @@ class JaccardJoin:
         own_place = F.struct("n_members", "group", "block").alias("own_place")
         place = F.struct("host.n_members", "host.group", "block")
         visits = (
-            self.prefixes.join(visiting.select("node", "component", own_place), "node")
+            self.prefixes.join(visiting.select(*_TRAVELLER, own_place), "node")
             .join(hosts, "gram")
             .where("least_size <= reach AND size <= most_reach AND NOT component <=> host.common")
-            .select("node", "component", "own_place", "host")
+            .select(*_TRAVELLER, "own_place", "host")
             .distinct()
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("host.n_blocks") - 1)))
             .where(place != F.col("own_place") if leaders_only else place > F.col("own_place"))
         )
-        visits = store(visits.select("host.group", "block", "node", "component"), "visits")
-
+        visits = store(visits.select("host.group", "block", *_TRAVELLER), "visits")
+        return self._in_turns(placed, visits)
+
+    def _in_turns(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
+        """Seat a block once for each block's worth of its visitors, so that no tile is large."""
+        block, n_turns = ["group", "block"], F.col("n_turns")
+        turns = store(visits.groupBy(block).agg(self._n_blocks().alias("n_turns")), "turns")
+        every_turn = F.explode(F.sequence(F.lit(0), F.coalesce(n_turns - 1, F.lit(0))))
         # A group that is connected in itself is needed only to receive visitors.
-        needed = groups.where(F.isnull("common")).select("group").union(visits.select("group"))
-        residents = placed.join(store(needed.distinct(), "needed-groups"), "group", "semi")
-        seats = residents.select(*visits.columns, F.lit(True).alias("is_resident"))
-        seats = seats.union(visits.withColumn("is_resident", F.lit(False)))
-        return seats.withColumn("tile", F.xxhash64("group", "block")).drop("group", "block")
+        needed = placed.join(turns, block, "left").where("common IS NULL OR n_turns > 0")
+
+        def seated(rows: DataFrame, turn: Column, is_resident: bool) -> DataFrame:
+            role = F.xxhash64(*block, "turn").alias("tile"), F.lit(is_resident).alias("is_resident")
+            return rows.withColumn("turn", turn).select("node", "component", "turn", *role)
+
+        own_turn = F.pmod(F.xxhash64("node", "block"), n_turns)
+        visitors = seated(visits.join(turns, block), own_turn, False)
+        return seated(needed, every_turn, True).union(visitors)
 
     def _links(self, seats: DataFrame, every_link: bool = False) -> DataFrame:
         """The links in all tiles: every one, or else enough to connect the same nodes."""

@@ -155,10 +155,10 @@ class PrefixTree:
             fork.is_connected = all(known.has(node, member.node) for member in members)
 
     def join(
-        self, visitors: Sequence[Member], known: Connections | None = None
+        self, visitors: Sequence[Member], known: Connections | None = None, itself: bool = True
     ) -> Iterator[tuple[Member, Member, int]]:
-        """Each similar pair of a visitor and a member, or of two members, and its overlap."""
+        """The similar pairs with the visitors, and in the tree `itself`, with overlaps."""
         later = ((member, number + 1) for number, member in enumerate(self.members))
-        for probe, first in [*((visitor, 0) for visitor in visitors), *later]:
+        for probe, first in [*((visitor, 0) for visitor in visitors), *(later if itself else ())]:
             for member, overlap in self.search(probe, first, known):
                 yield probe, member, overlap
