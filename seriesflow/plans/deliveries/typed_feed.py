@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from seriesflow.functions.expressions import quoted
 from seriesflow.plans.deliveries.report_files import delivered_files, rejected_records
 from seriesflow.sources.delimited import comma_headers, comma_records
+from seriesflow.sources.delivered_columns import (
+    distinct_headers,
+    headers_of,
+    name_columns,
+    typed_cells,
+    with_headers,
+)
 from seriesflow.sources.feeds import Feeds
-from seriesflow.sources.inference import NUMBER_PARSERS, column_names, unless_missing, with_numbers
+from seriesflow.sources.inference import unless_missing, with_numbers
 from seriesflow.sources.warehouse import Warehouse
 from seriesflow.workspace import cached
 
@@ -23,8 +28,7 @@ def store_typed(warehouse: Warehouse, name: str, files: DataFrame) -> DataFrame:
     Names that differ only in case get trailing underscores; the metadata `header` of each column
     has the exact one. Of a name that one header repeats, the first counts.
     """
-    headers = comma_headers(files)
-    columns = dict(zip(column_names(headers, RECORD), headers))
+    columns = name_columns(distinct_headers(comma_headers(files)), RECORD)
 
     def field(column: str) -> Column:
         place = F.array_position("header", columns[column]).cast("int") - 1
@@ -32,8 +36,7 @@ def store_typed(warehouse: Warehouse, name: str, files: DataFrame) -> DataFrame:
 
     with cached(comma_records(files)) as records:
         texts = records.where(F.isnull("reason")).select(*RECORD, *map(field, columns))
-        described = [quoted(own).alias(own, metadata={"header": columns[own]}) for own in columns]
-        rows = with_numbers(texts, list(columns)).select(*RECORD, *described)
+        rows = with_headers(with_numbers(texts, list(columns)), columns)
         return warehouse.store(name, rows, rejected_records(records))
 
 
@@ -46,15 +49,4 @@ def load_typed_feed(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     table = store_typed(warehouse, "typed_reports", delivered_files(Feeds(spark, data_dir)))
-    kinds = [*NUMBER_PARSERS, "string"]
-
-    def cell(column: StructField) -> Column:
-        value, own_kind = quoted(column.name), column.dataType.simpleString()
-        values = [value if kind == own_kind else F.lit(None) for kind in kinds]
-        described = F.struct(F.lit(column.metadata["header"]), F.lit(own_kind), *values)
-        return F.when(value.isNotNull(), described.cast(cell_type))
-
-    value_fields = ", ".join(f"{kind}_value: {kind}" for kind in kinds)
-    cell_type = f"struct<column_name: string, column_type: string, {value_fields}>"
-    cells = F.array(*map(cell, table.drop(*RECORD).schema)).cast(f"array<{cell_type}>")
-    return table.select(*RECORD, F.inline(F.array_compact(cells)))
+    return typed_cells(table, RECORD, headers_of(table))

@@ -266,10 +266,9 @@ def ends_in_quotes(record: Column) -> Column:
     return record.contains('"') & matches(record, _UNCLOSED_RECORD)
 
 
-def comma_headers(files: DataFrame) -> list[str]:
-    """The sorted, distinct, non-empty names in the headers of comma-separated files."""
-    names = _comma_files(files).select(F.explode("header")).distinct()
-    return sorted(name for (name,) in names.collect() if name)
+def comma_headers(files: DataFrame) -> DataFrame:
+    """One row per name in the header of each comma-separated file."""
+    return _comma_files(files).select(F.explode("header").alias("name"))
 
 
 def comma_records(files: DataFrame) -> DataFrame:
