@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from seriesflow import catalog
 from seriesflow.plans.operations.refresh import RefreshConfig, refresh, row_counts
@@ -26,8 +27,10 @@ def _refresh(arguments: argparse.Namespace) -> None:
     config = config or RefreshConfig.everything(feeds)
     if not config.countries:
         sys.exit("No country is configured. List some in --config or mark them in the code list.")
-    refresh(feeds, warehouse, config, database=Database.from_settings(spark))
-    row_counts(warehouse, config.tables).show(truncate=False)
+    config = replace(config, reuse=config.reuse and not arguments.rebuild)
+    rebuilt = refresh(feeds, warehouse, config, database=Database.from_settings(spark))
+    counts = row_counts(warehouse, config.tables)
+    counts.withColumn("rebuilt", counts.table_name.isin(rebuilt)).show(truncate=False)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
@@ -55,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("refresh", parents=[on_spark], help="rebuild the chart tables")
     command.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     command.add_argument("--config", help="a JSON file of switches and countries; default: all on")
+    command.add_argument("--rebuild", action="store_true", help="also if nothing has changed")
     command.set_defaults(command=_refresh)
 
     command = commands.add_parser("run", parents=[on_spark], help="run one job")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seriesflow.operators.reshape import stack_tables
 from seriesflow.plans.countries.case_metrics import draft_case_metrics, draft_corrected_metrics
 from seriesflow.plans.countries.codes import codes_of_interest, configured_countries
-from seriesflow.plans.countries.population import draft_country_info, store_populations
+from seriesflow.plans.countries.population import draft_country_info, draft_populations
 from seriesflow.plans.countries.wide_feed import draft_country_extract
 from seriesflow.plans.laboratory.outcomes import draft_test_outcomes
 from seriesflow.plans.mortality.files import (
@@ -23,11 +23,19 @@ from seriesflow.plans.mortality.files import (
     draft_annual_population,
     draft_weekly_mortality,
 )
+from seriesflow.plans.operations.chart_tables import (
+    CHART_TABLES,
+    CODE_LIST,
+    POPULATIONS,
+    in_form,
+    with_typed_columns,
+)
 from seriesflow.plans.operations.run_log import FAILED, FINISHED, STARTED, DatabaseLog, RunLog
 from seriesflow.plans.regional.hospital_metrics import draft_hospital_metrics
 from seriesflow.sources.database import Database
-from seriesflow.sources.feeds import Feeds
-from seriesflow.sources.warehouse import Warehouse
+from seriesflow.sources.feeds import DATE_LAYOUTS_SETTING, Feeds
+from seriesflow.sources.fingerprints import Listing, is_current, stamped
+from seriesflow.sources.warehouse import Draft, Warehouse
 from seriesflow.workspace import attempt_all
 
 # The chart tables in the order in which they are published.
@@ -44,6 +52,7 @@ TABLES = [
 SWITCHES = [name for name in TABLES if name != "country_info"]
 # What takes a table's place if the corrected copies are switched off.
 UNCORRECTED = {"corrected_country_metrics": "country_case_metrics"}
+FLAGS = ["corrected_copy", "strict", "reuse", "row_index", "typed_columns"]
 DAY_COLUMNS = ["date", "report_date", "last_update_time"]
 
 
@@ -53,6 +62,10 @@ class RefreshConfig:
 
     Without `corrected_copy`, the country table needs no workbooks. `table_names` renames tables,
     and the `run_log`, in the database. With `strict`, a population that is no number fails the run.
+
+    With `reuse`, a table stays as it is if its files and settings are those it was made from. With
+    `row_index`, every table numbers its rows, and the annual ones name their `file_id`. With
+    `typed_columns`, the mortality tables have real columns in place of the map `other_columns`.
     """
 
     switches: Mapping[str, bool]
@@ -61,14 +74,17 @@ class RefreshConfig:
     corrected_copy: bool = True
     table_names: Mapping[str, str] = field(default_factory=dict)
     strict: bool = False
+    reuse: bool = True
+    row_index: bool = False
+    typed_columns: bool = False
 
     def __post_init__(self) -> None:
         if unset := [name for name in SWITCHES if not isinstance(self.switches.get(name), bool)]:
             raise ValueError(f"These switches must be true or false: {', '.join(unset)}")
         if unknown := [name for name in self.switches if name not in SWITCHES]:
             raise ValueError(f"Unknown switches: {', '.join(unknown)}")
-        if not isinstance(self.corrected_copy, bool) or not isinstance(self.strict, bool):
-            raise ValueError("corrected_copy and strict must be true or false.")
+        if unset := [name for name in FLAGS if not isinstance(getattr(self, name), bool)]:
+            raise ValueError(f"These options must be true or false: {', '.join(unset)}")
         if unknown := sorted({*self.table_names} - {*TABLES, *UNCORRECTED.values(), "run_log"}):
             raise ValueError(f"Unknown tables: {', '.join(unknown)}")
         targets = [self.name_in_database(name).lower() for name in [*self.tables, "run_log"]]
@@ -96,14 +112,42 @@ class RefreshConfig:
         return self.table_names.get(table, table)
 
 
+def _fingerprints(feeds: Feeds, config: RefreshConfig) -> dict[str, str]:
+    """For each table and the populations, a digest of all that decides its content."""
+    sources = {name: CHART_TABLES[name].sources for name in config.tables}
+    listing = Listing.of(feeds, [source for own in sources.values() for source in own])
+    tables = {
+        name: listing.fingerprint(
+            own,
+            countries=sorted(config.countries) if CODE_LIST in own else None,
+            form=[config.row_index, config.typed_columns],
+            date_layouts=feeds.setting(DATE_LAYOUTS_SETTING),
+        )
+        for name, own in sources.items()
+    }
+    return {**tables, "population_dim": listing.fingerprint([POPULATIONS], strict=config.strict)}
+
+
 def _rebuild(
-    feeds: Feeds, warehouse: Warehouse, config: RefreshConfig, countries: DataFrame
-) -> None:
-    dimension = store_populations(feeds, warehouse, config.strict)
+    feeds: Feeds,
+    warehouse: Warehouse,
+    config: RefreshConfig,
+    countries: DataFrame,
+    fingerprints: Mapping[str, str],
+) -> list[str]:
+    def is_outdated(name: str) -> bool:
+        return not (config.reuse and is_current(warehouse, name, fingerprints[name]))
+
+    if is_outdated("population_dim"):
+        populations = draft_populations(feeds, warehouse, config.strict)
+        stamped(populations, fingerprints["population_dim"]).publish()
+    dimension = warehouse.table("population_dim").read()
     jobs = {
         "weekly_mortality": partial(draft_weekly_mortality, feeds, warehouse),
-        "annual_population": partial(draft_annual_population, feeds, warehouse),
-        "annual_mortality_rate": partial(draft_annual_mortality, feeds, warehouse),
+        "annual_population": partial(draft_annual_population, feeds, warehouse, config.row_index),
+        "annual_mortality_rate": partial(
+            draft_annual_mortality, feeds, warehouse, config.row_index
+        ),
         "daily_test_outcomes": partial(draft_test_outcomes, feeds, warehouse),
         "regional_hospital_metrics": partial(draft_hospital_metrics, feeds, warehouse),
         "corrected_country_metrics": partial(
@@ -113,8 +157,15 @@ def _rebuild(
         "country_info": partial(draft_country_info, warehouse, countries, dimension),
         "country_extract": partial(draft_country_extract, feeds, warehouse, countries),
     }
-    for outcome in attempt_all(feeds.spark, *(jobs[name] for name in config.tables)):
+
+    def draft(name: str) -> Draft:
+        formed = in_form(warehouse, name, jobs[name](), config.row_index, config.typed_columns)
+        return stamped(formed, fingerprints[name])
+
+    outdated = list(filter(is_outdated, config.tables))
+    for outcome in attempt_all(feeds.spark, *(partial(draft, name) for name in outdated)):
         outcome.result().publish()
+    return outdated
 
 
 def refresh(
@@ -123,14 +174,15 @@ def refresh(
     config: RefreshConfig,
     clock: Callable[[], datetime] = datetime.now,
     database: Database | None = None,
-) -> None:
-    """Rebuild the configured tables in `warehouse`, and copy them to `database` if one is given.
+) -> list[str]:
+    """Bring the configured tables in `warehouse` up to date, and return those that were rebuilt.
 
     The tables are computed side by side and published in the order of `TABLES`. If one fails, it
     and the later ones stay as they were, `failed` is logged and the error is raised; the next run
-    needs no clean-up. A source that is switched off is never read.
+    needs no clean-up, and reuses those that were finished. A source that is off is never read.
 
-    A log that the database already has is continued, and is then the one exported as text.
+    A `database` gets all configured tables in one step, with typed columns in any case. A log that
+    it already has is continued, and is then the one exported as text.
     """
     spark = feeds.spark
     countries = configured_countries(feeds.read("countries"), config.countries)
@@ -146,16 +198,21 @@ def refresh(
         if status != STARTED:
             log.export(charts_log)
 
-    record(STARTED)
+    def charted(name: str) -> tuple[str, DataFrame]:
+        return config.name_in_database(name), with_typed_columns(warehouse.table(name).read())
+
+    start = partial(record, STARTED), partial(_fingerprints, feeds, config)
+    started, fingerprints = attempt_all(spark, *start)
+    started.result()
     try:
-        _rebuild(feeds, warehouse, config, countries)
+        rebuilt = _rebuild(feeds, warehouse, config, countries, fingerprints.result())
         if database:
-            tables = {config.name_in_database(t): warehouse.table(t).read() for t in config.tables}
-            database.replace_all(spark, tables)
+            database.replace_all(spark, dict(map(charted, config.tables)))
     except Exception:
         record(FAILED)
         raise
     record(FINISHED)
+    return rebuilt
 
 
 def database_contents(spark: SparkSession, database: Database, config: RefreshConfig) -> DataFrame:

@@ -98,10 +98,10 @@ def test_sources_that_are_off_are_neither_read_nor_replaced(
 
     assert_rows(warehouse.table("country_extract").read(), [(0,)])
     assert_rows(warehouse.table("country_info").read().select("countrycode"), [("BBB",)])
-    assert_rows(
-        database.read(spark, "annual_population").drop("other_columns"),
-        rows_of(warehouse.table("annual_population").read().drop("other_columns")),
-    )
+    stored = warehouse.table("annual_population").read()
+    unfolded = stored.withColumn("Männer", F.col("other_columns")["Männer"]).drop("other_columns")
+    assert database.read(spark, "annual_population").dtypes == unfolded.dtypes
+    assert_rows(database.read(spark, "annual_population"), rows_of(unfolded))
     entries = [(7, now.replace(microsecond=0), status) for status in ("started", "finished")]
     assert rows_of(RunLog(warehouse).text.read()) == entries
 
