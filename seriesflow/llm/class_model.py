@@ -9,13 +9,12 @@ Exchange clustering assigns the classes and moves each word by itself, whatever
 seen once or twice move together with all that end alike, which also gives unknown words a class.
 Every word and every bigram of the training texts is counted, and the vocabulary is a table of any
 size: only its most frequent words are broadcast, and the others are looked up by a join, which
-thereby has no hot key.
+thereby has no hot key. Neither that bound nor the number of blocks changes a score.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.functions.expressions import any_of
 from seriesflow.llm.batches import (
     LOWER_CASE,
     Words,
@@ -38,23 +36,25 @@ from seriesflow.llm.batches import (
     text_slabs,
     utf8,
 )
-from seriesflow.llm.exchange import (
+from seriesflow.llm.bigram_blocks import (
     BLOCK,
-    BOUNDARY,
-    blocks_for,
-    cluster,
+    Blocks,
     count_bigrams,
     packed,
     rows_in,
+    summed_blocks,
     unpacked,
 )
-from seriesflow.llm.frames import store
+from seriesflow.llm.exchange import BOUNDARY, N_BROADCAST_UNITS, cluster
+from seriesflow.llm.frames import store, store_numbered
 
 N_CLASSES = 48
-N_PASSES = 8
+# Clustering ends when a pass over all words improves the perplexity by less than about this share.
+TOLERANCE = 0.01
 # A word seen this often is a unit of clustering. Rarer ones stand in for the unknown words.
 MIN_OCCURRENCES = 3
 N_ENDINGS = 509
+FIRST_WORD_UNIT = BOUNDARY + 1 + N_ENDINGS
 N_BROADCAST_WORDS = 250_000
 MAX_BROADCAST_WORD_BYTES = 64
 # No more than this many words can each make up this share of all tokens.
@@ -64,47 +64,58 @@ _FIXED_POINT = 2.0**34
 _MIN_BUCKETS = 1_024
 _BUCKET_WORDS = 100_000
 _RARE = "rare array<struct<place: bigint, word: binary>>"
-_PARTIAL_SCORE = f"n_words bigint, n_frequent bigint, log_counts double, path binary, {_RARE}"
+_PARTIAL_SCORE = f"n_words bigint, n_frequent bigint, log_counts bigint, path binary, {_RARE}"
 
 
-def _units(words: pa.Array, places: np.ndarray, n_ranked: int) -> np.ndarray:
-    """The unit of each word: by its place in the frequent words, or else by its last two bytes.
-
-    A `unit` in the vocabulary goes before this.
-    """
+def _endings(words: pa.Array) -> np.ndarray:
+    """The unit of each word by its last two bytes. A `unit` in the vocabulary goes before this."""
     data, bounds = contents(words)
     data = np.frombuffer(data, np.uint8)
     before_last = data[np.maximum(bounds[1:] - 2, bounds[:-1])].astype(np.int64)
-    endings = n_ranked + (before_last << 8 | data[bounds[1:] - 1]) % N_ENDINGS
-    return BOUNDARY + 1 + np.where((places >= 0) & (places < n_ranked), places, endings)
+    return BOUNDARY + 1 + (before_last << 8 | data[bounds[1:] - 1]) % N_ENDINGS
+
+
+def _or_else(own: pa.Array, places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The values of `own` at `places`, and `others` where a place is -1 or its value null."""
+    found = own.take(pa.array(places, mask=places < 0))
+    return found.fill_null(pa.array(others, own.type)).to_numpy()
+
 
+def _with_units(counted: DataFrame, n_distinct: int) -> DataFrame:
+    """Give each word of `MIN_OCCURRENCES` its own `unit`, with few gaps and low ones if frequent.
 
-def _with_units(counted: DataFrame, is_wanted: Column, first: int, n_distinct: int) -> DataFrame:
-    """Give each wanted word its own `unit`, from `first` on and with few gaps; null to others."""
-    n_buckets = max(_MIN_BUCKETS, n_distinct // _BUCKET_WORDS)
+    The number of buckets is even, so whether a unit is even depends on its word's hash alone.
+    """
+    n_buckets = max(_MIN_BUCKETS, n_distinct // _BUCKET_WORDS // 2 * 2)
     row = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "word")) - 1
-    unit = first + row.cast("bigint") * n_buckets + F.col("bucket")
+    unit = FIRST_WORD_UNIT + row.cast("bigint") * n_buckets + F.col("bucket")
+    is_wanted = F.col("n") >= MIN_OCCURRENCES
     return (
         counted.where(is_wanted)
         .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(n_buckets)))
         .select("word", "n", unit.alias("unit"))
+        .transform(store, "units")
         .unionByName(counted.where(~is_wanted), allowMissingColumns=True)
     )
 
 
-def _store_numbered(rows: DataFrame, label: str) -> DataFrame:
-    # Storing the rows fixes their numbers, which tell repeated and missing ids apart.
-    return store(rows.withColumn("row", F.monotonically_increasing_id()), label)
+def _most_frequent(vocabulary: DataFrame, n_tokens: int, limit: int) -> Broadcast[pa.RecordBatch]:
+    word = F.col("word").cast("binary")
+    is_short = F.length(word) <= MAX_BROADCAST_WORD_BYTES
+    ranked = vocabulary.where(is_short & (F.col("n") > n_tokens // MAX_RANKED_WORDS))
+    top = ranked.withColumn("word", word).orderBy(F.desc("n"), "word").limit(limit).toArrow()
+    whole = pa.record_batch({name: top[name].combine_chunks() for name in top.column_names})
+    return vocabulary.sparkSession.sparkContext.broadcast(whole)
 
 
-def _look_up_rare(rows: DataFrame, vocabulary: DataFrame, *sums: Column) -> DataFrame:
-    """Replace each row's `rare` words by `found`, a list of `place << 32 | unit`, and `sums`."""
+def _look_up_rare(rows: DataFrame, vocabulary: DataFrame, value: str, *sums: Column) -> DataFrame:
+    """Replace each row's `rare` words by `found`, a list of `place << 32 | value`, and `sums`."""
     found = (
         rows.select("row", F.inline("rare"))
         .withColumn("word", F.col("word").cast("string"))
         .join(vocabulary, "word")
         .groupBy("row")
-        .agg(F.collect_list(F.shiftleft("place", 32) + F.col("unit")).alias("found"), *sums)
+        .agg(F.collect_list(F.shiftleft("place", 32) + F.col(value)).alias("found"), *sums)
     )
     joined = rows.drop("rare").join(found, "row", "left")
     return joined.withColumn("found", F.coalesce("found", F.array().cast("array<bigint>")))
@@ -126,12 +137,13 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _count_bigrams(
-    texts: DataFrame, vocabulary: DataFrame, frequent: Broadcast, n_ranked: int, n_blocks: int
+    texts: DataFrame, vocabulary: DataFrame, frequent: Broadcast, layout: Blocks
 ) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _words_of(batches):
             places = places_in(words.vocabulary, frequent.value["word"])
-            units = np.append(_units(words.vocabulary, places, n_ranked), BOUNDARY)
+            units = _or_else(frequent.value["unit"], places, _endings(words.vocabulary))
+            units = np.append(units, BOUNDARY)
             ids = np.insert(words.ids, words.bounds, len(places))
             at = np.flatnonzero(places < 0)
             rare = lists(bounds_of([len(at)]), structs(place=at, word=words.vocabulary.take(at)))
@@ -141,44 +153,45 @@ def _count_bigrams(
         for row in rows_in(batches):
             units, found = unpacked(row["units"]), row["found"].values.to_numpy()
             units[found >> 32] = found & 0xFFFFFFFF
-            yield count_bigrams(units[unpacked(row["ids"])], n_blocks)
+            yield count_bigrams(units[unpacked(row["ids"])], layout.steps[0])
 
-    slabs = _store_numbered(texts.mapInArrow(encode, f"ids binary, units binary, {_RARE}"), "slabs")
-    return _look_up_rare(slabs, vocabulary).mapInArrow(count, BLOCK)
+    slabs = texts.mapInArrow(encode, f"ids binary, units binary, {_RARE}")
+    own_units = vocabulary.where(F.isnotnull("unit"))
+    resolved = _look_up_rare(store_numbered(slabs, "slabs", "row"), own_units, "unit")
+    return summed_blocks(resolved.mapInArrow(count, BLOCK), layout)
 
 
-def _class_sizes(vocabulary: DataFrame, n_ranked: int, classes: Broadcast) -> Counter:
-    """The number of distinct words in each class."""
+def _class_sizes(vocabulary: DataFrame, by_ending: np.ndarray) -> dict[int, int]:
+    """The number of distinct words in each class that has any."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            endings = _units(batch["word"], np.full(len(batch), -1), n_ranked)
-            units = batch["unit"].fill_null(pa.array(endings)).to_numpy()
-            sizes = np.bincount(classes.value[units])
+            guessed = by_ending[_endings(batch["word"])]
+            sizes = np.bincount(_or_else(batch["class"], np.arange(len(batch)), guessed))
             yield pa.record_batch({"class": np.arange(len(sizes)), "n": sizes})
 
-    unranked = vocabulary.where(F.col("unit").isNotNull() | (F.col("n") < MIN_OCCURRENCES))
-    counted = unranked.select(utf8("word").alias("word"), "unit").mapInArrow(
-        count, "class bigint, n bigint"
-    )
-    sizes = Counter(dict(counted.groupBy("class").sum("n").collect()))
-    return sizes + Counter(classes.value[BOUNDARY + 1 :][:n_ranked].tolist())
+    words = vocabulary.select(utf8("word").alias("word"), "class")
+    counted = words.mapInArrow(count, "class bigint, n bigint")
+    return dict(counted.groupBy("class").sum("n").collect())
+
+
+def _log_count() -> Column:
+    return F.rint(F.log10(F.col("n") + 1) * _FIXED_POINT).cast("bigint").alias("log_count")
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A trained model.
 
-    `vocabulary` is stored, with the count `n` of every `word`, and `frequent` is its top. The first
-    `n_ranked` of those are units by their rank, and further words by their `unit` in `vocabulary`.
-    `classes` has the class of each unit. `steps[a, b]` is the log10 probability that class b
-    follows class a and then emits an unknown word; a word seen n times is n + 1 times as likely.
+    `vocabulary` is stored, with the count `n` of every `word` and its `class`, and `frequent` is
+    its top. Words without a class of their own take that of their ending in `by_ending`.
+    `steps[a, b]` is the log10 probability that class b follows class a and then emits an unknown
+    word; a word seen n times is n + 1 times as likely.
     """
 
     vocabulary: DataFrame
     frequent: Broadcast[pa.RecordBatch]
-    n_ranked: int
-    classes: Broadcast[np.ndarray]
+    by_ending: np.ndarray
     steps: np.ndarray
     n_texts: int
     n_tokens: int
@@ -189,66 +202,65 @@ class ClassModel:
         cls,
         docs: DataFrame,
         n_classes: int = N_CLASSES,
-        n_passes: int = N_PASSES,
+        tolerance: float = TOLERANCE,
         n_broadcast_words: int = N_BROADCAST_WORDS,
+        n_broadcast_units: int = N_BROADCAST_UNITS,
+        n_blocks: int | None = None,
     ) -> ClassModel:
         """Learn from every `text` of `docs`, repeated rows included. None gives a uniform model.
 
-        The end token has one of the `n_classes` to itself.
+        The end token has one of the `n_classes` to itself. The last three parameters only shape
+        the plan. A very long text is read whole, by one task.
         """
-        if n_classes < 2:
-            raise ValueError("There must be a class for words and one for the end.")
+        if n_classes < 2 or tolerance < 0:
+            raise ValueError("Words and the end each need a class, and tolerance is at least 0.")
         texts = docs.select(utf8("text").alias("text"))
         counted = store(_count_words(texts), "word-counts")
         n_distinct, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        word, n = F.col("word").cast("binary"), F.col("n")
-        is_top = (F.length(word) <= MAX_BROADCAST_WORD_BYTES) & (n > n_words // MAX_RANKED_WORDS)
-        ranked = counted.where(is_top).select(word, n).orderBy(F.desc("n"), "word")
-        ranked = ranked.limit(n_broadcast_words).toArrow()
-        top = pa.record_batch({name: ranked[name].combine_chunks() for name in ("word", "n")})
-        is_top &= any_of(
-            (n > last["n"]) | (n == last["n"]) & (word <= F.lit(last["word"]))
-            for last in top[-1:].to_pylist()
-        )
-        n_ranked = int((top["n"].to_numpy() >= MIN_OCCURRENCES).sum())
-        first = BOUNDARY + 1 + n_ranked + N_ENDINGS
-        vocabulary = _with_units(counted, ~is_top & (n >= MIN_OCCURRENCES), first, n_distinct)
-        vocabulary = store(vocabulary, "vocabulary")
-        (n_units,) = vocabulary.agg(F.coalesce(F.max("unit") + 1, F.lit(first))).first()
-
-        context, n_blocks = docs.sparkSession.sparkContext, blocks_for(n_words)
-        frequent = context.broadcast(top)
-        bigrams = _count_bigrams(texts, vocabulary, frequent, n_ranked, n_blocks)
-        classes, pairs = cluster(bigrams, n_blocks, n_units, n_classes, n_passes)
-        classes = context.broadcast(classes)
-        sizes = _class_sizes(vocabulary, n_ranked, classes)
-        shares = pairs.sum(axis=0) + [sizes[number] + 1 for number in range(n_classes)]
+        vocabulary, is_unit = _with_units(counted, n_distinct), F.isnotnull("unit")
+        units = vocabulary.where(is_unit)
+        (n_units,) = units.agg(F.coalesce(F.max("unit") + 1, F.lit(FIRST_WORD_UNIT))).first()
+        seeds = [row.unit for row in units.orderBy(F.desc("n"), "word").take(n_classes - 2)]
+
+        layout = Blocks.plan(n_units, n_words, n_blocks)
+        numbered = _most_frequent(vocabulary, n_words, n_broadcast_words)
+        bigrams = _count_bigrams(texts, vocabulary, numbered, layout)
+        numbered.unpersist()
+        best = cluster(bigrams, layout, seeds, n_classes, tolerance, n_broadcast_units)
+
+        endings = best.per_unit().where(F.col("unit") < FIRST_WORD_UNIT).toArrow().sort_by("unit")
+        by_ending, pairs = endings["class"].to_numpy(), best.pairs
+        classed = store(units.join(best.per_unit(), "unit"), "classed-words")
+        vocabulary = classed.unionByName(vocabulary.where(~is_unit), allowMissingColumns=True)
+        vocabulary = vocabulary.select("word", "n", "class", _log_count())
+        sizes = _class_sizes(vocabulary, by_ending)
+        shares = pairs.sum(axis=0) + [sizes.get(number, 0) + 1 for number in range(n_classes)]
         shares[BOUNDARY] = 1
         steps = np.log10((pairs + 1) / (pairs + 1).sum(axis=1, keepdims=True) / shares)
         n_texts = int(pairs[BOUNDARY].sum())
         totals = n_texts, n_words + n_texts, n_distinct + (n_texts > 0)
-        return cls(vocabulary, frequent, n_ranked, classes, steps, *totals)
+        frequent = _most_frequent(vocabulary, n_words, n_broadcast_words)
+        return cls(vocabulary, frequent, by_ending, steps, *totals)
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The class of each of these non-empty, lower-case words, known or not."""
-        spelled = pa.array(words, pa.binary())
-        units = _units(spelled, places_in(spelled, self.frequent.value["word"]), self.n_ranked)
-        stored = self.vocabulary.where(F.col("word").isin(words)).select("word", "unit")
-        own = dict(stored.dropna().collect())
-        return self.classes.value[list(map(own.get, words, units))].tolist()
+        guessed = self.by_ending[_endings(pa.array(words, pa.binary()))].tolist()
+        stored = self.vocabulary.where(F.col("word").isin(words)).select("word", "class")
+        return list(map(dict(stored.dropna().collect()).get, words, guessed))
 
     def _partial_scores(self, docs: DataFrame) -> DataFrame:
         """What the frequent words tell about each text, and the `rare` words that remain.
 
         `path` has the classes of the boundary and of each word, for now by ending if it is rare.
         """
-        frequent, n_ranked, classes = self.frequent, self.n_ranked, self.classes
+        frequent, by_ending = self.frequent, self.by_ending
 
         def score(texts: pa.Array) -> pa.StructArray:
             words = Words.split(texts, LOWER_CASE)
             places = places_in(words.vocabulary, frequent.value["word"])
-            counts, is_rare = np.append(frequent.value["n"], 0)[places], (places < 0)[words.ids]
-            path = classes.value[_units(words.vocabulary, places, n_ranked)][words.ids]
+            log_counts = np.append(frequent.value["log_count"], 0)[places]
+            guessed, is_rare = by_ending[_endings(words.vocabulary)], (places < 0)[words.ids]
+            path = _or_else(frequent.value["class"], places, guessed)[words.ids]
             path = np.insert(path, words.bounds[:-1], BOUNDARY)
             starts = words.bounds[:-1] + np.arange(len(texts))
             at, rare_bounds = np.flatnonzero(is_rare), bounds_of(is_rare)[words.bounds]
@@ -256,28 +268,28 @@ class ClassModel:
             rare = structs(place=in_path, word=words.vocabulary.take(words.ids[at]))
             return structs(
                 n_words=words.counts,
-                n_frequent=words.sum_per_text(np.sign(counts)),
-                log_counts=words.sum_per_text(np.log10(counts + 1)),
+                n_frequent=words.sum_per_text(np.sign(log_counts)),
+                log_counts=words.sum_per_text(log_counts),
                 path=pa.array([piece.tobytes() for piece in np.split(path, starts[1:])]),
                 rare=lists(rare_bounds, rare),
             )
 
         partial = map_texts(score, "text", _PARTIAL_SCORE)
         scored = docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*")
-        return _store_numbered(scored, "partial-scores")
+        return store_numbered(scored, "partial-scores", "row")
 
     def _log_steps(self) -> Column:
         """The sum of the steps along `path`, once the words in `found` have their own classes."""
-        classes, steps = self.classes, self.steps
+        class_type, steps = self.by_ending.dtype, self.steps
 
         @F.arrow_udf("double")
         def walk(paths: pa.Array, found: pa.Array) -> pa.Array:
             data, bounds = contents(paths)
-            path = np.frombuffer(data, classes.value.dtype)
+            path = np.frombuffer(data, class_type)
             starts, own = bounds[:-1] // path.itemsize, found.flatten().to_numpy()
             path = np.insert(path, len(path), BOUNDARY)
             at = np.repeat(starts, found.value_lengths().to_numpy()) + (own >> 32)
-            path[at] = classes.value[own & 0xFFFFFFFF]
+            path[at] = own & 0xFFFFFFFF
             return pa.array(np.add.reduceat(steps[path[:-1], path[1:]], starts))
 
         return walk("path", "found")
@@ -289,11 +301,10 @@ class ClassModel:
         add-one word model, to compare with. A null or empty text is only its end token. Other
         columns are ignored.
         """
-        log_count = F.rint(F.log10(F.col("n") + 1) * _FIXED_POINT).cast("bigint")
-        sums = F.count("*").alias("n_rare"), F.sum(log_count).alias("log_rare")
-        scored = _look_up_rare(self._partial_scores(docs), self.vocabulary, *sums)
+        sums = F.count("*").alias("n_rare"), F.sum("log_count").alias("log_rare")
+        scored = _look_up_rare(self._partial_scores(docs), self.vocabulary, "class", *sums)
         n_tokens = F.col("n_words") + 1
-        log_counts = F.col("log_counts") + F.col("log_rare") / _FIXED_POINT
+        log_counts = (F.col("log_counts") + F.col("log_rare")) / _FIXED_POINT
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         unigram_score = log_counts + math.log10(self.n_texts + 1) - n_tokens * log_total
         score = F.col("log_steps") + log_counts

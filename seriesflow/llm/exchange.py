@@ -1,76 +1,35 @@
 """Exchange clustering of words into the classes of a bigram model.
 
 The aim is the likelihood of Brown's class model: with F(x) = x log x, the sum of F over the class
-bigram counts, less its sums over their row and column totals. Each word in turn moves to the class
-that raises this most. As in Uszkoreit and Brants (2008), tasks do so side by side for their own
-words, against a copy of the class counts, and only some words may move in each pass.
+bigram counts, less its sums over their row and column totals. A word moves to the class that raises
+this most. As in Uszkoreit and Brants (2008), many words do so side by side against the same class
+counts: those with even numbers in one step, and those with odd numbers in the next. A move thus
+depends on the word alone, not on the block or the task that it lies in.
 
-The bigrams stay in a stored table, in blocks whose number grows with the corpus. Only the classes
-are broadcast, at one byte a word for up to 256 classes.
+The bigrams and the classes are stored tables with a row per block; see `bigram_blocks`. The classes
+of a bounded number of words are broadcast, and any others reach the blocks by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.batches import run_starts
+from seriesflow.llm.batches import bounds_of, lists
+from seriesflow.llm.bigram_blocks import SIDES, Blocks, rows_in, unpacked_counts
 from seriesflow.llm.frames import store
 
 # The unit that marks the boundary between texts. It stays alone in the class of the same number.
 BOUNDARY = 0
-MIN_BLOCKS = 128
-BLOCK_TOKENS = 1 << 20
-# A block's first units are frequent enough to shift the class counts, so they move one at a time.
-# All others are weighed by the same rule, a batch at a time.
-N_LEADING = 32
 BATCH_UNITS = 4_096
-# Unit u is row u // n_blocks of block u % n_blocks. Each side counts keys `row << 32 | neighbour`.
-BLOCK = "block int, after binary, before binary"
-_SIDES = ("after", "before")
-
-_Counts = tuple[np.ndarray, np.ndarray]
-
-
-def packed(numbers: np.ndarray) -> bytes:
-    """Integers, compressed with their bytes of equal weight side by side."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unpacked(data: pa.BinaryScalar) -> np.ndarray:
-    """The integers that were `packed`."""
-    planes = np.frombuffer(zstandard.decompress(data.as_py()), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).view("<i8").ravel()
-
-
-def _packed_counts(keys: np.ndarray, n: np.ndarray) -> bytes:
-    return packed(np.concatenate([keys[:1], np.diff(keys), n]))
-
-
-def _unpacked_counts(data: pa.BinaryScalar) -> _Counts:
-    steps, n = unpacked(data).reshape(2, -1)
-    return steps.cumsum(), n
-
-
-def _summed(parts: list[_Counts]) -> _Counts:
-    keys, n = map(np.concatenate, zip(*parts))
-    order = keys.argsort(kind="stable")
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[starts]], np.add.reduceat(n[order], starts)
-
-
-def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    """The rows of these batches, without copying their values."""
-    for batch in batches:
-        yield from batch.to_struct_array()
+# Two bytes each.
+N_BROADCAST_UNITS = 32_000_000
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -87,100 +46,13 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return float(_x_log_x(pairs).sum() - _x_log_x(totals).sum())
 
 
-def blocks_for(n_tokens: int) -> int:
-    """The number of blocks for a corpus of this size."""
-    return max(MIN_BLOCKS, n_tokens // BLOCK_TOKENS)
-
-
-def count_bigrams(path: np.ndarray, n_blocks: int) -> pa.RecordBatch:
-    """All bigrams of a sequence of units, as a `BLOCK` row for each block that has any."""
-    rows, blocks = np.divmod(path, n_blocks)
-    n_rows = rows.max() + 1
-    own = (blocks * n_rows + rows) << 32
-    firsts = np.arange(n_blocks + 1) * n_rows << 32
-    used = np.flatnonzero(np.bincount(blocks))
-
-    def pieces(pairs: np.ndarray) -> list[bytes]:
-        keys, n = np.unique(pairs, return_counts=True)
-        cuts = keys.searchsorted(firsts)
-        spans = zip(firsts[used], map(slice, cuts[used], cuts[used + 1]))
-        return [_packed_counts(keys[span] - first, n[span]) for first, span in spans]
-
-    after, before = pieces(own[:-1] | path[1:]), pieces(own[1:] | path[:-1])
-    return pa.record_batch({"block": used.astype(np.int32), "after": after, "before": before})
-
-
-def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the rows of each block as they come, so that memory follows its distinct bigrams."""
-    for block, rows in groupby(rows_in(batches), lambda row: row["block"].as_py()):
-        sides, waiting = {side: [] for side in _SIDES}, dict.fromkeys(_SIDES, 0)
-        for row in rows:
-            for side, parts in sides.items():
-                parts.append(_unpacked_counts(row[side]))
-                waiting[side] += len(parts[-1][0])
-                if waiting[side] > max(BLOCK_TOKENS, len(parts[0][0])):
-                    parts[:], waiting[side] = [_summed(parts)], 0
-        merged = {side: [_packed_counts(*_summed(parts))] for side, parts in sides.items()}
-        yield pa.record_batch({"block": pa.array([block], pa.int32()), **merged})
-
-
-def _class_contexts(
-    counted: pa.BinaryScalar, units: np.ndarray, classes: np.ndarray, n_classes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For one side of a block's units: the counts of classes beside each, and their self-pairs."""
-    keys, n = _unpacked_counts(counted)
-    row, other = keys >> 32, keys & 0xFFFFFFFF
-    counts = np.bincount(row * n_classes + classes[other], n, len(units) * n_classes)
-    is_doubled = units[row] == other
-    doubled = np.bincount(row[is_doubled], n[is_doubled], len(units))
-    return counts.reshape(-1, n_classes), doubled
-
-
-def _class_pairs(blocks: DataFrame, n_blocks: int, shared: Broadcast, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, pairs = shared.value, np.zeros((n_classes, n_classes))
-        for row in rows_in(batches):
-            units = np.arange(row["block"].as_py(), len(classes), n_blocks)
-            counts, _ = _class_contexts(row["after"], units, classes, n_classes)
-            np.add.at(pairs, classes[units], counts)
-        yield pa.record_batch({"n": pairs.ravel()})
-
-    per_task = blocks.drop("before").mapInArrow(count, "n double").toArrow()["n"].to_numpy()
-    return per_task.reshape(-1, n_classes, n_classes).sum(axis=0)
-
-
-def move_word(pairs: np.ndarray, old: int, contexts: np.ndarray, doubled: float) -> int:
-    """Move a word from class `old` to its best class, which is returned, and update `pairs`.
-
-    `contexts` counts the classes after and before the word; `doubled` how often it follows itself.
-    """
-    if old == BOUNDARY:
-        return old
-    after, before = contexts.copy()
-    after[old] -= doubled
-    before[old] -= doubled
-
-    def add(target: int, sign: int) -> None:
-        pairs[target] += sign * after
-        pairs[:, target] += sign * before
-        pairs[target, target] += sign * doubled
-
-    add(old, -1)
-    own = pairs.diagonal()
-    gains = _rise(pairs, after).sum(axis=1) + _rise(pairs.T, before).sum(axis=1)
-    gains += _rise(own, after + before + doubled) - _rise(own, after) - _rise(own, before)
-    gains -= _rise(pairs.sum(axis=1) + before, contexts[0].sum())
-    gains -= _rise(pairs.sum(axis=0) + after, contexts[1].sum())
-    gains[BOUNDARY] = -np.inf
-    new = int(gains.argmax()) if gains.max() > gains[old] + 1e-6 else old
-    add(new, 1)
-    return new
-
-
 def best_classes(
     pairs: np.ndarray, old: np.ndarray, contexts: np.ndarray, doubled: np.ndarray
 ) -> np.ndarray:
-    """The class that `move_word` would give each of many words, were it the only one to move."""
+    """The class of highest likelihood for each of many words, were it the only one to move.
+
+    `contexts` counts the classes after and before each word; `doubled` how often it follows itself.
+    """
     at_old = np.arange(len(old)), old
     after, before = contexts[:, 0].copy(), contexts[:, 1].copy()
     after[at_old] -= doubled
@@ -208,53 +80,160 @@ def best_classes(
     return np.where(moves, gains.argmax(axis=1), old)
 
 
-def _exchanged(
-    blocks: DataFrame, n_blocks: int, shared: Broadcast, pairs: np.ndarray
-) -> np.ndarray:
-    """The classes after every unit of these blocks has moved to its best."""
-
-    def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = shared.value
+@dataclass(frozen=True)
+class _View:
+    """One block as a task sees it, with the class of each unit that it mentions."""
+
+    row: pa.StructScalar
+    units: np.ndarray
+    near: np.ndarray
+
+    def classes_of(self, units: np.ndarray) -> np.ndarray:
+        classes, is_far = self.near.take(units, mode="clip"), units >= len(self.near)
+        if is_far.any():
+            far_units, far_classes = (part.to_numpy() for part in self.row["far"].values.flatten())
+            classes[is_far] = far_classes[far_units.searchsorted(units[is_far])]
+        return classes
+
+    def contexts(self, side: str, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of the classes on one side of each unit, and of its pairs with itself."""
+        keys, n = unpacked_counts(self.row[side])
+        row, other = keys >> 32, keys & 0xFFFFFFFF
+        cells = row * n_classes + self.classes_of(other)
+        is_doubled = self.units[row] == other
+        doubled = np.bincount(row[is_doubled], n[is_doubled], len(self.units))
+        return np.bincount(cells, n, len(self.units) * n_classes).reshape(-1, n_classes), doubled
+
+
+def _views(
+    batches: Iterator[pa.RecordBatch], layout: Blocks, near: Broadcast[np.ndarray]
+) -> Iterator[_View]:
+    for row in rows_in(batches):
+        yield _View(row, layout.units_of(row["block"].as_py()), near.value)
+
+
+@dataclass(frozen=True)
+class Assignment:
+    """The stored `classes` of the units of each `block`, and the class bigram counts `pairs`."""
+
+    layout: Blocks
+    classes: DataFrame
+    pairs: np.ndarray
+
+    def per_unit(self) -> DataFrame:
+        """Each `unit` with its `class`."""
+        return _per_unit(self.classes, self.layout)
+
+
+def _per_unit(classes: DataFrame, layout: Blocks) -> DataFrame:
+    rows = classes.select("block", F.posexplode("classes").alias("row", "class"))
+    unit = F.col("row").cast("bigint") * layout.n_blocks + F.col("block")
+    return rows.select(unit.alias("unit"), "class")
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    """The stored `bigrams`, and the `far` units that each block mentions beyond the near ones."""
+
+    bigrams: DataFrame
+    layout: Blocks
+    n_classes: int
+    n_near: int
+    far: DataFrame | None
+
+    def start(self, seeds: Sequence[int]) -> DataFrame:
+        """The boundary and the `seeds` in classes of their own, and all others in the last."""
+        layout, alone = self.layout, F.lit([BOUNDARY, *seeds]).cast("array<bigint>")
+        units = F.sequence("block", F.lit(layout.n_units - 1), F.lit(layout.n_blocks))
+        places = F.transform(units, lambda unit: F.array_position(alone, unit) - 1)
+        classes = F.transform(places, lambda place: F.pmod(place, self.n_classes))
+        blocks = self.bigrams.sparkSession.range(min(layout.n_blocks, layout.n_units)).toDF("block")
+        return store(blocks.withColumn("classes", classes.cast("array<smallint>")), "classes")
+
+    def share(self, classes: DataFrame) -> tuple[DataFrame, Broadcast[np.ndarray]]:
+        """The bigrams with the classes of their `far` units, and those of the near ones."""
+        n_blocks, near = self.layout.n_blocks, np.zeros(self.n_near, np.int16)
+        n_rows = F.ceil((self.n_near - F.col("block")) / n_blocks).cast("int")
+        heads = classes.where(n_rows > 0).withColumn("classes", F.slice("classes", 1, n_rows))
+        for row in rows_in(heads.toArrow().to_batches()):
+            near[row["block"].as_py() :: n_blocks] = row["classes"].values
+        blocks = self.bigrams
+        if self.far is not None:
+            found = self.far.join(_per_unit(classes, self.layout), "unit").groupBy("block")
+            far = found.agg(F.sort_array(F.collect_list(F.struct("unit", "class"))).alias("far"))
+            blocks = blocks.join(store(far, "far-classes"), "block", "left")
+        return blocks, classes.sparkSession.sparkContext.broadcast(near)
+
+    def class_pairs(self, blocks: DataFrame, near: Broadcast[np.ndarray]) -> np.ndarray:
+        layout, n_classes = self.layout, self.n_classes
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = np.zeros((n_classes, n_classes))
+            for view in _views(batches, layout, near):
+                np.add.at(pairs, view.classes_of(view.units), view.contexts("after", n_classes)[0])
+            yield pa.record_batch({"cell": np.arange(pairs.size), "n": pairs.ravel()})
+
+        counted = blocks.drop("before").mapInArrow(count, "cell bigint, n double")
+        summed = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
+        return summed["n"].to_numpy().reshape(n_classes, n_classes)
+
+    def moved(self, blocks: DataFrame, near: Broadcast[np.ndarray], pairs: np.ndarray) -> DataFrame:
+        """The classes of these blocks after each of their units has moved to its best."""
+        layout = self.layout
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for view in _views(batches, layout, near):
+                (after, doubled), (before, _) = (view.contexts(side, len(pairs)) for side in SIDES)
+                own, counts = view.classes_of(view.units), np.stack([after, before], axis=1)
+                for start in range(0, len(own), BATCH_UNITS):
+                    at = slice(start, start + BATCH_UNITS)
+                    own[at] = best_classes(pairs, own[at], counts[at], doubled[at])
+                classes = lists(bounds_of([len(own)]), own)
+                yield pa.record_batch({"block": view.units[:1], "classes": classes})
+
+        return blocks.mapInArrow(move, "block bigint, classes array<smallint>")
+
+
+def _far_units(bigrams: DataFrame, layout: Blocks, n_near: int) -> DataFrame:
+    def mentioned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_in(batches):
-            units = np.arange(row["block"].as_py(), len(classes), n_blocks)
-            after, doubled = _class_contexts(row["after"], units, classes, len(pairs))
-            before, _ = _class_contexts(row["before"], units, classes, len(pairs))
-            own, counts, local = classes[units], np.stack([after, before], axis=1), pairs.copy()
-            for at in np.flatnonzero(after[:N_LEADING].any(axis=1)):
-                own[at] = move_word(local, own[at], counts[at], doubled[at])
-            for start in range(N_LEADING, len(units), BATCH_UNITS):
-                at = slice(start, start + BATCH_UNITS)
-                own[at] = best_classes(local, own[at], counts[at], doubled[at])
-            yield pa.record_batch({"block": units[:1], "classes": [own.tobytes()]})
-
-    moved = shared.value.copy()
-    for block, own in blocks.mapInArrow(exchange, "block bigint, classes binary").collect():
-        moved[block::n_blocks] = np.frombuffer(own, moved.dtype)
-    return moved
+            own = layout.units_of(row["block"].as_py())
+            others = [unpacked_counts(row[side])[0] & 0xFFFFFFFF for side in SIDES]
+            units = np.unique(np.concatenate([own, *others]))
+            far = units[units >= n_near]
+            yield pa.record_batch({"block": np.full(len(far), own[0]), "unit": far})
 
+    return store(bigrams.mapInArrow(mentioned, "block bigint, unit bigint"), "far-units")
 
-def cluster(
-    bigrams: DataFrame, n_blocks: int, n_units: int, n_classes: int, n_passes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the class bigram counts, from the best of `n_passes` passes.
 
-    `bigrams` has the rows of `count_bigrams`. Units are numbered roughly by falling frequency. The
-    first start in classes of their own, and all others in the last.
+def cluster(
+    bigrams: DataFrame,
+    layout: Blocks,
+    seeds: Sequence[int],
+    n_classes: int,
+    tolerance: float,
+    n_broadcast_units: int = N_BROADCAST_UNITS,
+) -> Assignment:
+    """The best assignment found for the stored `bigrams`, starting from `n_classes - 2` seeds.
+
+    It stops once moving both halves of the units has raised the natural logarithm of the likelihood
+    by no more than `tolerance` per token. As the likelihood has a maximum, that always happens.
     """
-    by_block = bigrams.repartition(n_blocks // 4, "block").sortWithinPartitions("block")
-    blocks = store(by_block.mapInArrow(_merge_blocks, BLOCK), "bigrams")
-    context = blocks.sparkSession.sparkContext
-    classes = np.full(n_units, n_classes - 1, np.min_scalar_type(n_classes - 1))
-    classes[:n_classes] = np.arange(min(n_classes, n_units))
-    shared = context.broadcast(classes)
-    tried = [(classes, _class_pairs(blocks, n_blocks, shared, n_classes))]
-    for turn in range(n_passes):
-        moving = blocks.where(F.col("block") % 2 == turn % 2)
-        classes = _exchanged(moving, n_blocks, shared, tried[-1][1])
-        if turn and all(np.array_equal(classes, earlier) for earlier, _ in tried[-2:]):
-            break
-        shared.unpersist()
-        shared = context.broadcast(classes)
-        tried.append((classes, _class_pairs(blocks, n_blocks, shared, n_classes)))
-    shared.unpersist()
-    return max(tried, key=lambda result: log_likelihood(result[1]))
+    n_near = max(min(layout.n_units, n_broadcast_units), 1)
+    far = _far_units(bigrams, layout, n_near) if n_near < layout.n_units else None
+    exchange = _Exchange(bigrams, layout, n_classes, n_near, far)
+    classes, tried, likelihoods = exchange.start(seeds), [], []
+    while True:
+        blocks, near = exchange.share(classes)
+        pairs = exchange.class_pairs(blocks, near)
+        tried.append(Assignment(layout, classes, pairs))
+        likelihoods.append(log_likelihood(pairs))
+        if len(tried) > 2 and likelihoods[-1] - likelihoods[-3] <= tolerance * pairs.sum():
+            near.unpersist()
+            return tried[np.argmax(likelihoods)]
+        is_moving = F.col("block") % 2 == len(tried) % 2
+        moved = exchange.moved(blocks.where(is_moving), near, pairs)
+        updated = classes.join(moved.toDF("block", "moved"), "block", "left")
+        classes = updated.select("block", F.coalesce("moved", "classes").alias("classes"))
+        classes = store(classes, "classes")
+        near.unpersist()

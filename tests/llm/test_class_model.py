@@ -9,11 +9,12 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from seriesflow.llm import exchange
+from seriesflow.llm import bigram_blocks
 from seriesflow.llm.class_model import ClassModel
-from seriesflow.llm.exchange import best_classes, log_likelihood, move_word
+from seriesflow.llm.exchange import best_classes, log_likelihood
 from seriesflow.llm.queries import language_model_scores
 from tests.comparison import assert_rows
 from tests.llm.corpus import frame, read_rows, words_of
@@ -88,20 +89,38 @@ def test_parts_of_speech_get_their_own_classes(spark, model):
     assert 10 * forwards.perplexity < backwards.perplexity
 
 
-def test_a_word_moves_to_the_class_of_highest_likelihood():
-    chance = np.random.default_rng(0)
-    bigrams, classes = chance.integers(0, 9, (15, 15)) ** 2, np.append(0, chance.integers(1, 5, 14))
+@pytest.mark.parametrize(("n_words", "n_classes", "density"), [(15, 5, 1), (60, 7, 0.2)])
+def test_each_word_moves_to_the_class_of_highest_likelihood(n_words, n_classes, density):
+    chance, shape = np.random.default_rng(0), (n_words, n_words)
+    bigrams = chance.integers(0, 9, shape) ** 2 * (chance.random(shape) < density)
+    classes = np.append(0, chance.integers(1, n_classes, n_words - 1))
 
     def pairs_with(word, target):
-        members = np.eye(5)[np.where(np.arange(15) == word, target, classes)]
+        members = np.eye(n_classes)[np.where(np.arange(n_words) == word, target, classes)]
         return members.T @ bigrams @ members
 
-    for word in range(1, 15):
-        pairs = pairs_with(word, classes[word])
-        contexts = np.stack([bigrams[word], bigrams[:, word]]) @ np.eye(5)[classes]
-        best = max(range(1, 5), key=lambda target: log_likelihood(pairs_with(word, target)))
-        classes[word] = move_word(pairs, classes[word], contexts, bigrams[word, word])
-        assert classes[word] == best and np.array_equal(pairs, pairs_with(word, best))
+    def best(word):
+        return max(range(1, n_classes), key=lambda to: log_likelihood(pairs_with(word, to)))
+
+    contexts = np.stack([bigrams, bigrams.T], axis=1) @ np.eye(n_classes)[classes]
+    moved = best_classes(pairs_with(0, 0), classes, contexts, bigrams.diagonal())
+    assert moved.tolist() == [0, *map(best, range(1, n_words))]
+
+
+def test_neither_blocks_nor_broadcast_bounds_change_a_score(spark, sample_dir):
+    docs = frame(spark, "documents", read_rows(sample_dir, "documents")[:60])
+
+    def scores(plan):
+        return sorted(ClassModel.fit(docs, 12, tolerance=0.05, **plan).score(docs).collect())
+
+    plans = [
+        {"n_blocks": 128},
+        {"n_blocks": 129, "n_broadcast_words": 50},
+        {"n_blocks": 1_000},
+        {"n_blocks": 5, "n_broadcast_units": 700},
+    ]
+    first, *others = map(scores, plans)
+    assert all(other == first for other in others)
 
 
 @pytest.mark.parametrize("options", [{}, {"n_broadcast_words": 100}])
@@ -112,21 +131,21 @@ def test_words_of_any_rank_are_classed_by_their_own_contexts(spark, options):
     assert not set(model.classes_of(nouns[::20])) & set(model.classes_of(verbs[::20]))
 
 
-def test_a_batch_of_words_moves_as_each_would_alone():
-    chance = np.random.default_rng(1)
-    bigrams = chance.integers(0, 9, (60, 60)) ** 2 * (chance.random((60, 60)) < 0.2)
-    classes = np.append(0, chance.integers(1, 7, 59))
-    members = np.eye(7)[classes]
-    pairs = members.T @ bigrams @ members
-    words = classes, np.stack([bigrams, bigrams.T], axis=1) @ members, bigrams.diagonal()
-    alone = [move_word(pairs.copy(), *word) for word in zip(*words)]
-    assert best_classes(pairs, *words).tolist() == alone
-
+@pytest.mark.parametrize("n_blocks", [2, 40])
+def test_dealing_in_several_steps_keeps_every_bigram(spark, monkeypatch, n_blocks):
+    monkeypatch.setattr(bigram_blocks, "BLOCK_TOKENS", 50)
+    monkeypatch.setattr(bigram_blocks, "FAN_OUT", 4)
+    paths = np.random.default_rng(2).integers(0, 90, (20, 400))
+    layout = bigram_blocks.Blocks.plan(90, paths.size, n_blocks)
+    counted = pa.Table.from_batches(bigram_blocks.count_bigrams(p, layout.steps[0]) for p in paths)
+    assert len(counted) <= 4 * len(paths)
 
-def test_merging_a_block_in_several_steps_keeps_every_bigram(monkeypatch):
-    monkeypatch.setattr(exchange, "BLOCK_TOKENS", 50)
-    paths = np.random.default_rng(2).integers(0, 12, (20, 40))
-    (block,) = exchange._merge_blocks(exchange.count_bigrams(path, 1) for path in paths)
+    blocks = bigram_blocks.summed_blocks(spark.createDataFrame(counted), layout).toArrow()
+    assert sorted(blocks["block"].to_pylist()) == list(range(layout.n_blocks))
     for side, walked in ("after", paths), ("before", paths[:, ::-1]):
-        expected = Counter(a << 32 | b for path in walked for a, b in pairwise(path))
-        assert dict(zip(*exchange._unpacked_counts(block[side][0]))) == expected
+        found = {
+            (layout.units_of(block.as_py())[key >> 32], key & 0xFFFFFFFF): n
+            for block, packed in zip(blocks["block"], blocks[side])
+            for key, n in zip(*bigram_blocks.unpacked_counts(packed))
+        }
+        assert found == Counter(pair for path in walked for pair in pairwise(path))
