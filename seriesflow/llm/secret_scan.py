@@ -2,7 +2,8 @@
 
 Known formats are found by pattern. Beyond those, every long run of a character class is a
 candidate. A window slides over it, and it is a secret if the Shannon entropy of any window reaches
-the threshold of its class, unless the allow-list explains it.
+the threshold of its class, unless the allow-list explains it. Windows that touch a placeholder do
+not count, but the rest of its run does.
 
 Offsets count code points from 0, and ends are exclusive.
 """
@@ -10,6 +11,7 @@ Offsets count code points from 0, and ends are exclusive.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -63,12 +65,16 @@ CHARACTER_CLASSES = (
     CharacterClass("lower_entropy", "a-z0-9", window=20, min_bits=3.5, is_fallback=True),
     CharacterClass("upper_entropy", "A-Z0-9", window=20, min_bits=3.5, is_fallback=True),
 )
-# Harmless strings that look random: words and paths, numbers, UUIDs, placeholders and alphabets.
+# Harmless strings that look random: words and paths, numbers, UUIDs and keys from manuals.
 ALLOW_LIST = (
     r"\A(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z0-9])|[0-9]++(?![A-Za-z])|[+/_-])++\z",
     r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",
-    r"(?i)example|sample|placeholder|changeme|abcdefgh|01234567",
+    r"EXAMPLE(?:KEY)?\z",
 )
+# Words and alphabets that mark the letters and digits around them as a placeholder.
+PLACEHOLDERS = ("example", "sample", "placeholder", "changeme", "abcdefgh", "01234567")
+# A long run is scanned in stretches of so many windows, and only until one reaches the threshold.
+STRETCH_WINDOWS = 64
 
 
 def _running_sums(values: Column) -> Column:
@@ -165,24 +171,41 @@ def _format_spans(text: Column, known: Format, rank: int) -> Column:
     return _spans(text, known.pattern, known.kind, rank, is_secret)
 
 
+def _run_entropy(run: Column, window: int, enough: float, placeholders: Sequence[str]) -> Column:
+    """The peak entropy of a run beside its placeholders, or any value of at least `enough`."""
+    if placeholders:
+        marks = "|".join(map(re.escape, placeholders))
+        run = F.regexp_replace(run, f"(?i)(?<![a-z0-9])(?=[a-z0-9]*?(?:{marks}))[a-z0-9]++", " ")
+    stretch = rf"(?=(\S{{{window},{window + STRETCH_WINDOWS - 1}}}))\S{{1,{STRETCH_WINDOWS}}}"
+
+    def go_on(peak: Column, value: Column) -> Column:
+        higher = F.greatest(peak, F.round(peak_entropy(value, window), 9))
+        return F.when(peak >= enough, peak).otherwise(higher)
+
+    return F.aggregate(F.regexp_extract_all(run, F.lit(stretch), 1), F.lit(-1.0), go_on)
+
+
 def _entropy_spans(
     text: Column,
     of: CharacterClass,
     earlier: Sequence[CharacterClass],
     rank: int,
     allow_list: Sequence[str],
+    placeholders: Sequence[str],
 ) -> Column:
+    rivals = [other for other in earlier if of.is_fallback and other.window == of.window]
+    enough = max(known.min_bits for known in [of, *rivals])
+
     def is_secret(candidate: Column) -> Column:
         def is_found(bits: Column) -> Column:
             is_taken = any_of(
                 (bits >= other.min_bits) & ~candidate.rlike(f"[^{other.characters}]")
-                for other in earlier
-                if of.is_fallback and other.window == of.window
+                for other in rivals
             )
             return (bits >= of.min_bits) & ~is_taken
 
         is_allowed = any_of(candidate.rlike(allowed) for allowed in allow_list)
-        return ~is_allowed & let(F.round(peak_entropy(candidate, of.window), 9), is_found)
+        return ~is_allowed & let(_run_entropy(candidate, of.window, enough, placeholders), is_found)
 
     run = f"(?<![{of.characters}])[{of.characters}]{{{of.window},}}"
     return _spans(text, run, of.kind, rank, is_secret)
@@ -193,16 +216,19 @@ def find_secrets(
     formats: Sequence[Format] = FORMATS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    placeholders: Sequence[str] = PLACEHOLDERS,
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each secret in `text`; none if it is null.
 
     They are sorted by start and then by the order of `formats` and `classes`, and those of
-    different kinds may overlap. The patterns of `allow_list` never suppress a known format.
+    different kinds may overlap. A pattern of `allow_list` clears a whole run, and a word of
+    `placeholders` only the letters and digits joined to it. Neither suppresses a known format.
+    A very long text is scanned to its end, in linear time.
     """
     text = or_empty("text")
     found = [_format_spans(text, known, rank) for rank, known in enumerate(formats)]
     found += [
-        _entropy_spans(text, of, classes[:place], len(formats) + place, allow_list)
+        _entropy_spans(text, of, classes[:place], len(formats) + place, allow_list, placeholders)
         for place, of in enumerate(classes)
     ]
     secrets = F.transform(
