@@ -105,16 +105,15 @@ def distinct_sets(summarized: DataFrame) -> DataFrame:
 
 def _screened(summarized: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets whose heads share enough. Only sums cross the shuffles, so no n-gram is hot."""
-    heads = summarized.select(F.col("row").alias("node"), "head").join(sets, "node", "semi")
+    # An n-gram is in one set alone if it has as many rows as the set of its first row.
     lone = (
-        heads.select("node", F.explode("head").alias("gram"))
+        summarized.select("row", F.explode("head").alias("gram"))
         .groupBy("gram")
-        .agg(F.min("node").alias("node"), F.count("*").alias("frequency"))
-        .where("frequency = 1")
-        .groupBy("node")
+        .agg(F.min("row").alias("node"), F.count("*").alias("n_rows"))
+        .groupBy("node", "n_rows")
         .agg(F.count("*").alias("n_lone"))
     )
-    passing = sets.join(lone, "node", "left").where("coalesce(n_lone, 0) <= max_lone")
+    passing = sets.join(lone, ["node", "n_rows"], "left").where("coalesce(n_lone, 0) <= max_lone")
     return store(passing.select("node", "size", "origin"), "screened-sets")
 
 
@@ -123,9 +122,10 @@ def ordered_sets(
 ) -> DataFrame:
     """Each `node` that can have a partner: its `size`, shared `grams` and their `frequencies`.
 
-    Both lists are sorted by frequency and then by n-gram. The result is stored.
+    Both lists are sorted by frequency and then by n-gram. The result is stored. All sides of the
+    joins here grow with the corpus, so none is broadcast, and the plan is the same at every size.
     """
-    screened = _screened(summarized, sets)
+    screened = _screened(summarized, sets).hint("merge")
     texts = docs.select(_origin(), "text").join(screened, "origin").select("node", "text")
     grams = map_texts(partial(shingle_lists, size=resemblance.n_words), "text", "array<bigint>")
     whole = store(texts.dropDuplicates(["node"]).select("node", grams.alias("grams")), "whole-sets")
@@ -133,7 +133,7 @@ def ordered_sets(
     postings = whole.select("node", F.explode("grams").alias("gram"))
     counted = postings.groupBy("gram").agg(F.count("*").alias("frequency"))
     # With both sides stored, adaptive execution can split the postings of a common n-gram.
-    shared = store(counted.where("frequency > 1"), "shared-grams")
+    shared = store(counted.where("frequency > 1"), "shared-grams").hint("merge")
     ordered = (
         postings.join(shared, "gram")
         .repartition("node")
