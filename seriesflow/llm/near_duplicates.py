@@ -6,7 +6,8 @@
    ones. So only that prefix of short lists is merged, which leaves out common phrases.
 4. Merging a list counts a pair's collisions from the signatures, without walking the skipped lists,
    and skips postings that are already connected. Pairs at the match threshold form neighbourhoods.
-5. Within a neighbourhood, links are confirmed on the full sets.
+5. Sets with too many shingles that no other of their neighbourhood has are ruled out exactly, such
+   as pages that share only a template. The links of the others are confirmed on the full sets.
 
 Neither a list nor a neighbourhood is ever expanded into pairs or held by one task; see `tiles`.
 """
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from seriesflow.llm import minhash
 from seriesflow.llm.batches import bounds_of, contents, map_texts, run_starts
 from seriesflow.llm.components import connected_components
-from seriesflow.llm.frames import free_name, store
+from seriesflow.llm.frames import free_name, join_salted, store
 from seriesflow.llm.tiles import spanning_links
 
 # Comparing a set costs at least as much as this many shingles do.
@@ -95,6 +96,8 @@ def _prefixes(sets: DataFrame, min_matches: int) -> DataFrame:
     """The sets with the shared lists of their `prefix`, if any, and those lists' total length."""
     postings = sets.select("key", F.explode("signature").alias("entry"))
     shared = postings.groupBy("entry").agg(F.count("*").alias("length")).where("length > 1")
+    # With the lengths stored, adaptive execution can split the list of a common phrase.
+    shared = store(shared, "list-lengths").hint("merge")
     prefix = F.slice("lists", 1, F.size("lists") - (min_matches - 1))
     total = F.aggregate("prefix.length", F.lit(0).cast("bigint"), lambda a, b: a + b)
     return (
@@ -128,19 +131,39 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return grouped.select("doc_id", "group", "centrality")
 
 
+def _sharing_enough(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The stored `members` that share the threshold's part of their shingles within their group."""
+    lone = (
+        members.select("node", "group", F.explode("payload").alias("shingle"))
+        .groupBy(F.col("shingle").bitwiseXOR(F.col("group")))
+        .agg(F.min("node").alias("node"), F.count("*").alias("n_sets"))
+        .where("n_sets = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_lone"))
+    )
+    # Rows that share an id are counted together, so none of them is ruled out.
+    sizes = members.groupBy("node").agg(F.max("size").alias("size"), F.count("*").alias("n_rows"))
+    shared, size = F.col("size") - F.col("n_lone"), F.col("size")
+    is_hopeless = shared * threshold.denominator < size * threshold.numerator
+    hopeless = lone.join(sizes, "node").where(is_hopeless & (F.col("n_rows") == 1))
+    return members.join(store(hopeless.select("node"), "hopeless-sets"), "node", "anti")
+
+
 def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = partial(minhash.shingle_lists, size=similarity.shingle_words)
     members = (
         docs.join(candidates, "doc_id")
         .distinct()
         .withColumn("payload", map_texts(shingles, "text", "array<bigint>"))
-        .withColumn("weight", F.greatest(F.size("payload"), F.lit(MIN_SET_WEIGHT)))
-        .select("group", F.col("doc_id").alias("node"), "centrality", "weight", "payload")
+        .withColumn("size", F.size("payload").cast("bigint"))
+        .withColumn("weight", F.greatest("size", F.lit(MIN_SET_WEIGHT)))
+        .select("group", F.col("doc_id").alias("node"), "centrality", "size", "weight", "payload")
     )
     threshold = Fraction(similarity.threshold).limit_denominator()
     test = partial(_jaccard_test, threshold=threshold)
-    members = store(members, "shingle-sets").withColumn("is_small", F.lit(False))
-    return spanning_links(members, test, similarity.block_shingles)
+    members = _sharing_enough(store(members, "shingle-sets"), threshold)
+    unmeasured = members.withColumn("is_small", F.lit(False))
+    return spanning_links(unmeasured, test, similarity.block_shingles)
 
 
 def _shared_id_links(signed: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -173,7 +196,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     found = connected_components(links.union(_shared_id_links(linkable, firsts)))
     reached = firsts.join(found, "node", "left").select("digest", "node", "component")
     component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "node", "doc_id"))
-    return signed.join(reached, "digest", "left").select(
+    rows = signed.drop("signature", "sketch")
+    return join_salted(rows, store(reached, "reached"), "digest", F.col("doc_id")).select(
         "doc_id",
         "text_hash",
         "n_shingles",
@@ -188,7 +212,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     The component is the smallest id that chains of near copies reach, and only that one is kept.
     Words are split at ASCII white space, with A to Z in lower case. A text without words is linked
     with nothing. So is a row without an id, which is kept and has a null component. Rows that share
-    an id are one document, linked through each of its texts. Other columns are ignored.
+    an id are one document, linked through each of its texts. A very long text is taken whole, and
+    may fill a tile alone. Other columns are ignored.
     """
     return _components(docs, similarity).drop("text_hash")
 

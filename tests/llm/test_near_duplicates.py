@@ -6,9 +6,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriesflow import plain_sql
-from seriesflow.llm import tiles
+from seriesflow.llm import near_duplicates, tiles
 from seriesflow.llm.components import connected_components
 from seriesflow.llm.near_duplicates import Similarity, find_near_duplicates, remove_near_duplicates
 from seriesflow.llm.queries import near_duplicate_components
@@ -93,3 +94,26 @@ def test_settings_are_checked():
     for settings in [{"threshold": 0}, {"shingle_words": 0}, {"n_coordinates": 4}]:
         with pytest.raises(ValueError):
             Similarity(**settings)
+
+
+def test_pages_of_one_template_are_never_compared_in_full(spark, monkeypatch):
+    spanning_links, n_members = near_duplicates.spanning_links, []
+
+    def watched(members, *arguments):
+        n_members.append(members.count())
+        return spanning_links(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", watched)
+    texts = [f"{prose(0, 140, 10**6)} {prose(n, 60, 10**6)}" for n in range(1, 501)]
+    found = find_near_duplicates(frame(spark, "documents", enumerate([*texts, texts[0] + " x"])))
+    assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(500, 0)])
+    assert n_members[0] > 500 and n_members[1] == 2
+
+
+def test_a_large_group_of_exact_copies_is_dealt_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = frame(session, "documents", [(n, "the same few words") for n in range(4_000)])
+    per_task = find_near_duplicates(docs).groupBy(F.spark_partition_id(), "component_id").count()
+    assert per_task.agg(F.max("count")).first()[0] < 1_000
