@@ -121,14 +121,44 @@ def _shard_of(key: Column, cuts: list[int]) -> Column:
     return let(key, search)
 
 
+def _with_spare_shards(groups: DataFrame, cuts: list[int], n_shards: int) -> list[int]:
+    """Add cuts until no shard is empty while another holds several groups.
+
+    The greedy packing may need fewer shards than there are, above all beside one huge group. Each
+    spare one goes to the shard with the most to divide. Keys are hashes, so equal ranges of them
+    hold about equal sizes.
+    """
+    while len(cuts) + 1 < n_shards:
+        shards = groups.groupBy(_shard_of(F.col("key"), cuts)).agg(
+            F.min("key").alias("first"),
+            F.max("key").alias("last"),
+            F.count("*").alias("n_groups"),
+            (F.sum("size") - F.max("size")).alias("divisible"),
+        )
+        n_parts = dict.fromkeys(sorted(shards.collect()), 1)
+        for _ in range(n_shards - len(n_parts)):
+            if divisible := [shard for shard, n in n_parts.items() if n < shard.n_groups]:
+                n_parts[max(divisible, key=lambda shard: shard.divisible / n_parts[shard])] += 1
+        if sum(n_parts.values()) == len(n_parts):
+            break
+        ranges = [
+            shard.first + (shard.last - shard.first + 1) * part // n
+            for shard, n in n_parts.items()
+            for part in range(n)
+        ]
+        filled = groups.groupBy(_shard_of(F.col("key"), ranges)).agg(F.min("key").alias("first"))
+        cuts = sorted(shard.first for shard in filled.collect())[1:]
+    return cuts
+
+
 def assign_shards(
     rows: DataFrame, n_shards: int, size: Column, group: Column, row_id: Column
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its gapless `slot` in that shard, from 0.
 
-    Rows with an equal `group`, null included, get the same shard and neighbouring slots. Shards are
-    filled greedily, so the last ones are smaller, or empty if one group exceeds an even share. A
-    `size` that is null or below 1 counts as 1. Repeated rows each get a slot.
+    Rows with an equal `group`, null included, get the same shard and neighbouring slots. A shard
+    stays empty only if there are too few groups. A `size` that is null or below 1 counts as 1.
+    Repeated rows each get a slot, and a very large row may fill a shard alone.
 
     Slots are numbered bucket by bucket, and a group of many rows is split over buckets by `row_id`.
     """
@@ -139,7 +169,7 @@ def assign_shards(
     narrow = store(rows.select(key.alias("key"), salt.alias("salt"), size.alias("size")), "sizes")
     groups = narrow.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     groups = store(groups, "groups")
-    cuts = minimax_cuts(groups, n_shards)
+    cuts = _with_spare_shards(groups, minimax_cuts(groups, n_shards), n_shards)
 
     # Both broadcast tables have at most a few rows per bucket, whatever the size of `rows`.
     n_rows = narrow.count()

@@ -68,6 +68,7 @@ def test_the_largest_shard_is_minimal(spark, n_shards, n_copies):
     for row in found:
         loads[row.shard] += row.bytes
     assert max(loads.values()) == best_capacity(sizes, min(n_shards, len(sizes)))
+    assert sorted(loads) == list(range(min(n_shards, len(sizes))))
     assert [row.shard for row in found] == sorted(row.shard for row in found)
     assert_gapless(found)
     by_slot = sorted(found, key=lambda row: (row.shard, row.slot))
@@ -82,3 +83,13 @@ def test_runs_are_refined_over_several_levels(spark):
     expected = next(cuts for cuts in attempts if len(cuts) < 6)
     cuts = minimax_cuts(groups, 6, leaf_bits=7)
     assert [next(key for key, _ in ordered if key >= cut) for cut in cuts] == expected
+
+
+def test_spare_shards_are_put_to_use(spark):
+    def sizes(rows, group):
+        placed = assign_shards(rows, 8, F.lit(1), group, F.col("id"))
+        return sorted(n for _, n in placed.groupBy("shard").count().collect())
+
+    assert sizes(spark.range(9), F.col("id")) == [1] * 7 + [2]
+    *others, largest = sizes(spark.range(3_000), F.greatest("id", F.lit(999)))
+    assert largest == 1_000 and len(others) == 7 and max(others) < 2 * 2_000 / 7
