@@ -23,7 +23,6 @@ WINDOW_WORDS = 32
 # zstandard stores a window as it is unless packing pays for the headers, which hides small gains.
 # A run of zeros after the window always pays for them.
 PADDING_WORDS = 4
-DICTIONARY_WORDS = 8192
 # A word is typical of a class if it is so many times more common there, with this G-test statistic.
 MIN_RATIO = 8
 MIN_EVIDENCE = 16
@@ -34,7 +33,7 @@ def _spread(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.empty(0, np.uint64), *texts]), return_counts=True)
 
 
-def _typical(own: tuple, other: tuple) -> bytes:
+def _typical(own: tuple, other: tuple, max_words: int | None) -> bytes:
     """The words of one spread that are much rarer in the other; the best last, where cheapest."""
     (words, here), there = own, np.zeros(len(own[0]))
     _, own_places, other_places = np.intersect1d(words, other[0], True, return_indices=True)
@@ -43,14 +42,17 @@ def _typical(own: tuple, other: tuple) -> bytes:
     evidence = 2 * here * np.log(here / (both * share))
     evidence += 2 * there * np.log(np.maximum(there, 1) / (both * (1 - share)))
     chosen = (evidence >= MIN_EVIDENCE) & (here * (1 - share) >= MIN_RATIO * there * share)
-    best = words[chosen][np.argsort(evidence[chosen], kind="stable")][-DICTIONARY_WORDS:]
+    best = words[chosen][np.argsort(evidence[chosen], kind="stable")][::-1][:max_words][::-1]
     # zstandard finds no match in the first and last bytes of a dictionary.
     return np.pad(best, 1, constant_values=np.iinfo(np.uint64).max).tobytes()
 
 
 def _packed_sizes(windows: np.ndarray, content: bytes) -> np.ndarray:
+    # The tables grow with the dictionary, so that all of it stays within reach.
+    bits = max(17, len(content).bit_length())
+    tables = {"window_log": bits, "hash_log": bits, "chain_log": bits - 1}
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, min_match=7, window_log=17, hash_log=17, chain_log=16
+        strategy=zstandard.STRATEGY_DFAST, min_match=7, **tables
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -66,10 +68,18 @@ class Dictionaries:
     ordinary: bytes
 
     @classmethod
-    def train(cls, toxic: Sequence[np.ndarray], ordinary: Sequence[np.ndarray]) -> Dictionaries:
-        """Train on the distinct word codes of each text. Either class may be empty."""
-        in_toxic, in_ordinary = _spread(toxic), _spread(ordinary)
-        return cls(_typical(in_toxic, in_ordinary), _typical(in_ordinary, in_toxic))
+    def train(
+        cls,
+        toxic: Sequence[np.ndarray],
+        ordinary: Sequence[np.ndarray],
+        max_words: int | None = None,
+    ) -> Dictionaries:
+        """Train on the distinct word codes of each text. Either class may be empty.
+
+        A dictionary keeps all words that are typical of its class, or the best `max_words`.
+        """
+        spreads = _spread(toxic), _spread(ordinary)
+        return cls(_typical(*spreads, max_words), _typical(*reversed(spreads), max_words))
 
     def gains(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the toxic dictionary saves on each window, and the texts' bounds in them.

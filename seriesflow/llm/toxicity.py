@@ -3,7 +3,7 @@
 Every window of a text is compressed with a zstandard dictionary of toxic text and with one of
 ordinary text. A window is flagged if the first saves enough bytes, and the number of flagged
 windows among all gives the score. Both thresholds are calibrated on all labelled documents, each
-measured with dictionaries that have not seen it. No step shuffles the corpus.
+measured with dictionaries that have not seen it. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -113,10 +113,8 @@ def _calibrate(
 ) -> tuple[int, np.ndarray]:
     """The window threshold that predicts the labels best, and the weights that go with it."""
     counts = map_texts(lambda texts: _measure_out_of_fold(texts, folds), "text", "array<bigint>")
-    if labels.count() <= MAX_BROADCAST_LABELS:
-        measured = docs.join(F.broadcast(labels), "doc_id").withColumn("counts", counts)
-    else:
-        measured = docs.select("doc_id", counts.alias("counts")).join(labels, "doc_id")
+    strategy = "broadcast" if labels.count() <= MAX_BROADCAST_LABELS else "merge"
+    measured = docs.join(labels.hint(strategy), "doc_id").withColumn("counts", counts)
 
     # Counts are rounded to half octaves, so the histogram has some thousand cells at any size.
     rounded = F.transform("counts", lambda n: F.round(F.pow(2, F.round(2 * F.log2(n)) / 2)))
@@ -153,12 +151,14 @@ class ToxicityModel:
         labels: DataFrame,
         sample_rows: int = SAMPLE_ROWS,
         sample_bytes: int = SAMPLE_BYTES,
+        dictionary_words: int | None = None,
     ) -> ToxicityModel:
         """Learn from the `text` of those `docs` for whose `doc_id` `labels` gives `toxic`, 0 or 1.
 
         The dictionaries are trained on at most `sample_rows` documents and `sample_bytes` of text
-        of each class; the thresholds on all. Null labels and ids are ignored, and a document with
-        conflicting labels counts as toxic. Without toxic examples, nothing is predicted toxic.
+        of each class, and keep all they learn unless `dictionary_words` bounds them. The thresholds
+        are calibrated on all labelled documents. Null labels and ids are ignored, and a document
+        with conflicting labels counts as toxic. Without toxic examples, nothing is predicted toxic.
         """
         docs = docs.select("doc_id", "text")
         known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
@@ -171,7 +171,7 @@ class ToxicityModel:
                 [words for family, words in texts.items() if family % N_FOLDS != without]
                 for texts in classes
             )
-            return Dictionaries.train(toxic, ordinary)
+            return Dictionaries.train(toxic, ordinary, dictionary_words)
 
         return cls(train(None), *_calibrate(docs, labels, [*map(train, range(N_FOLDS))]))
 
@@ -188,7 +188,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the chance from 0 to 1 that `text` is toxic, `n_windows` and `n_flagged`.
 
-        Only the text counts. A null or empty one scores like any without a flagged window.
+        Only the text counts, so repeated rows score alike. A null or empty one scores like any
+        without a flagged window, and a very long one is compressed window by window to its end.
         """
         return with_fields(docs, self._scored())
 
