@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +22,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run the enclosed actions with another value of a SQL setting."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark free the shuffle files of the enclosed actions as soon as each has ended.
 
     By default they stay until a garbage collection, so a job would need the disk of all its steps
     together instead of that of the largest.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

@@ -87,7 +87,8 @@ class TokenFiles:
 
         A null text is only its end. Null ids come first, and rows that share an id are all written,
         ordered by a hash of their text. Ids take 16 bits if the vocabulary allows, otherwise 32.
-        Other columns are ignored, and no documents give an empty manifest.
+        A very long text stays in one file, even beyond `file_tokens`. Other columns are ignored,
+        and no documents give an empty manifest.
         """
         spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
@@ -96,6 +97,8 @@ class TokenFiles:
         if (target := SharedPath(spark, folder)).children():
             raise FileExistsError(f"{folder} is not empty.")
         target.make_folder()
+        # PyArrow would take a path without a scheme for one on each executor's own disk.
+        folder = target.qualified()
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Spark already runs a task on every core.
@@ -131,7 +134,8 @@ class TokenFiles:
 
         The ids come as little-endian unsigned 32-bit integers. Padding is not counted.
         """
-        folder, files = self.folder, self.manifest().select("file", "start")
+        folder = SharedPath(self.spark, self.folder).qualified()
+        files = self.manifest().select("file", "start")
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
