@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with its `labels` and
 `benchmark`. All stages but the last return rows of `docs` with their columns unchanged. A null text
-counts as empty, null sources form one source, and no documents give no documents.
+counts as empty, null sources form one source, and no documents give no documents. A very long text
+is never cut: it is worked on whole and alone, so a task needs memory of some twenty times its size.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from seriesflow.llm.toxicity import ToxicityModel
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the corpus folder's labelled documents takes for toxic."""
+    """Drop what a model of the corpus folder's labelled documents takes for toxic.
+
+    A score of exactly one half counts as toxic. Repeated rows all stay or all go.
+    """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return ToxicityModel.fit(*labelled).remove_toxic(docs)
 
@@ -31,12 +35,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    One match is enough, whichever item it is from. Repeated rows all stay or all go.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: never, once or twice, under its own id."""
+    """Return each document as often as the mix takes it: never, once or twice, under its own id.
+
+    Repeated rows each count towards their source's size. They tie in the draw, and so are all taken
+    equally often.
+    """
     name, weights = free_name(docs), cycled_weights(docs, queries.SOURCE_WEIGHTS)
     sized, n_words = docs.withColumn(name, count_words("text")), F.col(name)
     key = queries.mixing_key(n_words)
@@ -44,7 +55,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `shard` and `slot`, in place of any columns of those names."""
+    """Add each row's `shard` and `slot`, in place of any columns of those names.
+
+    Rows with equal texts, repeated ones included, share a shard, and each gets a slot of its own.
+    """
     size, group = queries.stored_size(), or_empty("text")
     return assign_shards(docs, queries.N_SHARDS, size, group, F.col("doc_id"))
 

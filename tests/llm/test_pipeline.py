@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seriesflow.llm.frames import read_table, store
@@ -32,3 +33,23 @@ def test_each_stage_takes_effect(spark, odd_corpus):
 @pytest.mark.parametrize("folder", ["blank_corpus", "empty_corpus"])
 def test_a_corpus_without_words_gives_no_shards(request, spark, folder):
     assert corpus_pipeline.run(spark, request.getfixturevalue(folder)).collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_repeated_rows_and_its_own_names(spark, odd_corpus, name, stage):
+    clean, rude, leaking = 101, 200, 10
+    docs = read_table(spark, odd_corpus, "documents")
+    docs = docs.withColumns({own: F.lit("taken") for own in ("shard", "slot")})
+    result = stage(spark, docs.union(docs), odd_corpus)
+    rows = result.select("doc_id", "shard", "slot").collect()
+    ids = Counter(row.doc_id for row in rows)
+    expected = {
+        "toxicity": [2, 0, 2],
+        "near_duplicates": [1, 1, 1],
+        "decontamination": [2, 2, 0],
+        "mixing": [4, 4, 4],
+        "sharding": [2, 2, 2],
+    }
+    assert [ids[clean], ids[rude], ids[leaking]] == expected[name]
+    assert result.columns == docs.columns
+    assert len({row[1:] for row in rows}) == (len(rows) if name == "sharding" else 1)
