@@ -5,23 +5,27 @@ segments, and within one each vector is posted in the inverted files of those pi
 only the files of its own nearest pivots, ranks the vectors by Spearman's footrule distance between
 the two lists, and computes the true cosine for the closest.
 
-Segments are drawn by id, so neither a popular pivot nor many equal vectors overload a task. Queries
-meet them in blocks, and only the pivots pass through the application's own process.
+A segment holds vectors with the same or a neighbouring first pivot, and those of a popular pivot
+are spread over several; see `pivot_cells`. A query goes to the segments of its own first pivot, and
+then only to those that could hold something nearer than it has found. That is a small share for
+clustered vectors, and all of them for vectors without any structure.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from seriesflow.llm.batches import bounds_of, lists, ranges
-from seriesflow.llm.frames import store
+from seriesflow.llm.batches import bounds_of, lists, ranges, structs
+from seriesflow.llm.frames import divided, store, with_fields
+from seriesflow.llm.pivot_cells import Cells, Pivots, by_length, directions, distance, measure_cells
 
 N_PIVOTS = 1_024
 SAMPLED_PER_PIVOT = 4
@@ -41,34 +45,26 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(is_finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _directions(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors at length 1, as doubles. Scaling first keeps the squares from overflowing."""
-    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    values /= np.abs(values).max(axis=1, keepdims=True)
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
+def _with_permutations(vectors: DataFrame, pivots: Pivots, n_nearest: int) -> DataFrame:
+    """Add each usable vector's nearest `pivots`, and its cosine with the first as `closeness`."""
 
+    def permute(rows: pa.ListArray) -> pa.StructArray:
+        places, parts = [], []
+        for length, own, unit_vectors in by_length(rows):
+            cosines = unit_vectors @ pivots.of(length).T
+            nearest = np.argsort(-cosines, axis=1)[:, :n_nearest].astype(np.int16)
+            listed = lists(nearest.shape[1] * np.arange(len(own) + 1), nearest.ravel())
+            places.append(own)
+            parts.append(structs(pivots=listed, closeness=cosines.max(axis=1)))
+        return pa.concat_arrays(parts).take(np.concatenate(places).argsort())
 
-def _spread_out(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """Choose each pivot as far as possible from all before it, so that no cluster takes many."""
-    sample, chosen = np.unique(sample, axis=0), []
-    closeness = np.full(len(sample), -np.inf)
-    for _ in range(min(n_pivots, len(sample))):
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
-    return sample[chosen]
-
-
-def _with_permutations(vectors: DataFrame, pivots: np.ndarray, n_nearest: int) -> DataFrame:
-    @F.arrow_udf("array<smallint>")
-    def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("pivots array<smallint>, closeness double")
+    def permutations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
-                cosines = _directions(batch[start : start + ROWS_AT_ONCE]) @ pivots.T
-                nearest = np.argsort(-cosines, axis=1)[:, :n_nearest].astype(np.int16)
-                yield lists(n_nearest * np.arange(len(nearest) + 1), nearest.ravel())
+                yield permute(batch[start : start + ROWS_AT_ONCE])
 
-    fitting = _usable(vectors).where(F.size("embedding") == pivots.shape[1]).distinct()
-    return fitting.withColumn("pivots", nearest_pivots("embedding"))
+    return with_fields(_usable(vectors).distinct(), permutations("embedding"))
 
 
 def footrule_distances(indexed: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
@@ -90,7 +86,7 @@ def footrule_distances(indexed: np.ndarray, queries: np.ndarray) -> Iterator[np.
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pivots = rows["pivots"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    return rows["vec_id"].to_numpy(), _directions(rows["embedding"].combine_chunks()), pivots
+    return rows["vec_id"].to_numpy(), directions(rows["embedding"].combine_chunks()), pivots
 
 
 def _search_segment(queries: pa.Table, segment: pa.Table, k: int, share: float) -> pa.Table:
@@ -101,9 +97,9 @@ def _search_segment(queries: pa.Table, segment: pa.Table, k: int, share: float)
         n_reranked = min(max(math.ceil(share * len(ids)), MIN_RERANKED_PER_NEIGHBOUR * k), len(ids))
         alike = ALIKE * indexed.shape[1] * (indexed.shape[1] + 1)
         distances = footrule_distances(indexed, asked)
-        for query_id, query, distance in zip(query_ids, query_vectors, distances):
-            cut_off = max(np.partition(distance, n_reranked - 1)[n_reranked - 1], alike)
-            close = np.flatnonzero((distance <= cut_off) & (ids != query_id))
+        for query_id, query, footrule in zip(query_ids, query_vectors, distances):
+            cut_off = max(np.partition(footrule, n_reranked - 1)[n_reranked - 1], alike)
+            close = np.flatnonzero((footrule <= cut_off) & (ids != query_id))
             # Unlike a matrix product, this gives equal vectors exactly equal scores.
             scores = (vectors[close] * query).sum(axis=1)
             order = np.lexsort((ids[close], -scores))
@@ -114,11 +110,59 @@ def _search_segment(queries: pa.Table, segment: pa.Table, k: int, share: float)
     return pa.table(found, pa.schema(zip(found, [pa.int64(), pa.int64(), pa.float64()])))
 
 
+def _searched(visits: DataFrame, placed: DataFrame, search: Callable, block_rows: int) -> DataFrame:
+    """Let each visited `segment` meet its queries, in blocks of about `block_rows` of them."""
+    n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
+    blocks = store(visits.groupBy("segment").agg(n_blocks), "query-blocks")
+    own_block = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("n_blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+
+    def tiled(rows: DataFrame, block: Column) -> GroupedData:
+        in_blocks = rows.join(blocks, "segment").withColumn("block", block).drop("n_blocks")
+        return in_blocks.groupBy("segment", "block")
+
+    tiles = tiled(visits, own_block).cogroup(tiled(placed, every_block))
+    schema = "query_id bigint, vec_id bigint, score double"
+    return tiles.applyInArrow(lambda block, segment: search(block, segment), schema)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
+
+
+def _segments(pivots: Pivots, cells: Mapping[int, Cells], n_rows: int, further: bool) -> Column:
+    """The segments of a query's own cell, or the `further` ones that could beat its `score`."""
+
+    def route(length: int, query: np.ndarray, first_pivot: int, score: float) -> np.ndarray:
+        known = cells[length]
+        home = known.segments(known.pivot == first_pivot, n_rows)
+        if not further:
+            return home
+        reached = known.within(distance(score), pivots.of(length), query)
+        return np.setdiff1d(known.segments(reached, n_rows), home)
+
+    @F.arrow_udf("array<bigint>")
+    def routes(vectors: pa.Array, first_pivots: pa.Array, scores: pa.Array) -> pa.Array:
+        found = [[]] * len(vectors)
+        for length, places, queries in by_length(vectors):
+            for at, query in zip(places, queries) if length in cells else ():
+                found[at] = route(length, query, first_pivots[at].as_py(), scores[at].as_py())
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return routes("embedding", F.get("pivots", 0), "score")
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """The `pivots`, and stored `entries`: each `vec_id` and `embedding` with its nearest pivots."""
 
-    pivots: np.ndarray
+    pivots: Pivots
     n_nearest: int
     entries: DataFrame
 
@@ -128,18 +172,14 @@ class PermutationIndex:
     ) -> PermutationIndex:
         """Index every row of `vectors`. The pivots come from a sample of four times their number.
 
-        Rows take no part, here or as queries, if the id is null, or if the vector is null, zero,
-        has a null or non-finite component or is not of the most common length.
+        Rows take no part, here or as queries, if the id is null, or if the vector is null, zero or
+        has a null or non-finite component. Only vectors of the same length can be neighbours.
         """
         if not 1 <= n_pivots <= np.iinfo(np.int16).max or n_nearest < 1:
             raise ValueError("Use 1 to 32,767 pivots, and at least the nearest one.")
-        usable = _usable(vectors)
-        length = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
-        fitting = usable.where(F.size("embedding") == length)
-        sample = fitting.orderBy(F.xxhash64("vec_id", "embedding"))
+        sample = _usable(vectors).orderBy(F.xxhash64("vec_id", "embedding"))
         drawn = sample.limit(SAMPLED_PER_PIVOT * n_pivots).toArrow()["embedding"].combine_chunks()
-        pivots = _spread_out(_directions(drawn), n_pivots) if length else np.empty((0, 0))
-        n_nearest = min(n_nearest, len(pivots))
+        pivots = Pivots.choose(drawn, n_pivots)
         entries = store(_with_permutations(vectors, pivots, n_nearest), "index")
         return cls(pivots, n_nearest, entries)
 
@@ -152,30 +192,37 @@ class PermutationIndex:
     ) -> DataFrame:
         """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and cosine `score`.
 
-        At least `rerank_share` of every segment is reranked; at 1 the search is exact. Ties go to
-        the smaller id. Rows that share an id are one item, as near as its nearest vector, and an
-        item is not its own neighbour.
+        At least `rerank_share` of every visited segment is reranked; at 1 the search is exact. Ties
+        go to the smaller id. Rows that share an id are one item, as near as its nearest vector, and
+        an item is not its own neighbour.
         """
+        cells = measure_cells(self.entries, segment_rows)
+        placed = self._in_segments(cells, segment_rows)
+        search = partial(_search_segment, k=k, share=rerank_share)
+
+        def visit(asking: DataFrame, further: bool) -> DataFrame:
+            segment = F.explode(_segments(self.pivots, cells, segment_rows, further))
+            visits = asking.select("vec_id", "embedding", "pivots", segment.alias("segment"))
+            return _searched(store(visits, "visits"), placed, search, segment_rows)
+
         asked = store(_with_permutations(queries, self.pivots, self.n_nearest), "queries")
-        n_blocks, n_segments = (rows.count() // segment_rows + 1 for rows in (asked, self.entries))
-
-        def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            return copied.groupBy("block", "segment")
-
-        found = (
-            tiled(asked, "block", n_blocks, "segment", n_segments)
-            .cogroup(tiled(self.entries, "segment", n_segments, "block", n_blocks))
-            .applyInArrow(
-                lambda block, segment: _search_segment(block, segment, k, rerank_share),
-                "query_id bigint, vec_id bigint, score double",
-            )
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        at_home = store(visit(asked.withColumn("score", F.lit(-1.0)), False), "first-neighbours")
+        last = _best(at_home, k).where(F.col("rank") == k).select("query_id", "score")
+        to_beat = asked.join(last.toDF("vec_id", "score"), "vec_id", "left").fillna(-1.0, "score")
+        return _best(at_home.union(visit(to_beat, True)), k)
+
+    def _in_segments(self, cells: Mapping[int, Cells], segment_rows: int) -> DataFrame:
+        spans = [
+            (length, *map(int, span))
+            for length, own in cells.items()
+            for span in zip(own.pivot, own.start, own.n_rows)
+        ]
+        names = ["length", "pivot", "start", "n_rows"]
+        table = pa.table(list(np.array(spans, np.int64).reshape(-1, len(names)).T), names)
+        cell = {"length": F.size("embedding"), "pivot": F.get("pivots", 0)}
+        row = F.col("start") + F.pmod(F.xxhash64("vec_id", "embedding"), F.col("n_rows"))
         return (
-            found.groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
+            self.entries.withColumns(cell)
+            .join(F.broadcast(self.entries.sparkSession.createDataFrame(table)), list(cell))
+            .select("vec_id", "embedding", "pivots", divided(row, segment_rows).alias("segment"))
         )

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from seriesflow.llm import neighbours
 from seriesflow.llm.neighbours import PermutationIndex, footrule_distances
 from seriesflow.llm.queries import nearest_embeddings
 from tests.comparison import assert_rows
@@ -65,3 +66,30 @@ def test_footrule_distances_against_their_definition():
     ranks = np.array([[[*row, pivot].index(pivot) for pivot in range(12)] for row in lists])
     expected = np.abs(ranks[:5, None] - ranks[None, 5:]).sum(axis=2)
     assert np.array_equal(list(footrule_distances(lists[5:], lists[:5])), expected)
+
+
+@pytest.mark.parametrize("n_pivots", [1, 1_024])
+def test_vectors_of_a_rare_length_find_each_other(spark, n_pivots):
+    flat = [(n, [1, n]) for n in range(1, 40)]
+    rows = [*flat, (50, [0, 3, 4]), (51, [0, 0, 2]), (100, [1])]
+    index = PermutationIndex.build(frame(spark, "embeddings", rows), n_pivots)
+    queries = frame(spark, "embeddings", [*rows[-3:], (150, [1, 2, 3, 4])])
+    assert_rows(index.search(queries, 5), [(50, 1, 51, 0.8), (51, 1, 50, 0.8)])
+
+
+def test_a_query_among_clusters_visits_few_segments(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    centres = np.repeat(chance.normal(size=(40, 32)), 150, axis=0)
+    vectors = (centres + 0.3 * chance.normal(size=centres.shape)).astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    searched, n_visits = neighbours._searched, []
+
+    def counted(visits, *arguments):
+        n_visits.append(visits.count())
+        return searched(visits, *arguments)
+
+    monkeypatch.setattr(neighbours, "_searched", counted)
+    everything = frame(spark, "embeddings", rows)
+    index, queries = PermutationIndex.build(everything), everything.where("vec_id % 50 = 0")
+    assert recall(index.search(queries, 5, segment_rows=100).collect(), rows, 5) == 1
+    assert sum(n_visits) < 0.06 * queries.count() * len(rows) / 100
