@@ -39,6 +39,10 @@ def _storable(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(quoted(name)) for name in maps})
 
 
+def _range_column(rows: DataFrame) -> str | None:
+    return next((name for wanted in SCALES for name, kind in rows.dtypes if kind == wanted), None)
+
+
 def _require_key(rows: DataFrame, keys: Sequence[str]) -> None:
     key = F.struct(*map(quoted, keys)).alias("key")
     is_faulty = (F.col("count") > 1) | any_of(F.col("key")[name].isNull() for name in keys)
@@ -111,12 +115,11 @@ class Database:
         of these is read over one connection.
         """
         whole = spark.read.jdbc(self.url, table, properties=self._options)
-        kinds = dict(whole.dtypes)
-        usable = (name for kind in SCALES for name in kinds if kinds[name] == kind)
-        if not (column := split_by or next(usable, None)):
+        if not (column := split_by or _range_column(whole)):
             return whole
+        kind = dict(whole.dtypes).get(column, "absent")
         with self.connect(spark) as connection:
-            ranges = balanced_ranges(connection, table, column, kinds[column], self.max_connections)
+            ranges = balanced_ranges(connection, table, column, kind, self.max_connections)
         return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
 
     def create_if_absent(self, spark: SparkSession, table: str, schema: str) -> None:
@@ -137,11 +140,15 @@ class Database:
         """Replace these tables in one step, whatever columns they had. A failure changes none.
 
         The rows are read twice. Maps, which SQL tables lack, are stored as JSON. Indexes and
-        grants of an old table go with it.
+        grants of an old table go with it. Before it shows, a new one is indexed by the column that
+        `read` would split it by, which for the charts' tables is the day that they select by.
         """
         with self._staging(spark) as stage:
             successors = {table: stage(table, _storable(rows)) for table, rows in tables.items()}
             with self.connect(spark) as connection:
+                for table, rows in tables.items():
+                    if column := _range_column(rows):
+                        connection.create_index(successors[table], [column])
                 connection.swap_in(successors)
 
     def sync(
@@ -241,15 +248,14 @@ class Database:
             staged = stage(table, rows, **options)
             with self.connect(spark) as connection:
                 quote = connection.quoted
-                index, columns = name_beside("", "by_key"), ", ".join(map(quote, kinds))
+                columns = ", ".join(map(quote, kinds))
                 same_key = " AND ".join(
                     f"s.{quote(name)} = {connection.comparable(table, name, 2 * MAX_KEY_LENGTH)}"
                     for name in keys
                 )
                 is_staged = f"EXISTS (SELECT 1 FROM {staged} s WHERE {same_key})"
                 kept = f"SELECT {columns} FROM {staged} WHERE {quote(_IS_KEPT)} = 1"
-                key = ", ".join(map(quote, keys))
-                connection.execute(f"CREATE INDEX {index} ON {staged} ({key})")
+                connection.create_index(staged, keys)
                 with connection.transaction(locking=table):
                     if connection.execute(f"DELETE FROM {table} WHERE {is_staged}") != n_outdated:
                         raise WriteConflictError(

@@ -92,6 +92,14 @@ def test_rows_that_a_repeated_task_wrote_twice_never_show(spark, database, monke
     assert table_names(spark, database) == ["CHARTS"]
 
 
+def test_a_replaced_table_is_indexed_by_its_date(spark, database):
+    for _ in range(2):
+        database.replace("charts", frame(spark, SCHEMA, OLD))
+    with database.connect(spark) as connection:
+        found = connection.link.getMetaData().getIndexInfo(None, None, "CHARTS", False, True)
+        assert [found.getString("COLUMN_NAME") for _ in iter(found.next, False)] == ["date"]
+
+
 @pytest.mark.parametrize("name", ["health.Charts", '"Health data"."daily.charts"'])
 def test_a_table_may_have_a_schema_and_quotes(spark, database, name):
     database.replace(name, spark.range(1))
