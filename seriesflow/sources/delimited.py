@@ -1,8 +1,8 @@
-"""Parsing downloaded separated files, whose bytes lie in a `payload` column.
+"""Parsing downloaded separated files, whose bytes lie in a `payload` column or at a `path`.
 
 Spark's CSV source needs one header for all files and tells no line numbers. These files each have
 their own header, and a bad line must be traceable, so they are cut into records with expressions.
-That takes no shuffle and no Python, and works the same on a stream.
+That takes no Python. For payloads it takes no shuffle either, and works the same on a stream.
 """
 
 from __future__ import annotations

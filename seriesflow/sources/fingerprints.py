@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seriesflow import __version__
 from seriesflow.operators.reshape import stack_tables
 from seriesflow.sources.feeds import Feeds
-from seriesflow.sources.warehouse import Draft, Warehouse
+from seriesflow.sources.warehouse import Draft, Manifest, Warehouse
 
 
 @dataclass(frozen=True)
@@ -60,9 +60,14 @@ class Listing:
         return hashlib.sha256(described.encode()).hexdigest()
 
 
+def _stamp(state: Manifest, fingerprint: str) -> dict[str, object]:
+    # Appends and upserts hand the progress on, but the version shows that they have happened.
+    return {"fingerprint": fingerprint, "stamped_version": state.version}
+
+
 def stamped(draft: Draft, fingerprint: str) -> Draft:
     """The draft, recording in its manifest and its quarantine's what it was made from."""
-    manifest = replace(draft.manifest, progress={"fingerprint": fingerprint})
+    manifest = replace(draft.manifest, progress=_stamp(draft.manifest, fingerprint))
     return Draft(draft.table, manifest, draft.quarantine and stamped(draft.quarantine, fingerprint))
 
 
@@ -70,4 +75,5 @@ def is_current(warehouse: Warehouse, name: str, fingerprint: str) -> bool:
     """Whether table `name`, and its quarantine if it has one, were last made from that input."""
     table, quarantine = warehouse.table(name), warehouse.quarantine(name)
     parts = [table, quarantine] if quarantine.exists() else [table]
-    return all(part.manifest().progress.get("fingerprint") == fingerprint for part in parts)
+    states = (part.manifest() for part in parts)
+    return all(state.progress == _stamp(state, fingerprint) for state in states)

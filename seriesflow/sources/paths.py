@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import errno
 import os
 import uuid
 from contextlib import closing
@@ -30,9 +31,18 @@ class SharedPath:
     def _file_system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @property
-    def _mounted_path(self) -> str:
-        return self._file_system.makeQualified(self._path).toUri().getPath()
+    def _link_to(self, source: SharedPath) -> bool:
+        """Become a hard link if a mounted folder allows. There, only that refuses a taken name."""
+        old, new = (self._file_system.makeQualified(end._path).toUri() for end in (source, self))
+        if new.getScheme() != "file":
+            return False
+        try:
+            os.link(old.getPath(), new.getPath())
+        except OSError as error:
+            if error.errno not in (errno.EPERM, errno.ENOTSUP, errno.ENOSYS):
+                raise
+            return False
+        return True
 
     def qualified(self) -> str:
         """The path with its scheme, so that it means the same to any library on any machine."""
@@ -70,10 +80,7 @@ class SharedPath:
         with closing(self._file_system.create(pending._path)) as stream:
             stream.write(text.encode())
         try:
-            if self._file_system.getUri().getScheme() == "file":
-                # A rename on a mounted folder replaces its target, whereas a link refuses to.
-                os.link(pending._mounted_path, self._mounted_path)
-            else:
+            if not self._link_to(pending):
                 pending.move_to(self)
         finally:
             self._file_system.delete(pending._path, False)

@@ -35,7 +35,8 @@ def test_only_tables_with_changed_input_are_rebuilt(spark, odd_dir, tmp_path, wa
     assert refresh(feeds, warehouse, config) == []
 
     drop_rows(feeds.folder, "regions", 4)
-    warehouse.table("annual_population").replace(spark.range(1))
+    tampered = warehouse.table("annual_population")
+    tampered.append(tampered.read().limit(1))
     config = replace(config, countries=["AA"])
     outdated = ["annual_population", "regional_hospital_metrics", *COUNTRY_TABLES]
     assert refresh(feeds, warehouse, config) == outdated
