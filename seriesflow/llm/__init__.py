@@ -2,7 +2,8 @@
 
 Unless an operator says otherwise, it returns one row for each input row, repeated rows included,
 and a null text counts as an empty one. Input columns pass through, except that a result column
-replaces an input column of the same name.
+replaces an input column of the same name. A very long text is never cut short: one task works on it
+whole and by itself, in memory of up to some twenty times its size.
 """
 
 import sys

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from seriesflow.llm import frames, queries
+from seriesflow.llm import frames, near_duplicates, ordered_sets, queries
 
 
 def plan_of(rows):
@@ -63,3 +64,43 @@ def test_mixing_counts_words_once_and_leaves_the_texts_in_place(spark, odd_corpu
     docs = frames.read_table(spark, odd_corpus, "documents").select("doc_id", "text", "source")
     plan = plan_of(corpus_pipeline.mix_sources(spark, docs, odd_corpus))
     assert plan.count("regexp_extract_all") == 1 and "hashpartitioning" not in plan
+
+
+@pytest.fixture
+def at_scale(spark):
+    """A session that broadcasts nothing, and takes a few kilobytes for a hot partition."""
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "shuffle.partitions": "32",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
+def test_the_list_of_a_common_phrase_is_split(at_scale):
+    signature = F.array(F.lit(7).cast("bigint"), F.xxhash64("id")).alias("signature")
+    columns = F.xxhash64("id").alias("key"), F.col("id").alias("doc_id"), F.lit(b"").alias("sketch")
+    sets = frames.store(at_scale.range(0, 4_000, 1, 8).select(*columns, signature), "sets")
+    prefixes = near_duplicates._prefixes(sets, 1)
+    assert len(prefixes.collect()) == 4_000 and "skew=true" in plan_of(prefixes)
+
+
+def test_the_postings_of_a_common_gram_are_split(at_scale, monkeypatch):
+    steps, store = {}, ordered_sets.store
+
+    def watched(rows, label):
+        return store(steps.setdefault(label, rows), label)
+
+    monkeypatch.setattr(ordered_sets, "store", watched)
+    text = F.format_string("common own%d", "doc_id")
+    docs = at_scale.range(0, 4_000, 1, 8).toDF("doc_id").withColumn("text", text)
+    resemblance = ordered_sets.Resemblance(1, 0.3)
+    rows = ordered_sets.summaries(docs, resemblance)
+    ordered_sets.ordered_sets(docs, rows, ordered_sets.distinct_sets(rows), resemblance)
+    assert len(steps["ordered-sets"].collect()) == 4_000
+    assert "skew=true" in plan_of(steps["ordered-sets"])
