@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
-from seriesflow.functions.dates import ISO_DATE
+from seriesflow.functions.dates import ISO_DATE, parse_date
 from seriesflow.functions.expressions import quoted
 from seriesflow.functions.numbers import strictly
 from seriesflow.operators.chunks import with_row_index
@@ -107,6 +107,9 @@ def _read_inferred(spark: SparkSession, path: str, spans_lines: bool) -> DataFra
 
 def _with_iso_dates(rows: DataFrame, name: str, layouts: Sequence[str]) -> DataFrame:
     """Rewrite the text column `name` as ISO dates in each file that one of the `layouts` fits."""
+    if len(layouts) == 1:
+        known = parse_date(quoted(name), *layouts).cast("string")
+        return rows.withColumn(name, F.coalesce(known, quoted(name)))
     found = DateLayouts.infer(rows, unless_missing(quoted(name)), [FILE], layouts)
     if found.verdicts.where(F.col("layout") != ISO_DATE).isEmpty():
         return rows
@@ -143,7 +146,7 @@ def read_csv(
     field is null, and `""` is the empty text.
 
     Each file may write a declared date column in any of the `date_layouts`. If two of them fit it
-    and disagree, this raises an `AmbiguousDatesError`; then name fewer.
+    and disagree, this raises an `AmbiguousDatesError`; then name fewer. Naming one saves a pass.
 
     A large file is read by many tasks, also if its quoted fields hold line breaks. Finding out
     whether any does takes a pass, which turning `multi_line` off saves.

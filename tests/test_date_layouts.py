@@ -9,7 +9,7 @@ import pytest
 from seriesflow.plans.regional.hospital_metrics import regional_hospital_metrics
 from seriesflow.plans.regional.undeclared_dates import load_dated_reports
 from seriesflow.sources.date_layouts import AmbiguousDatesError
-from seriesflow.sources.feeds import DATE_LAYOUTS_SETTING
+from seriesflow.sources.feeds import DATE_LAYOUTS_SETTING, Feeds
 from seriesflow.sources.text_files import read_csv
 from tests.builders import frame
 from tests.comparison import JOB_FAILURE, assert_rows
@@ -96,9 +96,10 @@ def test_an_ambiguous_file_fails_until_its_layout_is_named(spark, tmp_path):
     with pytest.raises(AmbiguousDatesError, match="unclear.csv"):
         regional_hospital_metrics(spark, folder)
     session = spark.newSession()
-    session.conf.set(DATE_LAYOUTS_SETTING, "yyyy-MM-dd, d/M/yyyy")
-    days = regional_hospital_metrics(session, folder).select("report_date")
-    assert_rows(days, [(date(2021, 3, 1),), (date(2021, 4, 3),)])
+    for layouts in ("yyyy-MM-dd, d/M/yyyy", "d/M/yyyy"):
+        session.conf.set(DATE_LAYOUTS_SETTING, layouts)
+        days = Feeds(session, folder).read("region_reports").select("report_date")
+        assert_rows(days, [(date(2021, 3, 1),), (date(2021, 4, 3),)])
 
 
 def test_a_file_that_no_layout_fits_fails_the_job(spark, tmp_path):
