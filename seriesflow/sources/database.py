@@ -27,7 +27,7 @@ from seriesflow.sources.retry import retry_on
 from seriesflow.workspace import materialize, materialize_and_count
 
 URL_SETTING = "spark.seriesflow.database.url"
-STAGING_ATTEMPTS = 3
+WRITE_ATTEMPTS = 3
 MAX_KEY_LENGTH = 255
 
 _CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
@@ -149,7 +149,8 @@ class Database:
                 for table, rows in tables.items():
                     if column := _range_column(rows):
                         connection.create_index(successors[table], [column])
-                connection.swap_in(successors)
+                # Losing a deadlock to a reader must not cost the staged rows.
+                retry_on(WriteConflictError, lambda: connection.swap_in(successors), WRITE_ATTEMPTS)
 
     def sync(
         self, table: str, rows: DataFrame, keys: Sequence[str], tolerance: float = 0.0
@@ -223,7 +224,7 @@ class Database:
                     raise WriteConflictError(f"{n_stored} rows arrived for {beside}, not {n_rows}.")
                 return name
 
-            return retry_on(WriteConflictError, attempt, STAGING_ATTEMPTS)
+            return retry_on(WriteConflictError, attempt, WRITE_ATTEMPTS)
 
         try:
             yield stage

@@ -77,6 +77,21 @@ def test_a_swap_that_fails_halfway_is_undone(spark, database, monkeypatch, state
     assert_rows(database.read(spark, "charts"), OLD)
 
 
+def test_a_swap_that_loses_to_a_reader_is_tried_again(spark, database, monkeypatch):
+    database.replace("charts", spark.range(1))
+    execute, conflicts = Connection.execute, [WriteConflictError("made-up deadlock")]
+
+    def losing_once(connection, sql, *texts):
+        if conflicts and sql.startswith("DROP TABLE retired"):
+            raise conflicts.pop()
+        return execute(connection, sql, *texts)
+
+    monkeypatch.setattr(Connection, "execute", losing_once)
+    database.replace("charts", frame(spark, SCHEMA, OLD))
+    assert not conflicts and table_names(spark, database) == ["CHARTS"]
+    assert_rows(database.read(spark, "charts"), OLD)
+
+
 def test_rows_that_a_repeated_task_wrote_twice_never_show(spark, database, monkeypatch):
     database.replace("charts", spark.range(1))
     write, seen = Database._write, []
