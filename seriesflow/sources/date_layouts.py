@@ -56,11 +56,11 @@ class DateLayouts:
     ) -> DateLayouts:
         """Judge the deliveries that `keys` tell apart, null being a key like any other.
 
-        This is one aggregation, in which a delivery of any size leaves a task as a few flags.
+        Dates repeat, so each task first reduces a delivery to its distinct texts.
         """
         delivery, numbers = F.struct(*keys), range(len(layouts))
         dates = [F.col(f"reading_{number}") for number in numbers]
-        readings = [parse_date(text, layouts[n]).alias(f"reading_{n}") for n in numbers]
+        readings = [parse_date(F.col("text"), layouts[n]).alias(f"reading_{n}") for n in numbers]
         fits = [F.bool_and(date.isNotNull()) for date in dates]
         disagreements = (
             fits[one] & fits[other] & F.bool_or(dates[one] != dates[other])
@@ -68,7 +68,9 @@ class DateLayouts:
         )
         verdicts = (
             rows.where(text.isNotNull())
-            .select(delivery.alias("delivery"), *readings)
+            .select(delivery.alias("delivery"), text.alias("text"))
+            .distinct()
+            .select("delivery", *readings)
             .groupBy("delivery")
             .agg(
                 first_label(dict(zip(layouts, fits))).alias("layout"),

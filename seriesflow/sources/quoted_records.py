@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.expressions import quoted
+from seriesflow.operators.reshape import stack_tables
 from seriesflow.operators.selection import keep_last
 from seriesflow.operators.series import Series
 from seriesflow.sources.delimited import ends_in_quotes
@@ -40,11 +41,6 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(ends_in_quotes(F.col("value"))).isEmpty()
 
 
-def _with_effect(lines: DataFrame) -> DataFrame:
-    starts = F.col(LINE), F.concat(F.lit('"'), LINE)
-    return lines.withColumns(dict(zip(_EFFECT, map(ends_in_quotes, starts))))
-
-
 def _effects_so_far(stretches: DataFrame, series: Series) -> DataFrame:
     """Replace the effect of each stretch by that of all stretches of its series up to it."""
     from_outside, from_inside = map(F.col, _EFFECT)
@@ -61,24 +57,49 @@ def _effects_so_far(stretches: DataFrame, series: Series) -> DataFrame:
     )
 
 
-def _affected_splits(lines: DataFrame) -> DataFrame:
-    """The splits that hold part of a record of several lines, and whether each `_STARTS` in one."""
-    effects = _with_effect(lines.where(F.col(LINE).contains('"'))).select(*PLACE, *_EFFECT)
-    effects = effects.withColumn("_opens", F.bool_or(_EFFECT[0]).over(LINES_OF_SPLIT.so_far))
-    per_split = keep_last(_effects_so_far(effects, LINES_OF_SPLIT), [FILE, SPLIT], [LINE_NO])
+def _quote_effects(lines: DataFrame) -> DataFrame:
+    """For each line with a quote, the effect of its split up to there. Other lines have none."""
+    starts = F.col(LINE), F.concat(F.lit('"'), LINE)
+    effect = (ends_in_quotes(start).alias(name) for start, name in zip(starts, _EFFECT))
+    marks = lines.where(F.col(LINE).contains('"')).select(*PLACE, *effect)
+    return materialize(_effects_so_far(marks, LINES_OF_SPLIT), "quote-effects")
+
+
+def _split_states(lines: DataFrame, effects: DataFrame) -> DataFrame:
+    """Each split with its `_first` and `_last` line, and whether it `_STARTS` inside quotes."""
     splits = (
-        lines.select(FILE, SPLIT)
-        .distinct()
-        .join(per_split, [FILE, SPLIT], "left")
-        .fillna({_EFFECT[0]: False, _EFFECT[1]: True, "_opens": False})
+        lines.groupBy(FILE, SPLIT)
+        .agg(F.min(LINE_NO).alias("_first"), F.max(LINE_NO).alias("_last"))
+        .join(keep_last(effects, [FILE, SPLIT], [LINE_NO]), [FILE, SPLIT], "left")
+        .fillna(dict(zip(_EFFECT, [False, True])))
         .transform(_effects_so_far, SPLITS)
-        .select(FILE, SPLIT, "_opens", F.col(_EFFECT[0]).alias(_ENDS))
+        .select(FILE, SPLIT, "_first", "_last", F.col(_EFFECT[0]).alias(_ENDS))
         .withColumn(_STARTS, SPLITS.previous(_ENDS).eqNullSafe(True))
     )
     splits = materialize(splits, "quote-states")
     if unclosed := keep_last(splits, [FILE], [SPLIT]).where(_ENDS).first():
         raise ValueError(f"A quote never closes in {unclosed[FILE]}.")
-    return splits.where(F.col(_STARTS) | F.col("_opens")).select(FILE, SPLIT, _STARTS)
+    return splits.drop(_ENDS)
+
+
+def _partial_lines(lines: DataFrame) -> DataFrame:
+    """The place of each line that `_STARTS` or `_ENDS` inside quotes, and so is no whole record."""
+    effects = _quote_effects(lines)
+    splits = _split_states(lines, effects)
+    state = F.when(F.col(_STARTS), F.col(_EFFECT[1])).otherwise(F.col(_EFFECT[0]))
+    after_quotes = effects.join(splits, [FILE, SPLIT]).select(*PLACE, "_last", state.alias(_ENDS))
+    before_splits = splits.select(FILE, SPLIT, F.col("_first") - 1, "_last", _STARTS)
+    # A state lasts until the next line with a quote, or the end of the split.
+    breaks = (
+        after_quotes.union(before_splits)
+        .withColumn("_until", F.coalesce(LINES_OF_SPLIT.following(LINE_NO), "_last"))
+        .where(F.col(_ENDS) & (F.col(LINE_NO) < F.col("_until")))
+        .select(FILE, F.explode(F.sequence(LINE_NO, F.col("_until") - 1)).alias("_before"))
+    )
+    beside = F.posexplode(F.array("_before", F.col("_before") + 1)).alias("_side", LINE_NO)
+    sides = (F.bool_or(F.col("_side") == n).alias(name) for n, name in enumerate([_ENDS, _STARTS]))
+    partial = breaks.select(FILE, beside).groupBy(LINE_NO, FILE).agg(*sides)
+    return materialize(partial, "partial-lines")
 
 
 def _glued(pieces: DataFrame, series: Series) -> DataFrame:
@@ -101,24 +122,16 @@ def _glued(pieces: DataFrame, series: Series) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each record of comma-separated UTF-8 files as a `LINE` of text, at its first line's `PLACE`.
 
-    A quote opens a field only at its start; one that never closes is an error. Only the splits in
-    which a record spans lines are shuffled, and only two pieces of each meet in one task per file.
+    A quote opens a field only at its start; one that never closes is an error. The scan works on
+    the places of the lines with quotes, and the text is shuffled only if too many records span
+    lines to broadcast their places. Just two pieces of each split meet in one task per file.
     """
     lines = read_lines(spark, path).withColumn(LINE, F.make_valid_utf8(F.col(LINE).cast("string")))
-    affected = _affected_splits(lines)
-    ends = F.when(F.col(_STARTS), F.col(_EFFECT[1])).otherwise(F.col(_EFFECT[0]))
-    stated = (
-        _with_effect(lines.join(affected, [FILE, SPLIT]))
-        .transform(_effects_so_far, LINES_OF_SPLIT)
-        .withColumn(_ENDS, ends)
-        .withColumn(_STARTS, F.coalesce(LINES_OF_SPLIT.previous(_ENDS), _STARTS))
-        .drop(*_EFFECT)
-    )
-
-    records, is_piece = lines.join(affected, [FILE, SPLIT], "anti"), F.col(_STARTS) | F.col(_ENDS)
+    stated = lines.join(_partial_lines(lines), [LINE_NO, FILE], "left")
+    is_piece, records = (F.col(_STARTS) | F.col(_ENDS)).eqNullSafe(True), []
     for series in (LINES_OF_SPLIT, Series([FILE], [LINE_NO])):
         stated = materialize(stated, "record-pieces")
-        records = records.unionByName(stated.where(~is_piece).drop(_STARTS, _ENDS))
+        records.append(stated.where(~is_piece))
         stated = _glued(stated.where(is_piece), series)
-    records = records.unionByName(stated.drop(_STARTS, _ENDS))
-    return records.withColumn(LINE, without_return(F.col(LINE)))
+    whole = stack_tables(*records, stated).drop(_STARTS, _ENDS)
+    return whole.withColumn(LINE, without_return(F.col(LINE)))

@@ -52,11 +52,13 @@ def _names(header: str, renames: Mapping[str, str]) -> list[str]:
     return column_names([renames.get(name, name) for name in headers], [*PLACE, LINE, _READING])
 
 
-def _data_records(records: DataFrame) -> DataFrame:
-    """The records that are neither blank nor a header."""
-    filled = records.where(F.trim(LINE) != "")
-    headers = filled.where(F.col(SPLIT) == 0).groupBy(FILE).agg(F.min(LINE_NO).alias(LINE_NO))
-    return filled.join(materialize(headers, "header-lines"), [FILE, LINE_NO], "anti")
+def _headers_and_data(spark: SparkSession, path: str) -> tuple[dict[str, list[str]], DataFrame]:
+    """The files by their header, and their other records but for blank ones."""
+    filled = read_records(spark, path).where(F.trim(LINE) != "")
+    leading, place = filled.where(F.col(SPLIT) == 0), [LINE_NO, FILE]
+    headers = materialize(leading.groupBy(FILE).agg(F.min(LINE_NO).alias(LINE_NO)), "header-lines")
+    files = _files_by_header(leading.join(headers, place, "semi"))
+    return files, filled.join(headers, place, "anti")
 
 
 def _with_fields(records: DataFrame, schema: StructType, **options: str) -> DataFrame:
@@ -71,8 +73,7 @@ def _read_texts(
 ) -> list[DataFrame]:
     """For each header, the records of its files as text columns, with their `PLACE`."""
     if spans_lines:
-        records = read_records(spark, path)
-        files, data = _files_by_header(records), _data_records(records)
+        files, data = _headers_and_data(spark, path)
     else:
         files = _files_by_header(with_place(spark.read.text(path)).withColumnRenamed("value", LINE))
 
@@ -92,13 +93,12 @@ def _read_inferred(spark: SparkSession, path: str, spans_lines: bool) -> DataFra
     reader = spark.read.options(**_QUOTING, inferSchema=True)
     if not spans_lines:
         return reader.csv(path, enforceSchema=False)
-    records = read_records(spark, path)
-    header, *others = _files_by_header(records)
+    (header, *others), data = _headers_and_data(spark, path)
     if others:
         raise ValueError(f"The files in {path} differ in their headers, and so need a schema.")
 
     # A field with a line break is text either way, so a copy without breaks shows the types.
-    data, flattened = _data_records(records), new_folder(spark, "flattened")
+    flattened = new_folder(spark, "flattened")
     data.select(F.translate(LINE, "\r\n", "??")).write.text(flattened)
     kinds = (field.dataType for field in reader.csv(flattened, header=False).schema)
     fields = zip(_names(header, {}), chain(kinds, repeat(StringType())))
@@ -122,7 +122,8 @@ def _declared(text: Column, column: StructField) -> Column:
     if isinstance(column.dataType, StringType):
         return text
     if isinstance(column.dataType, IntegralType):
-        text = F.regexp_replace(text, r"(?<=\d)\.0*\z", "")
+        whole = F.regexp_replace(text, r"(?<=\d)\.0*\z", "")
+        text = F.when(text.contains("."), whole).otherwise(text)
     value = unless_missing(text)
     return strictly(lambda known: known.try_cast(column.dataType), value, column.name)
 
