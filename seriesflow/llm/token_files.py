@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seriesflow.llm.batches import SLAB_BYTES, slabs, text_slabs, utf8
-from seriesflow.llm.frames import store
+from seriesflow.llm.frames import setting, store
 from seriesflow.llm.sequence_files import SequenceFile, write_sequences
 from seriesflow.llm.tokenizing import Encoder, encodes_word_by_word
 from seriesflow.sources.paths import SharedPath
@@ -119,7 +119,9 @@ class TokenFiles:
         n_tasks = max(n_bytes // TASK_BYTES, spark.sparkContext.defaultParallelism)
         order = ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-        files = store(ordered.mapInArrow(write_range, _FILES), "token-files")
+        # A task encodes one slab at a time, so a larger batch would only sit in memory twice.
+        with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(SLAB_BYTES)):
+            files = store(ordered.mapInArrow(write_range, _FILES), "token-files")
 
         start = F.sum("n_tokens").over(Window.orderBy("task", "part")) - F.col("n_tokens")
         files.withColumn("start", start).drop("task", "part").write.parquet(f"{folder}/manifest")
