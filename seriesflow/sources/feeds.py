@@ -57,6 +57,8 @@ PUBLISHED_HEADERS = {
 LINE_IDS = {"region_reports": "report_id", "country_days": "line_id"}
 # Names, separated by commas, the CSV feeds in which no field holds a line break.
 SPLITTABLE_SETTING = "spark.seriesflow.csv.splittable"
+# Names, separated by commas, the CSV feeds whose files are each small enough for one task.
+WHOLE_FILES_SETTING = "spark.seriesflow.csv.wholeFiles"
 # Names, separated by commas, the layouts in which CSV files may write their dates.
 DATE_LAYOUTS_SETTING = "spark.seriesflow.csv.dateLayouts"
 ENDINGS = (".parquet", ".csv", "")
@@ -101,6 +103,7 @@ class Feeds:
                 multi_line=name not in self.setting(SPLITTABLE_SETTING),
                 other_columns=all_columns,
                 date_layouts=self.setting(DATE_LAYOUTS_SETTING) or LAYOUTS,
+                whole_files=name in self.setting(WHOLE_FILES_SETTING),
             )
         if name in DOWNLOADS and (root / name).exists():
             return read_downloads(spark, (root / name).uri, schema)

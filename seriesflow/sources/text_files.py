@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
@@ -69,9 +69,13 @@ def _with_fields(records: DataFrame, schema: StructType, **options: str) -> Data
 
 
 def _read_texts(
-    spark: SparkSession, path: str, renames: Mapping[str, str], spans_lines: bool
+    spark: SparkSession, path: str, renames: Mapping[str, str], reader: DataFrameReader | None
 ) -> list[DataFrame]:
-    """For each header, the records of its files as text columns, with their `PLACE`."""
+    """For each header, the records of its files as text columns, with their `PLACE`.
+
+    Without a `reader` that can scan them, the records are pieced together from lines.
+    """
+    spans_lines = reader is None
     if spans_lines:
         files, data = _headers_and_data(spark, path)
     else:
@@ -83,16 +87,15 @@ def _read_texts(
         has_header = file.isin(files[header]) if len(files) > 1 else F.lit(True)
         if spans_lines:
             return _with_fields(data.where(has_header), as_text, nullValue=_NO_TEXT)
-        scanned = spark.read.options(**_QUOTING).csv(path, as_text, nullValue=_NO_TEXT)
+        scanned = reader.csv(path, as_text, nullValue=_NO_TEXT)
         return with_place(scanned.where(has_header))
 
     return [read(header) for header in files]
 
 
-def _read_inferred(spark: SparkSession, path: str, spans_lines: bool) -> DataFrame:
-    reader = spark.read.options(**_QUOTING, inferSchema=True)
-    if not spans_lines:
-        return reader.csv(path, enforceSchema=False)
+def _read_inferred(spark: SparkSession, path: str, reader: DataFrameReader | None) -> DataFrame:
+    if reader:
+        return reader.csv(path, inferSchema=True, enforceSchema=False)
     (header, *others), data = _headers_and_data(spark, path)
     if others:
         raise ValueError(f"The files in {path} differ in their headers, and so need a schema.")
@@ -100,7 +103,8 @@ def _read_inferred(spark: SparkSession, path: str, spans_lines: bool) -> DataFra
     # A field with a line break is text either way, so a copy without breaks shows the types.
     flattened = new_folder(spark, "flattened")
     data.select(F.translate(LINE, "\r\n", "??")).write.text(flattened)
-    kinds = (field.dataType for field in reader.csv(flattened, header=False).schema)
+    inferred = spark.read.options(**_QUOTING).csv(flattened, header=False, inferSchema=True)
+    kinds = (field.dataType for field in inferred.schema)
     fields = zip(_names(header, {}), chain(kinds, repeat(StringType())))
     return _with_fields(data, StructType([StructField(*field) for field in fields])).drop(*PLACE)
 
@@ -137,6 +141,7 @@ def read_csv(
     multi_line: bool = True,
     other_columns: bool = True,
     date_layouts: Sequence[str] = LAYOUTS,
+    whole_files: bool = False,
 ) -> DataFrame:
     """Read comma-separated UTF-8 files with a header. A malformed record or value fails the job.
 
@@ -150,14 +155,17 @@ def read_csv(
     and disagree, this raises an `AmbiguousDatesError`; then name fewer. Naming one saves a pass.
 
     A large file is read by many tasks, also if its quoted fields hold line breaks. Finding out
-    whether any does takes a pass, which turning `multi_line` off saves.
+    whether any does takes a pass, which turning `multi_line` off saves. Splitting files that have
+    such breaks takes about ten times the work of a plain scan. With `whole_files`, which suits many
+    small ones, each goes to one task of Spark's own reader instead.
     """
-    spans_lines = multi_line and has_quoted_line_breaks(spark, path)
+    spans_lines = multi_line and not whole_files and has_quoted_line_breaks(spark, path)
+    reader = None if spans_lines else spark.read.options(**_QUOTING, multiLine=whole_files)
     if schema is None:
-        return _read_inferred(spark, path, spans_lines)
+        return _read_inferred(spark, path, reader)
 
     declared = StructType.fromDDL(schema)
-    if not (tables := _read_texts(spark, path, renames or {}, spans_lines)):
+    if not (tables := _read_texts(spark, path, renames or {}, reader)):
         return spark.createDataFrame([], declared)
     rows = stack_tables(*tables)
     others = rows.drop(*declared.names, *PLACE).columns
