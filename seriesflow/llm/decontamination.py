@@ -1,9 +1,10 @@
 """Finding benchmark text in training documents with suffix arrays, and removing those documents.
 
 Each task cuts the documents that it reads into shards, builds a suffix array over the words of each
-and binary-searches every suffix of every benchmark item in it. The corpus is never shuffled, so hot
+and binary-searches every suffix of every benchmark item in it. The search needs no shuffle, so hot
 sources and groups of copies cost nothing extra. The benchmark is the query set: it reaches the
-tasks in blocks of bounded size, with one pass over the corpus for each.
+tasks in blocks of bounded size, with one pass over the corpus for each. A further pass stores only
+what it found, and all those findings are joined to the corpus at once.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 Positions count words from 0, and ends are exclusive.
@@ -12,10 +13,11 @@ Positions count words from 0, and ends are exclusive.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ from seriesflow.llm.batches import (
     structs,
     utf8,
 )
-from seriesflow.llm.frames import free_name, store, with_fields
+from seriesflow.llm.frames import N_SALTS, free_name, look_up, store, with_fields
 from seriesflow.llm.suffix_arrays import SuffixArray
+from seriesflow.operators.reshape import stack_tables
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
@@ -115,7 +118,7 @@ def _search_shard(texts: pa.Array, test: dict) -> pa.StructArray:
 
 
 def _combined(first: Column, second: Column) -> Column:
-    """The findings of two blocks of the benchmark in one document."""
+    """The findings `first` of a document, with the passages and matches of `second` added."""
 
     def add(merged: Column, passage: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
@@ -136,6 +139,30 @@ def _combined(first: Column, second: Column) -> Column:
     )
 
 
+def _text_key(docs: DataFrame) -> Column:
+    """What names a text in every pass. Its copies are dealt over many keys by their `doc_id`."""
+    doc_id = F.col("doc_id") if "doc_id" in docs.columns else F.lit(0)
+    salt = F.pmod(F.xxhash64(doc_id), F.lit(N_SALTS))
+    return F.concat_ws(":", F.sha2(utf8("text"), 256), salt)
+
+
+def _with_further_hits(rows: DataFrame, name: str, hits: Sequence[DataFrame]) -> DataFrame:
+    """Add to the findings in column `name` what other blocks `found` under each `key`."""
+
+    def gathered(field: str) -> Column:
+        return F.sort_array(F.flatten(F.collect_list(F.col("found")[field]))).alias(field)
+
+    # A key has at most one row per block. Stored, their size decides whether they are broadcast.
+    per_key = stack_tables(*hits).groupBy("key").agg(gathered("passages"), gathered("matches"))
+    own, key = F.col(name), _text_key(rows)
+    return look_up(
+        rows,
+        store(per_key, "further-hits"),
+        lambda hit: key == hit["key"],
+        lambda hit: {name: F.when(hit.isNull(), own).otherwise(_combined(own, hit))},
+    )
+
+
 def _searched(
     docs: DataFrame, benchmark: DataFrame, name: str, window: int, block_bytes: int
 ) -> DataFrame:
@@ -145,21 +172,25 @@ def _searched(
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     result_type = _FINDINGS.format(items.schema["item_id"].dataType.simpleString())
 
-    def search(block: pa.Table) -> Column:
+    def search(block: pa.Table) -> tuple[Column, Broadcast]:
         test = docs.sparkSession.sparkContext.broadcast(_test_suffixes(block, window))
         # A shard no smaller than the block keeps the searches cheaper than the sort.
         shard_bytes = max(SLAB_BYTES, block.nbytes)
-        return map_texts(
+        found = map_texts(
             lambda texts: _search_shard(texts, test.value), "text", result_type, shard_bytes
         )
+        return found, test
+
+    def stored_hits(found: Column, test: Broadcast) -> DataFrame:
+        searched = docs.select(_text_key(docs).alias("key"), found.alias("found"))
+        hits = store(searched.where(F.col("found.n_hit") > 0).distinct(), "block-hits")
+        test.unpersist()
+        return hits
 
     searches = map(search, _blocks(items, block_bytes))
-    rows = docs.withColumn(name, next(searches))
-    for further in searches:
-        other = free_name(rows)
-        rows = store(rows, "searched").withColumn(other, further)
-        rows = rows.withColumn(name, _combined(F.col(name), F.col(other))).drop(other)
-    return rows
+    first, _ = next(searches)
+    rows, hits = docs.withColumn(name, first), [stored_hits(*further) for further in searches]
+    return _with_further_hits(rows, name, hits) if hits else rows
 
 
 def find_contamination(
@@ -175,7 +206,9 @@ def find_contamination(
     its longest match, the earliest of equally long ones, with its start on both sides.
 
     Null and empty texts have no words and match nothing, and an empty benchmark hits nothing.
-    Repeated benchmark rows count once. An item without an id matches like any other.
+    Repeated benchmark rows count once, and repeated documents each get their findings. An item
+    without an id matches like any other. A very long text is searched whole, as a shard of its own.
+    `docs` is read once for every `block_bytes` of the benchmark, and must give the same rows.
     """
     name = free_name(docs)
     rows = _searched(docs, benchmark, name, window, block_bytes)
