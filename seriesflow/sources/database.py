@@ -39,8 +39,8 @@ def _storable(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(quoted(name)) for name in maps})
 
 
-def _range_column(rows: DataFrame) -> str | None:
-    return next((name for wanted in SCALES for name, kind in rows.dtypes if kind == wanted), None)
+def _range_columns(rows: DataFrame) -> list[str]:
+    return [name for wanted in SCALES for name, kind in rows.dtypes if kind == wanted]
 
 
 def _require_key(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -111,15 +111,16 @@ class Database:
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """All rows of `table`, in even ranges of one column over parallel connections.
 
-        By default that is its first date, or else time, or else integer column. A table with none
-        of these is read over one connection.
+        By default that is its first date, or else time, or else integer column. Its other such
+        columns divide a value that holds too many rows. A table without any takes one connection.
         """
         whole = spark.read.jdbc(self.url, table, properties=self._options)
-        if not (column := split_by or _range_column(whole)):
+        if not (columns := [*filter(None, [split_by]), *_range_columns(whole)]):
             return whole
-        kind = dict(whole.dtypes).get(column, "absent")
+        types = dict(whole.dtypes)
+        kinds = {name: types.get(name, "absent") for name in columns}
         with self.connect(spark) as connection:
-            ranges = balanced_ranges(connection, table, column, kind, self.max_connections)
+            ranges = balanced_ranges(connection, table, kinds, self.max_connections)
         return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
 
     def create_if_absent(self, spark: SparkSession, table: str, schema: str) -> None:
@@ -147,8 +148,8 @@ class Database:
             successors = {table: stage(table, _storable(rows)) for table, rows in tables.items()}
             with self.connect(spark) as connection:
                 for table, rows in tables.items():
-                    if column := _range_column(rows):
-                        connection.create_index(successors[table], [column])
+                    if columns := _range_columns(rows):
+                        connection.create_index(successors[table], columns[:1])
                 # Losing a deadlock to a reader must not cost the staged rows.
                 retry_on(WriteConflictError, lambda: connection.swap_in(successors), WRITE_ATTEMPTS)
 

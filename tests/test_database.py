@@ -152,6 +152,28 @@ def test_a_table_is_read_in_even_ranges_despite_outliers(spark, database, kind,
     assert max(tasks.values()) <= 1.5 * len(rows) / len(tasks)
 
 
+@pytest.mark.parametrize("busy_day", [None, day(0), day(150), date.max])
+@pytest.mark.parametrize("n_others", [0, 1_200])
+def test_a_day_with_a_third_of_the_rows_or_all_is_divided(spark, database, busy_day, n_others):
+    days = [*[busy_day] * 600, *(day(n // 4) for n in range(n_others))]
+    rows = [(when, None, 7, n if n % 50 else None) for n, when in enumerate(days)]
+    database.replace("charts", frame(spark, "date date, empty bigint, same bigint, id int", rows))
+    stored = database.read(spark, "charts")
+    assert_rows(stored, rows)
+    tasks = Counter(rows_of(stored.select(F.spark_partition_id())))
+    assert len(tasks) == database.max_connections
+    assert max(tasks.values()) <= 1.5 * len(rows) / len(tasks)
+
+
+def test_rows_that_arrive_after_the_cutting_are_read_once(spark, database):
+    rows = [(when, n) for when in (None, day(5), day(9)) for n in range(100)]
+    later = [(when, n) for when in (None, *map(day, range(3, 12))) for n in (None, -1, 50, 999)]
+    database.replace("charts", frame(spark, "date date, id bigint", rows))
+    stored = database.read(spark, "charts")
+    frame(spark, "date date, id bigint", later).write.jdbc(database.url, "charts", "append")
+    assert_rows(stored, [*rows, *later])
+
+
 @pytest.mark.parametrize("keys", [[], [None, None], [day(1)] * 3, [None, day(1)]])
 @pytest.mark.parametrize("n_connections", [1, 8])
 def test_tables_that_hardly_split_are_read_whole(spark, database, keys, n_connections):
