@@ -22,13 +22,19 @@ from pyspark.sql import functions as F
 from seriesflow.functions.expressions import any_of, quoted
 from seriesflow.operators.changes import DELETED, INSERTED, UNCHANGED, compare_states
 from seriesflow.sources.connection import Connection, WriteConflictError, literal, name_beside
+from seriesflow.sources.indexes import (
+    MAX_KEY_LENGTH,
+    Index,
+    indexable_text,
+    inherited_indexes,
+    outgrows,
+)
 from seriesflow.sources.key_ranges import SCALES, balanced_ranges
 from seriesflow.sources.retry import retry_on
 from seriesflow.workspace import materialize, materialize_and_count
 
 URL_SETTING = "spark.seriesflow.database.url"
 WRITE_ATTEMPTS = 3
-MAX_KEY_LENGTH = 255
 
 _CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _IS_KEPT = "_is_kept"
@@ -140,16 +146,22 @@ class Database:
     def replace_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
         """Replace these tables in one step, whatever columns they had. A failure changes none.
 
-        The rows are read twice. Maps, which SQL tables lack, are stored as JSON. Indexes and
-        grants of an old table go with it. Before it shows, a new one is indexed by the column that
-        `read` would split it by, which for the charts' tables is the day that they select by.
+        The rows are read more than once. Maps, which SQL tables lack, are stored as JSON. Before it
+        shows, a new table is indexed like the old one (see `inherited_indexes`), and by the column
+        that `read` would split it by, which for the charts' tables is the day that they select by.
+        Grants and constraints go with the old table, so a unique index becomes a plain one.
         """
+        tables = {table: _storable(rows) for table, rows in tables.items()}
+        indexes = {table: self._next_indexes(table, rows) for table, rows in tables.items()}
         with self._staging(spark) as stage:
-            successors = {table: stage(table, _storable(rows)) for table, rows in tables.items()}
+            successors = {
+                table: stage(table, rows, **indexable_text(rows, indexes[table]))
+                for table, rows in tables.items()
+            }
             with self.connect(spark) as connection:
-                for table, rows in tables.items():
-                    if columns := _range_columns(rows):
-                        connection.create_index(successors[table], columns[:1])
+                for table, successor in successors.items():
+                    for index in sorted(indexes[table]):
+                        connection.create_index(successor, index)
                 # Losing a deadlock to a reader must not cost the staged rows.
                 retry_on(WriteConflictError, lambda: connection.swap_in(successors), WRITE_ATTEMPTS)
 
@@ -160,12 +172,12 @@ class Database:
 
         Returns the `keys` of both states with their `action`; see `compare_states`. Keys must be
         unique and not null. All changes take effect together or not at all. A table that is absent
-        or has other columns is replaced, and all rows count as inserted.
+        or has other or too narrow columns is replaced, and all rows count as inserted.
         """
         spark, rows = rows.sparkSession, materialize(_storable(rows), "next-state")
         _require_key(rows, keys)
         held = self.read(spark, table) if self.has(spark, table) else None
-        if held is None or dict(held.dtypes) != dict(rows.dtypes):
+        if held is None or dict(held.dtypes) != dict(rows.dtypes) or outgrows(rows, held):
             self.replace(table, rows)
             return rows.select(*map(quoted, keys), F.lit(INSERTED).alias("action"))
 
@@ -205,6 +217,12 @@ class Database:
 
         retry_on(WriteConflictError, attempt)
 
+    def _next_indexes(self, table: str, rows: DataFrame) -> set[Index]:
+        with self.connect(rows.sparkSession) as connection:
+            earlier, null_text = connection.indexes(table), connection.takes_null_varchar
+        by_range = {(name,) for name in _range_columns(rows)[:1]}
+        return by_range | inherited_indexes(table, earlier, rows, null_text)
+
     def _write(self, table: str, rows: DataFrame, **options: str) -> None:
         rows.write.jdbc(self.url, table, properties={**self._options, **options})
 
@@ -242,12 +260,9 @@ class Database:
         n_outdated = changes.where(action != INSERTED).count()
         values = [F.col("key" if name in keys else "new")[name].alias(name) for name in kinds]
         rows = changes.select(*values, (action != DELETED).cast("int").alias(_IS_KEPT))
-        # Only text of a stated length can be indexed.
-        short = [f"`{name}` VARCHAR({MAX_KEY_LENGTH})" for name in keys if kinds[name] == "string"]
-        options = {"createTableColumnTypes": ", ".join(short)} if short else {}
 
         with self._staging(spark) as stage:
-            staged = stage(table, rows, **options)
+            staged = stage(table, rows, **indexable_text(rows, [keys]))
             with self.connect(spark) as connection:
                 quote = connection.quoted
                 columns = ", ".join(map(quote, kinds))

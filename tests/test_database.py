@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seriesflow.plans.operations.refresh import SWITCHES, RefreshConfig, database_contents
 from seriesflow.sources.connection import Connection, WriteConflictError
 from seriesflow.sources.database import Database
+from seriesflow.sources.indexes import inherited_indexes
 from tests.builders import day, frame, hour
 from tests.comparison import JOB_FAILURE, assert_rows, rows_of
 
@@ -115,6 +116,63 @@ def test_a_replaced_table_is_indexed_by_its_date(spark, database):
         assert [found.getString("COLUMN_NAME") for _ in iter(found.next, False)] == ["date"]
 
 
+def indexed_by_hand(spark, database, table):
+    """Create `table` as its owner might have, with a key and two further indexes."""
+    columns = '"code" VARCHAR(9), "date" DATE, "cases" BIGINT, "note" VARCHAR(20), "gone" INT'
+    with database.connect(spark) as connection:
+        connection.execute(f'CREATE TABLE {table} ({columns}, UNIQUE ("code", "date"))')
+        connection.create_index(table, ["cases"])
+        connection.create_index(table, ["gone", "cases"])
+
+
+def indexes_of(spark, database, table):
+    with database.connect(spark) as connection:
+        return connection.indexes(table)
+
+
+@pytest.mark.parametrize("name", ["charts", '"Health data"."daily.charts"'])
+def test_a_replaced_table_keeps_the_indexes_of_its_owner(spark, database, name):
+    indexed_by_hand(spark, database, name)
+    for rows in ([], OLD * 2, OLD):
+        database.replace(name, frame(spark, SCHEMA, rows))
+        assert indexes_of(spark, database, name) == {("code", "date"), ("cases",), ("date",)}
+        assert_rows(database.read(spark, name), rows)
+    synced = database.sync(name, frame(spark, SCHEMA, NEW), KEYS, tolerance=1e-6)
+    assert synced.where("action = 'unchanged'").count() == 2
+    assert set(rows_of(database.read(spark, name))) == {OLD[0], *NEW[1:]}
+
+
+@pytest.mark.parametrize("code", ["long " * 100, None], ids=["long", "null"])
+def test_an_index_that_the_new_rows_cannot_have_is_reported(spark, database, caplog, code):
+    indexed_by_hand(spark, database, "charts")
+    rows = [*OLD, (code, day(1), 1, 1.0, None)]
+    database.replace("charts", frame(spark, SCHEMA, rows))
+    assert indexes_of(spark, database, "charts") == {("cases",), ("date",)}
+    assert_rows(database.read(spark, "charts"), rows)
+    assert "('code', 'date')" in caplog.text and "('gone', 'cases')" in caplog.text
+
+
+def test_null_text_keeps_its_index_where_the_database_takes_it(spark):
+    rows, earlier = frame(spark, SCHEMA, OLD), {("note",), ("code",)}
+    assert inherited_indexes("charts", earlier, rows, null_text=True) == earlier
+    assert inherited_indexes("charts", earlier, rows, null_text=False) == {("code",)}
+
+
+def test_a_sync_replaces_a_table_whose_indexed_text_has_grown_too_long(spark, database):
+    indexed_by_hand(spark, database, "charts")
+    database.replace("charts", frame(spark, SCHEMA, OLD[:2]))
+    rows = [OLD[0], ("long " * 100, *OLD[1][1:])]
+    database.sync("charts", frame(spark, SCHEMA, rows), ["date"])
+    assert_rows(database.read(spark, "charts"), rows)
+
+
+def test_a_namesake_in_another_schema_passes_on_no_index(spark, database):
+    indexed_by_hand(spark, database, "archive.charts")
+    for _ in range(2):
+        database.replace("charts", frame(spark, SCHEMA, OLD))
+    assert indexes_of(spark, database, "charts") == {("date",)}
+
+
 @pytest.mark.parametrize("name", ["health.Charts", '"Health data"."daily.charts"'])
 def test_a_table_may_have_a_schema_and_quotes(spark, database, name):
     database.replace(name, spark.range(1))
