@@ -8,12 +8,14 @@ other groups in which a shared prefix n-gram leaves enough length on both sides
 
 A large group of near copies has quadratically many links, but its components need few of them. For
 those, the most central set of each group visits first, which connects nearly all. After that, a set
-visits only the groups that it is not connected to yet.
+visits only the groups that it is not connected to yet. Counting links does find them all, but only
+a sum for each set leaves a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -68,6 +70,15 @@ def _tile_links(tile: pa.RecordBatch, threshold: Fraction, every_link: bool) ->
         yield one.node, other.node, overlap, one.size + other.size - overlap
 
 
+def _tile_partners(tile: pa.RecordBatch, threshold: Fraction) -> Iterable[tuple[int, int]]:
+    """Each node with links in a tile, and the number of rows that its partners there stand for."""
+    n_rows, n_partners = dict(zip(tile["node"].to_pylist(), tile["n_rows"].to_pylist())), Counter()
+    for node, other, *_ in _tile_links(tile, threshold, every_link=True):
+        n_partners[node] += n_rows[other]
+        n_partners[other] += n_rows[node]
+    return n_partners.items()
+
+
 def _prefixes(ordered: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each `gram` of a `node`'s prefix that other prefixes hold too, and in how many it is.
 
@@ -158,18 +169,22 @@ class JaccardJoin:
         `doc_id` and `other_id` are the representatives of the sets; see `components`.
         """
         ids = self.sets.select("node", "doc_id")
-        linked = self._all_links().join(ids, "node").join(ids.toDF("other", "other_id"), "other")
+        links = self._links(self._all_seats(), every_link=True)
+        linked = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
         ends = F.sort_array(F.array("doc_id", "other_id"))
         similarity = (F.col("overlap") / F.col("union_size")).alias("similarity")
         named = ends[0].alias("doc_id"), ends[1].alias("other_id")
         return linked.select(*named, "overlap", similarity)
 
     def link_counts(self) -> DataFrame:
-        """For each row: `doc_id`, `representative_id` and `n_links`, its linked other rows."""
-        links = self._all_links().select("node", "other")
-        copies = self.sets.select(F.col("node").alias("other"), "n_rows")
-        partners = links.union(links.select("other", "node")).join(copies, "other")
-        counted = partners.groupBy("node").agg(F.sum("n_rows").alias("n_partners"))
+        """For each row: `doc_id`, `representative_id` and `n_links`, its linked other rows.
+
+        The links are summed in the tiles that find them, so no pair is ever stored or shuffled.
+        """
+        seats = self._all_seats().join(self.sets.select("node", "n_rows"), "node")
+        partners_of = partial(_tile_partners, threshold=self.resemblance.fraction)
+        partners = self._per_tile(seats, partners_of, ("node", "n_partners"), "partners")
+        counted = partners.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
         n_links = F.coalesce("n_partners", F.lit(0)) + F.coalesce(F.col("n_rows") - 1, F.lit(0))
         rows = self._per_row(counted)
         return rows.select("doc_id", "representative_id", n_links.alias("n_links"))
@@ -182,8 +197,8 @@ class JaccardJoin:
         joined = join_salted(rows, found, "digest", F.col("row"))
         return joined.withColumn("representative_id", F.coalesce("smallest_id", "doc_id"))
 
-    def _all_links(self) -> DataFrame:
-        return self._links(self._seats(self.homes, self._groups(self.homes)), every_link=True)
+    def _all_seats(self) -> DataFrame:
+        return self._seats(self.homes, self._groups(self.homes))
 
     def _n_blocks(self) -> Column:
         return F.least(F.ceil(F.sum("weight") / self.block_grams), F.count("*"))
@@ -259,12 +274,22 @@ class JaccardJoin:
     def _links(self, seats: DataFrame, every_link: bool = False) -> DataFrame:
         """The links in all tiles: every one, or else enough to connect the same nodes."""
         links_of = partial(_tile_links, threshold=self.resemblance.fraction, every_link=every_link)
+        return self._per_tile(seats, links_of, _LINK_COLUMNS, "links")
+
+    def _per_tile(
+        self,
+        seats: DataFrame,
+        search: Callable[[pa.RecordBatch], Iterable[tuple]],
+        columns: Sequence[str],
+        label: str,
+    ) -> DataFrame:
+        """Bring the sets to their `seats`, and store the rows of integers that each tile gives."""
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = chain.from_iterable(map(links_of, _tiles(batches)))
-            while links := list(islice(found, LINKS_AT_ONCE)):
-                yield pa.record_batch(list(np.array(links, np.int64).T), names=_LINK_COLUMNS)
+            found = chain.from_iterable(map(search, _tiles(batches)))
+            while rows := list(islice(found, LINKS_AT_ONCE)):
+                yield pa.record_batch(list(np.array(rows, np.int64).T), names=columns)
 
         tiled = seats.join(self.ordered, "node").repartition("tile").sortWithinPartitions("tile")
-        schema = ", ".join(f"{name} bigint" for name in _LINK_COLUMNS)
-        return store(tiled.mapInArrow(join, schema), "links")
+        schema = ", ".join(f"{name} bigint" for name in columns)
+        return store(tiled.mapInArrow(join, schema), label)
