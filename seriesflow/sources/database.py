@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions.expressions import any_of, quoted
 from seriesflow.operators.changes import DELETED, INSERTED, UNCHANGED, compare_states
 from seriesflow.sources.connection import Connection, WriteConflictError, literal, name_beside
+from seriesflow.sources.grants import pass_on_grants
 from seriesflow.sources.indexes import (
     MAX_KEY_LENGTH,
     Index,
@@ -149,7 +150,10 @@ class Database:
         The rows are read more than once. Maps, which SQL tables lack, are stored as JSON. Before it
         shows, a new table is indexed like the old one (see `inherited_indexes`), and by the column
         that `read` would split it by, which for the charts' tables is the day that they select by.
-        Grants and constraints go with the old table, so a unique index becomes a plain one.
+        It gets the old one's grants too, but no constraints: a unique index becomes a plain one.
+
+        A table that a view or the like depends on stays, and only its rows are exchanged. That
+        fails if its columns would change, or if a foreign key would pass the deletion on.
         """
         tables = {table: _storable(rows) for table, rows in tables.items()}
         indexes = {table: self._next_indexes(table, rows) for table, rows in tables.items()}
@@ -162,6 +166,7 @@ class Database:
                 for table, successor in successors.items():
                     for index in sorted(indexes[table]):
                         connection.create_index(successor, index)
+                    pass_on_grants(connection, table, successor)
                 # Losing a deadlock to a reader must not cost the staged rows.
                 retry_on(WriteConflictError, lambda: connection.swap_in(successors), WRITE_ATTEMPTS)
 
@@ -172,7 +177,8 @@ class Database:
 
         Returns the `keys` of both states with their `action`; see `compare_states`. Keys must be
         unique and not null. All changes take effect together or not at all. A table that is absent
-        or has other or too narrow columns is replaced, and all rows count as inserted.
+        or has other or too narrow columns is replaced, and all rows count as inserted. Changes are
+        refused if a foreign key would pass the deletion of a row's old version on to other rows.
         """
         spark, rows = rows.sparkSession, materialize(_storable(rows), "next-state")
         _require_key(rows, keys)
@@ -273,6 +279,8 @@ class Database:
                 is_staged = f"EXISTS (SELECT 1 FROM {staged} s WHERE {same_key})"
                 kept = f"SELECT {columns} FROM {staged} WHERE {quote(_IS_KEPT)} = 1"
                 connection.create_index(staged, keys)
+                if n_outdated:
+                    connection.require_no_cascade(table)
                 with connection.transaction(locking=table):
                     if connection.execute(f"DELETE FROM {table} WHERE {is_staged}") != n_outdated:
                         raise WriteConflictError(
