@@ -17,9 +17,10 @@ MISSING_TOKENS = ["", "n/a", "N/A", "#N/A", "NA", "NaN", "nan", "NULL", "null"]
 NUMBER_PARSERS = {"bigint": parse_integer, "double": parse_scientific}
 
 
-def unless_missing(text: Column) -> Column:
-    """`text`, or null if it is one of the `MISSING_TOKENS`."""
-    return F.when(~text.isin(MISSING_TOKENS), text)
+def unless_missing(text: Column, value: Column | None = None) -> Column:
+    """`text` or the `value` read from it, but null if `text` is one of the `MISSING_TOKENS`."""
+    # `isin` generates code for each token, and the JVM does not compile a method that is too long.
+    return F.when(~F.array_contains(F.lit(MISSING_TOKENS), text), text if value is None else value)
 
 
 def column_names(headers: Iterable[str], taken: Iterable[str] = ()) -> list[str]:

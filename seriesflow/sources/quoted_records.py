@@ -127,11 +127,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines to broadcast their places. Just two pieces of each split meet in one task per file.
     """
     lines = read_lines(spark, path).withColumn(LINE, F.make_valid_utf8(F.col(LINE).cast("string")))
-    stated = lines.join(_partial_lines(lines), [LINE_NO, FILE], "left")
-    is_piece, records = (F.col(_STARTS) | F.col(_ENDS)).eqNullSafe(True), []
-    for series in (LINES_OF_SPLIT, Series([FILE], [LINE_NO])):
-        stated = materialize(stated, "record-pieces")
-        records.append(stated.where(~is_piece))
-        stated = _glued(stated.where(is_piece), series)
-    whole = stack_tables(*records, stated).drop(_STARTS, _ENDS)
-    return whole.withColumn(LINE, without_return(F.col(LINE)))
+    partial, place = _partial_lines(lines), [LINE_NO, FILE]
+    is_piece = F.col(_STARTS) | F.col(_ENDS)
+    in_splits = materialize(_glued(lines.join(partial, place), LINES_OF_SPLIT), "record-pieces")
+    across_splits = _glued(in_splits.where(is_piece), Series([FILE], [LINE_NO]))
+    whole = stack_tables(
+        lines.join(partial, place, "anti"), in_splits.where(~is_piece), across_splits
+    )
+    return whole.drop(_STARTS, _ENDS).withColumn(LINE, without_return(F.col(LINE)))

@@ -125,11 +125,14 @@ def _declared(text: Column, column: StructField) -> Column:
     """`text` as the column's type. A count may be written with a fraction of zeros."""
     if isinstance(column.dataType, StringType):
         return text
-    if isinstance(column.dataType, IntegralType):
-        whole = F.regexp_replace(text, r"(?<=\d)\.0*\z", "")
-        text = F.when(text.contains("."), whole).otherwise(text)
-    value = unless_missing(text)
-    return strictly(lambda known: known.try_cast(column.dataType), value, column.name)
+
+    def parse(known: Column) -> Column:
+        if isinstance(column.dataType, IntegralType):
+            whole = F.regexp_replace(known, r"(?<=\d)\.0*\z", "")
+            known = F.when(known.contains("."), whole).otherwise(known)
+        return known.try_cast(column.dataType)
+
+    return unless_missing(text, strictly(parse, text, column.name))
 
 
 def read_csv(
@@ -156,8 +159,8 @@ def read_csv(
 
     A large file is read by many tasks, also if its quoted fields hold line breaks. Finding out
     whether any does takes a pass, which turning `multi_line` off saves. Splitting files that have
-    such breaks takes about ten times the work of a plain scan. With `whole_files`, which suits many
-    small ones, each goes to one task of Spark's own reader instead.
+    such breaks takes about three times the work in all. With `whole_files`, which suits many small
+    ones, each goes to one task of Spark's own reader instead.
     """
     spans_lines = multi_line and not whole_files and has_quoted_line_breaks(spark, path)
     reader = None if spans_lines else spark.read.options(**_QUOTING, multiLine=whole_files)
@@ -171,7 +174,9 @@ def read_csv(
     others = rows.drop(*declared.names, *PLACE).columns
     if not other_columns:
         rows, others = rows.drop(*others), []
-    if is_numbered := line_id and line_id not in rows.columns:
+    is_numbered = line_id and line_id not in rows.columns
+    if is_numbered or spans_lines:
+        # Records are parsed once, and every later pass reads only the columns that it needs.
         rows = materialize(rows, "records")
 
     rows = with_numbers(rows, others, keep_digits=True)
