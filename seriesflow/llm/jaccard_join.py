@@ -8,13 +8,12 @@ other groups in which a shared prefix n-gram leaves enough length on both sides
 
 A large group of near copies has quadratically many links, but its components need few of them. For
 those, the most central set of each group visits first, which connects nearly all. After that, a set
-visits only the groups that it is not connected to yet. Counting links does find them all, but only
-a sum for each set leaves a task.
+visits only the groups that it is not connected to yet. Counting links takes close copies a subtree
+at a time, and only a sum for each set leaves a task.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -30,7 +29,7 @@ from seriesflow.llm.batches import bounds_of, run_starts
 from seriesflow.llm.components import connected_components
 from seriesflow.llm.frames import join_salted, store
 from seriesflow.llm.ordered_sets import Resemblance, distinct_sets, ordered_sets, summaries
-from seriesflow.llm.prefix_tree import Connections, Member, PrefixTree, as_bits
+from seriesflow.llm.prefix_tree import Connections, CountingTree, Member, PrefixTree, as_bits
 
 BLOCK_GRAMS = 250_000
 # A set counts as at least this many n-grams, which also bounds the number of sets in a block.
@@ -53,30 +52,40 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([rows for _, rows in found])
 
 
-def _tile_links(tile: pa.RecordBatch, threshold: Fraction, every_link: bool) -> Iterator[tuple]:
-    """The links of a tile's visitors to its residents, and in their first turn among those."""
+def _sides(tile: pa.RecordBatch) -> tuple[list[Member], list[Member], bool]:
+    """A tile's residents and visitors, and whether it is the residents' first turn."""
     grams, frequencies = (tile[name].flatten().to_numpy() for name in ("grams", "frequencies"))
     paths = as_bits(grams, frequencies, bounds_of(tile["grams"].value_lengths().to_numpy()))
-    residents, visitors, known = [], [], Connections()
-    described = tile.select(["node", "size", "component", "is_resident"]).to_pylist()
-    for row, bits in zip(described, paths):
+    residents, visitors = [], []
+    for row, bits in zip(tile.select(["node", "size", "is_resident"]).to_pylist(), paths):
         side = residents if row["is_resident"] else visitors
         side.append(Member(row["node"], row["size"], bits))
-        known.add(row["node"], row["component"])
+    return residents, visitors, tile["turn"][0].as_py() == 0
+
+
+def _by_node(tile: pa.RecordBatch, column: str) -> dict[int, int]:
+    return dict(zip(tile["node"].to_pylist(), tile[column].to_pylist()))
+
+
+def _tile_links(tile: pa.RecordBatch, threshold: Fraction, every_link: bool) -> Iterator[tuple]:
+    """The links of a tile's visitors to its residents, and in their first turn among those."""
+    residents, visitors, is_first = _sides(tile)
     if not residents:
         return
-    tree, is_first = PrefixTree(residents, threshold), tile["turn"][0].as_py() == 0
+    tree, known = PrefixTree(residents, threshold), Connections()
+    for node, component in _by_node(tile, "component").items():
+        known.add(node, component)
     for one, other, overlap in tree.join(visitors, None if every_link else known, is_first):
         yield one.node, other.node, overlap, one.size + other.size - overlap
 
 
 def _tile_partners(tile: pa.RecordBatch, threshold: Fraction) -> Iterable[tuple[int, int]]:
     """Each node with links in a tile, and the number of rows that its partners there stand for."""
-    n_rows, n_partners = dict(zip(tile["node"].to_pylist(), tile["n_rows"].to_pylist())), Counter()
-    for node, other, *_ in _tile_links(tile, threshold, every_link=True):
-        n_partners[node] += n_rows[other]
-        n_partners[other] += n_rows[node]
-    return n_partners.items()
+    residents, visitors, is_first = _sides(tile)
+    if not residents:
+        return ()
+    tree = CountingTree(residents, threshold)
+    return tree.partners(visitors, _by_node(tile, "n_rows"), is_first).items()
 
 
 def _prefixes(ordered: DataFrame, resemblance: Resemblance) -> DataFrame:

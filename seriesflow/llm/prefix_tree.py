@@ -3,7 +3,8 @@
 Sets that start with the same n-grams share a path, and a path without forks is one edge. A search
 counts its overlap with an edge once, for all sets below it. It leaves a subtree as soon as that
 overlap, plus the shorter of what is left of the probe and of the longest branch, cannot reach the
-threshold even for the subtree's smallest set.
+threshold even for the subtree's smallest set. A search that only counts also has the opposite bound,
+and accepts a subtree at its root if even its least similar set must reach the threshold.
 
 Within one tile, a set is an integer with a bit for each n-gram, the first of the order highest.
 """
@@ -11,9 +12,11 @@ Within one tile, a set is an integer with a bit for each n-gram, the first of th
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 
@@ -39,6 +42,8 @@ class _Fork:
     smallest_size: int = 0
     longest_rest: int = 0
     is_connected: bool = False
+    largest_size: int = 0
+    most_lacking: int = 0
 
 
 class Connections:
@@ -87,7 +92,8 @@ class PrefixTree:
     def __init__(self, members: Sequence[Member], threshold: Fraction) -> None:
         self.members = sorted(members, key=lambda member: (member.bits, member.size))
         self.n_visits = 0
-        self._threshold = threshold
+        # overlap / (a + b - overlap) >= p / q holds if overlap * (p + q) >= (a + b) * p.
+        self._weights = threshold.numerator + threshold.denominator, threshold.numerator
         paths = [member.bits for member in self.members]
         forks = [_Fork(0, len(paths), n_open_bits=paths[-1].bit_length())]
         for fork in forks:
@@ -107,7 +113,7 @@ class PrefixTree:
             rests = (child.edge.bit_count() + child.longest_rest for child in fork.children)
             fork.longest_rest = max(rests, default=0)
             fork.is_connected = fork.stop - fork.first == 1
-        self._root = forks[0]
+        self._root, self._forks = forks[0], forks
 
     def search(
         self, probe: Member, first: int = 0, known: Connections | None = None
@@ -117,9 +123,7 @@ class PrefixTree:
         With `known`, each find is added to it, and subtrees that are already connected to the
         probe are skipped. The finds then connect the same nodes with fewer links.
         """
-        # overlap / (a + b - overlap) >= p / q holds if overlap * (p + q) >= (a + b) * p.
-        size_weight = self._threshold.numerator
-        overlap_weight = size_weight + self._threshold.denominator
+        overlap_weight, size_weight = self._weights
         waiting, opened = [(self._root, 0)], []
         while waiting:
             fork, overlap = waiting.pop()
@@ -158,7 +162,79 @@ class PrefixTree:
         self, visitors: Sequence[Member], known: Connections | None = None, itself: bool = True
     ) -> Iterator[tuple[Member, Member, int]]:
         """The similar pairs with the visitors, and in the tree `itself`, with overlaps."""
-        later = ((member, number + 1) for number, member in enumerate(self.members))
-        for probe, first in [*((visitor, 0) for visitor in visitors), *(later if itself else ())]:
+        for probe, first in self._probes(visitors, itself):
             for member, overlap in self.search(probe, first, known):
                 yield probe, member, overlap
+
+    def _probes(self, visitors: Sequence[Member], itself: bool) -> list[tuple[Member, int]]:
+        """Who searches, and from which member on, so that each pair meets once."""
+        later = ((member, number + 1) for number, member in enumerate(self.members))
+        return [*((visitor, 0) for visitor in visitors), *(later if itself else ())]
+
+
+def _majority(paths: Sequence[int]) -> int:
+    """The bits that more than half of the `paths` have."""
+    n_bytes = (max(paths).bit_length() + 7) // 8
+    votes = np.zeros(8 * n_bytes, np.int32)
+    for path in paths:
+        votes += np.unpackbits(np.frombuffer(path.to_bytes(n_bytes, "big"), np.uint8))
+    return int.from_bytes(np.packbits(2 * votes > len(paths)).tobytes(), "big")
+
+
+class CountingTree(PrefixTree):
+    """A tree that counts links without having to find each of them.
+
+    Its core is the n-grams that most members hold. A probe shares with any set at least its own
+    part of the core, less what that set lacks of it. Close copies are thus counted in one step.
+    """
+
+    def __init__(self, members: Sequence[Member], threshold: Fraction) -> None:
+        super().__init__(members, threshold)
+        self._core = _majority([member.bits for member in self.members])
+        for fork in reversed(self._forks):
+            own_size = self.members[fork.stop - 1].size
+            fork.largest_size = max((c.largest_size for c in fork.children), default=own_size)
+            for child in fork.children:
+                along_edge = (1 << fork.n_open_bits) - (1 << child.n_open_bits)
+                lacking = (self._core & along_edge & ~child.edge).bit_count() + child.most_lacking
+                fork.most_lacking = max(fork.most_lacking, lacking)
+
+    def similar_spans(self, probe: Member, first: int = 0) -> Iterator[tuple[int, int]]:
+        """What `search` finds, as runs of member numbers from a start to before a stop."""
+        overlap_weight, size_weight = self._weights
+
+        def suffices(overlap: int, size: int) -> bool:
+            return overlap * overlap_weight >= (probe.size + size) * size_weight
+
+        waiting = [(self._root, 0)]
+        while waiting:
+            fork, overlap = waiting.pop()
+            if (start := max(fork.first, first)) >= fork.stop:
+                continue
+            self.n_visits += 1
+            overlap += (probe.bits & fork.edge).bit_count()
+            rest = probe.bits & (1 << fork.n_open_bits) - 1
+            if not suffices(overlap + min(rest.bit_count(), fork.longest_rest), fork.smallest_size):
+                continue
+            certain = overlap + max((rest & self._core).bit_count() - fork.most_lacking, 0)
+            if suffices(certain, fork.largest_size):
+                yield start, fork.stop
+            elif fork.children:
+                waiting.extend((child, overlap) for child in fork.children)
+            else:
+                numbers = range(start, fork.stop)
+                yield from ((n, n + 1) for n in numbers if suffices(overlap, self.members[n].size))
+
+    def partners(
+        self, visitors: Sequence[Member], n_rows: Mapping[int, int], itself: bool = True
+    ) -> Counter[int]:
+        """For each node in a pair of `join`, the sum of its partners' `n_rows`."""
+        rows_before = [0, *accumulate(n_rows[member.node] for member in self.members)]
+        sums, steps = Counter(), [0] * len(rows_before)
+        for probe, first in self._probes(visitors, itself):
+            for start, stop in self.similar_spans(probe, first):
+                sums[probe.node] += rows_before[stop] - rows_before[start]
+                steps[start] += n_rows[probe.node]
+                steps[stop] -= n_rows[probe.node]
+        found = {member.node: total for member, total in zip(self.members, accumulate(steps))}
+        return sums + Counter(found)
