@@ -21,17 +21,38 @@ def as_words(data: bytes) -> np.ndarray:
     return np.frombuffer(data + bytes(8 - len(data) % 8), "<u8")
 
 
-def line_ends(words: np.ndarray) -> np.ndarray:
-    """The high bit of every line feed."""
-    others = words ^ _ONES * ord("\n")
+def _equal_to(words: np.ndarray, character: str) -> np.ndarray:
+    others = words ^ _ONES * ord(character)
     # The sum reaches a byte's high bit unless its low bits are all zero, and never the next byte.
     return ~((others & _LOW_BITS) + _LOW_BITS | others) & _HIGH_BITS
 
 
+def _at_least(words: np.ndarray, code: int) -> np.ndarray:
+    return ((words & _LOW_BITS) + _ONES * (0x80 - code) | words) & _HIGH_BITS
+
+
+def _following(words: np.ndarray) -> np.ndarray:
+    """In the place of each byte, the next one."""
+    shifted = words >> 8
+    shifted[:-1] |= words[1:] << 56
+    return shifted
+
+
+def line_ends(words: np.ndarray) -> np.ndarray:
+    """The high bit of every line feed."""
+    return _equal_to(words, "\n")
+
+
+def word_ends(words: np.ndarray) -> np.ndarray:
+    """The high bit of the last byte of every run of ASCII white space."""
+    controls = _at_least(words, ord("\t")) & ~_at_least(words, ord("\r") + 1)
+    blanks = _equal_to(words, " ") | controls
+    return blanks & ~_following(blanks)
+
+
 def character_ends(words: np.ndarray) -> np.ndarray:
     """The high bit of every byte that no continuation byte, 10xxxxxx, follows."""
-    following = words >> 8
-    following[:-1] |= words[1:] << 56
+    following = _following(words)
     return (~following | following << 1) & _HIGH_BITS
 
 

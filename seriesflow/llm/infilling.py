@@ -1,7 +1,7 @@
 """The fill-in-the-middle transformation (Bavarian et al., 2022), and its exact inverse.
 
-A text is cut twice, between lines or characters, and its middle moves to the end, so that a model
-that reads left to right learns to fill gaps. The cuts are found in the bytes, without decoding or
+A text is cut twice, between lines, words or characters, and its middle moves to the end, so that a
+model that reads left to right learns to fill gaps. Cuts are found in the bytes, without decoding or
 splitting the text; see `byte_marks`. Only offsets return from Python, and nothing is shuffled.
 """
 
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.expressions import any_of, first_label
 from seriesflow.llm.batches import contents, structs, text_slabs, utf8
-from seriesflow.llm.byte_marks import Marks, as_words, character_ends, line_ends
+from seriesflow.llm.byte_marks import Marks, as_words, character_ends, line_ends, word_ends
 from seriesflow.llm.frames import free_name, or_empty
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
-UNIT_ENDS = {"line": line_ends, "character": character_ends}
+UNIT_ENDS = {"line": line_ends, "word": word_ends, "character": character_ends}
 _CUTS = """
     n_units bigint, prefix_bytes int, middle_bytes int, prefix_chars bigint, middle_chars bigint"""
 
@@ -113,9 +113,10 @@ def _rearranged(text: Column, cuts: Column, form: Column, infilling: Infilling)
 def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
     """Add each text's `output`, its `form`, `n_units`, `prefix_chars` and `middle_chars`.
 
-    A line includes its line feed, and characters are code points. Any part may be empty. A null or
-    empty text, and one that holds a sentinel, stays `plain`, with null lengths. All draws come from
-    `doc_id`, so repeated rows, reruns and retried tasks agree; rows without an id share theirs.
+    A line includes its line feed, and a word the ASCII white space after it; white space that leads
+    a text is a unit too. Characters are code points. Any part may be empty. A null or empty text,
+    and one that holds a sentinel, stays `plain`, with null lengths. All draws come from `doc_id`,
+    so repeated rows, reruns and retried tasks agree; rows without an id share theirs.
     A very long text is cut as a whole, in memory of about ten times its size.
     """
     text, name = or_empty("text"), free_name(docs)
