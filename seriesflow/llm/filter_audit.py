@@ -61,11 +61,11 @@ def step_figures(counts: np.ndarray, orders: np.ndarray) -> list[np.ndarray]:
 
 
 def _cells(
-    rows: DataFrame, failures: Sequence[Column], part: Column, tallies: Sequence[Column]
+    rows: DataFrame, failures: Sequence[Column], part: Column, measures: Sequence[Column]
 ) -> DataFrame:
-    """One row per part, with the counts of each combination of failed filters that occurs."""
+    """One row per part, with the sums for each combination of failed filters that occurs."""
     bits = (F.when(fails, 1 << place).otherwise(0) for place, fails in enumerate(failures[::-1]))
-    counts = F.array(F.count("*"), *map(F.count_if, tallies))
+    counts = F.array(*(F.coalesce(F.sum(measure), F.lit(0)) for measure in measures))
     return (
         rows.groupBy(part.cast("string").alias("part"), sum(bits).alias("cell"))
         .agg(counts.alias("counts"))
@@ -89,6 +89,7 @@ def audit_filters(
     part: Column,
     losses: Mapping[str, Column] | None = None,
     separator: str = "",
+    weight: Column | None = None,
 ) -> DataFrame:
     """One row for each `part`, `filter_order` and `step`, from 1, with the step's `filter`.
 
@@ -101,6 +102,7 @@ def audit_filters(
     * `shapley`: what its filter removes, summed over all orders;
     * for each of `losses`: removed by the step, and meeting that condition.
 
+    With an integer `weight`, such as its tokens, a row counts so many times; with null, not at all.
     Repeated rows count each time, null is a part of its own, and no rows give no rows. A part of
     any size leaves each task as a few counts.
     """
@@ -130,8 +132,27 @@ def audit_filters(
                 yield pa.record_batch([*labels, *map(np.ravel, figures)], names=list(columns))
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-    cells = _cells(rows, list(failures.values()), part, list(losses.values()))
-    return cells.mapInArrow(audit, schema)
+    amount = (F.lit(1) if weight is None else weight).cast("bigint")
+    measures = [amount, *(F.when(is_lost, amount) for is_lost in losses.values())]
+    return _cells(rows, list(failures.values()), part, measures).mapInArrow(audit, schema)
+
+
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """For each `part` of an audit, its cheapest `filter_order`, that `cost`, and the `worst_cost`.
+
+    `costs` says what each filter spends on a row that reaches it; an unnamed filter is free. All
+    orders keep the same rows, but where filters overlap, no ranking of single filters finds the
+    cheapest. Of equal orders, the first by name is taken.
+    """
+    prices = (F.when(F.col("filter") == name, price) for name, price in costs.items())
+    spent = F.coalesce(*prices, F.lit(0)) * (F.col("kept") + F.col("removed"))
+    return (
+        audit.groupBy("part", "filter_order")
+        .agg(F.sum(spent).alias("cost"))
+        .groupBy("part")
+        .agg(F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("worst"))
+        .select("part", "best.filter_order", "best.cost", F.col("worst").alias("worst_cost"))
+    )
 
 
 def with_copy_flag(rows: DataFrame, digest: str, name: str = "is_copy") -> DataFrame:

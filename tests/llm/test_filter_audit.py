@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesflow import plain_sql
 from seriesflow.llm import queries
-from seriesflow.llm.filter_audit import MAX_FILTERS, audit_filters, with_copy_flag
+from seriesflow.llm.filter_audit import MAX_FILTERS, audit_filters, cheapest_orders, with_copy_flag
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpus import frame, with_clashes, write_corpus
 
@@ -103,6 +103,29 @@ def test_any_filters_can_be_audited(spark, names):
     assert_rows(audit.select(*columns, "shapley"), run_in_every_order(judged, names, " > "))
 
 
+def test_a_weighted_row_counts_like_so_many_rows(spark):
+    rows = [("x", "ab", 3), ("x", "b", 40), ("x", "", 5), ("x", "ac", None), ("y", "c", 2)]
+    docs = spark.createDataFrame(rows, "area string, failed string, n_tokens int")
+    failures = {name: F.col("failed").contains(name) for name in "abc"}
+    losses = {"long_lost": F.col("n_tokens") > 4}
+    audit = audit_filters(docs, failures, F.col("area"), losses, weight=F.col("n_tokens"))
+    tokens = [(area, {*failed}, [n > 4]) for area, failed, n in rows for _ in range(n or 0)]
+    columns = [name for name in audit.columns if name not in ("filter", "shapley")]
+    assert_rows(audit.select(*columns, "shapley"), run_in_every_order(tokens, "abc"))
+
+
+def test_the_cheapest_order_may_end_with_the_filter_that_removes_most(spark):
+    # In part x, filter a removes the most, but only rows that b and c remove between them.
+    failed = ["ab"] * 3 + ["b"] * 2 + ["ac"] * 3 + ["c"] * 2
+    rows = [*(("x", names) for names in failed), (None, "c"), (None, "")]
+    docs = spark.createDataFrame(rows, "area string, failed string")
+    failures = {name: F.col("failed").contains(name) for name in "abc"}
+    audit = audit_filters(docs, failures, F.col("area"))
+    alike = cheapest_orders(audit, dict.fromkeys("abc", 1))
+    assert_rows(alike, [("x", "bca", 10 + 5, 10 + 5 + 2), (None, "cab", 2 + 1 + 1, 2 + 2 + 2)])
+    assert_rows(cheapest_orders(audit, {"b": 7}), [("x", "acb", 14, 70), (None, "acb", 7, 14)])
+
+
 def test_impossible_audits_are_refused(spark):
     rows, always = spark.range(1), F.lit(True)
     for n_filters in (0, MAX_FILTERS + 1):
