@@ -3,8 +3,8 @@
 Sets that start with the same n-grams share a path, and a path without forks is one edge. A search
 counts its overlap with an edge once, for all sets below it. It leaves a subtree as soon as that
 overlap, plus the shorter of what is left of the probe and of the longest branch, cannot reach the
-threshold even for the subtree's smallest set. A search that only counts also has the opposite bound,
-and accepts a subtree at its root if even its least similar set must reach the threshold.
+threshold even for the subtree's smallest set. A search that only counts also has the opposite
+bound, and accepts a subtree at its root if even its least similar set must reach the threshold.
 
 Within one tile, a set is an integer with a bit for each n-gram, the first of the order highest.
 """
