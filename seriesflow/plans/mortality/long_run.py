@@ -6,17 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.numbers import ratio
+from seriesflow.operators.partitioning import divide
 from seriesflow.operators.reshape import stack_tables
 from seriesflow.operators.series import Series
 from seriesflow.plans.mortality.files import with_census, yearly_deaths
-from seriesflow.plans.mortality.weekly import BAND, OUTBREAK_START, latest_deaths
+from seriesflow.plans.mortality.weekly import BAND, OUTBREAK_START, WEEKS, latest_deaths
 from seriesflow.sources.feeds import Feeds
 
 BASELINE_YEARS = 5
 # Rates that differ by no more than this are equal but for rounding.
 RATE_TOLERANCE = 1e-9
 
-YEARS = Series(["region_code"], ["date"])
+YEARS = Series(["region_code"], ["year"])
+
+
+def _year_parts(weeks: DataFrame) -> DataFrame:
+    """A row per week and calendar year, as `date`, with the week's `n_days` in that year.
+
+    Of those days, `n_new_days` lie in no earlier week of the age band.
+    """
+    start = F.date_sub("endend", 6)
+    years = F.array_distinct(F.array(F.trunc(start, "year"), F.trunc("endend", "year")))
+    first_day = F.greatest(start, "date")
+    first_new_day = F.greatest(first_day, F.date_add("covered_until", 1))
+    last_day = F.least("endend", F.make_date(F.year("date"), F.lit(12), F.lit(31)))
+    return (
+        weeks.withColumn("covered_until", WEEKS.previous("endend"))
+        .withColumn("date", F.explode(years))
+        .withColumn("n_days", F.datediff(last_day, first_day) + 1)
+        .withColumn("n_new_days", F.greatest(F.datediff(last_day, first_new_day) + 1, F.lit(0)))
+    )
 
 
 def complete_years(publications: DataFrame) -> DataFrame:
@@ -27,15 +46,17 @@ def complete_years(publications: DataFrame) -> DataFrame:
     """
     iso_year = F.extract(F.lit("YEAROFWEEK"), F.col("endend"))
     n_days = F.dayofyear(F.make_date(F.year("date"), F.lit(12), F.lit(31)))
-    is_covered = (F.count("*") == n_days) & (F.count_distinct("day") == n_days)
+    is_covered = (F.sum("n_days") == n_days) & (F.sum("n_new_days") == n_days)
+    sevenfold = F.sum(F.col("deaths") * F.col("n_days"))
     bands = Series(["region_code"], ["age_band"])
+    recent = publications.where(iso_year >= OUTBREAK_START.year)
     return (
-        latest_deaths(publications.where(iso_year >= OUTBREAK_START.year))
+        latest_deaths(recent)
         .repartition("region_code")
-        .withColumn("day", F.explode(F.sequence(F.date_sub("endend", 6), "endend")))
-        .withColumn("date", F.trunc("day", "year"))
+        .transform(divide, recent.count(), "region_code")
+        .transform(_year_parts)
         .groupBy(*BAND, "date")
-        .agg(F.sum("deaths").alias("sevenfold"), is_covered.alias("is_covered"))
+        .agg(sevenfold.alias("sevenfold"), is_covered.alias("is_covered"))
         .withColumn("band_no", F.dense_rank().over(bands.window))
         .withColumn("n_bands", F.max("band_no").over(bands.whole))
         .groupBy("region_code", "date", "n_bands")
@@ -58,7 +79,7 @@ def long_run_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     years = stack_tables(*(rows.withColumn("source", F.lit(s)) for s, rows in sources.items()))
 
     rate, same_year = F.col("rate"), Series(["region_code", "date"], []).whole
-    before = YEARS.whole.orderBy("year").rangeBetween(-BASELINE_YEARS, -1)
+    before = YEARS.window.rangeBetween(-BASELINE_YEARS, -1)
     usual = F.when(F.count(rate).over(before) == BASELINE_YEARS, F.avg(rate).over(before))
     # The calendar bounds this list: a region has one row per year.
     history = F.collect_list(F.struct("year", rate)).over(YEARS.earlier)
