@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seriesflow.functions.dates import clock_seconds
+from seriesflow.operators.partitioning import divide
 from seriesflow.operators.reshape import stack_tables
+from seriesflow.operators.series import Series
 from seriesflow.plans.regional.readings import REGION_DAY
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import Warehouse
@@ -21,6 +23,9 @@ from seriesflow.workspace import cached
 TRANSIT_TIME = timedelta(hours=1)
 LATE_AFTER_DAYS = 2
 
+COUNTS = ["n_reports", "n_late"]
+DAYS = Series(["region_code"], ["received_on"])
+
 
 def _as_counts(reports: DataFrame) -> DataFrame:
     is_late = F.datediff("received_on", "report_date") > LATE_AFTER_DAYS
@@ -34,18 +39,27 @@ def _as_counts(reports: DataFrame) -> DataFrame:
 
 
 def _daily_totals(counts: DataFrame, last_day: Column) -> DataFrame:
-    """`counts` added up, with a row for every day from a region's first up to `last_day`."""
-    silent_days = (
-        counts.groupBy("region_code")
-        .agg(F.min("received_on").alias("first_day"))
-        .where(F.col("first_day") <= last_day)
-        .select("region_code", F.explode(F.sequence("first_day", last_day)))
-    )
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_reports", "n_late")]
+    """`counts` added up, with a row for every day from a region's first up to `last_day`.
+
+    Each counted day brings the silent ones after it, so those are never grouped or shuffled.
+    """
+    day, is_counted = F.col("received_on"), F.col("day") == F.col("received_on")
+    silent_until = F.least(F.date_sub(DAYS.following(day), 1), last_day)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS]
+    cores = counts.sparkSession.sparkContext.defaultParallelism
     return (
-        stack_tables(counts, silent_days.toDF("region_code", "received_on"))
-        .groupBy("region_code", "received_on")
+        counts.groupBy("region_code", "received_on")
         .agg(*totals, F.max("latest_day").alias("latest_day"))
+        .repartition(cores, "region_code")
+        .transform(divide, counts.count(), "region_code")
+        .withColumn("until", F.greatest(day, silent_until))
+        .withColumn("day", F.explode(F.sequence(day, "until")))
+        .select(
+            "region_code",
+            F.col("day").alias("received_on"),
+            *(F.when(is_counted, F.col(name)).otherwise(0).alias(name) for name in COUNTS),
+            F.when(is_counted, F.col("latest_day")).alias("latest_day"),
+        )
     )
 
 

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from seriesflow.operators import partitioning
 from seriesflow.plans.mortality.long_run import complete_years
 from seriesflow.sources.feeds import Feeds
+from seriesflow.streaming import arrivals
+from seriesflow.streaming.replay import BATCHES, replay_rows
+from seriesflow.streaming.sinks import checkpointed
+from tests.builders import day, frame
 from tests.comparison import assert_rows
 from tests.test_plans import final_plan
 
@@ -43,3 +47,33 @@ def test_years_are_summed_from_weeks_in_small_tasks_without_a_row_per_day(spark,
     assert_rows(years, [(code, date(2021, 1, 1), 730.0) for code in complete])
     assert not re.search(r"explode\(sequence", final_plan(years))
     assert years.rdd.getNumPartitions() >= len(rows) / TASK_ROWS
+
+
+def test_silent_days_are_added_in_small_tasks_after_the_last_shuffle(spark, small_tasks):
+    codes, sent = [None, *(f"R{n}" for n in range(999))], [1, 1, 4, 9]
+    schema = "region_code string, received_on date, n_reports int, n_late int, latest_day date"
+    rows = [(code, day(n), 1, None, day(0)) for code in codes for n in sent]
+    days = arrivals._daily_totals(frame(spark, schema, rows), F.lit(day(6)))
+    expected = [
+        (code, day(n), sent.count(n), 0, day(0) if n in sent else None)
+        for code in codes
+        for n in (1, 2, 3, 4, 5, 6, 9)
+    ]
+    assert_rows(days, expected)
+    assert not re.search("Aggregate|Exchange|Sort", final_plan(days).partition("Generate")[0])
+    assert largest_task(days) < len(expected) / 10
+
+
+def test_a_backfill_gets_more_tasks_as_its_batches_grow(spark, small_tasks):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+
+    def job(stream, warehouse):
+        def write(batch, batch_id):
+            n_tasks = batch.sparkSession.conf.get("spark.sql.shuffle.partitions")
+            warehouse.table("tasks").append(batch.select(F.lit(n_tasks).alias("n")), batch_id)
+
+        return checkpointed(stream, warehouse, "tasks").foreachBatch(write)
+
+    rows = session.range(20 * TASK_ROWS * BATCHES)
+    assert_rows(replay_rows(rows, F.col("id"), job, "tasks", None).distinct(), [("20",)])
