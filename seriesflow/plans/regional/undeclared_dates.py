@@ -31,14 +31,16 @@ def load_dated_reports(
     Each delivery is read in the first of the `layouts` that fits all its dates, which is stored as
     `layout`. If another fits too and gives other dates, the delivery `is_ambiguous`; with `strict`
     that fails the job before any write. A delivery that no layout fits is quarantined whole.
+
+    The table and its quarantine are written apart, because one write to both sorts all reports.
     """
-    found = DateLayouts.infer(reports, F.col("date_text"), delivery_keys(), layouts)
+    text = F.col("date_text")
+    found = DateLayouts.infer(reports, text, delivery_keys(), layouts, dates_repeat=False)
     if strict:
         found.require_unambiguous()
     reading = F.col("_reading")
     dated = found.read(reports, "_reading").withColumns({name: reading[name] for name in READING})
     (reason,) = column_names(["reason"], reports.columns)
-    judged = dated.withColumn(reason, F.when(reading["is_unreadable"], "no layout fits"))
-    sides = dated.drop("_reading").columns, [*reports.columns, reason]
-    draft = warehouse.split("dated_reports", judged.drop("_reading"), F.isnotnull(reason), *sides)
-    return draft.publish().read()
+    accepted = dated.where(~reading["is_unreadable"]).drop("_reading")
+    rejects = found.unreadable(reports).withColumn(reason, F.lit("no layout fits"))
+    return warehouse.store("dated_reports", accepted, rejects)

@@ -8,13 +8,15 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from seriesflow.operators import partitioning
+from seriesflow.operators import joins, partitioning
 from seriesflow.plans.mortality.long_run import complete_years
+from seriesflow.plans.regional.undeclared_dates import load_dated_reports
 from seriesflow.sources.feeds import Feeds
+from seriesflow.sources.warehouse import StoredTable
 from seriesflow.streaming import arrivals
 from seriesflow.streaming.replay import BATCHES, replay_rows
 from seriesflow.streaming.sinks import checkpointed
-from tests.builders import day, frame
+from tests.builders import day, frame, hour
 from tests.comparison import assert_rows
 from tests.test_plans import final_plan
 
@@ -77,3 +79,23 @@ def test_a_backfill_gets_more_tasks_as_its_batches_grow(spark, small_tasks):
 
     rows = session.range(20 * TASK_ROWS * BATCHES)
     assert_rows(replay_rows(rows, F.col("id"), job, "tasks", None).distinct(), [("20",)])
+
+
+def test_reports_of_many_deliveries_are_dated_without_a_sort(spark, warehouse, monkeypatch):
+    draft, plans = StoredTable.draft, []
+
+    def watched(table, rows):
+        assert table.partitioning is None
+        plans.append(final_plan(rows))
+        return draft(table, rows)
+
+    monkeypatch.setattr(StoredTable, "draft", watched)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    texts = [("A", "13/3/2021"), ("A", "1/3/2021"), ("B", None), (None, "soon"), (None, None)]
+    schema = "report_id bigint, received_at timestamp_ntz, region_code string, date_text string"
+    reports = frame(spark, schema, [(n, hour(n), *sent) for n, sent in enumerate(texts)])
+    loaded = load_dated_reports(warehouse, reports)
+    assert_rows(loaded.select("report_id", "date"), [(0, day(13)), (1, day(1)), (2, None)])
+    assert_rows(warehouse.quarantine("dated_reports").read().select("report_id"), [(3,), (4,)])
+    assert len(plans) == 2
+    assert not re.search(r"Sort \[|SortMerge|Broadcast", "".join(plans))
