@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import SLASHED_DATE, parse_date
 from seriesflow.functions.expressions import computed_once, first_label, present
-from seriesflow.operators.partitioning import spread
+from seriesflow.operators.partitioning import spread, spread_to_unfold
 from seriesflow.operators.selection import keep_last, keep_newest_payload, reverse
 from seriesflow.plans.countries.codes import with_alpha3
 from seriesflow.sources.documents import with_document
@@ -97,7 +97,7 @@ def pair_histories(
     histories = [
         F.max_by("history", F.when(F.col(side) == name, F.col("pos"))).alias(name) for name in sides
     ]
-    return spread(places, *keys).groupBy(*keys).agg(*histories)
+    return spread_to_unfold(places, *keys).groupBy(*keys).agg(*histories)
 
 
 def unfold_pairs(pairs: DataFrame, sides: Sequence[str]) -> DataFrame:
@@ -148,7 +148,7 @@ def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     places = locations(documents, "feed_id").where(present("country_code", "province"))
     is_national = F.col("province") == WHOLE_COUNTRY
     return (
-        keep_last(spread(places, *country), [*country, "province"], ["pos"])
+        keep_last(spread_to_unfold(places, *country), [*country, "province"], ["pos"])
         .transform(unfold_history)
         .where(present("total"))
         .groupBy(*country, "date")

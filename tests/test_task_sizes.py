@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesflow.operators import joins, partitioning
+from seriesflow.plans.countries.stages import reported_series
+from seriesflow.plans.countries.tracker import province_totals
 from seriesflow.plans.mortality.long_run import complete_years
 from seriesflow.plans.regional.undeclared_dates import load_dated_reports
 from seriesflow.sources.feeds import Feeds
@@ -16,8 +18,8 @@ from seriesflow.sources.warehouse import StoredTable
 from seriesflow.streaming import arrivals
 from seriesflow.streaming.replay import BATCHES, replay_rows
 from seriesflow.streaming.sinks import checkpointed
-from tests.builders import day, frame, hour
-from tests.comparison import assert_rows
+from tests.builders import day, frame, hour, tracker_body
+from tests.comparison import assert_rows, rows_of
 from tests.test_plans import final_plan
 
 TASK_ROWS = 200
@@ -99,3 +101,17 @@ def test_reports_of_many_deliveries_are_dated_without_a_sort(spark, warehouse, m
     assert_rows(warehouse.quarantine("dated_reports").read().select("report_id"), [(3,), (4,)])
     assert len(plans) == 2
     assert not re.search(r"Sort \[|SortMerge|Broadcast", "".join(plans))
+
+
+@pytest.mark.parametrize("job", [province_totals, reported_series])
+def test_histories_unfold_in_more_tasks_as_their_files_grow(spark, land, monkeypatch, job):
+    places = [("AA", province, {"3/1/21": 1, "3/2/21": 2}) for province in ("", "North", "South")]
+    body = tracker_body(confirmed=places, deaths=places)
+    folder = land(
+        tracker_responses=[(n, hour(1), n, 1, "mirror", 200, body) for n in range(400)],
+        countries=[("AA", "AAA", "A", None, True)],
+    )
+    expected = rows_of(job(spark, folder))
+    monkeypatch.setattr(partitioning, "UNFOLDING_BYTES", 400)
+    assert_rows(job(spark, folder), expected)
+    assert largest_task(job(spark, folder)) < len(expected) / 12
