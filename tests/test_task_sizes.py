@@ -12,13 +12,14 @@ from seriesflow.operators import joins, partitioning
 from seriesflow.plans.countries.stages import reported_series
 from seriesflow.plans.countries.tracker import province_totals
 from seriesflow.plans.mortality.long_run import complete_years
+from seriesflow.plans.regional.hospital_metrics import hospital_metrics
 from seriesflow.plans.regional.undeclared_dates import load_dated_reports
 from seriesflow.sources.feeds import Feeds
 from seriesflow.sources.warehouse import StoredTable
 from seriesflow.streaming import arrivals
 from seriesflow.streaming.replay import BATCHES, replay_rows
 from seriesflow.streaming.sinks import checkpointed
-from tests.builders import day, frame, hour, tracker_body
+from tests.builders import day, frame, hour, report, tracker_body
 from tests.comparison import assert_rows, rows_of
 from tests.test_plans import final_plan
 
@@ -115,3 +116,22 @@ def test_histories_unfold_in_more_tasks_as_their_files_grow(spark, land, monkeyp
     monkeypatch.setattr(partitioning, "UNFOLDING_BYTES", 400)
     assert_rows(job(spark, folder), expected)
     assert largest_task(job(spark, folder)) < len(expected) / 12
+
+
+def many_reports(n_hot):
+    """8,000 reports, of which one region sends `n_hot` and every other ten."""
+    return [
+        report(n, "hot" if n < n_hot else f"R{n // 10}", n % 50, current_icu=n if n % 3 else None)
+        for n in range(8_000)
+    ]
+
+
+@pytest.mark.parametrize("n_hot", [0, 3_000])
+def test_hospital_metrics_are_computed_in_tasks_of_bounded_size(spark, land, monkeypatch, n_hot):
+    feeds = Feeds(spark, land(region_reports=many_reports(n_hot)))
+    inputs = feeds.read("region_reports"), feeds.read("regions")
+    expected = rows_of(hospital_metrics(*inputs, chunk_rows=8_000))
+    monkeypatch.setattr(partitioning, "TASK_ROWS", TASK_ROWS)
+    metrics = hospital_metrics(*inputs, chunk_rows=50)
+    assert_rows(metrics, expected)
+    assert largest_task(metrics) < 3 * TASK_ROWS
