@@ -12,6 +12,7 @@ from seriesflow.operators import joins, partitioning
 from seriesflow.plans.countries.stages import reported_series
 from seriesflow.plans.countries.tracker import province_totals
 from seriesflow.plans.mortality.long_run import complete_years
+from seriesflow.plans.operations.refresh import SWITCHES, RefreshConfig, refresh
 from seriesflow.plans.regional.hospital_metrics import hospital_metrics
 from seriesflow.plans.regional.undeclared_dates import load_dated_reports
 from seriesflow.sources.feeds import Feeds
@@ -135,3 +136,16 @@ def test_hospital_metrics_are_computed_in_tasks_of_bounded_size(spark, land, mon
     metrics = hospital_metrics(*inputs, chunk_rows=50)
     assert_rows(metrics, expected)
     assert largest_task(metrics) < 3 * TASK_ROWS
+
+
+def refresh_hospitals(feeds, warehouse):
+    name = "regional_hospital_metrics"
+    refresh(feeds, warehouse, RefreshConfig({switch: switch == name for switch in SWITCHES}, []))
+    return warehouse.table(name).read()
+
+
+def test_a_refresh_writes_hospital_metrics_from_small_tasks(spark, land, warehouse, small_tasks):
+    stored = refresh_hospitals(Feeds(spark, land(region_reports=many_reports(0))), warehouse)
+    sizes = [size for _, size in stored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 8_000
+    assert max(sizes) < 3 * TASK_ROWS
