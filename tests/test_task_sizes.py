@@ -12,6 +12,7 @@ from seriesflow.operators import joins, partitioning
 from seriesflow.plans.countries.stages import reported_series
 from seriesflow.plans.countries.tracker import province_totals
 from seriesflow.plans.mortality.long_run import complete_years
+from seriesflow.plans.operations.panels import Selection, panel_points
 from seriesflow.plans.operations.refresh import SWITCHES, RefreshConfig, refresh
 from seriesflow.plans.regional.hospital_metrics import hospital_metrics
 from seriesflow.plans.regional.undeclared_dates import load_dated_reports
@@ -149,3 +150,12 @@ def test_a_refresh_writes_hospital_metrics_from_small_tasks(spark, land, warehou
     sizes = [size for _, size in stored.groupBy("_metadata.file_name").count().collect()]
     assert sum(sizes) == 8_000
     assert max(sizes) < 3 * TASK_ROWS
+
+
+def test_panels_are_whole_on_a_table_from_many_tasks(spark, land, warehouse, small_tasks):
+    reports = [report(n, f"R{n // 10}", n % 10, current_icu=n) for n in range(4_000)]
+    feeds = Feeds(spark, land(region_reports=reports))
+    assert len(refresh_hospitals(feeds, warehouse).inputFiles()) == len(reports) / TASK_ROWS
+    points = panel_points(warehouse, feeds, Selection()).where("panel = 'in_intensive_care'")
+    expected = [(f"R{n // 10}", day(n % 10), float(n)) for n in range(4_000)]
+    assert_rows(points.drop("panel"), expected)
