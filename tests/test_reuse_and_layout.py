@@ -15,7 +15,7 @@ from seriesflow.plans.operations.panels import Selection, panel_points
 from seriesflow.plans.operations.refresh import SWITCHES, TABLES, RefreshConfig, refresh
 from seriesflow.plans.regional import hospital_metrics
 from seriesflow.sources.feeds import Feeds
-from seriesflow.sources.fingerprints import Listing, Source
+from seriesflow.sources.fingerprints import Listing, Source, shelve, shelved
 from seriesflow.sources.warehouse import Warehouse
 from tests.builders import report
 from tests.comparison import assert_rows, rows_of
@@ -47,6 +47,40 @@ def test_only_tables_with_changed_input_are_rebuilt(spark, odd_dir, tmp_path, wa
         assert_rows(warehouse.table(name).read(), kept[name])
 
 
+def test_a_restart_publishes_what_was_finished_behind_the_failed_table(
+    spark, odd_dir, tmp_path, warehouse
+):
+    feeds = Feeds(spark, shutil.copytree(odd_dir, str(tmp_path / "feeds")))
+    names = ["regional_hospital_metrics", "country_info", "country_extract"]
+    config = RefreshConfig({switch: switch in names for switch in SWITCHES}, ["AA"])
+    regions = pq.read_table(path := f"{feeds.folder}/regions.parquet")
+    pq.write_table(regions.take([0, 0]), path)
+    with pytest.raises(ValueError, match="twice"):
+        refresh(feeds, warehouse, config)
+    extract = warehouse.table("country_extract")
+    assert not extract.exists()
+    (written,) = extract.unused_folders()
+
+    pq.write_table(regions, path)
+    assert refresh(feeds, warehouse, config) == names
+    assert extract.folders() == [written]
+    assert refresh(feeds, warehouse, config) == []
+
+
+@pytest.mark.parametrize("change", ["input", "table", "quarantine", "files"])
+def test_a_shelved_draft_is_void_after_any_change(spark, warehouse, change):
+    draft = warehouse.draft("numbers", spark.range(3), spark.range(1))
+    shelve(draft, "old")
+    found = shelved(warehouse, "numbers", "old")
+    assert (found.manifest, found.quarantine) == (draft.manifest, draft.quarantine)
+
+    if change in ("table", "quarantine"):
+        getattr(warehouse, change)("numbers").replace(spark.range(2))
+    elif change == "files":
+        next(Path(draft.table.path.uri).glob("write-*/*.parquet")).unlink()
+    assert shelved(warehouse, "numbers", "new" if change == "input" else "old") is None
+
+
 @pytest.mark.parametrize("name", ["weekly_mortality", "corrected_country_metrics"])
 def test_a_table_needs_no_feed_beyond_its_listed_sources(spark, odd_dir, tmp_path, warehouse, name):
     sources = [*CHART_TABLES[name].sources, *CHART_TABLES["country_info"].sources]
