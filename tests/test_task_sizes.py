@@ -9,11 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesflow.operators import joins, partitioning
+from seriesflow.operators.series import Series
+from seriesflow.plans.countries import corrections
 from seriesflow.plans.countries.stages import reported_series
 from seriesflow.plans.countries.tracker import province_totals
+from seriesflow.plans.laboratory.outcomes import SHEET_COLUMNS, newest_sheet_rows
+from seriesflow.plans.mortality.files import weekly_mortality
 from seriesflow.plans.mortality.long_run import complete_years
 from seriesflow.plans.operations.panels import Selection, panel_points
 from seriesflow.plans.operations.refresh import SWITCHES, RefreshConfig, refresh
+from seriesflow.plans.portal.links import DOWNLOAD_CLASS, NOTICE_CLASS
 from seriesflow.plans.regional.hospital_metrics import hospital_metrics
 from seriesflow.plans.regional.undeclared_dates import load_dated_reports
 from seriesflow.sources.feeds import Feeds
@@ -21,7 +26,7 @@ from seriesflow.sources.warehouse import StoredTable
 from seriesflow.streaming import arrivals
 from seriesflow.streaming.replay import BATCHES, replay_rows
 from seriesflow.streaming.sinks import checkpointed
-from tests.builders import day, frame, hour, report, tracker_body
+from tests.builders import day, frame, hour, report, tracker_body, workbook
 from tests.comparison import assert_rows, rows_of
 from tests.test_plans import final_plan
 
@@ -33,6 +38,11 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitioning, "TASK_ROWS", TASK_ROWS)
 
 
+@pytest.fixture
+def small_shares(monkeypatch):
+    monkeypatch.setattr(partitioning, "UNFOLDING_BYTES", 400)
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -120,6 +130,54 @@ def test_histories_unfold_in_more_tasks_as_their_files_grow(spark, land, monkeyp
     assert largest_task(job(spark, folder)) < len(expected) / 12
 
 
+def test_weeks_are_smoothed_in_more_tasks_as_their_files_grow(spark, land, warehouse, small_shares):
+    weeks = [f"2021;{n}.3.2021;65+;{n}" for n in range(1, 13)]
+    payload = "\n".join(["Jahr;endend;Alter;AnzTF_HR", *weeks]).encode()
+    pages, files = [], []
+    for n in range(200):
+        url = f"https://p.example/{n}"
+        notice = f'<div class="{NOTICE_CLASS}"><a href="/{(n + 1) % 200}"></div>'
+        pages.append((n, hour(0), url, f'{notice}<a class="{DOWNLOAD_CLASS}" href="{url}.csv">'))
+        files.append((n, hour(0), "weekly_mortality", "A", f"{url}.csv", payload))
+    stored = weekly_mortality(spark, land(portal_pages=pages, landed_files=files), warehouse)
+    expected = [(n, day(on), {12: 6.5}.get(on)) for n in range(200) for on in range(1, 13)]
+    assert_rows(stored.select("file_id", "date", "anztf_hrfilt"), expected)
+    sizes = [size for _, size in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < len(expected) / 10
+
+
+def test_sheets_are_grouped_in_more_tasks_as_their_files_grow(spark, land, small_shares):
+    def payload(n_tests):
+        return workbook({"Tests": [[*SHEET_COLUMNS], [day(1), "Positive", n_tests]]})
+
+    books = [(n, hour(0), "lab_tests", f"R{n}", None, None, payload(n)) for n in range(60)]
+    rows = newest_sheet_rows(Feeds(spark, land(workbooks=books)))
+    assert_rows(rows, [(n, f"R{n}", 2, None, day(1), "Positive", float(n)) for n in range(60)])
+    assert largest_task(rows) <= len(books) / 10
+
+
+def test_corrections_are_summed_in_more_tasks_as_their_files_grow(spark, land, small_shares):
+    def payload(deaths):
+        return workbook({corrections.SHEET: [["Day"], [day(1), 1], [day(2), deaths], ["End"]]})
+
+    books = [(n, hour(0), "corrected_deaths", None, n, "AA", payload(n)) for n in range(60)]
+    checked = corrections.checked_corrections(Feeds(spark, land(workbooks=books)))
+    totals = corrections.accepted_totals(checked).select("feed_id", "date", "total_deaths")
+    expected = [(n, day(on), total) for n in range(60) for on, total in ((1, 1), (2, n + 1))]
+    assert_rows(totals, expected)
+    assert largest_task(totals) <= len(expected) / 10
+
+
+def test_series_are_overlaid_in_more_tasks_as_their_files_grow(spark, land, small_shares):
+    reports = [report(n, f"R{n // 2}", n % 2, ncumul_conf=n) for n in range(600)]
+    rows = Feeds(spark, land(region_reports=reports)).read("region_reports")
+    days = Series(["region_code"], ["report_date"])
+    first_days = rows.where("report_id % 2 = 0")
+    overlaid = joins.overlay(rows.drop("ncumul_conf"), first_days, days, "ncumul_conf")
+    assert_rows(overlaid.select("report_id", "ncumul_conf"), [(n, n - n % 2) for n in range(600)])
+    assert largest_task(overlaid) < len(reports) / 10
+
+
 def many_reports(n_hot):
     """8,000 reports, of which one region sends `n_hot` and every other ten."""
     return [
