@@ -217,3 +217,14 @@ def test_panels_are_whole_on_a_table_from_many_tasks(spark, land, warehouse, sma
     points = panel_points(warehouse, feeds, Selection()).where("panel = 'in_intensive_care'")
     expected = [(f"R{n // 10}", day(n % 10), float(n)) for n in range(4_000)]
     assert_rows(points.drop("panel"), expected)
+
+
+def test_panel_points_are_chosen_in_tasks_of_bounded_size(spark, land, warehouse, small_tasks):
+    line = {"iso_code": "AAA", "date_text": "2021-03-01"}
+    lines = [{**line, "line_id": n, "feed_id": n // 2, "new_tests": n} for n in range(6_000)]
+    feeds = Feeds(spark, land(country_days=lines))
+    warehouse.draft("country_extract", feeds.read("country_days")).publish()
+    points = panel_points(warehouse, feeds, Selection())
+    expected = [("national_tests", f"AAA / {n}", day(1), 2.0 * n + 1) for n in range(3_000)]
+    assert_rows(points, expected)
+    assert largest_task(points) < TASK_ROWS
